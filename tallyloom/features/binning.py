@@ -1,6 +1,6 @@
 """Cutting numeric features into right-closed bins that are numbered from 1."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallyloom.features.step import FittedStep
 from tallyloom.functions.columns import col
 from tallyloom.functions.missing import number
-from tallyloom.functions.numeric import cuts_below, equal_width_cell
+from tallyloom.functions.numeric import constant_array, cuts_below, equal_width_cell
 from tallyloom.operators.association import weight_of_evidence
-from tallyloom.operators.quantiles import equal_frequency_cuts
-from tallyloom.operators.reshape import stack
+from tallyloom.operators.quantiles import column_quantiles, equal_shares
+from tallyloom.operators.reshape import long_numbers, stack
 
 
 @dataclass(eq=False)
@@ -26,7 +26,8 @@ class Binning(FittedStep):
     @classmethod
     def equal_frequency(cls, df: DataFrame, columns: Sequence[str], bins: int = 10) -> "Binning":
         """Cut at exact quantiles. Equal values share a bin, so some bins may stay empty."""
-        return cls(equal_frequency_cuts(df, {name: col(name) for name in columns}, bins))
+        cuts = column_quantiles(df, columns, equal_shares(bins), interpolate=False)
+        return cls({name: cuts.get(name, []) for name in columns})
 
     @classmethod
     def supervised(
@@ -45,13 +46,14 @@ class Binning(FittedStep):
         """
         rows = df.withColumn("_target", number(target)).where(F.col("_target").isNotNull())
         fine = cls.equal_frequency(rows, columns, candidates)
-        slices = stack(rows, ["_target"], [{"feature": name, "slice": fine.bin_of(name)} for name in columns])
-        sums = slices.dropna().groupBy("feature", "slice").agg(F.count("*"), F.sum("_target")).collect()
+        values = long_numbers(rows, columns, ["_target"], "feature").dropna()
+        values = _with_cuts_below(values, "value", fine._per_feature(fine.cuts.values()), candidates - 1, "slice")
+        sums = values.groupBy("feature", "slice").agg(F.count("*"), F.sum("_target")).collect()
         cuts = {}
         for name in columns:
             own = sorted(row[1:] for row in sums if row.feature == name)
             ends = _best_partition(np.array(own)[:, 1:], max_bins, min_share) if own else []
-            cuts[name] = [fine.cuts[name][own[end - 1][0] - 1] for end in ends]
+            cuts[name] = [fine.cuts[name][own[end - 1][0]] for end in ends]
         return cls(cuts)
 
     def bin_of(self, name: str) -> Column:
@@ -64,15 +66,27 @@ class Binning(FittedStep):
         bins = stack(rows, ["_target"], [{"feature": name, "bin_no": self.bin_of(name)} for name in self.cuts])
         counts = bins.dropna().groupBy("feature", "bin_no")
         counts = counts.agg(F.count("*").alias("n_rows"), F.avg("_target").alias("mean_target"))
-        per_feature = [F.lit([None, *cuts, None]).cast("array<double>") for cuts in self.cuts.values()]
-        edges = F.map_from_arrays(F.lit(list(self.cuts)), F.array(*per_feature))[F.col("feature")]
+        edges = self._per_feature([None, *cuts, None] for cuts in self.cuts.values())
         lower, upper = edges[F.col("bin_no") - 1].alias("lower_edge"), edges[F.col("bin_no")].alias("upper_edge")
         return counts.select("feature", "bin_no", lower, upper, "n_rows", "mean_target")
 
+    def _per_feature(self, lists: Iterable[Sequence[float | None]]) -> Column:
+        """Of one list per column, that of the row's ``feature``."""
+        return F.map_from_arrays(F.lit(list(self.cuts)), F.array(*map(constant_array, lists)))[F.col("feature")]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumns({name + self.suffix: self.bin_of(name) for name in self.cuts})
 
 
+def _with_cuts_below(df: DataFrame, value: str, cuts: Column, max_cuts: int, name: str) -> DataFrame:
+    """``cuts_below`` for a long array of cuts: a binary search with one small projection per step."""
+    df, found = df.withColumns({"_cuts": cuts, name: F.lit(0)}), F.col(name)
+    for bit in reversed(range(max_cuts.bit_length())):
+        passed = F.get("_cuts", found + 2**bit - 1) < F.col(value)
+        df = df.withColumn(name, found + F.when(passed, 2**bit).otherwise(0))
+    return df.drop("_cuts")
+
+
 def _best_partition(slices: np.ndarray, max_bins: int, min_share: float) -> list[int]:
     """Where to end all but the last bin, given each slice's row count and target sum (dynamic programming)."""
     counts, sums = np.vstack([[0.0, 0.0], np.cumsum(slices, axis=0)]).T
@@ -133,5 +147,5 @@ class WoeBinning(FittedStep):
         added = {}
         for name, cuts in self.cuts.items():
             bin_no = F.coalesce(cuts_below(number(name), cuts) + 1, F.lit(0))
-            added |= {f"{name}_bin": bin_no, f"{name}_woe": F.lit(self.weights[name])[bin_no]}
+            added |= {f"{name}_bin": bin_no, f"{name}_woe": constant_array(self.weights[name])[bin_no]}
         return dataset.withColumns(added)

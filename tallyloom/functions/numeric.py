@@ -1,6 +1,6 @@
 """Row-wise arithmetic that never raises, whether or not ANSI mode is on."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 Operand = Column | float
 
 
+def constant_array(numbers: Iterable[float | None]) -> Column:
+    """An array of doubles, built in one call to the JVM instead of one per element."""
+    elements = ", ".join("NULL" if number is None else f"'{float(number)!r}'" for number in numbers)
+    return F.expr(f"CAST(array({elements}) AS ARRAY<DOUBLE>)")
+
+
 def guarded_log(value: Column) -> Column:
     """Natural logarithm of a positive value, and 0 for any other value or null."""
     return F.when(value > 0, F.log(value)).otherwise(0.0)
@@ -18,7 +24,7 @@ def clamp(value: Column, low: Operand, high: Operand) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
-def cuts_below(value: Column, cuts: Sequence[float]) -> Column:
+def cuts_below(value: Column, cuts: Sequence[Operand]) -> Column:
     """How many of the sorted cuts lie strictly below the value, by binary search. Null stays null."""
 
     def search(start: int, stop: int) -> Column:

@@ -90,7 +90,7 @@ class ModelSearch:
         losses = [math.inf if value is None else sign * value for value in cv_scores]
         best = sorted(range(len(candidates)), key=losses.__getitem__)[: self.places]
         n_train, *models = concurrently(spark, [train.count, *[partial(estimators[no].fit, train) for no in best]])
-        test_scores = score_models([[(model, test)] for model in models], self.metric)
+        test_scores = score_models([(test, models)], self.metric)
 
         board = []
         for place, (no, test_score) in enumerate(zip(best, test_scores), start=1):

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import mean, pair_count, pearson, sum_or_zero
 from tallyloom.functions.columns import col
-from tallyloom.functions.missing import number
-from tallyloom.functions.numeric import cuts_below
-from tallyloom.operators.quantiles import equal_frequency_cuts
+from tallyloom.functions.missing import all_finite, number
+from tallyloom.functions.numeric import constant_array, cuts_below
+from tallyloom.operators.quantiles import equal_shares, series_quantiles
 from tallyloom.operators.reshape import long_levels, long_numbers, stack
 
 HIGH_CORRELATION = 0.6
@@ -111,16 +111,18 @@ def information_value(df: DataFrame, columns: Sequence[str], label: str) -> Data
 
 def information_gain(df: DataFrame, columns: Sequence[str], target: str, bins: int = 10) -> DataFrame:
     """Per numeric column that meets the target: the mutual information, in bits, of their quantile bins."""
-    sides: dict[str, Column] = {}
-    for name in columns:
-        x, y = number(name), number(target)
-        sides |= {f"x:{name}": F.when(y.isNotNull(), x), f"y:{name}": F.when(x.isNotNull(), y)}
-    cuts = equal_frequency_cuts(df, sides, bins)
-    binned = {side: cuts_below(value, cuts[side]) for side, value in sides.items()}
-    cells = stack(df, [], [{"column_name": n, "x": binned[f"x:{n}"], "y": binned[f"y:{n}"]} for n in columns])
-    counts = cells.where(F.col("x").isNotNull()).groupBy("column_name", "x", "y").count()
+    numbers = F.posexplode(F.array(*[col(name).cast("double") for name in columns])).alias("column_no", "x")
+    pairs = df.select(numbers, col(target).cast("double").alias("y")).where(all_finite(["x", "y"]))
+    # The target is binned anew for each column, on the rows that the two share.
+    series = {"x": 2 * F.col("column_no"), "y": 2 * F.col("column_no") + 1}
+    sides = stack(pairs, [], [{"series": no, "value": F.col(side)} for side, no in series.items()])
+    found = series_quantiles(sides, equal_shares(bins), interpolate=False)
+    cuts = F.array(*[constant_array(found.get(no, [])) for no in range(2 * len(columns))])
+    cells = [cuts_below(F.col(side), [cuts[no][k] for k in range(bins - 1)]).alias(side) for side, no in series.items()]
+    counts = pairs.groupBy("column_no", *cells).count().repartition("column_no")
 
     n = F.col("count").cast("double")
-    n_all, n_x, n_y = (F.sum(n).over(Window.partitionBy("column_name", *axis)) for axis in ([], ["x"], ["y"]))
+    n_all, n_x, n_y = (F.sum(n).over(Window.partitionBy("column_no", *axis)) for axis in ([], ["x"], ["y"]))
     terms = counts.withColumn("bits", n / n_all * F.log2(n * n_all / (n_x * n_y)))
-    return terms.groupBy("column_name").agg(F.greatest(F.sum("bits"), F.lit(0.0)).alias("information_gain"))
+    gains = terms.groupBy("column_no").agg(F.greatest(F.sum("bits"), F.lit(0.0)).alias("information_gain"))
+    return gains.select(F.lit(list(columns))[F.col("column_no")].alias("column_name"), "information_gain")

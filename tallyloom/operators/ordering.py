@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import cols
 from tallyloom.operators.joins import join_on
 from tallyloom.sources.local import local_table
-from tallyloom.sources.scratch import checkpoint, materialize
+from tallyloom.sources.scratch import materialize
 
 
 def with_position(df: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
@@ -39,7 +39,9 @@ def running_totals(
 
     ``df`` must have one row per group and value of ``order``; aggregate ties first.
     """
-    sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    # Groups need only lie together, and comparing their hashes is much quicker than comparing their keys.
+    in_order = df.repartitionByRange(F.xxhash64(F.lit(0), *by), *order)
+    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
     piece = [*by, "_slice"]
 
     group = Window.partitionBy(*(by or [F.lit(0)])).orderBy("_slice")

@@ -28,7 +28,7 @@ def sigma_bounds(df: DataFrame, columns: Sequence[str], sigmas: float = SIGMAS)
 def percentile_bounds(df: DataFrame, columns: Sequence[str], low: float = 0.01, high: float = 0.99) -> Bounds:
     """Two exact, linearly interpolated quantiles of each column that has a value."""
     fractions = [Fraction(str(low)), Fraction(str(high))]
-    quantiles = column_quantiles(df, {name: number(name) for name in columns}, fractions)
+    quantiles = column_quantiles(df, columns, fractions)
     return {name: (lower, upper) for name, (lower, upper) in quantiles.items()}
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import col
-from tallyloom.functions.missing import finite
+from tallyloom.functions.missing import is_finite
 from tallyloom.operators.ordering import running_totals
 from tallyloom.sources.local import collect_bounded, local_table
 
@@ -114,25 +114,21 @@ def _narrow(values: DataFrame, located: Mapping[tuple[int, int], _Cell]) -> dict
     return narrowed
 
 
-def column_quantiles(
-    df: DataFrame, columns: Mapping[str, Column], fractions: Sequence[Fraction], interpolate: bool = True
-) -> dict[str, list[float]]:
-    """The quantiles of each expression's finite values; an expression without any is left out.
+def series_quantiles(
+    values: DataFrame, fractions: Sequence[Fraction], interpolate: bool = True
+) -> dict[int, list[float]]:
+    """The quantiles of each ``series`` of finite doubles in the column ``value``.
 
     A quantile lies at the sorted position ``fraction * (n - 1)``. Between two values it is interpolated
     linearly, or without ``interpolate`` it is the lower one.
     """
-    if not columns:
-        return {}
-    numbers = F.array(*[finite(column.cast("double")) for column in columns.values()])
-    values = df.select(F.posexplode(numbers).alias("series", "value")).where(F.col("value").isNotNull())
 
     def neighbours(n: int, fraction: Fraction) -> tuple[int, int]:
         position = fraction * (n - 1)
         return math.floor(position), math.ceil(position) if interpolate else math.floor(position)
 
     def wanted(counts: Mapping[int, int]) -> Ranks:
-        return {series: {r for f in fractions for r in neighbours(n, f)} for series, n in counts.items()}
+        return {series: {rank for f in fractions for rank in neighbours(n, f)} for series, n in counts.items()}
 
     counts, found = select_ranks(values, wanted)
 
@@ -140,20 +136,29 @@ def column_quantiles(
         below, above = (found[series, rank] for rank in neighbours(counts[series], fraction))
         return min(above, below + (above - below) * float(fraction * (counts[series] - 1) % 1))
 
-    present = [(series, name) for series, name in enumerate(columns) if series in counts]
-    return {name: [quantile(series, fraction) for fraction in fractions] for series, name in present}
+    return {series: [quantile(series, fraction) for fraction in fractions] for series in sorted(counts)}
+
+
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction], interpolate: bool = True
+) -> dict[str, list[float]]:
+    """The ``series_quantiles`` of each column's finite values; a column without any is left out."""
+    if not columns:
+        return {}
+    cells = df.select(F.posexplode(F.array(*[col(name).cast("double") for name in columns])).alias("series", "value"))
+    found = series_quantiles(cells.where(is_finite(F.col("value"))), fractions, interpolate)
+    return {columns[series]: quantiles for series, quantiles in found.items()}
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's exact median, the mean of the middle two values; None without finite values."""
-    found = column_quantiles(df, {name: col(name) for name in columns}, [MEDIAN])
+    found = column_quantiles(df, columns, [MEDIAN])
     return {name: found[name][0] if name in found else None for name in columns}
 
 
-def equal_frequency_cuts(df: DataFrame, columns: Mapping[str, Column], bins: int) -> dict[str, list[float]]:
-    """The ``bins - 1`` values of each expression that cut it into equally filled bins; ties stay together."""
-    cuts = column_quantiles(df, columns, [Fraction(k, bins) for k in range(1, bins)], interpolate=False)
-    return {name: cuts.get(name, []) for name in columns}
+def equal_shares(bins: int) -> list[Fraction]:
+    """The ``bins - 1`` fractions that part equally filled bins."""
+    return [Fraction(k, bins) for k in range(1, bins)]
 
 
 def ranked_value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:

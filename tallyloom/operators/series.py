@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.aggregates import mean, pair_count, pearson
 from tallyloom.functions.columns import col, cols, quote
 from tallyloom.functions.missing import number
+from tallyloom.functions.numeric import constant_array
 from tallyloom.operators.reshape import stack
 
 # A block of the adstock scan spans this many of the shortest half-life; 2^512 leaves doubles ample room.
@@ -149,7 +150,7 @@ def with_seasonality(df: DataFrame, time: str, measure: str) -> DataFrame:
 
     def index(name: str) -> Column:
         members = [[row for row in cells if row[name] == season] for season in range(1, 54)]
-        means = F.lit([average(rows) if rows else None for rows in members]).cast("array<double>")
+        means = constant_array(average(rows) if rows else None for rows in members)
         return F.try_divide(F.element_at(means, seasons[name]), F.lit(average(cells) if cells else 0.0))
 
     return df.withColumns({name: index(name) for name in seasons})

@@ -21,11 +21,11 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Files written here may hold line breaks inside quotes, and tell null from the empty text.
-_FORMAT_OPTIONS = {
-    "csv": CSV_DIALECT | {"multiLine": True, "lineSep": "\n", "nullValue": r"\N"},
-    "parquet": {},
-}
+_WRITE_OPTIONS = {"csv": CSV_DIALECT, "parquet": {}}
+
+# Files written here may hold line breaks inside quotes. They give null as an empty field and the empty text as
+# "", which Spark reads apart only if its marker for null is something that never occurs.
+_READ_OPTIONS = {"csv": CSV_DIALECT | {"multiLine": True, "lineSep": "\n", "nullValue": "\0null\0"}, "parquet": {}}
 
 
 def format_of(path: str) -> str:
@@ -43,7 +43,7 @@ def read_table(
     """Read a file, a folder or a pattern. Without ``schema``, CSV types are inferred in an extra pass."""
     file_format = format_of(path)
     inference = {"inferSchema": True} if file_format == "csv" and schema is None else {}
-    settings = {**_FORMAT_OPTIONS[file_format], **inference, **(options or {})}
+    settings = {**_READ_OPTIONS[file_format], **inference, **(options or {})}
     return spark.read.load(path, file_format, schema, **settings)
 
 
@@ -51,13 +51,13 @@ def write_table(df: DataFrame, path: str, options: Options | None = None) -> Non
     """Write ``df`` as the table at ``path``, creating missing folders and replacing an earlier version."""
     file_format = format_of(path)
     _require_replaceable(df.sparkSession, path)
-    df.write.save(path, file_format, "overwrite", **{**_FORMAT_OPTIONS[file_format], **(options or {})})
+    df.write.save(path, file_format, "overwrite", **{**_WRITE_OPTIONS[file_format], **(options or {})})
 
 
 def write_partitions(df: DataFrame, path: str, by: Sequence[str], options: Options | None = None) -> None:
     """Write one ``column=value`` folder per value in a single job; folders of other values stay."""
     file_format = format_of(path)
-    settings = {**_FORMAT_OPTIONS[file_format], **(options or {}), "partitionOverwriteMode": "dynamic"}
+    settings = {**_WRITE_OPTIONS[file_format], **(options or {}), "partitionOverwriteMode": "dynamic"}
     # Rebalancing packs small partitions into few files and spreads a dominant one over many tasks.
     df.hint("rebalance", *by).write.save(path, file_format, "overwrite", list(by), **settings)
 

@@ -10,6 +10,7 @@ from tallyloom.operators.joins import join_on, lookup, measure_bytes
 from tallyloom.operators.reshape import stack
 from tallyloom.sales import clean_orders
 from tallyloom.session import concurrently
+from tallyloom.sources.scratch import checkpoint
 from tallyloom.streaming.runner import StreamRun
 
 _HISTORY = (
@@ -52,7 +53,9 @@ def track_customers(run: StreamRun, orders: DataFrame) -> DataFrame:
     ]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new_days = batch.groupBy(name, date).agg(F.count("*").alias("lines")).dropna()
+        # Counting first means that each spelling is cleaned once per day, not once per line.
+        as_typed = batch.groupBy("customername", "ledger_date").agg(F.count("*").alias("lines"))
+        new_days = checkpoint(as_typed.select(name, date, "lines")).dropna()
         known = stack(table.read(only=new_days.select("customername")), ["customername"], remembered_days).dropna()
         table.upsert(batch_id, _summarise_days(new_days.unionByName(known)))
 
