@@ -70,8 +70,9 @@ def column_moments(df: DataFrame, names: Sequence[str]) -> Moments:
 
 def moments_by_part(df: DataFrame, names: Sequence[str], part: Column) -> dict[int, Moments]:
     """``column_moments`` for each of a few numbered parts of the rows, such as folds, in the same pass."""
-    values = [part.cast("bigint"), *[column.cast("double") for column in cols(names)]]
-    per_task = df.where(all_finite(names)).select(*values).mapInArrow(_task_cells, _CELL_SCHEMA)
+    values = [column.cast("double").alias(f"x{no}") for no, column in enumerate(cols(names))]
+    rows = df.where(all_finite(names)).select(part.cast("bigint").alias("part"), *values)
+    per_task = rows.mapInArrow(_task_cells, _CELL_SCHEMA)
 
     # Task means are taken relative to the smallest, which keeps the scatter of a constant column at exactly 0.
     cell, n = Window.partitionBy("part", "i", "j"), F.col("n")

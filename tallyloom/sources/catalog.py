@@ -111,7 +111,7 @@ class Catalog:
             options["basePath"] = dataset.root.format(**arguments)
         if dataset.delivered and format_of(path) == "csv":
             # One record per line lets Spark split a large file over many tasks.
-            options = {"multiLine": False, "lineSep": None, "nullValue": ""} | options
+            options = {"multiLine": False, "lineSep": None, "nullValue": None} | options
         return read_table(self._spark, path, dataset.schema, options)
 
     def save(self, df: DataFrame, key: str, **arguments: Any) -> DataFrame:

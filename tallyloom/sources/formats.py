@@ -40,11 +40,14 @@ def format_of(path: str) -> str:
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str | None = None, options: Options | None = None
 ) -> DataFrame:
-    """Read a file, a folder or a pattern. Without ``schema``, CSV types are inferred in an extra pass."""
+    """Read a file, a folder or a pattern. An option set to None takes Spark's default.
+
+    Without ``schema``, the types of a CSV file are inferred in an extra pass.
+    """
     file_format = format_of(path)
     inference = {"inferSchema": True} if file_format == "csv" and schema is None else {}
     settings = {**_READ_OPTIONS[file_format], **inference, **(options or {})}
-    return spark.read.load(path, file_format, schema, **settings)
+    return spark.read.load(path, file_format, schema, **{k: v for k, v in settings.items() if v is not None})
 
 
 def write_table(df: DataFrame, path: str, options: Options | None = None) -> None:
