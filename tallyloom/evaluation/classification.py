@@ -42,15 +42,13 @@ def binary_metrics(
     Rows are first counted per distinct probability, which also settles ties; only those counts are sorted.
     """
     score, ones, zeros = cols(["_score", "ones", "zeros"])
-    counts = df.where(is_binary_case(actual, probability)).groupBy(*by, col(probability).alias("_score"))
-    counts = counts.agg(F.count_if(col(actual) == 1).alias("ones"), F.count_if(col(actual) == 0).alias("zeros"))
+    counts = _count_classes(df, by, actual, probability, col(probability).alias("_score"))
     ranked = running_totals(counts, by, [score.desc()], ["ones", "zeros"])
 
     def surprise(chance: Column) -> Column:
         return -F.log(F.greatest(chance, F.lit(LEAST_PROBABILITY)))
 
-    called = score > threshold
-    tp, fp, fn, tn = (sum_or_zero(F.when(side, n)) for side in (called, ~called) for n in (ones, zeros))
+    tp, fp, fn, tn = _confusion_counts(score > threshold)
     positives, negatives = F.sum(ones), F.sum(zeros)
     ones_so_far, zeros_so_far = F.col("ones_before") + ones, F.col("zeros_before") + zeros
     ordered_pairs = F.sum(zeros * (F.col("ones_before") + ones / 2))
@@ -71,6 +69,32 @@ def binary_metrics(
     return ranked.groupBy(*by).agg(*named(measures))
 
 
+def threshold_curves(df: DataFrame, by: Sequence[str], actual: str, probability: str, steps: int = 100) -> DataFrame:
+    """Per group and evenly spaced ``threshold``: the confusion counts and the points of the ROC and PR curves."""
+    nearest = F.rint(col(probability) * steps)
+    # The number of thresholds that lie strictly below the probability.
+    passed = (nearest + (col(probability) > nearest / steps).cast("int")).alias("_score")
+    counts = _count_classes(df, by, actual, probability, passed)
+    per_step = counts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps)))).groupBy(*by, "step")
+    tp, fp, fn, tn = _confusion_counts(F.col("_score") > F.col("step"))
+    measures = {"threshold": F.col("step") / steps, "tp": tp, "fp": fp, "fn": fn, "tn": tn}
+    measures |= {
+        "false_positive_rate": F.try_divide(fp, fp + tn),
+        "recall_score": F.try_divide(tp, tp + fn),
+        "precision_score": F.try_divide(tp, tp + fp),
+    }
+    return per_step.agg(*named(measures)).drop("step")
+
+
+def _count_classes(df: DataFrame, by: Sequence[str], actual: str, probability: str, score: Column) -> DataFrame:
+    groups = df.where(is_binary_case(actual, probability)).groupBy(*by, score)
+    return groups.agg(F.count_if(col(actual) == 1).alias("ones"), F.count_if(col(actual) == 0).alias("zeros"))
+
+
+def _confusion_counts(called: Column) -> list[Column]:
+    return [sum_or_zero(F.when(side, F.col(rows))) for side in (called, ~called) for rows in ("ones", "zeros")]
+
+
 def class_metrics(df: DataFrame, by: Sequence[str], actual: str, predicted: str) -> DataFrame:
     """Per group: accuracy, precision, recall and F1 averaged over the classes, and the adjusted Rand index.
 

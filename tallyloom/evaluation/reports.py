@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.evaluation.classification import THRESHOLD, binary_metrics, confusion_matrix
+from tallyloom.evaluation.classification import THRESHOLD, binary_metrics, confusion_matrix, threshold_curves
 from tallyloom.evaluation.diagnostics import gains_table
 from tallyloom.evaluation.regression import regression_metrics
 from tallyloom.functions.columns import col
@@ -25,10 +25,11 @@ def regression_tables(scored: DataFrame, actual: str, predicted: str) -> Tables:
 def classification_tables(
     scored: DataFrame, actual: str, probability: str, threshold: float = THRESHOLD
 ) -> Tables:
-    """Per split: threshold and ranking metrics, the confusion matrix and the gains table."""
+    """Per split: threshold and ranking metrics, the confusion matrix, ROC and PR curves, and the gains table."""
     called = scored.withColumn("_called", F.when(col(probability) > threshold, 1).otherwise(0))
     return {
         "metrics": lambda: binary_metrics(scored, [SPLIT], actual, probability, threshold),
         "confusion_matrix": confusion_matrix(called, [SPLIT], actual, "_called"),
+        "curves": threshold_curves(scored, [SPLIT], actual, probability),
         "gains": lambda: gains_table(scored, [SPLIT], actual, probability),
     }

@@ -19,7 +19,8 @@ def select_by_score(df: DataFrame, features: Sequence[str], target: str, keep: i
     scores = target_correlation(df, features, target).toDF("feature", "n_rows", "correlation")
     gains = information_gain(df, features, target).withColumnRenamed("column_name", "feature")
     both = scores.join(gains, "feature", "left").fillna(0.0, "information_gain")
-    ranked = with_place(both, [F.desc("information_gain"), F.asc("feature")])
+    # Equal gains may differ in their last digits, which mustn't decide their order.
+    ranked = with_place(both, [F.round("information_gain", 12).desc(), F.asc("feature")])
     return ranked.withColumn("selected", F.col("place") <= keep)
 
 

@@ -35,13 +35,13 @@ class FittedStep(Transformer, MLWritable, MLReadable):
 
 
 class Fit(Estimator):
-    """A pipeline stage that calls a step's fitting function, as in ``Fit(Scaling.standard, columns)``."""
+    """A pipeline stage that calls a fitting function, as in ``Fit(Scaling.standard, columns)``."""
 
-    def __init__(self, function: Callable[..., FittedStep], *args: Any, **kwargs: Any):
+    def __init__(self, function: Callable[..., Transformer], *args: Any, **kwargs: Any):
         super().__init__()
         self._function, self._args, self._kwargs = function, args, kwargs
 
-    def _fit(self, dataset: DataFrame) -> FittedStep:
+    def _fit(self, dataset: DataFrame) -> Transformer:
         return self._function(dataset, *self._args, **self._kwargs)
 
 

@@ -4,6 +4,7 @@ A job that evaluates many points costs hardly more than one that evaluates a sin
 several step lengths at once, each with the neighbours that give its gradient and curvature.
 """
 
+import warnings
 from collections.abc import Callable
 from itertools import combinations
 from typing import NamedTuple
@@ -15,8 +16,12 @@ MAX_STEPS = 60
 SPACING = 1e-3
 TOLERANCE = 1e-4
 
+Objective = Callable[[np.ndarray], np.ndarray]
+
 
 class Minimum(NamedTuple):
+    """The best point so far, and the shape of the function around it."""
+
     point: np.ndarray
     value: float
     gradient: np.ndarray
@@ -25,9 +30,15 @@ class Minimum(NamedTuple):
     converged: bool = False
 
 
-def minimise(objective: Callable[[np.ndarray], np.ndarray], starts: np.ndarray) -> Minimum:
+def minimise(objective: Objective, starts: np.ndarray) -> Minimum:
     """Newton's method from the best of ``starts``. ``objective`` maps rows of points to their values."""
-    current = _best_of(objective, starts[[np.nanargmin(objective(starts))]])
+    found = _descend(objective, _best_of(objective, starts[[np.nanargmin(objective(starts))]]))
+    if not found.converged:
+        warnings.warn("The fit did not converge; its estimates may be off", stacklevel=2)
+    return found
+
+
+def _descend(objective: Objective, current: Minimum) -> Minimum:
     for _ in range(MAX_STEPS):
         step = -np.linalg.solve(current.curvature, current.gradient)
         size = np.abs(step / _scale(current.point)).max()
@@ -45,7 +56,7 @@ def _scale(point: np.ndarray) -> np.ndarray:
     return np.maximum(np.abs(point), 0.25)
 
 
-def _best_of(objective: Callable[[np.ndarray], np.ndarray], points: np.ndarray) -> Minimum:
+def _best_of(objective: Objective, points: np.ndarray) -> Minimum:
     """The lowest of the points, with central differences around it."""
     size = points.shape[1]
     axes, pairs = np.eye(size), list(combinations(range(size), 2))

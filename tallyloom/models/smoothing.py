@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import col, cols
+from tallyloom.operators.reshape import spread
 from tallyloom.operators.series import Series
 
 WEIGHTS = ("alpha", "beta", "gamma", "damping")
@@ -62,9 +63,7 @@ def forecast_held_out(
         return pa.concat_tables(results)
 
     long_enough = F.count("*").over(series.whole) >= max(min_values, held_out + 1)
-    # Fitting takes long for so few bytes, so the series mustn't be packed into few partitions by their size.
-    spread = daily.repartition(int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols(keys))
-    rows = spread.withColumn("_fits", long_enough).where("_fits")
+    rows = spread(daily, keys).withColumn("_fits", long_enough).where("_fits")
     rows = rows.select(*cols(keys), F.unix_date(col(series.time)).alias("day"), F.col("value").alias("actual"))
     numbers = ", ".join(f"{name} double" for name in ("forecast", *WEIGHTS))
     fitted = rows.groupBy(*keys).applyInArrow(forecast, f"{rows.schema.toDDL()}, method string, {numbers}")

@@ -16,9 +16,9 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.reshape import stack
-from tallyloom.sources import filesystem
-from tallyloom.sources.scratch import materialize, new_folder
+from tallyloom.functions.columns import col, cols
+from tallyloom.operators.reshape import spread, stack
+from tallyloom.sources.scratch import materialize, temporary_path
 
 Ensemble = GBTRegressionModel | RandomForestRegressionModel
 
@@ -39,6 +39,7 @@ class Leaf(NamedTuple):
 def shap_values(model: Ensemble, rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Per row and feature: the ``contribution`` that leads from ``base_value`` to the row's ``prediction``.
 
+    ``rows`` holds the model's vector ``features`` and, for display, the named columns that it was made from.
     ``importance`` is the feature's mean absolute contribution, and ``place`` its rank by that.
     """
     leaves = _leaves(rows.sparkSession, model)
@@ -50,15 +51,15 @@ def shap_values(model: Ensemble, rows: DataFrame, features: Sequence[str], keep:
         offsets = np.arange(len(values) + 1, dtype=np.int32) * len(features)
         return pa.ListArray.from_arrays(offsets, _contributions(leaves, columns).T.ravel())
 
-    inputs = rows.select(*keep, vector_to_array(F.col("features")).alias("x"))
-    explained = materialize(inputs.withColumn("phi", explain("x")))
+    inputs = rows.select(*cols([*keep, *features]), vector_to_array(F.col("features")).alias("x"))
+    explained = materialize(spread(inputs, keep).withColumn("phi", explain("x")).drop("x"))
     phi = [F.col("phi")[no] for no in range(len(features))]
     importances = dict(zip(features, explained.agg(*[F.avg(F.abs(part)) for part in phi]).first()))
     ranking = sorted(features, key=lambda name: (-(importances[name] or 0.0), name))
     per_feature = [
         {
             "feature": name,
-            "feature_value": F.col("x")[no],
+            "feature_value": col(name).cast("double"),
             "contribution": phi[no],
             "base_value": base_value,
             "prediction": sum(phi, F.lit(base_value)),
@@ -72,9 +73,8 @@ def shap_values(model: Ensemble, rows: DataFrame, features: Sequence[str], keep:
 
 def _leaves(spark: SparkSession, model: Ensemble) -> list[Leaf]:
     """The leaves of all trees, taken from the model's saved form, which is a table of nodes."""
-    folder = new_folder(spark, "trees")
+    folder = temporary_path(spark)
     model.save(folder)
-    filesystem.remove_at_exit(spark, folder)
     nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}
     divisor = model.getNumTrees if isinstance(model, RandomForestRegressionModel) else 1
 
@@ -87,13 +87,18 @@ def _leaves(spark: SparkSession, model: Ensemble) -> list[Leaf]:
         sides = {node.leftChild: (low, min(high, threshold)), node.rightChild: (max(low, threshold), high)}
         for child_id, bounds in sides.items():
             child = nodes[tree, child_id]
-            narrowed = Condition(*bounds, share * child.rawCount / node.rawCount)
+            narrowed = Condition(*bounds, share * _weight(child) / _weight(node))
             yield from descend(tree, weight, child, {**conditions, feature: narrowed})
 
     trees = enumerate(model.treeWeights)
     return [leaf for tree, weight in trees for leaf in descend(tree, weight / divisor, nodes[tree, 0], {})]
 
 
+def _weight(node: Row) -> float:
+    """The total weight of the training rows that reached a node."""
+    return node.impurityStats[0]
+
+
 def _contributions(leaves: Sequence[Leaf], columns: np.ndarray) -> np.ndarray:
     """The Shapley values by feature and row, for values given by feature and row."""
     result = np.zeros(columns.shape)

@@ -3,15 +3,17 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.features.binning import Binning
 from tallyloom.functions.columns import col, cols
 from tallyloom.sources.local import local_table
-from tallyloom.sources.scratch import checkpoint
+from tallyloom.sources.scratch import checkpoint, materialize
 
 # Trees take hundreds of short passes, so small sets are quickest in few partitions.
 MIN_PARTITION_ROWS = 25_000
@@ -20,6 +22,8 @@ MAX_PARTITION_ROWS = 2_000_000
 # A fitted forest lives in one JVM. This bounds a tree at 2,000 leaves, whatever its depth and the data's size.
 MIN_LEAF_SHARE = 0.0005
 
+BOOSTING_BINS = 64
+
 
 def training_set(
     df: DataFrame, features: Column, label: str, ids: Sequence[str], keep: Sequence[str] = ()
@@ -29,13 +33,17 @@ def training_set(
     Bootstrap samples depend on where each row lies, so rows are placed by their ids, not by their storage.
     """
     n_rows = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
     values = features.cast("array<double>").alias("features"), col(label).cast("double").alias("label")
-    rows = df.select(*cols([*ids, *keep]), *values).repartition(partitions, *ids).sortWithinPartitions(*ids)
+    rows = _placed(df.select(*cols([*ids, *keep]), *values), ids, n_rows)
     return checkpoint(rows.withColumn("features", array_to_vector(F.col("features")))), n_rows
 
 
+def _placed(df: DataFrame, ids: Sequence[str], n_rows: int) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    partitions = max(1, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
+    return df.repartition(partitions, *cols(ids)).sortWithinPartitions(*cols(ids))
+
+
 def random_forest(max_depth: int, max_features: int, n_estimators: int, seed: int = 0) -> RandomForestRegressor:
     """A forest of ``n_estimators`` regression trees that try ``max_features`` features per split."""
     return RandomForestRegressor(
@@ -49,11 +57,11 @@ def random_forest(max_depth: int, max_features: int, n_estimators: int, seed: in
 
 
 def boosted_trees(
-    max_depth: int, learning_rate: float, n_estimators: int, gamma: float = 0.0, min_leaf: int = 1, seed: int = 0
+    max_depth: int, learning_rate: float, n_estimators: int, gamma: float = 0.0, seed: int = 0
 ) -> GBTRegressor:
     """Gradient-boosted regression trees; each corrects ``learning_rate`` of the residual that it explains.
 
-    ``gamma`` is the least gain of a split and ``min_leaf`` the least number of rows in a leaf.
+    ``gamma`` is the least gain of a split.
     """
     return GBTRegressor(
         maxDepth=max_depth,
@@ -61,12 +69,32 @@ def boosted_trees(
         stepSize=learning_rate / 2,
         maxIter=n_estimators,
         minInfoGain=gamma,
-        minInstancesPerNode=min_leaf,
-        maxBins=64,
+        maxBins=BOOSTING_BINS,
         seed=seed,
     )
 
 
+def fit_pooled_boosting(
+    df: DataFrame, features: Sequence[str], label: str, min_leaf: int = 1, **settings: float
+) -> PipelineModel:
+    """Fit ``boosted_trees`` with at least ``min_leaf`` rows per leaf to complete rows of a few features.
+
+    Trees see a feature only through its quantile bin. For the squared error, all rows that share their bins can
+    therefore be replaced by one weighted row, and the passes, one per level of every tree, run over those alone.
+    The result's last stage is the ensemble; it adds ``prediction``.
+    """
+    binning = Binning.equal_frequency(df, features, BOOSTING_BINS)
+    bins = [name + binning.suffix for name in features]
+    cells = binning.transform(df).groupBy(*cols(bins))
+    cells = materialize(cells.agg(F.avg(col(label)).alias("label"), F.count("*").alias("weight")))
+    n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).first()
+    assembler = VectorAssembler(inputCols=bins, outputCol="features")
+    least_share = min((min_leaf - 0.5) / n_rows, 0.49)
+    estimator = boosted_trees(**settings).setWeightCol("weight").setMinWeightFractionPerNode(least_share)
+    ensemble = estimator.fit(assembler.transform(checkpoint(_placed(cells, bins, n_cells))))
+    return PipelineModel([binning, assembler, ensemble])
+
+
 def feature_importances(spark: SparkSession, model: Model, features: Sequence[str]) -> DataFrame:
     """Each feature's share of a tree model's gain, and its ``place`` by falling share."""
     shares = sorted(zip(features, model.featureImportances.toArray().tolist()), key=lambda s: (-s[1], s[0]))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import mean, pair_count, pearson, sum_or_zero
-from tallyloom.functions.columns import col
+from tallyloom.functions.columns import col, cols, named, numeric_columns
 from tallyloom.functions.missing import all_finite, number
 from tallyloom.functions.numeric import constant_array, cuts_below
-from tallyloom.operators.quantiles import equal_shares, series_quantiles
+from tallyloom.operators.quantiles import column_quantiles, equal_shares, series_quantiles
 from tallyloom.operators.reshape import long_levels, long_numbers, stack
 
 HIGH_CORRELATION = 0.6
@@ -64,22 +64,22 @@ def correlation_ratio(
 
     Rows whose level is null explain nothing; ``unlabelled_in_total`` says whether they count as variation.
     """
-    rows = df.withColumn("_target", number(target)).where(F.col("_target").isNotNull())
+    rows = df.withColumn("_target", number(target))
     # Centring first lets plain sums stand in for deviations without losing digits.
-    centre = rows.agg(mean(F.col("_target"))).first()[0] or 0.0
-    deviation = F.col("_target") - centre
-    levels = long_levels(rows, columns, ["_target"]).groupBy("column_name", "level_value")
-    levels = levels.agg(F.count("*").alias("n"), F.sum(deviation).alias("s"), F.sum(deviation**2).alias("ss"))
+    deviation = F.col("_target") - (rows.agg(mean(F.col("_target"))).first()[0] or 0.0)
+    sums = {"n": F.count(deviation), "s": F.sum(deviation), "ss": F.sum(deviation * deviation)}
+    levels = long_levels(rows, columns, ["_target"]).groupBy("column_name", "level_value").agg(*named(sums))
 
-    labelled, n, s, ss = F.col("level_value").isNotNull(), F.col("n"), F.col("s"), F.col("ss")
+    n, s, ss = cols(sums)
+    labelled = F.col("level_value").isNotNull() & (n > 0)
     counted = F.lit(True) if unlabelled_in_total else labelled
     grand_mean = F.sum(F.when(labelled, s)) / F.sum(F.when(labelled, n))
     between = F.sum(F.when(labelled, s * s / n)) - grand_mean * F.sum(F.when(labelled, s))
     total_n, total_s, total_ss = (F.sum(F.when(counted, amount)) for amount in (n, s, ss))
     overall = total_ss - 2 * grand_mean * total_s + total_n * grand_mean**2
-    explains = (F.count("level_value") > 1) & (between > 1e-12 * total_ss)
+    explains = (F.count_if(labelled) > 1) & (between > 1e-12 * total_ss)
     eta = F.when(explains, F.sqrt(F.least(F.try_divide(between, overall), F.lit(1.0)))).otherwise(0.0)
-    return levels.groupBy("column_name").agg(F.count("level_value").alias("n_levels"), eta.alias("eta"))
+    return levels.groupBy("column_name").agg(F.count_if(labelled).alias("n_levels"), eta.alias("eta"))
 
 
 def weight_of_evidence(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -119,10 +119,24 @@ def information_gain(df: DataFrame, columns: Sequence[str], target: str, bins: i
     found = series_quantiles(sides, equal_shares(bins), interpolate=False)
     cuts = F.array(*[constant_array(found.get(no, [])) for no in range(2 * len(columns))])
     cells = [cuts_below(F.col(side), [cuts[no][k] for k in range(bins - 1)]).alias(side) for side, no in series.items()]
-    counts = pairs.groupBy("column_no", *cells).count().repartition("column_no")
-
-    n = F.col("count").cast("double")
-    n_all, n_x, n_y = (F.sum(n).over(Window.partitionBy("column_no", *axis)) for axis in ([], ["x"], ["y"]))
-    terms = counts.withColumn("bits", n / n_all * F.log2(n * n_all / (n_x * n_y)))
-    gains = terms.groupBy("column_no").agg(F.greatest(F.sum("bits"), F.lit(0.0)).alias("information_gain"))
+    gains = _mutual_information(pairs.select("column_no", *cells), "column_no")
     return gains.select(F.lit(list(columns))[F.col("column_no")].alias("column_name"), "information_gain")
+
+
+def class_information_gain(df: DataFrame, columns: Sequence[str], label: str, bins: int = 10) -> DataFrame:
+    """Per column: the bits that its levels, or a number's quantile bins, tell about a class label."""
+    rows = df.where(col(label).isNotNull())
+    numeric = numeric_columns(rows.select(*cols(columns)))
+    cuts = column_quantiles(rows, numeric, equal_shares(bins), interpolate=False)
+    binned = rows.withColumns({name: cuts_below(number(name), cuts.get(name, [])) for name in numeric})
+    cells = long_levels(binned, columns, [label]).toDF("y", "column_name", "x").dropna()
+    return _mutual_information(cells, "column_name")
+
+
+def _mutual_information(cells: DataFrame, key: str) -> DataFrame:
+    """Per key: H(x) + H(y) - H(x, y), from the counts of all pairs, of both margins and of the whole."""
+    counts = cells.groupBy(key, "x", "y").count()
+    margins = counts.groupingSets([[key, "x", "y"], [key, "x"], [key, "y"], [key]], key, "x", "y")
+    n, sign = F.col("n"), F.when(F.col("x").isNull() == F.col("y").isNull(), 1).otherwise(-1)
+    bits = F.greatest(F.sum(sign * n * F.log2(n)) / F.max(n), F.lit(0.0))
+    return margins.agg(F.sum("count").alias("n")).groupBy(key).agg(bits.alias("information_gain"))

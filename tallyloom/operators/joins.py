@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tallyloom.functions.columns import all_of, col, cols, columns_of_type, named, require_columns, total
 from tallyloom.sources.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 128 * 1024**2
+MAX_BROADCAST_BYTES = 64 * 1024**2
 HOT_KEYS = 10_000
 
 _BYTES_PER_FIELD = 16

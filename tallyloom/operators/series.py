@@ -4,6 +4,7 @@ A series has at most one row per date, so the calendar bounds every window parti
 rows a series was aggregated from. All windows share the series' partitioning, so a chain costs one shuffle.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,13 +12,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import mean, pair_count, pearson
-from tallyloom.functions.columns import col, cols, quote
+from tallyloom.functions.columns import col, cols, quote, total
 from tallyloom.functions.missing import number
 from tallyloom.functions.numeric import constant_array
 from tallyloom.operators.reshape import stack
 
-# A block of the adstock scan spans this many of the shortest half-life; 2^512 leaves doubles ample room.
-HALF_LIVES_PER_BLOCK = 512
+# After this many half-lives, the weight of a value is 2^-1100, which is exactly 0 as a double.
+HALF_LIVES_TO_NOTHING = 1100
+# Half-lives within this factor of the shortest share their blocks, and with them one sort.
+SHARED_SCAN_RATIO = 8
 
 
 @dataclass(frozen=True)
@@ -62,38 +65,48 @@ def with_adstocks(df: DataFrame, series: Series, adstocks: Mapping[str, tuple[st
 
     With ``d = 0.5 ** (1 / half-life)``, the recursion unrolls into ``d^t`` times the running sum of
     ``x[t] / d^t``. Those weights would overflow in a long series, so they restart in every block of rows, and
-    the closing values of all earlier blocks are carried in. The whole history counts.
+    the closing values of earlier blocks are carried in for as long as a double can tell their weight from 0.
     """
-    if not adstocks:
-        return df
-    half_lives = sorted({half_life for _, half_life in adstocks.values()})
-    if half_lives[0] <= 0:
-        raise ValueError(f"A half-life must be positive, unlike {half_lives[0]}")
-    block_size = max(1, int(HALF_LIVES_PER_BLOCK * half_lives[0]))
-    row_no, step = F.row_number().over(series.ordered) - 1, F.col("_step")
-    growth = {half_life: f"_growth_{no}" for no, half_life in enumerate(half_lives)}
-    blocks = df.withColumns({"_block": F.floor(row_no / block_size), "_step": row_no % block_size})
-    blocks = blocks.withColumns({name: F.pow(2.0, step / half_life) for half_life, name in growth.items()})
-
-    keys, time = cols(series.keys), col(series.time)
+    waiting = dict(adstocks)
+    while waiting:
+        shortest = min(half_life for _, half_life in waiting.values())
+        if shortest <= 0:
+            raise ValueError(f"A half-life must be positive, unlike {shortest}")
+        similar = [name for name, (_, half_life) in waiting.items() if half_life <= SHARED_SCAN_RATIO * shortest]
+        block_size = math.ceil(HALF_LIVES_TO_NOTHING * shortest)
+        df = _scan_in_blocks(df, series, {name: waiting.pop(name) for name in similar}, block_size)
+    return df
+
+
+def _scan_in_blocks(
+    df: DataFrame, series: Series, adstocks: Mapping[str, tuple[str, float]], block_size: int
+) -> DataFrame:
+    keys, time, step = cols(series.keys), col(series.time), F.col("_step")
     in_block = Window.partitionBy(*keys, "_block").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*keys).orderBy("_block", time).rowsBetween(Window.unboundedPreceding, -1)
-    closes_block, has_history = step == block_size - 1, F.col("_block") > 0
+    in_series = Window.partitionBy(*keys).orderBy("_block", time)
+    row_no = F.row_number().over(series.ordered) - 1
+    weights = {half_life: f"_weight_{no}" for no, (_, half_life) in enumerate(adstocks.values())}
+    # Starting far below 1 keeps a block's weights within the range of doubles.
+    first_exponent = -HALF_LIVES_TO_NOTHING / 2
 
     def within_block(source: str, half_life: float) -> Column:
-        weight = F.col(growth[half_life])
+        weight = F.col(weights[half_life])
         return F.sum(col(source) * weight).over(in_block) / weight
 
     def with_history(name: str, half_life: float) -> Column:
-        closings = F.collect_list(F.when(closes_block, F.coalesce(col(name), F.lit(0.0)))).over(earlier)
-        block_decay, decay = 0.5 ** (block_size / half_life), 0.5 ** (1 / half_life)
-        carried = F.aggregate(closings, F.lit(0.0), lambda stock, closing: stock * block_decay + closing)
-        return col(name) + F.when(has_history, carried * decay / F.col(growth[half_life])).otherwise(0.0)
+        closing = f"IF(_step = {block_size - 1}, coalesce({quote(name)}, 0), NULL)"
+        carried = total(
+            F.expr(f"lag({closing}, {age + 1}, 0) IGNORE NULLS").over(in_series) * 0.5 ** (age * block_size / half_life)
+            for age in range(math.ceil(HALF_LIVES_TO_NOTHING * half_life / block_size))
+        )
+        return col(name) + F.when(F.col("_block") > 0, carried * F.pow(0.5, (step + 1) / half_life)).otherwise(0.0)
 
     return (
-        blocks.withColumns({name: within_block(*adstock) for name, adstock in adstocks.items()})
+        df.withColumns({"_block": F.floor(row_no / block_size), "_step": row_no % block_size})
+        .withColumns({name: F.pow(2.0, first_exponent + step / half_life) for half_life, name in weights.items()})
+        .withColumns({name: within_block(*adstock) for name, adstock in adstocks.items()})
         .withColumns({name: with_history(name, half_life) for name, (_, half_life) in adstocks.items()})
-        .drop("_block", "_step", *growth.values())
+        .drop("_block", "_step", *weights.values())
     )
 
 

@@ -1,10 +1,12 @@
 """Which features tell the two classes apart. Only passengers labelled 0 or 1 are learned from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.features.binning import WoeBinning
 from tallyloom.operators import association
 from tallyloom.operators.distributions import class_histograms
+from tallyloom.operators.profiling import with_place
 from tallyloom.plans.passengers import LABEL
 from tallyloom.project import Source, load
 
@@ -22,6 +24,14 @@ def weight_of_evidence_levels(spark: SparkSession, source: Source) -> DataFrame:
     return association.weight_of_evidence(load(spark, source, "raw/passengers"), CATEGORIES, LABEL)
 
 
+def class_feature_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank numeric and categorical features alike by the bits of information that they give about survival."""
+    features = [*MEASURES, "relatives", "travel_class", "sex", "cabin", "embarked"]
+    labelled = load(spark, source, "raw/passengers").where(F.col(LABEL).isin(0, 1))
+    gains = association.class_information_gain(labelled, features, LABEL).withColumnRenamed("column_name", "feature")
+    return with_place(gains, [F.desc("information_gain"), F.asc("feature")])
+
+
 def woe_binning(spark: SparkSession, source: Source) -> DataFrame:
     """Give every passenger, labelled or not, the decile and its weight of evidence for age and for fare."""
     passengers = load(spark, source, "raw/passengers")

@@ -30,6 +30,12 @@ def classification_model_comparison(spark: SparkSession, source: Source) -> Data
     return classification.binary_metrics(cases, [MODEL, SPLIT], *OUTCOMES)
 
 
+def roc_pr_curves(spark: SparkSession, source: Source) -> DataFrame:
+    """Trace each binary classifier's ROC and precision-recall curve per split, for choosing a threshold."""
+    cases = _cases(spark, source, "binary").where(F.col(SPLIT).isNotNull())
+    return classification.threshold_curves(cases, [MODEL, SPLIT], *OUTCOMES)
+
+
 def multiclass_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Score the multi-class models per split: accuracy, class averages and agreement beyond chance."""
     cases = _cases(spark, source, "multiclass").where(F.col(SPLIT).isNotNull())

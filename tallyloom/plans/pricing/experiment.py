@@ -4,17 +4,18 @@ import json
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.evaluation.regression import error_measures
+from tallyloom.features.step import Fit
 from tallyloom.models.collinearity import eliminate_collinear
 from tallyloom.models.linear import LinearModel
 from tallyloom.models.moments import column_moments
 from tallyloom.models.search import cross_validate, grid_points
 from tallyloom.models.tree_shap import shap_values
-from tallyloom.models.trees import boosted_trees, feature_importances, training_set
+from tallyloom.models.trees import feature_importances, fit_pooled_boosting
 from tallyloom.operators.association import correlation_table
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.operators.splits import SPLIT, TRAIN, in_split
@@ -42,13 +43,12 @@ def price_model_experiment(spark: SparkSession, source: Source) -> DataFrame:
     dropped = [step.dropped for step in eliminate_collinear(moments.select(features))]
     kept = [name for name in moments.select(features).varying if name not in dropped]
     linear = LinearModel.least_squares(moments.select([*kept, PRICE]))
-    vectors = _vectors(sales, settings)
-    boosted, grid_scores = _search_boosted(vectors.where(in_split(TRAIN)), settings)
+    boosted, grid_scores = _search_boosted(train, settings)
 
     columns = ["row_id", SPLIT, PRICE, "yhat"]
     scored = {
         "linear": linear.transform(sales).select(*columns),
-        "boosted": boosted.transform(vectors).select("row_id", SPLIT, "label", "prediction").toDF(*columns),
+        "boosted": boosted.transform(sales).withColumnRenamed("prediction", "yhat").select(*columns),
     }
     predictions = materialize(union_labelled(scored, "model_name"))
     measures = error_measures(F.col(PRICE), F.col("yhat"))
@@ -62,7 +62,7 @@ def price_model_experiment(spark: SparkSession, source: Source) -> DataFrame:
         "strong_correlations": correlation_table(train, features).where("is_high"),
         "kept_features": linear.coefficients(spark).where(F.col("term").isin(kept)),
         "grid_scores": grid_scores,
-        "importances": feature_importances(spark, boosted, settings["features"]),
+        "importances": feature_importances(spark, boosted.stages[-1], settings["features"]),
     }
     return project.write_report("price_experiment", tables)["comparison"]
 
@@ -75,22 +75,20 @@ def tree_shap_values(spark: SparkSession, source: Source) -> DataFrame:
     """
     project = Project(spark, source)
     settings = project.config.section("tuning_catalog")["price_boosting"]
-    vectors = _vectors(materialize(fit_price_features(spark, project.config)), settings)
-    model = boosted_trees(**grid_points(settings["grid"])[0]).fit(vectors.where(in_split(TRAIN)))
-    return shap_values(model, vectors, settings["features"], keep=["row_id", SPLIT])
+    sales, features = materialize(fit_price_features(spark, project.config)), settings["features"]
+    model = fit_pooled_boosting(sales.where(in_split(TRAIN)), features, PRICE, **grid_points(settings["grid"])[0])
+    *preparation, ensemble = model.stages
+    return shap_values(ensemble, PipelineModel(preparation).transform(sales), features, keep=["row_id", SPLIT])
 
 
-def _vectors(sales: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
-    return training_set(sales, F.array(*settings["features"]), PRICE, ["row_id"], keep=[SPLIT])[0]
-
-
-def _search_boosted(train: DataFrame, settings: Mapping[str, Any]) -> tuple[GBTRegressionModel, DataFrame]:
+def _search_boosted(train: DataFrame, settings: Mapping[str, Any]) -> tuple[PipelineModel, DataFrame]:
     """The best point of the grid fitted on all train rows, and every point's cross-validated error."""
     spark, points = train.sparkSession, grid_points(settings["grid"])
-    estimators = [boosted_trees(**point) for point in points]
+    estimators = [Fit(fit_pooled_boosting, settings["features"], PRICE, **point) for point in points]
 
     def validate() -> list[float]:
-        return cross_validate(estimators, train, ["row_id"], settings["folds"], "rmse", seed=1)
+        labelled = train.withColumn("label", F.col(PRICE))
+        return cross_validate(estimators, labelled, ["row_id"], settings["folds"], "rmse", seed=1)
 
     if len(points) == 1:
         # The winner is known, so its final fit needn't wait for the folds.

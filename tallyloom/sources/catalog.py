@@ -102,7 +102,7 @@ class Catalog:
         path = self._locate(dataset, dataset.uri, arguments)
         if not dataset.delivered:
             self._require_complete(key, path)
-        elif not filesystem.glob(self._spark, path):
+        elif not filesystem.count_matches(self._spark, path):
             raise FileNotFoundError(f"No file of the dataset {key!r} matches {path}")
         elif any(wildcard in path for wildcard in "*?[{"):
             return read_delivery(self._spark, path, dataset.struct, dataset.load, skip)
@@ -169,7 +169,7 @@ class Catalog:
 
     def _require_complete(self, key: str, path: str) -> None:
         def matches(suffix: str) -> int:
-            return len(filesystem.glob(self._spark, path + suffix))
+            return filesystem.count_matches(self._spark, path + suffix)
 
         folders = matches("")
         if not folders:

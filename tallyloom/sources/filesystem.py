@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in fs.globStatus(location) or ())
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a pattern, without bringing them all into Python."""
+    fs, location = _locate(spark, pattern)
+    return len(fs.globStatus(location) or ())
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON document on one line, creating missing folders."""
     fs, location = _locate(spark, path)
@@ -71,7 +78,10 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a scratch folder that this run made removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``. That new folder is removed when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     fs, location = _locate(spark, folder)
+    fs.mkdirs(location)
     fs.deleteOnExit(location)
+    return folder

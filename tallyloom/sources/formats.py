@@ -69,6 +69,6 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Spark's overwrite mode clears the whole path, so allow it only on tables that Spark wrote."""
     if not filesystem.exists(spark, path):
         return
-    names = [posixpath.basename(found) for found in filesystem.glob(spark, f"{filesystem.literal(path)}/*")]
-    if not filesystem.is_folder(spark, path) or not all(n.startswith(("part-", "_", ".")) for n in names):
+    entries, own = (filesystem.count_matches(spark, f"{filesystem.literal(path)}/{p}") for p in ("*", "{part-,_,.}*"))
+    if not filesystem.is_folder(spark, path) or own < entries:
         raise FileExistsError(f"{path} holds something other than an earlier version of the table")

@@ -29,10 +29,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for results that are to be kept."""
     return f"{shared_folder(spark)}/tallyloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder whose contents last until the application ends."""
+    return filesystem.make_temporary_folder(spark, f"{shared_folder(spark)}/tallyloom") + "/contents"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, keeping its partitions. Best for aggregates."""
     shared_folder(df.sparkSession)
@@ -41,8 +46,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet, so that later passes read only the columns they need."""
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
-    df.write.parquet(folder)
-    filesystem.remove_at_exit(spark, folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    path = temporary_path(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,11 +1,16 @@
 """Registering stored files as tables that can be queried by name."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.columns import quote
 from tallyloom.sources import filesystem
 
+# Tasks that run side by side may register the same table.
+_registering = threading.Lock()
+
 
 def register_table(
     spark: SparkSession, name: str, path: str, schema: StructType | None, warehouse: str
@@ -16,10 +21,11 @@ def register_table(
     """
     namespace, _ = name.split(".")
     location = filesystem.qualified(spark, f"{warehouse}/{namespace}").replace("'", r"\'")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION '{location}'")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and owns its data, so it is not replaced")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, filesystem.qualified(spark, path), "parquet", schema)
-    return spark.table(name)
+    with _registering:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION '{location}'")
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and owns its data, so it is not replaced")
+            spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+        spark.catalog.createTable(name, filesystem.qualified(spark, path), "parquet", schema)
+        return spark.table(name)

@@ -56,7 +56,7 @@ def _panel(chance: random.Random) -> list[dict]:
         return usual | media | {"price": chance.uniform(3, 8), "rival_price": 5.0, "coverage": 70.0} | changes
 
     return [
-        *[week("long history", no, **({"tv": None} if no % 9 == 0 else {})) for no in range(-1000, 100)],
+        *[week("long history", no, **({"tv": None} if no % 9 == 0 else {})) for no in range(-1100, 100)],
         *[week("restated", 3) for _ in range(300)],
         *[week("constant", no, tv=0.1, radio=0.0, pos_qty=700.1) for no in range(12)],
         *[week("", no, tv=value, pos_qty=value, promo_type="NA") for no, value in enumerate(NON_NUMBERS)],

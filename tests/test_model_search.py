@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tallyloom.jobs import JobCatalog
 from tallyloom.models.search import Study, cross_validate
 from tallyloom.models.tree_shap import shap_values
-from tallyloom.models.trees import boosted_trees, random_forest, training_set
+from tallyloom.models.trees import boosted_trees, fit_pooled_boosting, random_forest, training_set
 from tallyloom.plans.housing import models as housing
 from tallyloom.plans.passengers.models import automl_leaderboard, automl_prep_data
 from tallyloom.project import Config, Project
-from tests.support import frame, query, sample_folder
+from tests.support import assert_same_rows, frame, query, sample_folder
 
 
 def study(n_trials: int, **ranges) -> Study:
@@ -77,6 +77,16 @@ def test_the_best_regression_model_explains_held_out_blocks(spark):
     assert board["cv_r2"].is_monotonic_decreasing and board.loc[1, "test_r2"] > 0.6
 
 
+def test_boosting_on_pooled_rows_equals_boosting_on_all_rows(spark):
+    a, b = F.col("id") % 7, F.floor(F.sqrt("id")) % 5
+    rows = spark.range(600).withColumns({"a": a, "b": b, "y": a * b + F.sin("id")})
+    settings = {"max_depth": 3, "learning_rate": 0.5, "n_estimators": 3}
+    vectors, _ = training_set(rows, F.array("a", "b"), "y", ["id"])
+    plain = boosted_trees(**settings).setMinInstancesPerNode(40).fit(vectors).transform(vectors)
+    pooled = fit_pooled_boosting(rows, ["a", "b"], "y", min_leaf=40, **settings).transform(rows)
+    assert_same_rows(pooled.select("id", "prediction"), plain.select("id", "prediction"))
+
+
 def expected_prediction(nodes: dict, tree: int, node_id: int, row: np.ndarray, known: set[int]) -> float:
     """A tree's prediction when only some features are known; at the others' splits, the rows' mix."""
     node = nodes[tree, node_id]
@@ -91,7 +101,8 @@ def expected_prediction(nodes: dict, tree: int, node_id: int, row: np.ndarray, k
 @pytest.mark.parametrize("averaged", [False, True], ids=["boosted", "forest"])
 def test_tree_shapley_values_match_their_definition(spark, tmp_path, averaged):
     a, b, c = (F.sin(F.col("id") * k) for k in (1, 2.3, 3.7))
-    rows, _ = training_set(spark.range(200).withColumn("y", a * b + c), F.array(a, b, c), "y", ["id"])
+    columns = {"a": a, "b": b, "c": c, "y": a * b + c}
+    rows, _ = training_set(spark.range(200).withColumns(columns), F.array(a, b, c), "y", ["id"], keep=["a", "b", "c"])
     model = (random_forest(4, 2, 3) if averaged else boosted_trees(4, 0.5, 3)).fit(rows)
     model.save(str(tmp_path / "model"))
     nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{tmp_path}/model/data").collect()}

@@ -22,8 +22,8 @@ def daily(key: str, values) -> list[tuple]:
 
 
 def test_adstock_follows_its_recursion_through_the_whole_history(table):
-    inputs = {"steady": np.random.default_rng(0).random(3000).tolist(), "one burst": [1e6] + [0.0] * 2999}
-    half_lives = {"short": 0.5, "usual": 4, "long": 900}
+    inputs = {"steady": np.random.default_rng(0).random(6000).tolist(), "one burst": [1e6] + [0.0] * 5999}
+    half_lives = {"short": 0.7, "usual": 4, "long": 900}
     rows = table([row for key, values in inputs.items() for row in daily(key, values)][::-1], SCHEMA)
     found = frame(with_adstocks(rows, SERIES, {name: ("value", h) for name, h in half_lives.items()}), "key", "day")
     for key, values in inputs.items():
