@@ -52,6 +52,8 @@ def random_forest(max_depth: int, max_features: int, n_estimators: int, seed: in
         numTrees=n_estimators,
         minWeightFractionPerNode=MIN_LEAF_SHARE,
         minInstancesPerNode=5,
+        # Remembering each row's node spares deep trees a walk from the root on every level.
+        cacheNodeIds=True,
         seed=seed,
     )
 
