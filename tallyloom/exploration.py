@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.features.selection import select_by_model
 from tallyloom.functions.aggregates import mean, pearson, sample_std
 from tallyloom.functions.columns import categorical_columns, col, numeric_columns
 from tallyloom.functions.missing import MISSING_MARKERS, number
@@ -64,8 +65,21 @@ def key_driver_scores(df: DataFrame, target: str) -> DataFrame:
     return union_labelled(scores, "kind")
 
 
+def key_driver_tables(df: DataFrame, target: str, ids: Sequence[str]) -> Tables:
+    """A thorough look at what moves a numeric target: three kinds of scores, and each feature plotted against it."""
+    features = df.drop(*ids)
+    numeric, categorical = numeric_columns(features, [target]), categorical_columns(features)
+    return {
+        "associations": lambda: key_driver_scores(features, target),
+        "information_gains": lambda: association.information_gain(df, numeric, target),
+        "model_importances": lambda: select_by_model(df, numeric, target, ids),
+        "scatter_grids": lambda: distributions.scatter_grid(df, numeric, target),
+        "boxes": lambda: distributions.box_statistics(df, categorical, target),
+    }
+
+
 def exploration_tables(df: DataFrame, target: str, ids: Sequence[str] = ()) -> Tables:
-    """All chapters together. The ``ids`` count for health, but are not described as features."""
+    """Health, features, interactions and key-driver scores. The ``ids`` count for health, but aren't features."""
     features = df.drop(*ids)
     return {
         **health_tables(df),

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.features.step import FittedStep
+from tallyloom.functions.aggregates import sum_or_zero
 from tallyloom.functions.columns import col
 from tallyloom.functions.missing import number
+from tallyloom.functions.numeric import constant_array
 from tallyloom.operators import joins
 from tallyloom.operators.profiling import level_counts
 from tallyloom.operators.reshape import long_levels
@@ -16,6 +18,8 @@ from tallyloom.sources.local import collect_bounded
 from tallyloom.sources.scratch import checkpoint, materialize
 
 MAX_INDICATORS = 2000
+# Room for about fifty levels; a map in a plan is searched from its start.
+MAX_INLINE_BYTES = 5000
 
 
 @dataclass(eq=False)
@@ -31,6 +35,8 @@ class TargetEncoding(FittedStep):
     encodings: DataFrame
     table_bytes: dict[str, int]
     """The size of each column's encodings, which decides how they are joined."""
+    inline: dict[str, list[tuple[str | None, float]]]
+    """The levels and encodings of the columns that have so few that they go into the plan instead of a join."""
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], target: str) -> "TargetEncoding":
@@ -39,22 +45,24 @@ class TargetEncoding(FittedStep):
         levels = long_levels(rows, columns, ["_target"]).groupBy("column_name", "level_value")
         levels = checkpoint(levels.agg(F.count("*").alias("n"), F.sum("_target").alias("amount")))
         n, amount = F.col("n"), F.col("amount")
-        size = F.sum(F.when(n > 1, joins.row_bytes(levels)))
+        size = sum_or_zero(F.when(n > 1, joins.row_bytes(levels)))
         totals = levels.groupBy("column_name").agg(size, F.sum(amount) / F.sum(n)).collect()
         prior = min(totals)[2] if totals else None
-        sizes = {name: n_bytes or 0 for name, n_bytes, _ in totals}
+        sizes = dict.fromkeys(columns, 0) | {name: n_bytes for name, n_bytes, _ in totals}
 
         weight = 1 / (1 + F.exp(1 - n))
         encoding = weight * (amount / n) + (1 - weight) * F.lit(prior)
         encodings = levels.where(n > 1).select("column_name", "level_value", encoding.alias("encoding"))
-        return cls(prior, encodings, {name: sizes.get(name, 0) for name in columns})
+        inline = {name: [] for name, n_bytes in sizes.items() if n_bytes <= MAX_INLINE_BYTES}
+        for name, level, value in encodings.where(F.col("column_name").isin(list(inline))).collect():
+            inline[name].append((level, value))
+        return cls(prior, encodings, sizes, inline)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        shuffled = False
+        dataset, shuffled = dataset.withColumns({name: self._look_up_inline(name) for name in self.inline}), False
         # Small tables come first: their text is gone from the rows before any larger one shuffles them.
-        for name, n_bytes in sorted(self.table_bytes.items(), key=lambda entry: entry[1]):
-            own = self.encodings.where(F.col("column_name") == name)
-            table = own.select(F.col("level_value").alias("_level"), F.col("encoding").alias("_encoding"))
+        for n_bytes, name in sorted((size, name) for name, size in self.table_bytes.items() if name not in self.inline):
+            table = self.encodings.where(F.col("column_name") == name).drop("column_name").toDF("_level", "_encoding")
             rows = (materialize(dataset) if shuffled else dataset).withColumn("_level", col(name).cast("string"))
             dataset = (
                 joins.lookup(rows, table, ["_level"], null_safe=True, table_bytes=n_bytes)
@@ -64,6 +72,12 @@ class TargetEncoding(FittedStep):
             shuffled = n_bytes > joins.MAX_BROADCAST_BYTES
         return dataset
 
+    def _look_up_inline(self, name: str) -> Column:
+        by_level = dict(self.inline[name])
+        if_null = F.when(col(name).isNull(), by_level.pop(None, None))
+        known = F.map_from_arrays(F.lit(list(by_level)).cast("array<string>"), constant_array(by_level.values()))
+        return F.coalesce(known[col(name).cast("string")], if_null, F.lit(self.prior))
+
 
 @dataclass(eq=False)
 class OneHot(FittedStep):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
-DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def quote(name: str) -> str:

@@ -5,13 +5,15 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A run of anything but ASCII letters and digits, unless it already is the one space before a word. Java matches
+# the named class many times faster on a busy executor than the same class spelt out as ranges.
+_UNTIDY_GAP = r"(?! \p{Alnum})\P{Alnum}+"
 _WORD_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 
 
 def clean_text(text: Column) -> Column:
     """Lower-case words of ASCII letters and digits, one space apart; null for nothing or ``na``."""
-    # In Java, \P{Alnum} is [^A-Za-z0-9]; spelt out as ranges, it runs many times slower on a busy executor.
-    words = F.lower(F.trim(F.regexp_replace(text, r"\P{Alnum}+", " ")))
+    words = F.lower(F.trim(F.regexp_replace(text, _UNTIDY_GAP, " ")))
     return F.nullif(F.nullif(words, F.lit("")), F.lit("na"))
 
 

@@ -23,6 +23,8 @@ PROPOSAL_FREEDOM = 6
 
 
 class Normal(NamedTuple):
+    """A normal distribution."""
+
     mean: float
     std: float
 
@@ -37,6 +39,8 @@ class Priors:
 
 
 class Posterior(NamedTuple):
+    """What the data and the priors together say about the model's parameters."""
+
     shared: dict[str, Normal]
     """Mean and standard deviation of each shared coefficient."""
     by_group: DataFrame | None

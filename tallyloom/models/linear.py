@@ -58,16 +58,16 @@ class LinearModel(FittedStep):
         """One row per ``term`` with its ``beta``."""
         return local_table(spark, [(intercept_name, self.intercept), *self.betas.items()], "term string, beta double")
 
-    def importances(self, df: DataFrame) -> dict[str, float]:
-        """Each feature's mean absolute contribution over the rows."""
-        sizes = df.agg(*[F.avg(F.abs(self._contribution(name))) for name in self.betas]).first()
-        return dict(zip(self.betas, sizes))
+    def importances(self, df: DataFrame) -> DataFrame:
+        """Per ``feature``: its ``importance``, the mean absolute contribution over the rows."""
+        sizes = df.agg(*[F.avg(F.abs(self._contribution(name))).alias(name) for name in self.betas])
+        return stack(sizes, [], [{"feature": name, "importance": col(name)} for name in self.betas])
 
     def contributions(self, df: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Per row and feature: its Shapley value, beta times the distance from the mean, and its ``importance``."""
         rows = [
-            {"feature": name, "contribution": self._contribution(name), "importance": importance}
-            for name, importance in self.importances(df).items()
+            {"feature": name, "contribution": self._contribution(name), "importance": importance or 0.0}
+            for name, importance in self.importances(df).collect()
         ]
         return stack(df, ids, rows)
 
@@ -100,10 +100,9 @@ def inference_table(spark: SparkSession, moments: Moments, confidence: float = 0
     student = getattr(spark._jvm, "org.apache.commons.math3.distribution.TDistribution")(float(freedom))
     reach = student.inverseCumulativeProbability((1 + confidence) / 2)
     factors = {INTERCEPT: None, **variance_inflation(features)}
-    rows = [
-        (term, beta, error, t, 2 * student.cumulativeProbability(-abs(t)), beta - reach * error, beta + reach * error, vif)
-        for (term, vif), beta, error, t in zip(factors.items(), betas.tolist(), errors.tolist(), t_values.tolist())
-    ]
+    p_values = [2 * student.cumulativeProbability(-abs(t)) for t in t_values.tolist()]
+    interval = betas - reach * errors, betas + reach * errors
+    rows = zip(factors, betas, errors, t_values, p_values, *interval, factors.values())
     return local_table(
         spark,
         rows,

@@ -7,14 +7,13 @@ from dataclasses import dataclass
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.features.step import FittedStep
-from tallyloom.functions.columns import col, cols, total
+from tallyloom.functions.columns import col, cols
 from tallyloom.functions.missing import all_finite
 from tallyloom.models.collinearity import independent_columns, variance_inflation
-from tallyloom.models.linear import INTERCEPT
+from tallyloom.models.linear import INTERCEPT, LinearModel
 from tallyloom.models.moments import column_moments
 from tallyloom.session import concurrently
 from tallyloom.sources.local import local_table
@@ -24,11 +23,12 @@ MAX_ITERATIONS = 25
 
 
 @dataclass(eq=False)
-class LogisticModel(FittedStep):
-    """Adds ``probability``, the chance of class 1, and ``predicted``: 1 if that exceeds ``threshold``."""
+class LogisticModel(LinearModel):
+    """A linear model of the log odds of class 1, in which ``contributions`` are measured too.
+
+    Adds ``probability``, the chance of class 1, and ``predicted``: 1 if that exceeds ``threshold``.
+    """
 
-    intercept: float
-    betas: dict[str, float]
     std_errors: dict[str, float]
     """By term; empty if the likelihood has no finite optimum."""
     inflation: dict[str, float]
@@ -68,15 +68,8 @@ class LogisticModel(FittedStep):
                 # Spark reports none when the information matrix has become singular.
                 errors = {}
         betas = dict.fromkeys(features, 0.0) | dict(zip(used, fitted.coefficients.toArray().tolist()))
-        return cls(fitted.intercept, betas, errors, variance_inflation(moments.select(features)))
-
-    def probability(self) -> Column:
-        """The fitted chance of class 1."""
-        return 1 / (1 + F.exp(-self.intercept - total(beta * col(name) for name, beta in self.betas.items())))
-
-    def coefficients(self, spark: SparkSession) -> DataFrame:
-        """One row per ``term`` with its ``beta``."""
-        return local_table(spark, [(INTERCEPT, self.intercept), *self.betas.items()], "term string, beta double")
+        means = dict(zip(features, moments.mean.tolist()))
+        return cls(fitted.intercept, betas, means, moments.n, errors, variance_inflation(moments.select(features)))
 
     def inference_table(self, spark: SparkSession) -> DataFrame:
         """Per term: beta, standard error, two-sided z test and variance inflation factor."""
@@ -93,5 +86,5 @@ class LogisticModel(FittedStep):
         return local_table(spark, rows, schema)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("probability", self.probability())
+        scored = dataset.withColumn("probability", 1 / (1 + F.exp(-self.prediction())))
         return scored.withColumn("predicted", (F.col("probability") > self.threshold).cast("int"))

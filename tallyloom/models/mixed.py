@@ -16,6 +16,8 @@ STARTING_SCALES = (0.03, 0.2, 1.0, 4.0, 20.0)
 
 
 class MixedFit(NamedTuple):
+    """The estimates of a mixed model."""
+
     fixed: dict[str, float]
     """The shared effects by term; 0 for a constant or collinear feature."""
     random: DataFrame

@@ -32,6 +32,8 @@ class Condition(NamedTuple):
 
 
 class Leaf(NamedTuple):
+    """What a leaf adds to the prediction of the rows that meet its conditions, which are given by feature."""
+
     value: float
     conditions: dict[int, Condition]
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.aggregates import mean, sample_std, varies
 from tallyloom.functions.columns import FLOAT_TYPES, col, cols, columns_of_type, named
 from tallyloom.functions.missing import blank_missing, number
-from tallyloom.functions.numeric import constant_array
 from tallyloom.operators.joins import join_on, with_totals
-from tallyloom.operators.quantiles import MEDIAN, column_quantiles, group_quantiles
+from tallyloom.operators.quantiles import MEDIAN, column_quantiles, group_quantiles, small_group_quantiles
 from tallyloom.operators.reshape import long_levels, long_numbers, stack, unpivot
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import checkpoint
@@ -99,38 +98,31 @@ def numeric_profile(
 ) -> DataFrame:
     """Per group and column: counts, moments, exact percentiles and, given ``time``, the span with values.
 
-    Set ``small_groups`` if every group is known to be small, like a series with one row per week; Spark's
-    in-memory percentile then saves the distributed sort.
+    Set ``small_groups`` if every group is known to be small, like a series with one row per week. Each group is
+    then sorted in memory, which saves the distributed sort.
     """
+    keys, value = [*by, "column_name"], F.col("value")
+    leading = {
+        "n_values": F.count(value),
+        "n_missing": F.count_if(value.isNull()),
+        "n_zero": F.count_if(value == 0),
+        "missing_share": F.count_if(value.isNull()) / F.count("*"),
+        "mean": mean(value),
+        "std": sample_std(value),
+        "minimum": F.min(value),
+    }
+    trailing = {"maximum": F.max(value)}
+    if time:
+        dated = F.when(value.isNotNull(), col(time))
+        trailing |= {"min_date": F.min(dated), "max_date": F.max(dated)}
 
-    def statistics(value: Column) -> dict[str, Column]:
-        dated = F.when(value.isNotNull(), col(time)) if time else None
-        return {
-            "n_values": F.count(value),
-            "n_missing": F.count("*") - F.count(value),
-            "n_zero": F.count_if(value == 0),
-            "missing_share": (F.count("*") - F.count(value)) / F.count("*"),
-            "mean": mean(value),
-            "std": sample_std(value),
-            "minimum": F.min(value),
-            **dict.fromkeys(PROFILE_QUANTILES),
-            "maximum": F.max(value),
-            **({"min_date": F.min(dated), "max_date": F.max(dated)} if time else {}),
-        }
-
-    def with_percentiles(value: Column) -> Column:
-        points = F.percentile(value, constant_array(PROFILE_QUANTILES.values()))
-        return F.struct(*named(statistics(value) | {name: points[no] for no, name in enumerate(PROFILE_QUANTILES)}))
-
-    if small_groups:
-        numbers = df.withColumns({name: number(name) for name in columns}).repartition(*cols(by))
-        return _per_column(numbers, by, {name: with_percentiles(col(name)) for name in columns})
-
-    keys, profile = [*by, "column_name"], statistics(F.col("value"))
     values = long_numbers(df, columns, [*by, *([time] if time else [])])
-    moments = values.groupBy(*keys).agg(*[s.alias(name) for name, s in profile.items() if s is not None])
-    quantiles = group_quantiles(values, keys, "value", PROFILE_QUANTILES)
-    return join_on(moments, quantiles, keys, "left", null_safe=True).select(*keys, *profile)
+    if small_groups:
+        quantiles = small_group_quantiles(df, by, columns, PROFILE_QUANTILES)
+    else:
+        quantiles = group_quantiles(values, keys, "value", PROFILE_QUANTILES)
+    profile = join_on(values.groupBy(*keys).agg(*named(leading | trailing)), quantiles, keys, "left", null_safe=True)
+    return profile.select(*keys, *leading, *PROFILE_QUANTILES, *trailing)
 
 
 def categorical_profile(df: DataFrame, columns: Sequence[str], time: str | None = None) -> DataFrame:

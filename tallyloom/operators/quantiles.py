@@ -19,9 +19,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import col
-from tallyloom.functions.missing import is_finite
+from tallyloom.functions.columns import col, cols
+from tallyloom.functions.missing import is_finite, number
 from tallyloom.operators.ordering import running_totals
+from tallyloom.operators.reshape import unpivot
 from tallyloom.sources.local import collect_bounded, local_table
 
 MEDIAN = Fraction(1, 2)
@@ -179,3 +180,19 @@ def group_quantiles(df: DataFrame, by: Sequence[str], value: str, fractions: Map
     """One row per group that has a value, with one column of exact quantiles per entry of ``fractions``."""
     quantiles = [quantile_of_ranked(value, fraction).alias(name) for name, fraction in fractions.items()]
     return ranked_value_counts(df, by, value).groupBy(*by).agg(*quantiles)
+
+
+def small_group_quantiles(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], fractions: Mapping[str, Fraction]
+) -> DataFrame:
+    """``group_quantiles`` per group and ``column_name``, only for groups whose size has a known small bound."""
+    lists = df.repartition(*cols(by)).groupBy(*cols(by))
+    lists = lists.agg(*[F.sort_array(F.collect_list(number(name))).alias(name) for name in columns])
+
+    def quantile(fraction: Fraction) -> Column:
+        position = (F.size("sorted") - 1) * fraction.numerator / fraction.denominator
+        below, above = (F.get("sorted", rank.cast("int")) for rank in (F.floor(position), F.ceil(position)))
+        return below + (above - below) * (position % 1)
+
+    per_column = unpivot(lists, by, {name: col(name) for name in columns}, "column_name", "sorted")
+    return per_column.withColumns({name: quantile(fraction) for name, fraction in fractions.items()}).drop("sorted")

@@ -51,11 +51,12 @@ class Series:
 def fill_gaps(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Give each null the series' next known value or, after the last one, the previous known value."""
     window = series.ordered
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def filled(name: str) -> Column:
-        # Offset functions skip nulls in linear time; a frame that reaches to the end would be quadratic.
-        neighbours = [F.expr(f"{side}({quote(name)}) IGNORE NULLS").over(window) for side in ("lead", "lag")]
-        return F.coalesce(col(name), *neighbours)
+        # An offset function skips nulls in linear time; a frame that reaches to the end would be quadratic.
+        following = F.expr(f"lead({quote(name)}) IGNORE NULLS").over(window)
+        return F.coalesce(col(name), following, F.last(col(name), ignorenulls=True).over(so_far))
 
     return df.withColumns({name: filled(name) for name in columns})
 
@@ -93,20 +94,28 @@ def _scan_in_blocks(
         weight = F.col(weights[half_life])
         return F.sum(col(source) * weight).over(in_block) / weight
 
+    def blocks_felt(half_life: float) -> range:
+        return range(math.ceil(HALF_LIVES_TO_NOTHING * half_life / block_size))
+
     def with_history(name: str, half_life: float) -> Column:
-        closing = f"IF(_step = {block_size - 1}, coalesce({quote(name)}, 0), NULL)"
         carried = total(
-            F.expr(f"lag({closing}, {age + 1}, 0) IGNORE NULLS").over(in_series) * 0.5 ** (age * block_size / half_life)
-            for age in range(math.ceil(HALF_LIVES_TO_NOTHING * half_life / block_size))
+            F.zeroifnull(F.col(f"_closing_{age}")[name]) * 0.5 ** (age * block_size / half_life)
+            for age in blocks_felt(half_life)
         )
         return col(name) + F.when(F.col("_block") > 0, carried * F.pow(0.5, (step + 1) / half_life)).otherwise(0.0)
 
+    closing = f"IF(_step = {block_size - 1}, struct({', '.join(map(quote, adstocks))}), NULL)"
+    closings = {
+        f"_closing_{age}": F.expr(f"lag({closing}, {age + 1}) IGNORE NULLS").over(in_series)
+        for age in blocks_felt(max(weights))
+    }
     return (
         df.withColumns({"_block": F.floor(row_no / block_size), "_step": row_no % block_size})
         .withColumns({name: F.pow(2.0, first_exponent + step / half_life) for half_life, name in weights.items()})
         .withColumns({name: within_block(*adstock) for name, adstock in adstocks.items()})
+        .withColumns(closings)
         .withColumns({name: with_history(name, half_life) for name, (_, half_life) in adstocks.items()})
-        .drop("_block", "_step", *weights.values())
+        .drop("_block", "_step", *weights.values(), *closings)
     )
 
 
@@ -152,7 +161,7 @@ def autocorrelation(daily: DataFrame, series: Series, max_lag: int) -> DataFrame
 
 
 def with_seasonality(df: DataFrame, time: str, measure: str) -> DataFrame:
-    """Add ``s_index_weekly`` and ``s_index_monthly``: the mean of the row's ISO week, or month, over the overall mean."""
+    """Add ``s_index_weekly`` and ``s_index_monthly``: the mean of the row's ISO week, or month, over that of all."""
     seasons = {"s_index_weekly": F.weekofyear(col(time)), "s_index_monthly": F.month(col(time))}
     value = number(measure)
     cells = df.where(value.isNotNull()).groupBy(*[season.alias(name) for name, season in seasons.items()])

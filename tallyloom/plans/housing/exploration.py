@@ -1,13 +1,15 @@
 """The shape of the housing columns and how they relate. Only finite values count, repeated blocks included."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.exploration import key_driver_tables
 from tallyloom.features.selection import select_by_model, select_by_score
 from tallyloom.models import collinearity
 from tallyloom.models.moments import column_moments
 from tallyloom.operators import association, distributions, profiling
 from tallyloom.plans.housing import FEATURES, VALUE
-from tallyloom.project import Source, load
+from tallyloom.project import Project, Source, load
 from tallyloom.sources.local import local_table
 
 
@@ -41,6 +43,19 @@ def feature_selection_by_model(spark: SparkSession, source: Source) -> DataFrame
     return select_by_model(_blocks(spark, source), FEATURES, VALUE, ids=["row_id"])
 
 
+def house_value_key_drivers(spark: SparkSession, source: Source) -> DataFrame:
+    """Set each column's association with house value, information gain and forest importance side by side.
+
+    The report ``house_value_key_drivers`` also holds the scatter grids and box plots against house value.
+    """
+    project = Project(spark, source)
+    tables = key_driver_tables(project.catalog.load("raw/housing"), VALUE, ids=["row_id"])
+    report = project.write_report("house_value_key_drivers", tables)
+    importances = report["model_importances"].select(F.col("feature").alias("column_name"), "importance")
+    scores = report["associations"].where(F.col("column_name") != VALUE)
+    return scores.join(report["information_gains"], "column_name", "left").join(importances, "column_name", "left")
+
+
 def vif_elimination(spark: SparkSession, source: Source) -> DataFrame:
     """Remove the most collinear feature again and again until no inflation factor exceeds 15; show each step."""
     steps = collinearity.eliminate_collinear(column_moments(_blocks(spark, source), FEATURES))

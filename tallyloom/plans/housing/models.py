@@ -16,7 +16,6 @@ from tallyloom.operators.splits import SPLIT, TRAIN, in_split, random_split
 from tallyloom.plans.housing import FEATURES, VALUE
 from tallyloom.plans.housing.preparation import feature_values, fit_feature_pipeline, with_income_band
 from tallyloom.project import Project, Source, load
-from tallyloom.sources.local import local_table
 
 
 def ols_coefficient_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,11 +42,7 @@ def regression_model_report(spark: SparkSession, source: Source) -> DataFrame:
     train = blocks.where(in_split(TRAIN))
     model = LinearModel.fit(train, FEATURES, VALUE)
     scored = model.transform(blocks).select("row_id", SPLIT, F.col(VALUE).alias("actual"), "yhat")
-
-    def importances() -> DataFrame:
-        return local_table(spark, model.importances(train).items(), "feature string, importance double")
-
-    tables = {"coefficients": model.coefficients(spark), "importances": importances}
+    tables = {"coefficients": model.coefficients(spark), "importances": model.importances(train)}
     project.write_report("house_value_regression", {**regression_tables(scored, "actual", "yhat"), **tables})
     return scored.withColumn("residual", F.col("actual") - F.col("yhat"))
 

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT row_id, name, level, list_position(['business_unit', 'channel', 'sales_person', 'source_channel'], name) AS no
+    SELECT row_id, name, level,
+        list_position(['business_unit', 'channel', 'sales_person', 'source_channel'], name) AS no
     FROM order_ledger UNPIVOT (level FOR name IN (business_unit, channel, sales_person, source_channel))
 )
 SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY column_a, column_b, level_a) AS share_within_a

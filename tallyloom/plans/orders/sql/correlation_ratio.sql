@@ -5,7 +5,8 @@ WITH prices AS (
 )
 SELECT column_name, count(DISTINCT level_value) AS n_levels,
     coalesce(sqrt(
-        sum((level_mean - grand_mean) ^ 2) FILTER (level_value IS NOT NULL) / nullif(sum((unit_price - grand_mean) ^ 2), 0)
+        sum((level_mean - grand_mean) ^ 2) FILTER (level_value IS NOT NULL)
+        / nullif(sum((unit_price - grand_mean) ^ 2), 0)
     ), 0) AS eta
 FROM prices
 GROUP BY ALL

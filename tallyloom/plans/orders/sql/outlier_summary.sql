@@ -1,6 +1,7 @@
 WITH amounts AS (SELECT *, if(isfinite(v), v, NULL) AS x FROM ${money_values}),
 bounds AS (
-    SELECT column_name, avg(x) AS mean, stddev_samp(x) AS std, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
+    SELECT column_name, avg(x) AS mean, stddev_samp(x) AS std,
+        quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
     FROM amounts GROUP BY ALL
 )
 SELECT column_name, count(x) AS n_finite,

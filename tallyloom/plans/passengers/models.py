@@ -28,14 +28,15 @@ def logit_coefficient_table(spark: SparkSession, source: Source) -> DataFrame:
 def classification_model_report(spark: SparkSession, source: Source) -> DataFrame:
     """Fit a logistic model on two thirds of the complete cases and return every case's chance and predicted class.
 
-    The report ``survival_classification`` holds metrics, confusion matrices, coefficients and the gains table.
+    The report ``survival_classification`` holds metrics, confusion matrices, curves, gains and coefficients.
     """
     project = Project(spark, source)
     cases = random_split(_complete_cases(project.catalog.table("raw/passengers")), IDS, test_share=0.33, seed=42)
-    model = LogisticModel.fit(cases.where(in_split(TRAIN)), FEATURES, LABEL)
+    train = cases.where(in_split(TRAIN))
+    model = LogisticModel.fit(train, FEATURES, LABEL)
     scored = model.transform(cases).select(*IDS, SPLIT, LABEL, "probability", "predicted")
-    tables = {**classification_tables(scored, LABEL, "probability"), "coefficients": model.coefficients(spark)}
-    project.write_report("survival_classification", tables)
+    tables = {"coefficients": model.coefficients(spark), "importances": model.importances(train)}
+    project.write_report("survival_classification", {**classification_tables(scored, LABEL, "probability"), **tables})
     return scored
 
 

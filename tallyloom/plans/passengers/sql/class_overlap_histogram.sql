@@ -1,6 +1,7 @@
 WITH measures AS (FROM ${passenger_measures} WHERE survived IS NOT NULL),
-ranges AS (SELECT feature, min(v) AS low, max(v) AS high, (avg(survived) > 0.5)::INT AS larger FROM measures GROUP BY ALL),
-counts AS (
+ranges AS (
+    SELECT feature, min(v) AS low, max(v) AS high, (avg(survived) > 0.5)::INT AS larger FROM measures GROUP BY ALL
+), counts AS (
     SELECT feature, survived, least(1 + coalesce(floor(20 * (v - low) / nullif(high - low, 0)), 0), 20) AS bin_no,
         count(*) AS n
     FROM measures JOIN ranges USING (feature) WHERE v IS NOT NULL GROUP BY ALL

@@ -6,6 +6,7 @@ WITH ranked AS (
 )
 SELECT task, model_name, decile, count(*) AS n_rows, avg(prediction) AS mean_prediction, avg(actuals) AS mean_actual,
     mean_actual / nullif(max(overall_mean), 0) AS lift,
-    sum(sum(actuals)) OVER (PARTITION BY task, model_name ORDER BY decile) / nullif(max(overall_sum), 0) AS cumulative_gain
+    sum(sum(actuals)) OVER (PARTITION BY task, model_name ORDER BY decile) / nullif(max(overall_sum), 0)
+        AS cumulative_gain
 FROM ranked
 GROUP BY task, model_name, decile

@@ -20,7 +20,7 @@ from tallyloom.operators.association import correlation_table
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.operators.splits import SPLIT, TRAIN, in_split
 from tallyloom.plans.pricing.cleaning import PRICE
-from tallyloom.plans.pricing.modelling import NUMERIC_FEATURES, TEXT_FEATURES
+from tallyloom.plans.pricing.modelling import FEATURES
 from tallyloom.plans.pricing.runs import fit_price_features
 from tallyloom.project import Project, Source
 from tallyloom.session import concurrently
@@ -37,11 +37,11 @@ def price_model_experiment(spark: SparkSession, source: Source) -> DataFrame:
     project = Project(spark, source)
     settings = project.config.section("tuning_catalog")["price_boosting"]
     sales = materialize(fit_price_features(spark, project.config))
-    train, features = sales.where(in_split(TRAIN)), TEXT_FEATURES + NUMERIC_FEATURES
+    train = sales.where(in_split(TRAIN))
 
-    moments = column_moments(train, [*features, PRICE])
-    dropped = [step.dropped for step in eliminate_collinear(moments.select(features))]
-    kept = [name for name in moments.select(features).varying if name not in dropped]
+    moments = column_moments(train, [*FEATURES, PRICE])
+    dropped = [step.dropped for step in eliminate_collinear(moments.select(FEATURES))]
+    kept = [name for name in moments.select(FEATURES).varying if name not in dropped]
     linear = LinearModel.least_squares(moments.select([*kept, PRICE]))
     boosted, grid_scores = _search_boosted(train, settings)
 
@@ -59,7 +59,7 @@ def price_model_experiment(spark: SparkSession, source: Source) -> DataFrame:
     tables = {
         "comparison": comparison,
         "predictions": predictions,
-        "strong_correlations": correlation_table(train, features).where("is_high"),
+        "strong_correlations": correlation_table(train, FEATURES).where("is_high"),
         "kept_features": linear.coefficients(spark).where(F.col("term").isin(kept)),
         "grid_scores": grid_scores,
         "importances": feature_importances(spark, boosted.stages[-1], settings["features"]),

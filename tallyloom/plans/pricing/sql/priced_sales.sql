@@ -2,7 +2,8 @@
 WITH history AS (
     SELECT *,
         (customername IS NOT NULL AND ledger_date = min(ledger_date) OVER customer)::INT AS first_time_customer,
-        if(customername IS NULL, 0, coalesce(ledger_date - lag(ledger_date) OVER customer, 0)) AS days_since_last_purchase
+        if(customername IS NULL, 0, coalesce(ledger_date - lag(ledger_date) OVER customer, 0))
+            AS days_since_last_purchase
     FROM ${build_sales_table}
     WINDOW customer AS (PARTITION BY customername ORDER BY ledger_date, row_id)
 ), priced AS (FROM history WHERE unit_price IS NOT NULL),

@@ -2,7 +2,7 @@
 
 import re
 import warnings
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -34,9 +34,13 @@ class Dataset:
     """True for files that another system writes. They are never saved to."""
     table: str | None = None
     """The ``namespace.table`` under which the dataset is registered."""
+    drop: Sequence[str] = ()
+    """Columns to leave out on loading, such as the row index that pandas stores."""
     credential_id: str | None = None
+    """An entry of ``credentials.yml`` with the ``access_key`` and ``secret_key`` of an S3 bucket."""
     load: Options = field(default_factory=dict)
     save: Options = field(default_factory=dict)
+    """Options for Spark's reader and writer."""
 
     @property
     def root(self) -> str:
@@ -105,14 +109,14 @@ class Catalog:
         elif not filesystem.count_matches(self._spark, path):
             raise FileNotFoundError(f"No file of the dataset {key!r} matches {path}")
         elif any(wildcard in path for wildcard in "*?[{"):
-            return read_delivery(self._spark, path, dataset.struct, dataset.load, skip)
+            return read_delivery(self._spark, path, dataset.struct, dataset.load, skip).drop(*dataset.drop)
         options = dict(dataset.load)
         if dataset.partition_columns:
             options["basePath"] = dataset.root.format(**arguments)
         if dataset.delivered and format_of(path) == "csv":
             # One record per line lets Spark split a large file over many tasks.
             options = {"multiLine": False, "lineSep": None, "nullValue": None} | options
-        return read_table(self._spark, path, dataset.schema, options)
+        return read_table(self._spark, path, dataset.schema, options).drop(*dataset.drop)
 
     def save(self, df: DataFrame, key: str, **arguments: Any) -> DataFrame:
         """Store ``df`` at the path that ``arguments`` select, replacing that path only, and read it back."""

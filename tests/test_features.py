@@ -1,6 +1,7 @@
 """Fitted steps: learned from some rows, applied to others, stored and loaded."""
 
 import math
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -13,11 +14,12 @@ from tallyloom.features import encoding
 from tallyloom.features.binning import Binning
 from tallyloom.features.encoding import OneHot, TargetEncoding
 from tallyloom.features.numeric import Imputation, OutlierTreatment, Ratios, Scaling
+from tallyloom.features.selection import select_by_model
 from tallyloom.features.step import Fit
 from tallyloom.operators import joins
-from tallyloom.plans.housing.exploration import feature_selection_by_model
+from tallyloom.plans.housing.exploration import feature_selection_by_model, house_value_key_drivers
 from tallyloom.plans.housing.preparation import supervised_binning
-from tests.support import assert_same_rows, frame, stated
+from tests.support import assert_same_rows, frame, mapping, stated
 
 SCHEMA = "x double, level string, y double"
 
@@ -66,14 +68,16 @@ def test_too_many_levels_for_indicators_are_refused(train, monkeypatch):
         OneHot.fit(train, ["level"])
 
 
-def test_target_encoding_is_the_same_when_levels_are_too_many_to_broadcast(spark, monkeypatch):
+def test_target_encoding_is_the_same_whether_inlined_broadcast_or_shuffled(spark, monkeypatch):
     levels = [F.nullif(F.col("id") % n, F.lit(0)).cast("string").alias(f"by_{n}") for n in (3, 70)]
     rows = spark.range(100).select("id", *levels, F.sin("id").alias("y"))
-    fitted = TargetEncoding.fit(rows, ["by_3", "by_70"], "y")
-    expected = fitted.transform(rows).toArrow()
+    inlined = TargetEncoding.fit(rows, ["by_3", "by_70"], "y")
+    assert list(inlined.inline) == ["by_3", "by_70"]
+    joined = replace(inlined, inline={})
+    assert_same_rows(joined.transform(rows), inlined.transform(rows))
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
-    assert_same_rows(fitted.transform(rows), expected)
+    assert_same_rows(joined.transform(rows), inlined.transform(rows))
 
 
 def test_a_stored_pipeline_transforms_like_the_fitted_one(train, new, tmp_path):
@@ -117,3 +121,16 @@ def test_the_forest_finds_income_most_important(spark, data):
     assert ranking.loc[1, "feature"] == "median_income"
     assert ranking["importance"].sum() == pytest.approx(1) and ranking["importance"].is_monotonic_decreasing
     assert (ranking["selected"] == (ranking["importance"] >= 1 / 8)).all()
+
+
+def test_all_key_driver_scores_put_income_first(spark, data):
+    scores = frame(house_value_key_drivers(spark, data), "column_name")
+    assert set(scores.drop(columns="kind").idxmax()) == {"median_income"}
+    assert scores.loc["ocean_proximity", "kind"] == "text" and 0 < scores.loc["ocean_proximity", "association"] < 1
+
+
+def test_a_forest_can_rank_features_by_a_class_label(spark):
+    rows = spark.range(300).withColumns({"signal": F.sin("id"), "noise": F.cos(F.col("id") * 7.7)})
+    labelled = rows.withColumn("label", (F.col("signal") > 0).cast("int"))
+    ranking = select_by_model(labelled, ["noise", "signal"], "label", ["id"], classes=True)
+    assert mapping(ranking, "feature", "selected") == {"signal": True, "noise": False}

@@ -119,7 +119,8 @@ def test_a_whole_study_is_consistent_from_stage_to_stage(spark, tmp_path):
     predicted = frame(project.stage("study_model")["predictions_full"], "market", "week_start")["y_pred"]
     np.testing.assert_allclose(weekly.groupby(["market", "week_start"])["units"].sum(), predicted + 1)
     np.testing.assert_allclose(media["sales"], weekly.groupby("term")["dollars"].sum()[media.index])
-    np.testing.assert_allclose(media["spend"], frame(stated(config.data_dir, "mix_attribution_run"), "channel")["spend"])
+    booked = frame(stated(config.data_dir, "mix_attribution_run"), "channel")
+    np.testing.assert_allclose(media["spend"], booked["spend"])
     assert (media["test_wmape"] < 20).all() and (media["roi"] > 0).all()
     assert project.stage("study_attribution")["response_curves"].count() == 120
     assert "outlier_weeks" in project.stage("exploration").names

@@ -93,7 +93,8 @@ def expected_prediction(nodes: dict, tree: int, node_id: int, row: np.ndarray, k
     if node.leftChild < 0:
         return node.prediction
     feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-    share = float(row[feature] <= threshold) if feature in known else nodes[tree, node.leftChild].rawCount / node.rawCount
+    usual_share = nodes[tree, node.leftChild].rawCount / node.rawCount
+    share = float(row[feature] <= threshold) if feature in known else usual_share
     left, right = (expected_prediction(nodes, tree, child, row, known) for child in (node.leftChild, node.rightChild))
     return share * left + (1 - share) * right
 

@@ -9,15 +9,13 @@ import pytest
 from tallyloom import cli
 from tallyloom.jobs import JobCatalog
 from tallyloom.plans.pricing.experiment import price_model_experiment, tree_shap_values
-from tallyloom.plans.pricing.modelling import NUMERIC_FEATURES, TEXT_FEATURES
+from tallyloom.plans.pricing.modelling import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 from tallyloom.plans.pricing.runs import PRICING_JOBS
 from tallyloom.project import Config, Project
 from tallyloom.session import concurrently
 from tests.support import assert_same_rows, frame, mapping, stated
 from tests.test_splits import assert_stratified
 
-FEATURES = TEXT_FEATURES + NUMERIC_FEATURES
-
 
 @pytest.fixture(scope="module")
 def project(spark, data, tmp_path_factory) -> Project:

@@ -15,9 +15,9 @@ from tallyloom.operators.views import View
 from tallyloom.plans.housing.exploration import density_curves
 from tallyloom.plans.orders import profile
 from tallyloom.plans.predictions.evaluation import error_density_by_feature, residual_density
-from tallyloom.plans.ratings.exploration import explore_filtered_means
+from tallyloom.plans.ratings.exploration import explore_filtered_means, ratings_fingerprint
 from tallyloom.project import Project
-from tests.support import assert_same_rows, frame, mapping, stated
+from tests.support import assert_same_rows, frame, mapping, sample_folder, stated
 
 
 def assert_is_density_of(curve, values) -> None:
@@ -36,10 +36,10 @@ def test_housing_densities(spark, data):
 
 def test_error_densities(spark, data):
     cases = frame(stated(data, "judged_cases")).query("task != 'multiclass'")
-    cases = cases.assign(outcome=cases["flag"].where(cases["task"] == "regression", cases["cell"]), ae=abs(cases["miss"]))
+    cases = cases.assign(outcome=cases["flag"].where(cases["task"] == "regression", cases["cell"]))
     plans = [
         (error_density_by_feature, cases, ["task", "model_name", "outcome"], "unit_cost"),
-        (residual_density, cases.query("task == 'regression'"), ["model_name", "band"], "ae"),
+        (residual_density, cases.query("task == 'regression'").eval("ae = abs(miss)"), ["model_name", "band"], "ae"),
     ]
     for plan, rows, keys, measure in plans:
         curves = frame(plan(spark, data), *keys, "point_no")
@@ -106,6 +106,11 @@ def test_fingerprints_tell_contents_apart_but_not_layouts(table):
     assert result.select("fingerprint").distinct().count() == 5
 
 
+def test_a_changed_delivery_has_another_fingerprint(spark, data):
+    before, again, after = (ratings_fingerprint(spark, folder).first() for folder in [sample_folder()] * 2 + [data])
+    assert before == again and before.fingerprint != after.fingerprint
+
+
 def test_correlation_ratio_at_its_limits(table):
     rows = table([("a", "x", None, 1.0), ("b", "x", None, 3.0)], "all string, one string, no string, y double")
     found = mapping(correlation_ratio(rows, ["all", "one", "no"], "y"), "column_name", "eta")
@@ -145,7 +150,8 @@ def test_a_view_pushes_its_filter_and_columns_into_the_scan(spark, data, capsys)
 
 
 def test_one_row_per_key_is_taken_whole(table):
-    rows = table([("k", 1, None, "a"), ("k", 2, "b", None), (None, 3, "c", "c")], "key string, no int, x string, y string")
+    schema = "key string, no int, x string, y string"
+    rows = table([("k", 1, None, "a"), ("k", 2, "b", None), (None, 3, "c", "c")], schema)
     kept = {keep: set(cleaning.one_row_per_key(rows, ["key"], "no", keep).collect()) for keep in ("first", "last")}
     assert kept["first"] == {("k", 1, None, "a"), (None, 3, "c", "c")}
     assert kept["last"] == {("k", 2, "b", None), (None, 3, "c", "c")}

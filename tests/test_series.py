@@ -4,7 +4,6 @@ from datetime import date, timedelta
 from itertools import accumulate
 
 import numpy as np
-import pytest
 
 from tallyloom.models.smoothing import HOLT, HOLT_WINTERS, forecast_held_out
 from tallyloom.operators.series import Series, resample, with_adstocks

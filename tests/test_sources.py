@@ -78,8 +78,8 @@ def test_missing_and_half_written_datasets_are_refused(spark, tmp_path):
 
 
 def test_delivered_datasets_are_read_only(spark, tmp_path):
-    write_files(tmp_path, {"in.csv": "n,text\r\n1,a\r\n2,\r\n"})
-    catalog = catalog_of(spark, uri=f"{tmp_path}/in.csv", delivered=True)
+    write_files(tmp_path, {"in.csv": "index,n,text\r\n0,1,a\r\n1,2,\r\n"})
+    catalog = catalog_of(spark, uri=f"{tmp_path}/in.csv", delivered=True, drop=["index"])
     assert catalog.load("some/data").collect() == [(1, "a"), (2, None)]
     with pytest.raises(ValueError, match="can't be saved"):
         catalog.save(spark.range(1), "some/data")

@@ -70,8 +70,9 @@ def test_housing_split_is_stratified_and_stored(spark, config):
         FROM housing_blocks
     """
     assert_same_rows(split.drop_columns("data_split"), query(config.data_dir, bands))
-    catalog, blocks = Project(spark, config).catalog, "FROM housing_blocks JOIN split USING (row_id)"
+    catalog = Project(spark, config).catalog
+    blocks = "SELECT * EXCLUDE (data_split) FROM housing_blocks JOIN split USING (row_id)"
     for name in ("train", "test"):
-        rows = query(config.data_dir, f"SELECT * EXCLUDE (data_split) {blocks} WHERE data_split = '{name}'", split=split)
+        rows = query(config.data_dir, f"{blocks} WHERE data_split = '{name}'", split=split)
         assert_same_rows(catalog.load(f"{name}/housing/features"), rows.drop_columns("median_house_value"))
         assert_same_rows(catalog.load(f"{name}/housing/target"), rows.select(["row_id", "median_house_value"]))

@@ -24,7 +24,7 @@ SCHEMA = "key string, value int"
         (arrivals.stream_prediction_errors, "predictions"),
     ],
 )
-def test_a_stream_resumes_after_a_crash_between_writing_and_committing(spark, data, tmp_path, monkeypatch, plan, dataset):
+def test_a_stream_resumes_after_a_crash_between_write_and_commit(spark, data, tmp_path, monkeypatch, plan, dataset):
     settings = {"streaming": {"max_files_per_batch": 1, "compact_every": 2}}
     inbox = {"data_catalog": {"datasets": {"arriving": {dataset: {"uri": f"{tmp_path}/inbox"}}}}}
     config = Config(data, f"{tmp_path}/work", overrides=settings | inbox)
