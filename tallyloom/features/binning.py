@@ -1,6 +1,6 @@
 """Cutting numeric features into right-closed bins that are numbered from 1."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.features.step import FittedStep
-from tallyloom.functions.columns import col
+from tallyloom.functions.columns import col, constant
 from tallyloom.functions.missing import number
-from tallyloom.functions.numeric import constant_array, cuts_below, equal_width_cell
+from tallyloom.functions.numeric import cuts_below, equal_width_cell
 from tallyloom.operators.association import weight_of_evidence
 from tallyloom.operators.quantiles import column_quantiles, equal_shares
 from tallyloom.operators.reshape import long_numbers, stack
@@ -47,7 +47,7 @@ class Binning(FittedStep):
         rows = df.withColumn("_target", number(target)).where(F.col("_target").isNotNull())
         fine = cls.equal_frequency(rows, columns, candidates)
         values = long_numbers(rows, columns, ["_target"], "feature").dropna()
-        values = _with_cuts_below(values, "value", fine._per_feature(fine.cuts.values()), candidates - 1, "slice")
+        values = _with_cuts_below(values, "value", _of_feature(fine.cuts), candidates - 1, "slice")
         sums = values.groupBy("feature", "slice").agg(F.count("*"), F.sum("_target")).collect()
         cuts = {}
         for name in columns:
@@ -66,18 +66,19 @@ class Binning(FittedStep):
         bins = stack(rows, ["_target"], [{"feature": name, "bin_no": self.bin_of(name)} for name in self.cuts])
         counts = bins.dropna().groupBy("feature", "bin_no")
         counts = counts.agg(F.count("*").alias("n_rows"), F.avg("_target").alias("mean_target"))
-        edges = self._per_feature([None, *cuts, None] for cuts in self.cuts.values())
+        edges = _of_feature({name: [None, *cuts, None] for name, cuts in self.cuts.items()})
         lower, upper = edges[F.col("bin_no") - 1].alias("lower_edge"), edges[F.col("bin_no")].alias("upper_edge")
         return counts.select("feature", "bin_no", lower, upper, "n_rows", "mean_target")
 
-    def _per_feature(self, lists: Iterable[Sequence[float | None]]) -> Column:
-        """Of one list per column, that of the row's ``feature``."""
-        return F.map_from_arrays(F.lit(list(self.cuts)), F.array(*map(constant_array, lists)))[F.col("feature")]
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumns({name + self.suffix: self.bin_of(name) for name in self.cuts})
 
 
+def _of_feature(lists: Mapping[str, Sequence[float | None]]) -> Column:
+    """Of one list per feature, that of the row's ``feature``."""
+    return constant(lists, "map<string, array<double>>")[F.col("feature")]
+
+
 def _with_cuts_below(df: DataFrame, value: str, cuts: Column, max_cuts: int, name: str) -> DataFrame:
     """``cuts_below`` for a long array of cuts: a binary search with one small projection per step."""
     df, found = df.withColumns({"_cuts": cuts, name: F.lit(0)}), F.col(name)
@@ -147,5 +148,5 @@ class WoeBinning(FittedStep):
         added = {}
         for name, cuts in self.cuts.items():
             bin_no = F.coalesce(cuts_below(number(name), cuts) + 1, F.lit(0))
-            added |= {f"{name}_bin": bin_no, f"{name}_woe": constant_array(self.weights[name])[bin_no]}
+            added |= {f"{name}_bin": bin_no, f"{name}_woe": constant(self.weights[name], "array<double>")[bin_no]}
         return dataset.withColumns(added)

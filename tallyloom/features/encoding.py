@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.features.step import FittedStep
 from tallyloom.functions.aggregates import sum_or_zero
-from tallyloom.functions.columns import col
+from tallyloom.functions.columns import col, constant
 from tallyloom.functions.missing import number
-from tallyloom.functions.numeric import constant_array
 from tallyloom.operators import joins
 from tallyloom.operators.profiling import level_counts
 from tallyloom.operators.reshape import long_levels
@@ -75,7 +74,7 @@ class TargetEncoding(FittedStep):
     def _look_up_inline(self, name: str) -> Column:
         by_level = dict(self.inline[name])
         if_null = F.when(col(name).isNull(), by_level.pop(None, None))
-        known = F.map_from_arrays(F.lit(list(by_level)).cast("array<string>"), constant_array(by_level.values()))
+        known = constant(by_level, "map<string, double>")
         return F.coalesce(known[col(name).cast("string")], if_null, F.lit(self.prior))
 
 

@@ -1,8 +1,10 @@
 """Finding columns by type and referring to them by their literal names."""
 
+import json
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import add, and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+# Columns are immutable, and making one takes several calls into the JVM.
+@lru_cache(maxsize=4096)
 def col(name: str) -> Column:
     """The column called exactly ``name``; a dot, as in ``tv.national``, is part of the name."""
     return F.col(quote(name))
@@ -26,6 +30,11 @@ def cols(names: Iterable[str]) -> list[Column]:
     return [col(name) for name in names]
 
 
+def constant(value: Any, data_type: str) -> Column:
+    """A list or dictionary as a constant of a DDL type, built in one call to the JVM instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def named(expressions: Mapping[str, Column]) -> list[Column]:
     """The expressions, each aliased to its key."""
     return [expression.alias(name) for name, expression in expressions.items()]

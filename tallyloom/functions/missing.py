@@ -6,6 +6,7 @@ them into null, which every aggregate skips.
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+@lru_cache(maxsize=4096)
 def number(name: str) -> Column:
     """A numeric column as a finite double or null."""
     return finite(col(name).cast("double"))

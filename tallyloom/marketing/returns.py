@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import sum_or_zero
+from tallyloom.functions.columns import constant
 from tallyloom.functions.dates import YEARLY
 from tallyloom.functions.missing import number
 from tallyloom.operators.reshape import per_period
@@ -72,7 +73,7 @@ def response_curves(sales: DataFrame, spend: DataFrame, betas: Mapping[str, floa
     steps = latest.withColumn("step_no", F.explode(F.sequence(F.lit(1), F.lit(CURVE_STEPS))))
 
     ratio, actual_spend = F.col("step_no") / STEPS_PER_BUDGET, F.col("spend")
-    beta = F.map_from_arrays(F.lit(list(betas)), F.lit(list(betas.values())))[F.col("channel")]
+    beta = constant(dict(betas), "map<string, double>")[F.col("channel")]
     scalable_sales = F.when(actual_spend != 0, F.col("sales"))
     return steps.select(
         "channel",

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import cols
-from tallyloom.functions.missing import all_finite
 
 _CELL_SCHEMA = "part bigint, i bigint, j bigint, n bigint, mean_i double, mean_j double, scatter double"
 
@@ -71,8 +70,7 @@ def column_moments(df: DataFrame, names: Sequence[str]) -> Moments:
 def moments_by_part(df: DataFrame, names: Sequence[str], part: Column) -> dict[int, Moments]:
     """``column_moments`` for each of a few numbered parts of the rows, such as folds, in the same pass."""
     values = [column.cast("double").alias(f"x{no}") for no, column in enumerate(cols(names))]
-    rows = df.where(all_finite(names)).select(part.cast("bigint").alias("part"), *values)
-    per_task = rows.mapInArrow(_task_cells, _CELL_SCHEMA)
+    per_task = df.select(part.cast("bigint").alias("part"), *values).mapInArrow(_task_cells, _CELL_SCHEMA)
 
     # Task means are taken relative to the smallest, which keeps the scatter of a constant column at exactly 0.
     cell, n = Window.partitionBy("part", "i", "j"), F.col("n")
@@ -91,13 +89,14 @@ def moments_by_part(df: DataFrame, names: Sequence[str], part: Column) -> dict[i
 
 
 def _task_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's rows to one row per part and pair of columns."""
+    """Reduce a task's complete rows to one row per part and pair of columns."""
     origins, products = {}, {}
     for batch in batches:
-        parts, *columns = (column.to_numpy() for column in batch.columns)
+        parts, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
         matrix = np.column_stack([np.ones(len(parts)), *columns])
-        for part in np.unique(parts):
-            rows = matrix[parts == part]
+        complete = np.isfinite(matrix).all(axis=1) & np.isfinite(parts)
+        for part in np.unique(parts[complete]).astype(np.int64):
+            rows = matrix[complete & (parts == part)]
             rows -= origins.setdefault(part, np.append(0.0, rows[0, 1:]))
             products[part] = products.get(part, 0.0) + rows.T @ rows
     for part, product in products.items():

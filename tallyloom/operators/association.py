@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import mean, pair_count, pearson, sum_or_zero
-from tallyloom.functions.columns import col, cols, named, numeric_columns
+from tallyloom.functions.columns import col, cols, constant, named, numeric_columns
 from tallyloom.functions.missing import all_finite, number
-from tallyloom.functions.numeric import constant_array, cuts_below
+from tallyloom.functions.numeric import cuts_below
 from tallyloom.operators.quantiles import column_quantiles, equal_shares, series_quantiles
 from tallyloom.operators.reshape import long_levels, long_numbers, stack
 
@@ -25,11 +25,12 @@ def correlation_table(
         raise ValueError("A correlation table needs at least two numeric columns")
     names = sorted({name for pair in pairs for name in pair})
     # A constant array of position pairs keeps the plan small however many columns there are.
-    positions = ", ".join(f"struct({names.index(a)} AS a, {names.index(b)} AS b)" for a, b in pairs)
-    paired = df.select(F.array(*map(number, names)).alias("row")).selectExpr("row", f"inline(array({positions}))")
+    positions = constant([{"a": names.index(a), "b": names.index(b)} for a, b in pairs], "array<struct<a int, b int>>")
     x, y = F.col("x"), F.col("y")
     summary = (
-        paired.selectExpr("a", "b", "row[a] AS x", "row[b] AS y")
+        df.select(F.array(*map(number, names)).alias("row"))
+        .select("row", F.inline(positions))
+        .selectExpr("a", "b", "row[a] AS x", "row[b] AS y")
         .groupBy("a", "b")
         .agg(
             pair_count(x, y).alias("n_pairs"),
@@ -37,7 +38,7 @@ def correlation_table(
             pearson(x, y).alias("correlation"),
         )
     )
-    labels, strength = F.lit(names), F.abs("correlation")
+    labels, strength = constant(names, "array<string>"), F.abs("correlation")
     return summary.select(
         labels[F.col("a")].alias("column_a"),
         labels[F.col("b")].alias("column_b"),
@@ -117,10 +118,11 @@ def information_gain(df: DataFrame, columns: Sequence[str], target: str, bins: i
     series = {"x": 2 * F.col("column_no"), "y": 2 * F.col("column_no") + 1}
     sides = stack(pairs, [], [{"series": no, "value": F.col(side)} for side, no in series.items()])
     found = series_quantiles(sides, equal_shares(bins), interpolate=False)
-    cuts = F.array(*[constant_array(found.get(no, [])) for no in range(2 * len(columns))])
+    cuts = constant([found.get(no) for no in range(2 * len(columns))], "array<array<double>>")
     cells = [cuts_below(F.col(side), [cuts[no][k] for k in range(bins - 1)]).alias(side) for side, no in series.items()]
     gains = _mutual_information(pairs.select("column_no", *cells), "column_no")
-    return gains.select(F.lit(list(columns))[F.col("column_no")].alias("column_name"), "information_gain")
+    names = constant(list(columns), "array<string>")
+    return gains.select(names[F.col("column_no")].alias("column_name"), "information_gain")
 
 
 def class_information_gain(df: DataFrame, columns: Sequence[str], label: str, bins: int = 10) -> DataFrame:

@@ -31,7 +31,9 @@ QUARTILES = {"q1": Fraction(1, 4), "median": MEDIAN, "q3": Fraction(3, 4)}
 # A cell with at most this many rows is split into its single values, a larger one into equal parts.
 RESOLVE_ROWS = 250_000
 PARTS = 4096
-MAX_FIRST_CELLS = 500_000
+# These two bound the first histogram, which is collected.
+MAX_FIRST_CELLS = 1_000_000
+COLUMNS_PER_SCAN = 50
 
 
 class _Cell(NamedTuple):
@@ -144,11 +146,13 @@ def column_quantiles(
     df: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction], interpolate: bool = True
 ) -> dict[str, list[float]]:
     """The ``series_quantiles`` of each column's finite values; a column without any is left out."""
-    if not columns:
-        return {}
-    cells = df.select(F.posexplode(F.array(*[col(name).cast("double") for name in columns])).alias("series", "value"))
-    found = series_quantiles(cells.where(is_finite(F.col("value"))), fractions, interpolate)
-    return {columns[series]: quantiles for series, quantiles in found.items()}
+    quantiles = {}
+    for start in range(0, len(columns), COLUMNS_PER_SCAN):
+        names = columns[start : start + COLUMNS_PER_SCAN]
+        cells = df.select(F.posexplode(F.array(*[c.cast("double") for c in cols(names)])).alias("series", "value"))
+        found = series_quantiles(cells.where(is_finite(F.col("value"))), fractions, interpolate)
+        quantiles |= {names[series]: values for series, values in found.items()}
+    return quantiles
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -7,14 +7,14 @@ rows a series was aggregated from. All windows share the series' partitioning, s
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import mean, pair_count, pearson
-from tallyloom.functions.columns import col, cols, quote, total
+from tallyloom.functions.columns import col, cols, constant, quote, total
 from tallyloom.functions.missing import number
-from tallyloom.functions.numeric import constant_array
 from tallyloom.operators.reshape import stack
 
 # After this many half-lives, the weight of a value is 2^-1100, which is exactly 0 as a double.
@@ -30,13 +30,14 @@ class Series:
     keys: Sequence[str]
     time: str
 
-    @property
+    @cached_property
     def whole(self) -> WindowSpec:
         """The window of a whole series."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    @property
+    @cached_property
     def ordered(self) -> WindowSpec:
+        """The window of a series in the order of time."""
         return Window.partitionBy(*cols(self.keys)).orderBy(col(self.time))
 
     def lag(self, name: str, steps: int) -> Column:
@@ -172,7 +173,7 @@ def with_seasonality(df: DataFrame, time: str, measure: str) -> DataFrame:
 
     def index(name: str) -> Column:
         members = [[row for row in cells if row[name] == season] for season in range(1, 54)]
-        means = constant_array(average(rows) if rows else None for rows in members)
+        means = constant([average(rows) if rows else None for rows in members], "array<double>")
         return F.try_divide(F.element_at(means, seasons[name]), F.lit(average(cells) if cells else 0.0))
 
     return df.withColumns({name: index(name) for name in seasons})

@@ -8,6 +8,7 @@ from tallyloom.features.binning import Binning, EqualWidthBinning
 from tallyloom.features.encoding import OneHot
 from tallyloom.features.numeric import Imputation, Ratios, Scaling
 from tallyloom.features.step import Fit
+from tallyloom.functions.columns import constant
 from tallyloom.functions.missing import number
 from tallyloom.operators.reshape import stack
 from tallyloom.operators.splits import SPLIT, TEST, TRAIN, in_split, random_split
@@ -69,7 +70,7 @@ def housing_feature_prep(spark: SparkSession, source: Source) -> DataFrame:
     blocks = with_income_band(project.catalog.load("raw/housing"))
     pipeline = fit_feature_pipeline(blocks)
     project.artifact("housing_features").save(pipeline)
-    names = F.lit([*SCALED, *pipeline.stages[-1].names])
+    names = constant([*SCALED, *pipeline.stages[-1].names], "array<string>")
     values = pipeline.transform(blocks).select("row_id", F.posexplode(feature_values()))
     return values.select("row_id", names[F.col("pos")].alias("feature"), F.col("col").alias("feature_value"))
 

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import pearson, sample_std
+from tallyloom.functions.columns import constant
 from tallyloom.functions.dates import day_month_year, iso_day, period_label
 from tallyloom.functions.missing import blank_missing
-from tallyloom.functions.numeric import constant_array, cuts_below, equal_width_cell, guarded_log, rounded_ratio
+from tallyloom.functions.numeric import cuts_below, equal_width_cell, guarded_log, rounded_ratio
 from tallyloom.functions.text import clean_text, plain_decimal, snake_case, whole_number
 
 
@@ -42,9 +43,11 @@ def test_snake_case(name, expected):
     assert snake_case(name) == expected
 
 
-def test_constant_array_keeps_every_digit(spark):
-    numbers = [0.1 + 0.2, 1e-320, -1.7e308, None, math.inf]
-    assert spark.range(1).select(constant_array(numbers), constant_array([])).first() == (numbers, [])
+def test_constants_keep_every_digit_and_are_parsed_only_once(spark, capsys):
+    value = {"Ü \"x\"": [0.1 + 0.2, 1e-320, -1.7e308, None, math.inf], "": []}
+    rows = spark.range(1).select(constant(value, "map<string, array<double>>").alias("c"))
+    rows.explain()
+    assert rows.first().c == value and "from_json" not in capsys.readouterr().out
 
 
 def test_rounded_ratio_is_exact_beyond_doubles(table):
