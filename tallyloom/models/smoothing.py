@@ -6,6 +6,7 @@ recursion within a series, whose length the calendar bounds, runs for all candid
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import product
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import col, cols
-from tallyloom.operators.reshape import spread
+from tallyloom.operators.partitioning import spread
 from tallyloom.operators.series import Series
 
 WEIGHTS = ("alpha", "beta", "gamma", "damping")
@@ -76,35 +77,28 @@ def _fit(method: Method, days: np.ndarray, values: np.ndarray, future: np.ndarra
     grid = np.array(list(product(method.alphas, method.betas, method.gammas, method.dampings)))
     alpha, beta, gamma, damping = grid.T
     phases = days % method.season_days
-
-    def reach(gaps: np.ndarray) -> np.ndarray:
-        """How many days' worth of a damped trend accrue over each gap, per candidate."""
-        lengths, index = np.unique(gaps, return_inverse=True)
-        return (damping * (1 - damping ** lengths[:, None]) / (1 - damping))[index]
-
     pattern = np.zeros(method.season_days)
     if method.season_days > 1:
         sizes = np.maximum(np.bincount(phases, minlength=method.season_days), 1)
         pattern = np.bincount(phases, values - values.mean(), method.season_days) / sizes
-    levels = np.full((len(values), len(grid)), (values - pattern[phases])[: method.warm_up].mean())
-    trends = np.zeros_like(levels)
-    seasons = np.tile(pattern[:, None], (len(values), 1, len(grid)))
-
-    gaps = np.diff(days)
-    for t, (accrued, faded) in enumerate(zip(reach(gaps), damping ** gaps[:, None]), start=1):
-        expected = levels[t - 1] + accrued * trends[t - 1]
-        error = values[t] - expected - seasons[t - 1, phases[t]]
-        levels[t] = expected + alpha * error
-        trends[t] = faded * trends[t - 1] + alpha * beta * error
-        seasons[t] = seasons[t - 1]
-        seasons[t, phases[t]] += gamma * error
-
-    def project(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        seasonal = seasons[origins, targets % method.season_days]
-        return levels[origins] + reach(targets - days[origins]) * trends[origins] + seasonal
-
-    losses = np.zeros(len(grid))
-    for ahead in range(1, min(method.steps_ahead, len(values) - 1) + 1):
-        losses += ((values[ahead:, None] - project(np.arange(len(values) - ahead), days[ahead:])) ** 2).sum(axis=0)
+    level = np.full(len(grid), (values - pattern[phases])[: method.warm_up].mean())
+    trend, losses = np.zeros((2, len(grid)))
+    season = np.tile(pattern[:, None], len(grid))
+
+    @lru_cache(maxsize=256)
+    def accrued(*gaps: int) -> np.ndarray:
+        """How many days' worth of a damped trend add up over each gap."""
+        return damping * (1 - damping ** np.array(gaps)[:, None]) / (1 - damping)
+
+    def project(today: int, targets: np.ndarray) -> np.ndarray:
+        return level + accrued(*(targets - today).tolist()) * trend + season[targets % method.season_days]
+
+    for t, gap in enumerate(np.diff(days).tolist(), start=1):
+        upcoming = slice(t, t + method.steps_ahead)
+        errors = values[upcoming, None] - project(days[t - 1], days[upcoming])
+        losses += (errors * errors).sum(axis=0)
+        level = level + accrued(gap)[0] * trend + alpha * errors[0]
+        trend = damping**gap * trend + alpha * beta * errors[0]
+        season[phases[t]] += gamma * errors[0]
     best = losses.argmin()
-    return grid[best], project(np.full(len(future), len(values) - 1), future)[:, best]
+    return grid[best], project(days[-1], future)[:, best]

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import col, cols
-from tallyloom.operators.reshape import spread, stack
+from tallyloom.operators.partitioning import spread
+from tallyloom.operators.reshape import stack
 from tallyloom.sources.scratch import materialize, temporary_path
 
 Ensemble = GBTRegressionModel | RandomForestRegressionModel

@@ -1,6 +1,5 @@
 """Tree ensembles from ``pyspark.ml``, and the repeatable training sets that they are fitted on."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Model, PipelineModel
@@ -12,13 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.features.binning import Binning
 from tallyloom.functions.columns import col, cols
+from tallyloom.operators.partitioning import place_by_id
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import checkpoint, materialize
 
-# Trees take hundreds of short passes, so small sets are quickest in few partitions.
-MIN_PARTITION_ROWS = 25_000
-MAX_PARTITION_ROWS = 2_000_000
-
 # A fitted forest lives in one JVM. This bounds a tree at 2,000 leaves, whatever its depth and the data's size.
 MIN_LEAF_SHARE = 0.0005
 
@@ -34,16 +30,10 @@ def training_set(
     """
     n_rows = df.count()
     values = features.cast("array<double>").alias("features"), col(label).cast("double").alias("label")
-    rows = _placed(df.select(*cols([*ids, *keep]), *values), ids, n_rows)
+    rows = place_by_id(df.select(*cols([*ids, *keep]), *values), ids, n_rows)
     return checkpoint(rows.withColumn("features", array_to_vector(F.col("features")))), n_rows
 
 
-def _placed(df: DataFrame, ids: Sequence[str], n_rows: int) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
-    return df.repartition(partitions, *cols(ids)).sortWithinPartitions(*cols(ids))
-
-
 def random_forest(max_depth: int, max_features: int, n_estimators: int, seed: int = 0) -> RandomForestRegressor:
     """A forest of ``n_estimators`` regression trees that try ``max_features`` features per split."""
     return RandomForestRegressor(
@@ -93,7 +83,7 @@ def fit_pooled_boosting(
     assembler = VectorAssembler(inputCols=bins, outputCol="features")
     least_share = min((min_leaf - 0.5) / n_rows, 0.49)
     estimator = boosted_trees(**settings).setWeightCol("weight").setMinWeightFractionPerNode(least_share)
-    ensemble = estimator.fit(assembler.transform(checkpoint(_placed(cells, bins, n_cells))))
+    ensemble = estimator.fit(assembler.transform(checkpoint(place_by_id(cells, bins, n_cells))))
     return PipelineModel([binning, assembler, ensemble])
 
 

@@ -67,10 +67,5 @@ def overall_and_grouped(overall: DataFrame, grouped: DataFrame, group: str) -> D
     return union_labelled({"overall": ungrouped.select(*cols(grouped.columns)), group: as_text}, "scope")
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` for work that is heavy per byte, which Spark would pack into few tasks by its size."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols(keys))
-
-
 def _no_rows(df: DataFrame, keep: Sequence[str], types: Mapping[str, str]) -> DataFrame:
     return df.select(*cols(keep), *[F.lit(None).cast(t).alias(name) for name, t in types.items()]).limit(0)

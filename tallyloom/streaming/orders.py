@@ -53,9 +53,7 @@ def track_customers(run: StreamRun, orders: DataFrame) -> DataFrame:
     ]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Counting first means that each spelling is cleaned once per day, not once per line.
-        as_typed = batch.groupBy("customername", "ledger_date").agg(F.count("*").alias("lines"))
-        new_days = checkpoint(as_typed.select(name, date, "lines")).dropna()
+        new_days = checkpoint(batch.groupBy(name, date).agg(F.count("*").alias("lines"))).dropna()
         known = stack(table.read(only=new_days.select("customername")), ["customername"], remembered_days).dropna()
         table.upsert(batch_id, _summarise_days(new_days.unionByName(known)))
 
@@ -65,7 +63,7 @@ def track_customers(run: StreamRun, orders: DataFrame) -> DataFrame:
 
 
 def _summarise_days(days: DataFrame) -> DataFrame:
-    """One history row per customer. A customer has about one input row per day, so the window is small."""
+    """One history row per customer. A customer has at most three input rows per day, so the window is small."""
     customer, date = Window.partitionBy("customername"), F.col("date")
     spanned = days.withColumns({"first_date": F.min(date).over(customer), "last_date": F.max(date).over(customer)})
     return spanned.groupBy("customername", "first_date", "last_date").agg(
