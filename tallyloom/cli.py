@@ -19,6 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
     project.add_argument("--config", help="folder of YAML files to lay over the packaged settings")
 
     parser = argparse.ArgumentParser(prog="tallyloom", description="Profiling, modelling and marketing-mix jobs.")
+    parser.add_argument("--traceback", action="store_true", help="show where an error was raised")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("plans", help="list the ready-made analyses")
     commands.add_parser("datasets", parents=[project], help="list the data catalog")
@@ -32,8 +33,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    options = build_parser().parse_args(arguments)
+    """Run one command. A faulty setting or a missing input ends it with a message instead of a traceback."""
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    try:
+        _run(options)
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
+        if options.traceback:
+            raise
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _run(options: argparse.Namespace) -> None:
     if options.command == "plans":
         for name, function in find_plans().items():
             print(f"{name}: {function.__doc__.splitlines()[0]}")

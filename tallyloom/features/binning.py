@@ -1,6 +1,6 @@
 """Cutting numeric features into right-closed bins that are numbered from 1."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ from tallyloom.functions.missing import number
 from tallyloom.functions.numeric import cuts_below, equal_width_cell
 from tallyloom.operators.association import weight_of_evidence
 from tallyloom.operators.quantiles import column_quantiles, equal_shares
-from tallyloom.operators.reshape import long_numbers, stack
+from tallyloom.operators.reshape import numbered_values, stack
 
 
 @dataclass(eq=False)
@@ -46,14 +46,15 @@ class Binning(FittedStep):
         """
         rows = df.withColumn("_target", number(target)).where(F.col("_target").isNotNull())
         fine = cls.equal_frequency(rows, columns, candidates)
-        values = long_numbers(rows, columns, ["_target"], "feature").dropna()
-        values = _with_cuts_below(values, "value", _of_feature(fine.cuts), candidates - 1, "slice")
-        sums = values.groupBy("feature", "slice").agg(F.count("*"), F.sum("_target")).collect()
+        edges = constant(list(fine.cuts.values()), "array<array<double>>")[F.col("series")]
+        slices = _with_cuts_below(numbered_values(rows, columns, ["_target"]), "value", edges, candidates - 1, "slice")
+        sums = slices.groupBy("series", "slice").agg(F.count("*").alias("n"), F.sum("_target").alias("amount"))
+        sums = sorted(sums.collect())
         cuts = {}
-        for name in columns:
-            own = sorted(row[1:] for row in sums if row.feature == name)
-            ends = _best_partition(np.array(own)[:, 1:], max_bins, min_share) if own else []
-            cuts[name] = [fine.cuts[name][own[end - 1][0]] for end in ends]
+        for series, name in enumerate(columns):
+            own = [row for row in sums if row.series == series]
+            ends = _best_partition(np.array([(row.n, row.amount) for row in own]), max_bins, min_share) if own else []
+            cuts[name] = [fine.cuts[name][own[end - 1].slice] for end in ends]
         return cls(cuts)
 
     def bin_of(self, name: str) -> Column:
@@ -66,7 +67,8 @@ class Binning(FittedStep):
         bins = stack(rows, ["_target"], [{"feature": name, "bin_no": self.bin_of(name)} for name in self.cuts])
         counts = bins.dropna().groupBy("feature", "bin_no")
         counts = counts.agg(F.count("*").alias("n_rows"), F.avg("_target").alias("mean_target"))
-        edges = _of_feature({name: [None, *cuts, None] for name, cuts in self.cuts.items()})
+        open_ended = {name: [None, *cuts, None] for name, cuts in self.cuts.items()}
+        edges = constant(open_ended, "map<string, array<double>>")[F.col("feature")]
         lower, upper = edges[F.col("bin_no") - 1].alias("lower_edge"), edges[F.col("bin_no")].alias("upper_edge")
         return counts.select("feature", "bin_no", lower, upper, "n_rows", "mean_target")
 
@@ -74,11 +76,6 @@ class Binning(FittedStep):
         return dataset.withColumns({name + self.suffix: self.bin_of(name) for name in self.cuts})
 
 
-def _of_feature(lists: Mapping[str, Sequence[float | None]]) -> Column:
-    """Of one list per feature, that of the row's ``feature``."""
-    return constant(lists, "map<string, array<double>>")[F.col("feature")]
-
-
 def _with_cuts_below(df: DataFrame, value: str, cuts: Column, max_cuts: int, name: str) -> DataFrame:
     """``cuts_below`` for a long array of cuts: a binary search with one small projection per step."""
     df, found = df.withColumns({"_cuts": cuts, name: F.lit(0)}), F.col(name)

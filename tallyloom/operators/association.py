@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import mean, pair_count, pearson, sum_or_zero
 from tallyloom.functions.columns import col, cols, constant, named, numeric_columns
-from tallyloom.functions.missing import all_finite, number
+from tallyloom.functions.missing import number
 from tallyloom.functions.numeric import cuts_below
 from tallyloom.operators.quantiles import column_quantiles, equal_shares, series_quantiles
-from tallyloom.operators.reshape import long_levels, long_numbers, stack
+from tallyloom.operators.reshape import long_levels, long_numbers, numbered_values, stack
 
 HIGH_CORRELATION = 0.6
 
@@ -112,8 +112,8 @@ def information_value(df: DataFrame, columns: Sequence[str], label: str) -> Data
 
 def information_gain(df: DataFrame, columns: Sequence[str], target: str, bins: int = 10) -> DataFrame:
     """Per numeric column that meets the target: the mutual information, in bits, of their quantile bins."""
-    numbers = F.posexplode(F.array(*[col(name).cast("double") for name in columns])).alias("column_no", "x")
-    pairs = df.select(numbers, col(target).cast("double").alias("y")).where(all_finite(["x", "y"]))
+    rows = df.withColumn("_target", number(target)).where(F.col("_target").isNotNull())
+    pairs = numbered_values(rows, columns, ["_target"]).toDF("y", "column_no", "x")
     # The target is binned anew for each column, on the rows that the two share.
     series = {"x": 2 * F.col("column_no"), "y": 2 * F.col("column_no") + 1}
     sides = stack(pairs, [], [{"series": no, "value": F.col(side)} for side, no in series.items()])

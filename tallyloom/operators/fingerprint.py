@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyloom.functions.columns import col
 from tallyloom.operators.reshape import union_labelled
+from tallyloom.sources.local import local_table
 
 # Each seed gives every row an independent 64-bit hash.
 SEEDS = (1, 2, 3)
@@ -28,9 +29,10 @@ def fingerprint(df: DataFrame) -> DataFrame:
 
 def compare_versions(versions: Mapping[str, DataFrame], standard: str) -> DataFrame:
     """The ``fingerprint`` of each ``variant`` of a table, and whether it is the same as the one named ``standard``."""
-    prints = union_labelled({name: fingerprint(df) for name, df in versions.items()}, "variant")
-    expected = F.max(F.when(F.col("variant") == standard, F.col("fingerprint"))).over(Window.partitionBy(F.lit(0)))
-    return prints.withColumn(f"same_as_{standard}", F.col("fingerprint") == expected)
+    prints = union_labelled({name: fingerprint(df) for name, df in versions.items()}, "variant").collect()
+    expected = next(row.fingerprint for row in prints if row.variant == standard)
+    schema = f"variant string, n_rows bigint, fingerprint string, `same_as_{standard}` boolean"
+    return local_table(versions[standard].sparkSession, [(*row, row.fingerprint == expected) for row in prints], schema)
 
 
 def _hashable(field: T.StructField) -> tuple[Column, Column]:

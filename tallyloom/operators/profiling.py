@@ -13,7 +13,7 @@ from tallyloom.functions.missing import blank_missing, number
 from tallyloom.operators.joins import join_on, with_totals
 from tallyloom.operators.quantiles import MEDIAN, column_quantiles, group_quantiles, small_group_quantiles
 from tallyloom.operators.reshape import long_levels, long_numbers, stack, unpivot
-from tallyloom.sources.local import local_table
+from tallyloom.sources.local import collect_bounded, local_table
 from tallyloom.sources.scratch import checkpoint
 
 PROFILE_QUANTILES = {
@@ -27,6 +27,8 @@ PROFILE_QUANTILES = {
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
+MAX_COLUMNS = 10_000
+
 
 def variable_summary(df: DataFrame) -> DataFrame:
     """Per column: its type, the exact numbers of values and of distinct values, and a sample value."""
@@ -186,8 +188,10 @@ def normality_ranking(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_place(per_column: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Number the rows from 1 as ``place``. Only for results with one row per column or model, which are few."""
-    return per_column.withColumn("place", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+    """Number the rows of a result that has one row per column from 1, as ``place``."""
+    rows = collect_bounded(per_column.orderBy(*order), MAX_COLUMNS, "columns to rank")
+    ranked = [(*row, place) for place, row in enumerate(rows, start=1)]
+    return local_table(per_column.sparkSession, ranked, f"{per_column.schema.toDDL()}, place int")
 
 
 def _count_levels(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

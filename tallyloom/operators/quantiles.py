@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import col, cols
-from tallyloom.functions.missing import is_finite, number
+from tallyloom.functions.missing import number
 from tallyloom.operators.ordering import running_totals
-from tallyloom.operators.reshape import unpivot
+from tallyloom.operators.reshape import numbered_values, stack
 from tallyloom.sources.local import collect_bounded, local_table
 
 MEDIAN = Fraction(1, 2)
@@ -149,8 +149,7 @@ def column_quantiles(
     quantiles = {}
     for start in range(0, len(columns), COLUMNS_PER_SCAN):
         names = columns[start : start + COLUMNS_PER_SCAN]
-        cells = df.select(F.posexplode(F.array(*[c.cast("double") for c in cols(names)])).alias("series", "value"))
-        found = series_quantiles(cells.where(is_finite(F.col("value"))), fractions, interpolate)
+        found = series_quantiles(numbered_values(df, names), fractions, interpolate)
         quantiles |= {names[series]: values for series, values in found.items()}
     return quantiles
 
@@ -198,5 +197,5 @@ def small_group_quantiles(
         below, above = (F.get("sorted", rank.cast("int")) for rank in (F.floor(position), F.ceil(position)))
         return below + (above - below) * (position % 1)
 
-    per_column = unpivot(lists, by, {name: col(name) for name in columns}, "column_name", "sorted")
+    per_column = stack(lists, by, [{"column_name": name, "sorted": col(name)} for name in columns])
     return per_column.withColumns({name: quantile(fraction) for name, fraction in fractions.items()}).drop("sorted")

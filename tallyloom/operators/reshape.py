@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import col, cols
 from tallyloom.functions.dates import period_label
-from tallyloom.functions.missing import number
+from tallyloom.functions.missing import is_finite, number
 
 
 def stack(df: DataFrame, keep: Iterable[str], rows: Iterable[Mapping[str, Any]]) -> DataFrame:
@@ -35,6 +35,12 @@ def long_numbers(
     return unpivot(df, keep, {column: number(column) for column in columns}, name, "value")
 
 
+def numbered_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per finite ``value`` in the columns, with its column's position in ``columns`` as ``series``."""
+    values = F.posexplode(F.array(*[column.cast("double") for column in cols(columns)])).alias("series", "value")
+    return df.select(*cols(keep), values).where(is_finite(F.col("value")))
+
+
 def long_levels(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "column_name"
 ) -> DataFrame:

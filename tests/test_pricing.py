@@ -92,6 +92,12 @@ def test_an_unknown_job_is_refused_before_anything_runs(spark, config):
         project.catalog.load("cleaned/product")
 
 
+def test_command_line_explains_a_mistake(spark, data, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "typo", "--data", data])
+    assert capsys.readouterr().err.startswith("tallyloom: Unknown job 'typo'")
+
+
 def test_command_line_lists_and_runs(spark, data, tmp_path, capsys):
     cli.main(["plans"])
     cli.main(["jobs", "--data", data])
