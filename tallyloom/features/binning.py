@@ -57,6 +57,11 @@ class Binning(FittedStep):
             cuts[name] = [fine.cuts[name][own[end - 1].slice] for end in ends]
         return cls(cuts)
 
+    @property
+    def outputs(self) -> list[str]:
+        """The names of the added columns."""
+        return [name + self.suffix for name in self.cuts]
+
     def bin_of(self, name: str) -> Column:
         """The bin number of a column's value."""
         return cuts_below(number(name), self.cuts[name]) + 1
@@ -73,7 +78,7 @@ class Binning(FittedStep):
         return counts.select("feature", "bin_no", lower, upper, "n_rows", "mean_target")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns({name + self.suffix: self.bin_of(name) for name in self.cuts})
+        return dataset.withColumns(dict(zip(self.outputs, map(self.bin_of, self.cuts))))
 
 
 def _with_cuts_below(df: DataFrame, value: str, cuts: Column, max_cuts: int, name: str) -> DataFrame:

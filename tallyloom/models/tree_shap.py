@@ -16,10 +16,9 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import col, cols
-from tallyloom.operators.partitioning import spread
+from tallyloom.functions.columns import col, total
 from tallyloom.operators.reshape import stack
-from tallyloom.sources.scratch import materialize, temporary_path
+from tallyloom.sources.scratch import temporary_path
 
 Ensemble = GBTRegressionModel | RandomForestRegressionModel
 
@@ -39,37 +38,40 @@ class Leaf(NamedTuple):
     conditions: dict[int, Condition]
 
 
-def shap_values(model: Ensemble, rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Per row and feature: the ``contribution`` that leads from ``base_value`` to the row's ``prediction``.
-
-    ``rows`` holds the model's vector ``features`` and, for display, the named columns that it was made from.
-    ``importance`` is the feature's mean absolute contribution, and ``place`` its rank by that.
-    """
-    leaves = _leaves(rows.sparkSession, model)
+def with_contributions(model: Ensemble, rows: DataFrame) -> DataFrame:
+    """Add ``base_value`` and the array ``contributions``, which lead from it to the prediction for ``features``."""
+    leaves, width = _leaves(rows.sparkSession, model), model.numFeatures
     base_value = sum(leaf.value * math.prod(c.share for c in leaf.conditions.values()) for leaf in leaves)
 
     @F.arrow_udf("array<double>")
     def explain(values: pa.Array) -> pa.Array:
-        columns = np.ascontiguousarray(values.flatten().to_numpy().reshape(len(values), len(features)).T)
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * len(features)
+        columns = np.ascontiguousarray(values.flatten().to_numpy().reshape(len(values), width).T)
+        offsets = np.arange(len(values) + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, _contributions(leaves, columns).T.ravel())
 
-    inputs = rows.select(*cols([*keep, *features]), vector_to_array(F.col("features")).alias("x"))
-    explained = materialize(spread(inputs, keep).withColumn("phi", explain("x")).drop("x"))
-    phi = [F.col("phi")[no] for no in range(len(features))]
-    importances = dict(zip(features, explained.agg(*[F.avg(F.abs(part)) for part in phi]).first()))
+    contributions = explain(vector_to_array(F.col("features")))
+    return rows.withColumns({"base_value": F.lit(base_value), "contributions": contributions})
+
+
+def contribution_table(explained: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per row of ``with_contributions`` and feature; the named feature columns are shown beside it.
+
+    ``importance`` is the feature's mean absolute contribution, and ``place`` its rank by that.
+    """
+    parts = {name: F.col("contributions")[no] for no, name in enumerate(features)}
+    importances = dict(zip(features, explained.agg(*[F.avg(F.abs(part)) for part in parts.values()]).first()))
     ranking = sorted(features, key=lambda name: (-(importances[name] or 0.0), name))
     per_feature = [
         {
             "feature": name,
             "feature_value": col(name).cast("double"),
-            "contribution": phi[no],
-            "base_value": base_value,
-            "prediction": sum(phi, F.lit(base_value)),
+            "contribution": part,
+            "base_value": F.col("base_value"),
+            "prediction": F.col("base_value") + total(parts.values()),
             "importance": importances[name],
             "place": ranking.index(name) + 1,
         }
-        for no, name in enumerate(features)
+        for name, part in parts.items()
     ]
     return stack(explained, keep, per_feature)
 

@@ -1,17 +1,17 @@
 """Tree ensembles from ``pyspark.ml``, and the repeatable training sets that they are fitted on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Model, Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.features.binning import Binning
 from tallyloom.functions.columns import col, cols
-from tallyloom.operators.partitioning import place_by_id
+from tallyloom.operators.joins import lookup
+from tallyloom.operators.partitioning import place_by_id, spread
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import checkpoint, materialize
 
@@ -66,25 +66,46 @@ def boosted_trees(
     )
 
 
-def fit_pooled_boosting(
-    df: DataFrame, features: Sequence[str], label: str, min_leaf: int = 1, **settings: float
-) -> PipelineModel:
-    """Fit ``boosted_trees`` with at least ``min_leaf`` rows per leaf to complete rows of a few features.
+class PooledBoosting(Transformer):
+    """Boosted trees on the quantile bins of a few features without gaps. Adds ``prediction``.
 
-    Trees see a feature only through its quantile bin. For the squared error, all rows that share their bins can
-    therefore be replaced by one weighted row, and the passes, one per level of every tree, run over those alone.
-    The result's last stage is the ensemble; it adds ``prediction``.
+    Trees see a feature only through its bin, so rows that share all their bins, a *cell*, are alike to them.
+    Fitting, which takes a pass per level of every tree, and predicting both run on cells instead of rows.
     """
-    binning = Binning.equal_frequency(df, features, BOOSTING_BINS)
-    bins = [name + binning.suffix for name in features]
-    cells = binning.transform(df).groupBy(*cols(bins))
-    cells = materialize(cells.agg(F.avg(col(label)).alias("label"), F.count("*").alias("weight")))
-    n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).first()
-    assembler = VectorAssembler(inputCols=bins, outputCol="features")
-    least_share = min((min_leaf - 0.5) / n_rows, 0.49)
-    estimator = boosted_trees(**settings).setWeightCol("weight").setMinWeightFractionPerNode(least_share)
-    ensemble = estimator.fit(assembler.transform(checkpoint(place_by_id(cells, bins, n_cells))))
-    return PipelineModel([binning, assembler, ensemble])
+
+    def __init__(self, binning: Binning, ensemble: GBTRegressionModel):
+        super().__init__()
+        self.binning, self.ensemble = binning, ensemble
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, features: Sequence[str], label: str, min_leaf: int = 1, **settings: float
+    ) -> "PooledBoosting":
+        """Fit ``boosted_trees`` with at least ``min_leaf`` rows per leaf.
+
+        For the squared error, a cell's mean, weighted by its rows, gives the same trees as the rows themselves.
+        """
+        binning = Binning.equal_frequency(df, features, BOOSTING_BINS)
+        cells = binning.transform(df).groupBy(*cols(binning.outputs))
+        cells = materialize(cells.agg(F.avg(col(label)).alias("label"), F.count("*").alias("weight")))
+        n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).first()
+        least_share = min((min_leaf - 0.5) / n_rows, 0.49)
+        estimator = boosted_trees(**settings).setWeightCol("weight").setMinWeightFractionPerNode(least_share)
+        placed = place_by_id(cells, binning.outputs, n_cells)
+        return cls(binning, estimator.fit(checkpoint(_with_vector(placed, binning.outputs))))
+
+    def per_cell(self, df: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Give every row the columns that ``compute`` adds to a table of its cell's ``features``."""
+        binned, bins = self.binning.transform(df), self.binning.outputs
+        cells = _with_vector(spread(binned.select(*cols(bins)).distinct(), bins), bins)
+        return lookup(binned, materialize(compute(cells).drop("features")), bins).drop(*bins)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.per_cell(dataset, self.ensemble.transform)
+
+
+def _with_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumn("features", array_to_vector(F.array(*cols(columns)).cast("array<double>")))
 
 
 def feature_importances(spark: SparkSession, model: Model, features: Sequence[str]) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import json
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +14,8 @@ from tallyloom.models.collinearity import eliminate_collinear
 from tallyloom.models.linear import LinearModel
 from tallyloom.models.moments import column_moments
 from tallyloom.models.search import cross_validate, grid_points
-from tallyloom.models.tree_shap import shap_values
-from tallyloom.models.trees import feature_importances, fit_pooled_boosting
+from tallyloom.models.tree_shap import contribution_table, with_contributions
+from tallyloom.models.trees import PooledBoosting, feature_importances
 from tallyloom.operators.association import correlation_table
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.operators.splits import SPLIT, TRAIN, in_split
@@ -62,7 +62,7 @@ def price_model_experiment(spark: SparkSession, source: Source) -> DataFrame:
         "strong_correlations": correlation_table(train, FEATURES).where("is_high"),
         "kept_features": linear.coefficients(spark).where(F.col("term").isin(kept)),
         "grid_scores": grid_scores,
-        "importances": feature_importances(spark, boosted.stages[-1], settings["features"]),
+        "importances": feature_importances(spark, boosted.ensemble, settings["features"]),
     }
     return project.write_report("price_experiment", tables)["comparison"]
 
@@ -76,15 +76,15 @@ def tree_shap_values(spark: SparkSession, source: Source) -> DataFrame:
     project = Project(spark, source)
     settings = project.config.section("tuning_catalog")["price_boosting"]
     sales, features = materialize(fit_price_features(spark, project.config)), settings["features"]
-    model = fit_pooled_boosting(sales.where(in_split(TRAIN)), features, PRICE, **grid_points(settings["grid"])[0])
-    *preparation, ensemble = model.stages
-    return shap_values(ensemble, PipelineModel(preparation).transform(sales), features, keep=["row_id", SPLIT])
+    model = PooledBoosting.fit(sales.where(in_split(TRAIN)), features, PRICE, **grid_points(settings["grid"])[0])
+    explained = model.per_cell(sales, partial(with_contributions, model.ensemble))
+    return contribution_table(explained, features, keep=["row_id", SPLIT])
 
 
-def _search_boosted(train: DataFrame, settings: Mapping[str, Any]) -> tuple[PipelineModel, DataFrame]:
+def _search_boosted(train: DataFrame, settings: Mapping[str, Any]) -> tuple[PooledBoosting, DataFrame]:
     """The best point of the grid fitted on all train rows, and every point's cross-validated error."""
     spark, points = train.sparkSession, grid_points(settings["grid"])
-    estimators = [Fit(fit_pooled_boosting, settings["features"], PRICE, **point) for point in points]
+    estimators = [Fit(PooledBoosting.fit, settings["features"], PRICE, **point) for point in points]
 
     def validate() -> list[float]:
         labelled = train.withColumn("label", F.col(PRICE))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.jobs import JobCatalog
 from tallyloom.models.search import Study, cross_validate
-from tallyloom.models.tree_shap import shap_values
-from tallyloom.models.trees import boosted_trees, fit_pooled_boosting, random_forest, training_set
+from tallyloom.models.tree_shap import contribution_table, with_contributions
+from tallyloom.models.trees import PooledBoosting, boosted_trees, random_forest, training_set
 from tallyloom.plans.housing import models as housing
 from tallyloom.plans.passengers.models import automl_leaderboard, automl_prep_data
 from tallyloom.project import Config, Project
@@ -83,7 +83,7 @@ def test_boosting_on_pooled_rows_equals_boosting_on_all_rows(spark):
     settings = {"max_depth": 3, "learning_rate": 0.5, "n_estimators": 3}
     vectors, _ = training_set(rows, F.array("a", "b"), "y", ["id"])
     plain = boosted_trees(**settings).setMinInstancesPerNode(40).fit(vectors).transform(vectors)
-    pooled = fit_pooled_boosting(rows, ["a", "b"], "y", min_leaf=40, **settings).transform(rows)
+    pooled = PooledBoosting.fit(rows, ["a", "b"], "y", min_leaf=40, **settings).transform(rows)
     assert_same_rows(pooled.select("id", "prediction"), plain.select("id", "prediction"))
 
 
@@ -112,7 +112,8 @@ def test_tree_shapley_values_match_their_definition(spark, tmp_path, averaged):
     def worth(row: np.ndarray, known: set[int]) -> float:
         return sum(weight * expected_prediction(nodes, tree, 0, row, known) for tree, weight in enumerate(weights))
 
-    found = frame(shap_values(model, rows.where("id < 6"), ["a", "b", "c"], ["id"]), "id", "feature")
+    explained = with_contributions(model, rows.where("id < 6"))
+    found = frame(contribution_table(explained, ["a", "b", "c"], ["id"]), "id", "feature")
     predictions = frame(model.transform(rows.where("id < 6")).select("id", "prediction"), "id")["prediction"]
     np.testing.assert_allclose(found["prediction"].groupby("id").first(), predictions)
     for _, own in found.groupby("id"):
