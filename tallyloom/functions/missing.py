@@ -42,6 +42,6 @@ def all_finite(names: Iterable[str]) -> Column:
 def blank_missing(df: DataFrame, markers: Sequence[str] = ()) -> DataFrame:
     """Turn NaN, infinities and text exactly equal to one of ``markers`` into null, in every column."""
     blanked = {name: finite(col(name)) for name in columns_of_type(df, FLOAT_TYPES)}
-    if markers:
-        blanked |= {name: F.when(~col(name).isin(*markers), col(name)) for name in text_columns(df)}
+    if literals := [F.lit(marker) for marker in markers]:
+        blanked |= {name: F.when(~col(name).isin(literals), col(name)) for name in text_columns(df)}
     return df.withColumns(blanked)

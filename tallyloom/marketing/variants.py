@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import col, cols
+from tallyloom.functions.columns import col
 from tallyloom.functions.numeric import logistic_saturation, saturation
 from tallyloom.marketing.settings import FeatureSettings, Roles
 from tallyloom.operators.association import target_correlation
@@ -89,20 +89,25 @@ def choose_variants(panel: DataFrame, roles: Roles, variants: Sequence[Variant])
     The raw medium competes too and comes first. Of equally good candidates the first wins, and if none has
     a correlation, the medium stays raw.
     """
-    candidates = _candidates(roles, variants)
-    columns = [variant.column for own in candidates.values() for variant in own]
-    correlations = target_correlation(panel, columns, roles.target, [roles.group])
-    scores = correlations.groupBy(col(roles.group)).agg(
-        *[F.max(F.when(F.col("column_name") == name, F.col("correlation"))).alias(name) for name in columns]
+    candidates = [variant for own in _candidates(roles, variants).values() for variant in own]
+    legend = local_table(
+        panel.sparkSession,
+        [(v.column, v.variable, v.label, position) for position, v in enumerate(candidates)],
+        "column_name string, variable string, chosen string, position int",
+    )
+    correlations = target_correlation(panel, [v.column for v in candidates], roles.target, [roles.group])
+    best = F.col("best")
+    contenders = (
+        correlations.join(F.broadcast(legend), "column_name")
+        .repartition(col(roles.group))
+        .withColumn("best", F.max("correlation").over(Window.partitionBy(col(roles.group), "variable")))
+        .where(best.isNull() | (F.col("correlation") >= best - TIE))
     )
     choices = []
-    for medium, own in candidates.items():
-        good_enough = F.array_max(F.array(*cols(variant.column for variant in own))) - TIE
-        wins = [(col(variant.column) >= good_enough, variant) for variant in own]
-        label = F.coalesce(*[F.when(won, variant.label) for won, variant in wins], F.lit(RAW))
-        correlation = F.coalesce(*[F.when(won, col(variant.column)) for won, variant in wins])
-        choices += [label.alias(f"{medium}_chosen"), correlation.alias(f"{medium}_correlation")]
-    return scores.select(col(roles.group), *choices)
+    for medium in roles.media:
+        first = F.min(F.when(F.col("variable") == medium, F.struct("position", "chosen", "correlation")))
+        choices += [first[field].alias(f"{medium}_{field}") for field in ("chosen", "correlation")]
+    return contenders.groupBy(col(roles.group)).agg(*choices)
 
 
 def with_chosen_variants(panel: DataFrame, choices: DataFrame, roles: Roles, variants: Sequence[Variant]) -> DataFrame:

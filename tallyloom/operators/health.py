@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import sum_or_zero
-from tallyloom.functions.columns import col, cols, numeric_columns, total
+from tallyloom.functions.columns import col, cols, constant, numeric_columns, total
 from tallyloom.functions.missing import MISSING_MARKERS, blank_missing, is_finite
 from tallyloom.operators.outliers import iqr_bounds, sigma_bounds
-from tallyloom.operators.reshape import stack
 from tallyloom.session import concurrently
 from tallyloom.sources.local import local_table
 
 
 def missing_values(df: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Per column: how many values are null, NaN, infinite or one of ``markers``; ``place`` 1 is the worst."""
-    present = [F.count(col(name)).alias(name) for name in df.columns]
-    counts = blank_missing(df, markers).agg(F.count("*").alias("_rows"), *present)
-    rows = F.col("_rows")
-    gaps = stack(counts, ["_rows"], [{"column_name": n, "n_missing": rows - col(n)} for n in df.columns])
+    present = F.array(*map(F.count, cols(df.columns))).alias("present")
+    counts = blank_missing(df, markers).agg(F.count("*").alias("_rows"), present)
+    per_column = F.explode(F.map_from_arrays(constant(df.columns, "array<string>"), "present"))
+    gaps = counts.select("_rows", per_column.alias("column_name", "n_present"))
+    gaps = gaps.withColumn("n_missing", F.col("_rows") - F.col("n_present"))
     place = F.row_number().over(Window.partitionBy("_rows").orderBy(F.desc("n_missing"), "column_name"))
-    share = F.try_divide("n_missing", rows)
+    share = F.try_divide("n_missing", "_rows")
     return gaps.select("column_name", "n_missing", share.alias("missing_share"), place.alias("place"))
 
 
