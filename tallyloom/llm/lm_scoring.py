@@ -31,8 +31,11 @@ _END = b"\n"
 _BYTES_PER_ROW = 32
 _MODELS = ("target", "background")
 
-_REQUESTS = "block int, shard int, width int, grams array<long>, target array<int>, background array<int>"
-_ANSWERS = "block int, shard int, width int, target array<float>, background array<float>"
+# Most n-grams are rare, so a count travels as one byte. The largest byte stands for the next of the large counts.
+_LARGE = 127
+_COUNTS = "struct<small: array<byte>, large: array<long>>"
+_ANSWERS = f"block int, shard int, width int, target {_COUNTS}, background {_COUNTS}"
+_REQUESTS = f"{_ANSWERS}, grams array<long>"
 _SCORES = "doc_id long, n_tokens long, n_unknown long, target_bits double, background_bits double, score double"
 
 
@@ -122,9 +125,9 @@ def _count_grams(block: pa.Table, order: int, n_shards: int) -> pa.Table:
         shards = ((distinct >> 32) * n_shards >> 32).astype(np.int32)
         bounds = run_bounds(shards)
         address = np.broadcast_arrays(np.int32(block["block"][0].as_py()), shards[bounds[:-1]], np.int32(width))
-        entries = distinct.view(np.int64), target, background.astype(np.int32)
-        columns = [*map(np.array, address), *(pa.ListArray.from_arrays(bounds, values) for values in entries)]
-        requests.append(pa.table(columns, ["block", "shard", "width", "grams", *_MODELS]))
+        columns = [*map(np.array, address), _pack(target, bounds), _pack(background, bounds)]
+        columns.append(pa.ListArray.from_arrays(bounds, distinct.view(np.int64)))
+        requests.append(pa.table(columns, ["block", "shard", "width", *_MODELS, "grams"]))
     return pa.concat_tables(requests)
 
 
@@ -135,8 +138,8 @@ def _add_up(requests: pa.Table) -> pa.Table:
     _, distinct_no = np.unique(grams.flatten().to_numpy(), return_inverse=True)
     answers = requests.select(["block", "shard", "width"])
     for model in _MODELS:
-        totals = np.bincount(distinct_no, _entries(requests[model])).astype(np.float32)
-        answers = answers.append_column(model, pa.ListArray.from_arrays(bounds, totals[distinct_no]))
+        totals = np.bincount(distinct_no, _unpack(requests[model]))
+        answers = answers.append_column(model, _pack(totals[distinct_no], bounds))
     return answers
 
 
@@ -169,13 +172,23 @@ def _counts_elsewhere(
     order = np.argsort(grams, kind="stable")
     documents = tokens.spread(np.arange(len(tokens.lengths), dtype=np.int32))[order]
     per_gram, per_document = (np.diff(run_bounds(grams[order], *also)).astype(np.int32) for also in ([], [documents]))
-    own = np.repeat(per_document.astype(np.float32), per_document)
+    own = np.repeat(per_document, per_document)
     in_shard_order = answers.sort_by("shard")
     counts = [np.empty(len(grams), np.float32) for _ in _MODELS]
     for count, model, member in zip(counts, _MODELS, in_models):
-        count[order] = np.repeat(_entries(in_shard_order[model]), per_gram) - own * member[documents]
+        count[order] = np.repeat(_unpack(in_shard_order[model]), per_gram) - own * member[documents]
     return counts
 
 
-def _entries(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
+def _pack(counts: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
+    large = np.flatnonzero(counts >= _LARGE)
+    small_lists = pa.ListArray.from_arrays(bounds, np.minimum(counts, _LARGE).astype(np.int8))
+    large_lists = pa.ListArray.from_arrays(np.searchsorted(large, bounds), counts[large].astype(np.int64))
+    return pa.StructArray.from_arrays([small_lists, large_lists], ["small", "large"])
+
+
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    small, large = (lists.flatten().to_numpy() for lists in packed.combine_chunks().flatten())
+    counts = small.astype(np.int64)
+    counts[small == _LARGE] = large
+    return counts
