@@ -43,7 +43,7 @@ def binary_metrics(
     """
     score, ones, zeros = cols(["_score", "ones", "zeros"])
     counts = _count_classes(df, by, actual, probability, col(probability).alias("_score"))
-    ranked = running_totals(counts, by, [score.desc()], ["ones", "zeros"])
+    ranked = running_totals(counts, by, -score, ["ones", "zeros"])
 
     def surprise(chance: Column) -> Column:
         return -F.log(F.greatest(chance, F.lit(LEAST_PROBABILITY)))

@@ -92,7 +92,7 @@ def gains_table(df: DataFrame, by: Sequence[str], actual: str, predicted: str) -
     scores = df.where(all_finite([actual, predicted])).groupBy(*by, col(predicted).alias("_score"))
     scores = scores.agg(F.count("*").alias("n"), F.sum(col(actual).cast("double")).alias("amount"))
     decile = (1 + F.expr("10 * n_before div n_total")).cast("int")
-    deciles = running_totals(scores, by, [score.desc()], ["n"]).groupBy(*by, decile.alias("decile"))
+    deciles = running_totals(scores, by, -score, ["n"]).groupBy(*by, decile.alias("decile"))
     deciles = deciles.agg(F.sum(n).alias("n"), F.sum(amount).alias("amount"), F.sum(n * score).alias("_score"))
 
     so_far = Window.partitionBy(*by).orderBy("decile")

@@ -12,6 +12,7 @@ from tallyloom.functions.columns import col, constant
 from tallyloom.functions.missing import number
 from tallyloom.functions.numeric import cuts_below, equal_width_cell
 from tallyloom.operators.association import weight_of_evidence
+from tallyloom.operators.ordering import with_cuts_below
 from tallyloom.operators.quantiles import column_quantiles, equal_shares
 from tallyloom.operators.reshape import numbered_values, stack
 
@@ -47,7 +48,7 @@ class Binning(FittedStep):
         rows = df.withColumn("_target", number(target)).where(F.col("_target").isNotNull())
         fine = cls.equal_frequency(rows, columns, candidates)
         edges = constant(list(fine.cuts.values()), "array<array<double>>")[F.col("series")]
-        slices = _with_cuts_below(numbered_values(rows, columns, ["_target"]), "value", edges, candidates - 1, "slice")
+        slices = with_cuts_below(numbered_values(rows, columns, ["_target"]), "value", edges, candidates - 1, "slice")
         sums = slices.groupBy("series", "slice").agg(F.count("*").alias("n"), F.sum("_target").alias("amount"))
         sums = sorted(sums.collect())
         cuts = {}
@@ -81,15 +82,6 @@ class Binning(FittedStep):
         return dataset.withColumns(dict(zip(self.outputs, map(self.bin_of, self.cuts))))
 
 
-def _with_cuts_below(df: DataFrame, value: str, cuts: Column, max_cuts: int, name: str) -> DataFrame:
-    """``cuts_below`` for a long array of cuts: a binary search with one small projection per step."""
-    df, found = df.withColumns({"_cuts": cuts, name: F.lit(0)}), F.col(name)
-    for bit in reversed(range(max_cuts.bit_length())):
-        passed = F.get("_cuts", found + 2**bit - 1) < F.col(value)
-        df = df.withColumn(name, found + F.when(passed, 2**bit).otherwise(0))
-    return df.drop("_cuts")
-
-
 def _best_partition(slices: np.ndarray, max_bins: int, min_share: float) -> list[int]:
     """Where to end all but the last bin, given each slice's row count and target sum (dynamic programming)."""
     counts, sums = np.vstack([[0.0, 0.0], np.cumsum(slices, axis=0)]).T

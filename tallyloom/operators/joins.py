@@ -11,6 +11,7 @@ from tallyloom.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
 HOT_KEYS = 10_000
+MAX_HOT_BYTES = 64 * 1024**2
 
 _BYTES_PER_FIELD = 16
 
@@ -43,12 +44,13 @@ def lookup(
     null_safe: bool = False,
     table_bytes: int | None = None,
 ) -> DataFrame:
-    """Add to ``rows`` the columns of ``table``, which has one row per key. ``how`` is 'left' or 'inner'.
+    """Add to ``rows`` the columns of ``table``, which has one row per key. ``how`` is 'inner' or a left join.
 
     The table is measured, unless ``table_bytes`` is known, and broadcast only if it is small. Otherwise the
     rows of the most frequent keys are joined in place with a broadcast of just those keys' entries, and only
     the other rows are shuffled: none of their keys holds more than one ``HOT_KEYS``-th of the rows. Unlike
-    random salt, this gives the same partitions when a lost task is run again.
+    random salt, this gives the same partitions when a lost task is run again. Those keys and entries are measured
+    too, and fewer are taken if they exceed ``MAX_HOT_BYTES``.
 
     Both inputs may be read more than once, so pass stored or checkpointed tables.
     """
@@ -56,11 +58,17 @@ def lookup(
         return join_on(rows, F.broadcast(table), keys, how, null_safe)
 
     frequencies = rows.groupBy(*cols(keys)).agg(F.count("*").alias("_rows"))
-    hot_keys = F.broadcast(checkpoint(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows")))
-    hot_rows, other_rows = (join_on(rows, hot_keys, keys, kind, True) for kind in ("left_semi", "left_anti"))
-    hot_entries = F.broadcast(join_on(table, hot_keys, keys, "left_semi", True))
-    in_place = join_on(hot_rows, hot_entries, keys, how, null_safe)
-    return in_place.unionByName(join_on(other_rows, table.hint("merge"), keys, how, null_safe))
+    most_frequent = [F.desc("_rows"), *cols(keys)]
+    leaders, n_hot = checkpoint(frequencies.orderBy(*most_frequent).limit(HOT_KEYS)), HOT_KEYS
+    while n_hot:
+        hot_keys = leaders.orderBy(*most_frequent).limit(n_hot).drop("_rows")
+        hot_entries = join_on(table, F.broadcast(hot_keys), keys, "left_semi", True)
+        if all(measure_bytes(part) <= MAX_HOT_BYTES for part in (hot_keys, hot_entries)):
+            hot_rows, other_rows = (join_on(rows, F.broadcast(hot_keys), keys, kind, True) for kind in ("semi", "anti"))
+            in_place = join_on(hot_rows, F.broadcast(hot_entries), keys, how, null_safe)
+            return in_place.unionByName(join_on(other_rows, table.hint("merge"), keys, how, null_safe))
+        n_hot //= 10
+    return join_on(rows, table.hint("merge"), keys, how, null_safe)
 
 
 def with_aggregates(df: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
@@ -76,11 +84,8 @@ def with_aggregates(df: DataFrame, by: Sequence[str], aggregates: Mapping[str, C
 
 
 def with_totals(summary: DataFrame, by: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
-    """The lazy form of ``with_aggregates``, for a table that is itself the result of an aggregation.
-
-    Such rows have just been shuffled, so adaptive execution can pick the join from measured sizes.
-    """
-    return join_on(summary, summary.groupBy(*cols(by)).agg(*named(totals)), by, "inner", null_safe=True)
+    """``with_aggregates`` for a table that is itself an aggregate, and so is worth computing only once."""
+    return with_aggregates(checkpoint(summary), by, totals)
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

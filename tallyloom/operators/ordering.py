@@ -1,8 +1,7 @@
 """Positions and running totals in a sort order, without a window that puts a whole group in one task.
 
-The rows are range-partitioned into slices of similar size, so a large group spans many slices. Each slice
-is handled on its own and then shifted by what the slices before it hold. The layout is stored in between,
-because both steps must see the same slices.
+The order is cut into slices of similar size, so a large group spans many slices. Each slice is handled on its own
+and then shifted by what the slices before it hold. Both steps read stored rows, so that they see the same slices.
 """
 
 from collections.abc import Sequence
@@ -15,6 +14,9 @@ from tallyloom.operators.joins import join_on
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import materialize
 
+MIN_SLICE_ROWS = 100_000
+_SAMPLES_PER_SLICE = 20
+
 
 def with_position(df: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0, without gaps, in the given order. Also returns the number of rows."""
@@ -32,37 +34,53 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str) -> tu
     return sliced.join(per_slice, "_slice").select(*cols(df.columns), position.alias(name)), n_rows
 
 
-def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
-) -> DataFrame:
-    """Add ``<amount>_before``, the sum over the group's earlier rows, and the group's ``<amount>_total``.
+def running_totals(df: DataFrame, by: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:
+    """Add ``<amount>_before``, the sum over the group's rows of a lower ``order``, and the group's ``<amount>_total``.
 
-    ``df`` must have one row per group and value of ``order``; aggregate ties first.
+    ``df`` must have one row per group and value of ``order``; aggregate ties first. Its rows are shuffled once.
     """
     # Groups need only lie together, and comparing their hashes is much quicker than comparing their keys.
-    in_order = df.repartitionByRange(F.xxhash64(F.lit(0), *by), *order)
-    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
-    piece = [*by, "_slice"]
-
-    group = Window.partitionBy(*(by or [F.lit(0)])).orderBy("_slice")
-    earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pieces = sliced.groupBy(*piece).agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    offsets = pieces.select(
-        *piece,
-        F.count("*").over(all_slices).alias("_slices"),
-        *[F.sum(amount).over(earlier_slices).alias(f"{amount}_before") for amount in amounts],
-        *[F.sum(amount).over(all_slices).alias(f"{amount}_total") for amount in amounts],
-    )
-    # Only a slice's first and last group can continue in another slice: at most two rows per slice.
-    spanning = F.broadcast(offsets.where(F.col("_slices") > 1).drop("_slices"))
-
-    within = Window.partitionBy(*piece).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    results = {}
-    for amount in amounts:
-        before, overall = f"{amount}_before", f"{amount}_total"
-        results[before] = F.coalesce(before, F.lit(0)) + F.sum(amount).over(so_far) - F.col(amount)
-        results[overall] = F.coalesce(overall, F.sum(amount).over(whole))
-    return join_on(sliced, spanning, piece, "left", null_safe=True).withColumns(results).drop("_slice")
+    rows = materialize(df.withColumns({"_group": F.xxhash64(F.lit(0), *cols(by)), "_order": order}))
+    n_rows, group = rows.count(), ["_group", *by]
+    slice_rows = max(MIN_SLICE_ROWS, n_rows // int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if n_rows <= slice_rows:
+        return _with_sums(rows, group, "_order", amounts).drop("_group", "_order")
+
+    cuts = F.broadcast(_slice_cuts(rows, group, slice_rows))
+    sliced = with_cuts_below(join_on(rows, cuts, group, "left", True), "_order", F.col("_cuts"), n_rows // slice_rows)
+    pieces = sliced.where(F.col("_cuts").isNotNull()).groupBy(*group, "_cuts_below")
+    pieces = _with_sums(pieces.agg(*[F.sum(name).alias(name) for name in amounts]), group, "_cuts_below", amounts)
+    offsets = F.broadcast(pieces.select(*cols(group), "_cuts_below", F.struct("*").alias("_offsets")))
+
+    piece = [*group, "_cuts_below"]
+    summed = join_on(_with_sums(sliced.drop("_cuts"), piece, "_order", amounts), offsets, piece, "left", True)
+    shifted = {}
+    for before, overall in ((f"{name}_before", f"{name}_total") for name in amounts):
+        shifted[before] = F.col(before) + F.zeroifnull(F.col("_offsets")[before])
+        shifted[overall] = F.coalesce(F.col("_offsets")[overall], overall)
+    return summed.withColumns(shifted).drop("_group", "_order", "_cuts_below", "_offsets")
+
+
+def with_cuts_below(df: DataFrame, value: str, cuts: Column, max_cuts: int, name: str = "_cuts_below") -> DataFrame:
+    """How many of a long array of sorted cuts lie below ``value``: a binary search with one projection per step."""
+    df, found = df.withColumns({"_searched": cuts, name: F.lit(0)}), F.col(name)
+    for bit in reversed(range(max_cuts.bit_length())):
+        passed = F.get("_searched", found + 2**bit - 1) < F.col(value)
+        df = df.withColumn(name, found + F.when(passed, 2**bit).otherwise(0))
+    return df.drop("_searched")
+
+
+def _slice_cuts(rows: DataFrame, group: Sequence[str], slice_rows: int) -> DataFrame:
+    """Where to cut each group that is larger than a slice. In all, there is about one cut per shuffle partition."""
+    is_drawn = F.pmod(F.xxhash64("_group", "_order"), F.lit(max(1, slice_rows // _SAMPLES_PER_SLICE))) == 0
+    sample = F.sort_array(F.collect_list("_order"))
+    cuts = F.filter(sample, lambda _, place: (place + 1) % _SAMPLES_PER_SLICE == 0).alias("_cuts")
+    return rows.where(is_drawn).groupBy(*cols(group)).agg(cuts).where(F.size("_cuts") > 0)
+
+
+def _with_sums(df: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*cols(by)).orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts}
+    return df.withColumns(before | {f"{name}_total": F.sum(name).over(whole) for name in amounts})

@@ -168,7 +168,7 @@ def equal_shares(bins: int) -> list[Fraction]:
 def ranked_value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group and non-null value: its rows ``n``, the rows below it ``n_before``, and ``n_total``."""
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
-    return running_totals(counts, by, [value], ["n"])
+    return running_totals(counts, by, F.col(value), ["n"])
 
 
 def quantile_of_ranked(value: str, fraction: Fraction) -> Column:

@@ -1,10 +1,12 @@
 """Listing folders and handling small documents on any file system that Spark can reach."""
 
 import json
+import posixpath
 import re
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -57,13 +59,34 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON document on one line, creating missing folders."""
-    fs, location = _locate(spark, path)
-    stream = fs.create(location, True)
+    """Write a small JSON document on one line, creating missing folders.
+
+    It is written beside its place and then moved there, so a crash leaves the earlier version whole.
+    """
+    folder, name = posixpath.split(path)
+    fs, draft = _locate(spark, posixpath.join(folder, f".{name}.{uuid.uuid4().hex}"))
+    stream = fs.create(draft, False)
     try:
         stream.write(bytearray(json.dumps(document).encode()))
     finally:
         stream.close()
+    _move(spark, draft, path)
+
+
+def _move(spark: SparkSession, draft: Any, path: str) -> None:
+    fs, location = _locate(spark, path)
+    try:
+        if fs.rename(draft, location):
+            return
+    except Py4JJavaError:
+        if not fs.exists(location):
+            raise
+    # Unlike a local disk, HDFS and object stores replace an existing file only when they are asked to.
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(fs.getUri(), fs.getConf())
+    context.rename(draft, location, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

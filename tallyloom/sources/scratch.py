@@ -15,14 +15,14 @@ _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a local session may do without, and then gets a temporary one."""
+    """The session's shared folder. Only a local session may do without; it gets one that is removed at its end."""
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tallyloom-")
+            folder = filesystem.make_temporary_folder(spark, tempfile.gettempdir())
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

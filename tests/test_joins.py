@@ -35,6 +35,17 @@ def test_a_large_table_is_not_broadcast_whole(facts, dimension, monkeypatch, cap
     assert "SortMergeJoin" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("hot_bytes", [0, 600])
+def test_hot_keys_are_broadcast_only_as_far_as_their_bytes_allow(facts, dimension, monkeypatch, capsys, hot_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 30)
+    monkeypatch.setattr(joins, "MAX_HOT_BYTES", hot_bytes)
+    joined = joins.lookup(facts, dimension, ["key"])
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == bool(hot_bytes)
+    assert_same_rows(joined, facts.join(dimension, "key", "left").select("id", "key", "value"))
+
+
 def test_measured_size_counts_long_texts(table):
     assert joins.measure_bytes(table([("é" * 5000,), (None,)], "text string")) > 10_000
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators import quantiles
+from tallyloom.operators import ordering, quantiles
 from tallyloom.operators.ordering import running_totals, with_position
 from tests.support import frame
 
@@ -30,15 +30,17 @@ def test_positions_follow_the_order_without_gaps(spark, skewed, many_partitions)
     assert frame(numbered, "position")["id"].to_dict() == dict(enumerate(expected))
 
 
-@pytest.mark.parametrize("by", [["g"], []])
-def test_running_totals_cross_slices(spark, skewed, many_partitions, by):
-    totals = frame(running_totals(spark.createDataFrame(skewed), by, ["id"], ["x"]), "id")
+@pytest.mark.parametrize(("by", "slice_rows"), [(["g"], 1), ([], 1), (["g"], 10_000)])
+def test_running_totals_cross_slices(spark, skewed, many_partitions, monkeypatch, by, slice_rows):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", slice_rows)
+    totals = frame(running_totals(spark.createDataFrame(skewed), by, F.col("id"), ["x"]), "id")
     groups = skewed.groupby(skewed["g"].fillna("") if by else np.zeros(len(skewed)))["x"]
     np.testing.assert_allclose(totals["x_before"], groups.cumsum() - skewed["x"], atol=1e-9)
     np.testing.assert_allclose(totals["x_total"], groups.transform("sum"), atol=1e-9)
 
 
-def test_group_quantiles_match_numpy(spark, skewed, many_partitions):
+def test_group_quantiles_match_numpy(spark, skewed, many_partitions, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
     wanted = {f"q{no}": fraction for no, fraction in enumerate(FRACTIONS)}
     found = quantiles.group_quantiles(spark.createDataFrame(skewed), ["g"], "x", wanted).fillna("", "g")
     expected = skewed.fillna("").groupby("g")["x"].quantile([float(f) for f in FRACTIONS]).unstack()
