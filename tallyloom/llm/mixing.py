@@ -104,7 +104,7 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     limited = _weighted(sources, recipe.weights).withColumn("most", F.col("source_size") * float(recipe.max_epochs))
     # Sources run dry in this order as the words per unit of weight rise. Each gives the level that would hold if
     # just those before it were dry, and the true level is the highest of these.
-    order = [F.try_divide("most", "weight").asc_nulls_last(), F.col("origin")]
+    order = F.struct(F.coalesce(F.try_divide("most", "weight"), F.lit(float("inf"))).alias("dry_at"), "origin")
     ranked = materialize(running_totals(limited, [], order, ["most", "weight", "source_size"]))
     to_share = F.col("source_size_total") * float(recipe.total_share) - F.col("most_before")
     level = ranked.agg(F.max(F.try_divide(to_share, F.col("weight_total") - F.col("weight_before")))).first()[0]
@@ -121,6 +121,7 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
         listed = constant({name: value for name, value in weights.items() if name is not None}, "map<string,double>")
         weight = F.when(source.isNull(), float(weights.get(None, 0))).otherwise(F.try_element_at(listed, source))
         return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
-    numbered = running_totals(sources.withColumn("sources", F.lit(1)), [], [source.asc_nulls_last()], ["sources"])
+    null_last = F.struct(source.isNull().alias("is_null"), "origin")
+    numbered = running_totals(sources.withColumn("sources", F.lit(1)), [], null_last, ["sources"])
     weight = constant(list(weights), "array<double>")[F.col("sources_before") % len(weights)]
     return numbered.select(*sources.columns, weight.alias("weight"))
