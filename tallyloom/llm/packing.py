@@ -10,11 +10,12 @@ Each task tokenizes its own examples and packs them from a bounded pool of waiti
 
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -56,8 +57,9 @@ class Piece(NamedTuple):
 
     def cut(self, tokens: int, loss_tokens: int) -> tuple["Piece", "Piece"]:
         """The longest beginning that fits so much room, and the rest. Either may be empty."""
-        losses = np.cumsum(self.bears_loss[self.start : min(self.stop, self.start + tokens)])
-        at = self.start + int(np.searchsorted(losses, loss_tokens, "right"))
+        at = min(self.stop, self.start + tokens)
+        if np.count_nonzero(losses := self.bears_loss[self.start : at]) > loss_tokens:
+            at = self.start + int(np.flatnonzero(losses)[loss_tokens])
         return self._replace(stop=at), self._replace(start=at)
 
 
@@ -151,14 +153,15 @@ def fill_sequences(
 
 def _tokenized(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[Piece]:
     for batch in batches:
-        for first in range(0, len(batch), _ROWS_AT_ONCE):
-            for row in batch.slice(first, _ROWS_AT_ONCE).to_pylist():
-                parts = [part for part in row["parts"] or () if part]
-                ids = [*(encoder.encode(part["text"] or "") for part in parts), np.array([end_id], np.uint32)]
-                losses = [bool(part["loss"]) for part in parts]
-                bears_loss = np.repeat([*losses, any(losses[-1:])], [len(some) for some in ids])
-                all_ids = np.concatenate(ids, dtype="<u4")
-                yield Piece(row["doc_id"], row["example_id"], all_ids, bears_loss, 0, len(all_ids))
+        texts, losses = (pc.struct_field(batch["parts"].flatten(), name) for name in ("text", "loss"))
+        encoded, losses = encoder.encode(texts), losses.fill_null(False).to_numpy(zero_copy_only=False)
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        bears_loss, end = np.repeat(losses, np.diff(bounds)), np.array([end_id], np.uint32)
+        parts = pairwise([0, *np.cumsum(batch["parts"].value_lengths().fill_null(0)).tolist()])
+        for doc_id, example_id, (first, stop) in zip(batch["doc_id"].tolist(), batch["example_id"].tolist(), parts):
+            own = slice(bounds[first], bounds[stop])
+            mask = np.concatenate([bears_loss[own], [stop > first and losses[stop - 1]]])
+            yield Piece(doc_id, example_id, np.concatenate([ids[own], end], dtype="<u4"), mask, 0, len(mask))
 
 
 def _within_limits(examples: Iterator[Piece], limits: Limits) -> Iterator[Piece]:

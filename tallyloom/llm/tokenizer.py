@@ -5,6 +5,8 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -13,7 +15,10 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # How byte-level BPE splits a text before merging, and the bytes that its vocabulary files write as themselves.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_LONG_RUN = 512
+# Ranges of first bytes of characters that are never white space, with those characters' length in UTF-8.
+_NEVER_SPACE = ((0x21, 0x7E, 1), (0xC3, 0xDF, 2), (0xE0, 0xE0, 3), (0xE4, 0xEF, 3))
+_LONG_WORD_BYTES = 512
+_ID_LISTS = pa.large_list(pa.uint32())
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -22,10 +27,12 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, for many texts at once.
 
-    For plain byte-level BPE, ``tiktoken`` finds the same ids from the same vocabulary seven times faster. It gets
-    all texts but those with added tokens, or with very long unbroken runs, on which it takes quadratic time.
+    Plain byte-level BPE gets there over ten times faster. None of its tokens reaches from a word into the space
+    after it, so texts are cut there and every distinct word is encoded once, by ``tiktoken`` with the same
+    vocabulary. Words with added tokens, and very long ones, on which that takes quadratic time, are left to
+    ``tokenizers``, as is everything for any other kind of tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -33,24 +40,70 @@ class TextEncoder:
         self._general.no_truncation()
         self._general.no_padding()
         self._added = [token.content for token in self._general.get_added_tokens_decoder().values()]
-        self._fast = _byte_level_bpe(json.loads(definition))
+        self._fast = None
+        if ranks := _byte_ranks(json.loads(definition)):
+            # Without any special token, ``tiktoken`` stops at every byte to look for one. This one is never allowed.
+            unused = {"<|unused|>": self._general.get_vocab_size()}
+            self._fast = tiktoken.Encoding("bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=unused)
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
-    def encode(self, text: str) -> np.ndarray:
-        if self._fast and not _has_long_run(text) and not any(token in text for token in self._added):
-            return self._fast.encode_to_numpy(text, disallowed_special=())
-        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        """Each text's ids; none for null."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if not self._fast or not len(texts):
+            return self._one_by_one(texts)
+        bounds, data = _bytes_of(texts)
+        is_cut = np.append(data == ord(" "), True)
+        spaces = np.flatnonzero(is_cut)
+        is_cut[spaces[~_follows_word(data, spaces)]] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data))).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        bounds, data = _bytes_of(words)
+        # Words that begin with a space and don't end in one can be strung together without affecting each other.
+        regular = _follows_word(data, bounds[1:]) & (data[bounds[:-1]] == ord(" "))
+        regular &= np.diff(bounds) < _LONG_WORD_BYTES
+        for token in self._added:
+            regular &= ~pc.match_substring(words, token).to_numpy(zero_copy_only=False)
+        bounds, data = _bytes_of(words.filter(regular))
+        ids = self._fast.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        together = pa.LargeListArray.from_arrays(np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right"), ids)
+        places = np.where(regular, regular.cumsum(), len(together) + (~regular).cumsum()) - 1
+        return pa.concat_arrays([together, self._one_by_one(words.filter(~regular))]).take(places)
 
-def _has_long_run(text: str) -> bool:
-    stretches = (text[start : start + _LONG_RUN] for start in range(0, len(text) - _LONG_RUN, _LONG_RUN))
-    return any(" " not in stretch or stretch.isspace() for stretch in stretches)
+    def _one_by_one(self, texts: pa.Array) -> pa.LargeListArray:
+        encodings = (self._general.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], _ID_LISTS)
 
 
-def _byte_level_bpe(definition: dict) -> tiktoken.Encoding | None:
-    """The tokenizer as byte ranks, if it is nothing but byte-level BPE with ids in the order of its merges."""
+def _bytes_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of the texts within all their bytes, and those bytes."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is certainly no white space."""
+    found, padded = np.zeros(len(places), bool), np.pad(data, (3, 0))
+    for low, high, length in _NEVER_SPACE:
+        first_byte = padded[3 - length :][places]
+        found |= (low <= first_byte) & (first_byte <= high)
+    return found
+
+
+def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The ids by bytes, if the tokenizer is nothing but byte-level BPE with ids in the order of its merges."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
     extras = [definition["normalizer"], *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))]
+    for added in definition["added_tokens"]:
+        extras += [" " in added["content"], added["lstrip"], added["rstrip"], added["single_word"]]
     if model.get("type") != "BPE" or not plain or any(extras):
         return None
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
@@ -60,5 +113,4 @@ def _byte_level_bpe(definition: dict) -> tiktoken.Encoding | None:
     if ids != sorted(set(ids)) or not all(chr(code) in model["vocab"] for code in to_byte):
         return None
     tokens = [*map(chr, to_byte), *merged]
-    ranks = {token.translate(to_byte).encode("latin-1"): model["vocab"][token] for token in tokens}
-    return tiktoken.Encoding("byte_level_bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return {token.translate(to_byte).encode("latin-1"): model["vocab"][token] for token in tokens}

@@ -1,10 +1,12 @@
 """Packing as a round trip, its limits, and the heuristic's choices."""
 
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -40,11 +42,18 @@ def grouped(pieces, key: str, position: str) -> list[list]:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text() | st.text(alphabet="ab'st 1.\n\t\x1c\x85 　é中😀"))
-@example("before <|endoftext|> after")
-@example("x" * 200_000 + " " * 200_000)
-def test_encoder_gives_the_tokenizers_ids(encode, encoder, text):
-    assert encoder.encode(text).tolist() == encode(text)
+@given(st.lists(st.none() | st.text() | st.text(alphabet=[*"ab's1.   \n\t\x1c\x85\xa0\u2003\u3000éक中😀"])))
+@example(["before <|endoftext|> after <|unused|> ", " ", " again"])
+@example(["x" * 200_000 + " " * 200_000])
+def test_encoder_gives_the_tokenizers_ids(encode, encoder, texts):
+    found = encoder.encode(pa.array(["not asked for", *texts], pa.string())[1:])
+    assert found.to_pylist() == [encode(text) for text in texts]
+
+
+def test_other_kinds_of_tokenizer_work_too():
+    definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    expected = Tokenizer.from_str(definition).encode("Two  Words", add_special_tokens=False).ids
+    assert TextEncoder(definition).encode(pa.array(["Two  Words", None])).to_pylist() == [expected, []]
 
 
 def test_sample_is_packed_whole_with_little_padding(spark, sample_documents, encode):
