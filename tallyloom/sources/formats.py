@@ -50,11 +50,12 @@ def read_table(
     return spark.read.load(path, file_format, schema, **{k: v for k, v in settings.items() if v is not None})
 
 
-def write_table(df: DataFrame, path: str, options: Options | None = None) -> None:
+def write_table(df: DataFrame, path: str, options: Options | None = None, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the table at ``path``, creating missing folders and replacing an earlier version."""
     file_format = format_of(path)
     _require_replaceable(df.sparkSession, path)
-    df.write.save(path, file_format, "overwrite", **{**_WRITE_OPTIONS[file_format], **(options or {})})
+    settings = {**_WRITE_OPTIONS[file_format], **(options or {})}
+    df.write.save(path, file_format, "overwrite", list(partition_by) or None, **settings)
 
 
 def write_partitions(df: DataFrame, path: str, by: Sequence[str], options: Options | None = None) -> None:

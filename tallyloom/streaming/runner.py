@@ -15,6 +15,8 @@ class StreamSettings:
 
     max_files_per_batch: int = 1000
     compact_every: int = 20
+    n_buckets: int = 8
+    """The parts of a new keyed table. A batch reads only those of its own keys, so a large table wants many."""
     interval: str | None = None
     """How often to look for new files, such as '5 minutes'. Without it, a job ends when it has caught up."""
 
@@ -38,7 +40,8 @@ class StreamRun:
 
     def upsert_table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
         """The job's keyed table of this name."""
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys, self.settings.compact_every)
+        layout = self.settings.compact_every, self.settings.n_buckets
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys, *layout)
 
     def process(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Call ``apply`` with every batch and its number, and return when the stream ends."""

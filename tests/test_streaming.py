@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from tallyloom.plans.streams import arrivals
 from tallyloom.project import Config
-from tallyloom.streaming.tables import AppendTable, UpsertTable
+from tallyloom.sources import filesystem
+from tallyloom.streaming.tables import UpsertTable
 from tests.support import assert_same_rows, frame, query, stated
 
 SCHEMA = "key string, value int"
@@ -32,15 +33,15 @@ def test_a_stream_resumes_after_a_crash_between_write_and_commit(spark, data, tm
     (tmp_path / "inbox").mkdir()
     for file in early:
         shutil.copy(file, tmp_path / "inbox")
-    append = AppendTable.append
+    write_json = filesystem.write_json
 
-    def append_then_crash(table, batch_id, *args, **kwargs):
-        append(table, batch_id, *args, **kwargs)
-        if batch_id == 1:
+    def index_then_crash(session, path, document):
+        write_json(session, path, document)
+        if document.get("last_batch") == 1:
             raise OSError("staged crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged crash"):
-        patch.setattr(AppendTable, "append", append_then_crash)
+        patch.setattr(filesystem, "write_json", index_then_crash)
         plan(spark, config)
     shutil.copy(late, tmp_path / "inbox")
     assert_same_rows(plan(spark, config), stated(data, plan.__name__))
@@ -48,7 +49,7 @@ def test_a_stream_resumes_after_a_crash_between_write_and_commit(spark, data, tm
 
 def test_every_arriving_line_is_either_valid_or_rejected(spark, config):
     arrivals.stream_sales_ingest(spark, config)
-    rejected = frame(spark.read.parquet(f"{config.work_dir}/streams/sales_ingest/rejected/*"))
+    rejected = frame(spark.read.parquet(f"{config.work_dir}/streams/sales_ingest/rejected/*.parquet"))
     valid = frame(stated(config.data_dir, "clean_order_ledger"))["row_id"]
     assert sorted([*rejected["row_id"], *valid]) == sorted(frame(query(config.data_dir, "FROM order_ledger"))["row_id"])
     assert set(rejected.query("ledger_date == '29/02/2023'")["failing_column"]) == {"ledger_date"}
@@ -67,3 +68,16 @@ def test_upserts_ignore_replays_and_unfinished_batches(spark, table, tmp_path):
         stored.upsert(batch_id, table([row], SCHEMA))
     assert dict(stored.read().collect()) == {"a": 2, "b": None, "c": 3}
     assert not any("000000000000-" in file for file in stored.read().inputFiles())
+
+
+def test_a_batch_of_one_key_reads_and_compacts_only_its_bucket(spark, table, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], compact_every=1, n_buckets=4)
+    stored.upsert(0, table([(f"customer {no}", no) for no in range(40)], SCHEMA))
+    one = table([("customer 7", -1)], SCHEMA)
+    known = stored.read(only=one.select("key"))
+    (bucket,) = {Path(file).parent.name for file in known.inputFiles()}
+    assert known.collect() == [("customer 7", 7)] and len(stored.read().inputFiles()) == 4
+
+    stored.upsert(1, one)
+    assert [folder.name for folder in tmp_path.glob("000000000001-*/_bucket=*")] == [bucket]
+    assert dict(stored.read().collect()) == {f"customer {no}": -1 if no == 7 else no for no in range(40)}
