@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import col, total
 from tallyloom.functions.missing import all_finite
 from tallyloom.functions.numeric import rounded_ratio
+from tallyloom.operators.distributions import kernel_density
 from tallyloom.operators.joins import with_totals
 from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.reshape import stack
@@ -52,6 +53,14 @@ def band_summary(
     return summary.select(*by, "band", "n_rows", share.alias("row_share"), "mean_ae", "mean_ape")
 
 
+def error_density(df: DataFrame, by: Sequence[str], actual: str, predicted: str, relative: bool) -> DataFrame:
+    """Per group and ``residual_band``: the density of the absolute errors, or of their shares of positive actuals."""
+    error = F.abs(col(predicted) - col(actual))
+    size = F.when(col(actual) > 0, F.try_divide(error, col(actual))) if relative else error
+    errors = {"band": residual_band(actual, predicted), "_error": size}
+    return kernel_density(df.where(all_finite([actual, predicted])).withColumns(errors), [*by, "band"], "_error")
+
+
 def outcome_index(
     df: DataFrame, by: Sequence[str], feature: str, outcome: Column, labels: Sequence[str], name: str
 ) -> DataFrame:

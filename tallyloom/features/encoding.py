@@ -11,12 +11,11 @@ from tallyloom.functions.aggregates import sum_or_zero
 from tallyloom.functions.columns import col, constant
 from tallyloom.functions.missing import number
 from tallyloom.operators import joins
-from tallyloom.operators.profiling import level_counts
+from tallyloom.operators.ordering import with_position
+from tallyloom.operators.profiling import top_levels
 from tallyloom.operators.reshape import long_levels
-from tallyloom.sources.local import collect_bounded
 from tallyloom.sources.scratch import checkpoint, materialize
 
-MAX_INDICATORS = 2000
 # Room for about fifty levels; a map in a plan is searched from its start.
 MAX_INLINE_BYTES = 5000
 
@@ -85,27 +84,77 @@ class OneHot(FittedStep):
     Levels may differ only in case, which Spark's column names may not; hence an array, described by ``names``.
     """
 
-    levels: dict[str, list[str]]
+    columns: list[str]
+    levels: DataFrame
+    """``column_name``, ``level_value`` and ``position``. It stays a table, so there can be any number of levels."""
+    n_levels: int
+    table_bytes: int
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], min_share: float = 0.0) -> "OneHot":
-        """Learn the non-null levels, or only those with ``min_share`` of a column's values."""
-        if min_share:
-            found = level_counts(df, columns).where(F.col("row_share") >= min_share)
-        else:
-            found = long_levels(df, columns).dropna().distinct()
-        advice = "levels to give indicators; set min_share or use TargetEncoding"
-        rows = collect_bounded(found.select("column_name", "level_value"), MAX_INDICATORS, advice)
-        return cls({name: sorted(level for owner, level in rows if owner == name) for name in columns})
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "OneHot":
+        """Learn the non-null levels."""
+        order = ["column_name", "level_value"]
+        levels, n_levels = with_position(long_levels(df, columns).dropna().distinct(), order, "position")
+        levels = checkpoint(levels)
+        return cls(list(columns), levels, n_levels, joins.measure_bytes(levels))
 
     @property
-    def names(self) -> list[str]:
-        """``<column>_<level>`` for each position of ``indicators``."""
-        return [f"{name}_{level}" for name, levels in self.levels.items() for level in levels]
+    def names(self) -> DataFrame:
+        """Each ``position`` of ``indicators`` with its ``feature``, named ``<column>_<level>``."""
+        return self.levels.select("position", F.concat_ws("_", "column_name", "level_value").alias("feature"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        flags = [indicator(name, level) for name, levels in self.levels.items() for level in levels]
-        return dataset.withColumn("indicators", F.array(*flags).cast("array<double>"))
+        positions = [f"_position_{no}" for no in range(len(self.columns))]
+        for name, position in zip(self.columns, positions):
+            table = self.levels.where(F.col("column_name") == name).drop("column_name").toDF("_level", position)
+            rows = dataset.withColumn("_level", col(name).cast("string"))
+            dataset = joins.lookup(rows, table, ["_level"], table_bytes=self.table_bytes)
+        return dataset.withColumn("indicators", _flags(self.n_levels, positions)).drop("_level", *positions)
+
+
+@dataclass(eq=False)
+class HashedOneHot(FittedStep):
+    """Adds ``indicators`` of a fixed length for columns of any number of levels, without leaving a level out.
+
+    Each column's most frequent levels have an indicator of their own, and its others are hashed into shared ones.
+    """
+
+    own: dict[str, list[str]]
+    n_shared: dict[str, int]
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str], own_levels: int = 8, hashed_levels: int = 16) -> "HashedOneHot":
+        """Learn the frequent levels. A column that has no others gets one shared indicator, for unseen levels."""
+        leaders = sorted(top_levels(df, columns, own_levels + 1).collect())
+        found = {name: [row.level_value for row in leaders if row.column_name == name] for name in columns}
+        n_shared = {name: hashed_levels if len(levels) > own_levels else 1 for name, levels in found.items()}
+        return cls({name: levels[:own_levels] for name, levels in found.items()}, n_shared)
+
+    @property
+    def sources(self) -> list[str]:
+        """The column behind each position of ``indicators``."""
+        return [name for name, levels in self.own.items() for _ in range(len(levels) + self.n_shared[name])]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        positions = {}
+        for name, levels in self.own.items():
+            level = col(name).cast("string")
+            known = constant({value: no for no, value in enumerate(levels)}, "map<string, int>")[level]
+            hashed = F.when(level.isNotNull(), len(levels) + F.pmod(F.xxhash64(level), F.lit(self.n_shared[name])))
+            positions[f"_position_{len(positions)}"] = self.sources.index(name) + F.coalesce(known, hashed)
+        flags = _flags(len(self.sources), list(positions))
+        return dataset.withColumns(positions).withColumn("indicators", flags).drop(*positions)
+
+
+def _flags(length: int, positions: Sequence[str]) -> Column:
+    """An array of zeros with a one at each of the positions that the named columns hold."""
+
+    def flags(marked: Column) -> Column:
+        zeros = F.array_repeat(F.lit(0.0), length)
+        return F.transform(zeros, lambda zero, no: F.when(F.array_contains(marked, no), 1.0).otherwise(zero))
+
+    # Bound to a lambda variable, the positions are computed once per row instead of once per entry.
+    return F.transform(F.array(F.array(*positions).cast("array<bigint>")), flags)[0]
 
 
 def indicator(name: str, level: str) -> Column:

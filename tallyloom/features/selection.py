@@ -2,16 +2,23 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import cols
-from tallyloom.functions.missing import all_finite
-from tallyloom.models.trees import feature_importances, training_set
+from tallyloom.features.encoding import HashedOneHot
+from tallyloom.features.numeric import Imputation
+from tallyloom.functions.columns import categorical_columns, col, cols, constant, numeric_columns
+from tallyloom.functions.missing import all_finite, blank_missing
+from tallyloom.models.trees import FeatureVector, feature_importances, training_set
 from tallyloom.operators.association import information_gain, target_correlation
 from tallyloom.operators.profiling import with_place
+from tallyloom.sources.local import collect_bounded
+
+# The most classes that the trees of ``pyspark.ml`` find out for themselves.
+MAX_CLASSES = 100
 
 
 def select_by_score(df: DataFrame, features: Sequence[str], target: str, keep: int) -> DataFrame:
@@ -33,8 +40,29 @@ def select_by_model(
     """
     complete = df.where(all_finite([*features, target]))
     rows, n_rows = training_set(complete, F.array(*cols(features)), target, ids)
-    forest = RandomForestClassifier if classes else RandomForestRegressor
-    model = forest(numTrees=20, maxDepth=6, featureSubsetStrategy="0.75", seed=seed).fit(rows)
+    model = _fit_forest(rows, classes, seed)
     ranked = feature_importances(df.sparkSession, model, features).withColumn("n_rows", F.lit(n_rows).cast("bigint"))
     selected = F.col("importance") >= 1 / len(features)
     return ranked.select("feature", "n_rows", "importance", "place", selected.alias("selected"))
+
+
+def driver_importances(df: DataFrame, target: str, ids: Sequence[str], classes: bool, seed: int = 0) -> DataFrame:
+    """The importance of every numeric and categorical column in one random forest on all rows with a target.
+
+    Missing numbers take the median. A category's importance is that of all its indicators together.
+    """
+    rows = blank_missing(df).where(col(target).isNotNull())
+    numeric, categorical = numeric_columns(df, [*ids, target]), categorical_columns(df, [*ids, target])
+    if classes:
+        label = col(target).cast("string")
+        known = sorted(name for (name,) in collect_bounded(rows.select(label).distinct(), MAX_CLASSES, "classes"))
+        rows = rows.withColumn(target, F.array_position(constant(known, "array<string>"), label) - 1)
+    one_hot = HashedOneHot.fit(rows, categorical)
+    encoded = one_hot.transform(Imputation.fit(rows, numeric).transform(rows))
+    vectors, _ = training_set(encoded, FeatureVector(numeric).values(), target, ids)
+    return feature_importances(df.sparkSession, _fit_forest(vectors, classes, seed), [*numeric, *one_hot.sources])
+
+
+def _fit_forest(rows: DataFrame, classes: bool, seed: int) -> Model:
+    forest = RandomForestClassifier if classes else RandomForestRegressor
+    return forest(numTrees=20, maxDepth=6, featureSubsetStrategy="0.75", seed=seed).fit(rows)

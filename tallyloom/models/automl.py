@@ -3,23 +3,24 @@
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.ml import Estimator, classification, regression
+from pyspark.ml import Estimator, PipelineModel, classification, regression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyloom.choices import require_choice
 from tallyloom.evaluation.scoring import higher_is_better
-from tallyloom.features.encoding import OneHot
+from tallyloom.features.encoding import HashedOneHot
 from tallyloom.features.numeric import Imputation
 from tallyloom.functions.columns import categorical_columns, col, cols, numeric_columns
 from tallyloom.functions.missing import blank_missing
 from tallyloom.models.search import cross_validate, grid_points, score_models
-from tallyloom.models.trees import training_set
+from tallyloom.models.trees import FeatureVector, training_set
+from tallyloom.operators.partitioning import TRAINING_ROWS
 from tallyloom.operators.splits import SPLIT, TEST, TRAIN, in_split, random_split
+from tallyloom.project import Project
 from tallyloom.session import concurrently
 from tallyloom.sources.local import local_table
 
@@ -40,6 +41,16 @@ FAMILIES = {
 }
 
 
+class Prepared(NamedTuple):
+    """Split rows without gaps, and how they were made."""
+
+    rows: DataFrame
+    ids: Sequence[str]
+    label: str
+    fills: Imputation
+    settings: dict[str, Any]
+
+
 def prepare(
     df: DataFrame,
     ids: Sequence[str],
@@ -47,7 +58,7 @@ def prepare(
     test_share: float = 0.25,
     seed: int = 0,
     drop_incomplete: bool = False,
-) -> DataFrame:
+) -> Prepared:
     """Split the labelled rows at random and fill the gaps of all other columns from the train rows alone.
 
     Numbers take the median and categories the mode. With ``drop_incomplete``, rows with a gap go instead.
@@ -55,8 +66,10 @@ def prepare(
     labelled = blank_missing(df).where(col(label).isNotNull())
     rows = random_split(labelled.dropna() if drop_incomplete else labelled, ids, test_share, seed)
     numeric, categorical = numeric_columns(df, [*ids, label]), categorical_columns(df, [*ids, label])
-    filled = Imputation.fit(rows.where(in_split(TRAIN)), numeric, categorical).transform(rows)
-    return filled.select(*cols([*ids, SPLIT, label, *numeric, *categorical]))
+    fills = Imputation.fit(rows.where(in_split(TRAIN)), numeric, categorical)
+    filled = fills.transform(rows).select(*cols([*ids, SPLIT, label, *numeric, *categorical]))
+    settings = {"test_share": test_share, "seed": seed, "drop_incomplete": drop_incomplete}
+    return Prepared(filled, ids, label, fills, settings | {"label": label, "features": [*numeric, *categorical]})
 
 
 @dataclass(frozen=True)
@@ -70,19 +83,27 @@ class ModelSearch:
     """Per model family, the values to try for parameters of its ``pyspark.ml`` estimator."""
     folds: int = 3
     places: int = 5
-    min_level_share: float = 0.01
-    """Levels that are rarer than this share one encoding, all zeros."""
+    own_levels: int = 8
+    hashed_levels: int = 16
+    """A category's ``own_levels`` most frequent levels get an indicator each; its others are hashed into so many."""
     seed: int = 0
+    partition_rows: int = TRAINING_ROWS
 
     def candidates(self) -> list[tuple[str, dict[str, Any]]]:
         """Every family with every combination of its grid."""
         return [(family, settings) for family, grid in self.grids.items() for settings in grid_points(grid)]
 
-    def leaderboard(self, prepared: DataFrame, ids: Sequence[str], label: str) -> DataFrame:
-        """Rank the candidates within the train rows of a ``prepare``d table, then test the best ones."""
-        spark, candidates = prepared.sparkSession, self.candidates()
+    def run(self, prepared: Prepared) -> tuple[DataFrame, PipelineModel]:
+        """Rank the candidates within the train rows, then test the best ones.
+
+        Returns the leaderboard, and its first place as a pipeline that scores raw rows.
+        """
+        filled, ids, label, fills, _ = prepared
+        spark, candidates = filled.sparkSession, self.candidates()
         estimators = [self._estimator(*candidate) for candidate in candidates]
-        rows, n_rows = self._encode(prepared, ids, label)
+        one_hot, vector = self._fit_encoding(filled.where(in_split(TRAIN)), [*ids, SPLIT, label])
+        encoded = one_hot.transform(filled)
+        rows, n_rows = training_set(encoded, vector.values(), label, ids, [SPLIT], self.partition_rows)
         train, test = rows.where(in_split(TRAIN)), rows.where(in_split(TEST))
 
         cv_scores = cross_validate(estimators, train, ids, self.folds, self.metric, self.seed)
@@ -96,12 +117,11 @@ class ModelSearch:
         for place, (no, test_score) in enumerate(zip(best, test_scores), start=1):
             family, settings = candidates[no]
             board.append((place, family, json.dumps(settings), cv_scores[no], test_score, n_train, n_rows - n_train))
-        return local_table(
-            spark,
-            board,
+        schema = (
             f"place int, model_family string, settings string, cv_{self.metric} double, "
-            f"test_{self.metric} double, n_train bigint, n_test bigint",
+            f"test_{self.metric} double, n_train bigint, n_test bigint"
         )
+        return local_table(spark, board, schema), PipelineModel([fills, one_hot, vector, models[0]])
 
     def _estimator(self, family: str, settings: Mapping[str, Any]) -> Estimator:
         require_choice("task", self.task, FAMILIES)
@@ -109,11 +129,21 @@ class ModelSearch:
         estimator = FAMILIES[self.task][family](**settings)
         return estimator.setSeed(self.seed) if estimator.hasParam("seed") else estimator
 
-    def _encode(self, prepared: DataFrame, ids: Sequence[str], label: str) -> tuple[DataFrame, int]:
-        roles = [*ids, SPLIT, label]
-        train = prepared.where(in_split(TRAIN))
-        one_hot = OneHot.fit(train, categorical_columns(prepared, roles), self.min_level_share)
-        # A column without any train value has kept its nulls.
-        numbers = F.array(*[F.coalesce(col(name), F.lit(0.0)) for name in numeric_columns(prepared, roles)])
-        features = F.concat(numbers.cast("array<double>"), "indicators")
-        return training_set(one_hot.transform(prepared), features, label, ids, [SPLIT])
+    def _fit_encoding(self, train: DataFrame, roles: Sequence[str]) -> tuple[HashedOneHot, FeatureVector]:
+        one_hot = HashedOneHot.fit(train, categorical_columns(train, roles), self.own_levels, self.hashed_levels)
+        return one_hot, FeatureVector(numeric_columns(train, roles))
+
+
+def search_and_store(project: Project, name: str, prepared: Prepared) -> DataFrame:
+    """Run a search of the tuning catalog and return its leaderboard.
+
+    The leaderboard is kept as the report, and the winner with its preparation as the artifact,
+    ``model_search/<name>``. The notes of both hold every setting of the run.
+    """
+    searches = project.config.section("tuning_catalog")["searches"]
+    require_choice("search", name, searches)
+    search = ModelSearch(**searches[name])
+    board, winner = search.run(prepared)
+    settings = asdict(search) | {"preparation": prepared.settings}
+    project.artifact(f"model_search/{name}").save(winner, settings)
+    return project.write_report(f"model_search/{name}", {"leaderboard": board}, settings)["leaderboard"]

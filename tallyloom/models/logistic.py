@@ -1,6 +1,7 @@
 """Unpenalised logistic regression with its coefficient table."""
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,11 +16,12 @@ from tallyloom.functions.missing import all_finite
 from tallyloom.models.collinearity import independent_columns, variance_inflation
 from tallyloom.models.linear import INTERCEPT, LinearModel
 from tallyloom.models.moments import column_moments
-from tallyloom.session import concurrently
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import checkpoint
 
 MAX_ITERATIONS = 25
+# Log odds beyond this leave the other class a chance of about one in a billion.
+CERTAIN_LOG_ODDS = 20
 
 
 @dataclass(eq=False)
@@ -30,38 +32,39 @@ class LogisticModel(LinearModel):
     """
 
     std_errors: dict[str, float]
-    """By term; empty if the likelihood has no finite optimum."""
+    """By term; empty if no optimum of the likelihood was reached."""
     inflation: dict[str, float]
     threshold: float = 0.5
+    converged: bool = True
+    separated: bool = False
+    """Whether a fit that gave no standard errors ended with some rows predicted as certain."""
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], label: str, intercept: bool = True) -> "LogisticModel":
+    def fit(
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        label: str,
+        intercept: bool = True,
+        max_iterations: int = MAX_ITERATIONS,
+    ) -> "LogisticModel":
         """Maximise the likelihood of the complete rows labelled 0 or 1 with Newton's method.
 
-        Rows with equal features are pooled first, so the iterations run on a table that is usually far smaller.
-        A constant or collinear feature gets the coefficient 0.
+        A constant or collinear feature gets the coefficient 0. A fit that doesn't converge gives a warning.
         """
         rows = df.where(col(label).isin(0, 1) & all_finite(features))
-        pooled = rows.groupBy(*cols(features)).agg(F.avg(col(label)).alias("_rate"), F.count("*").alias("_rows"))
-        moments, cells = concurrently(
-            df.sparkSession, [lambda: column_moments(rows, [*features, label]), lambda: checkpoint(pooled)]
-        )
+        moments = column_moments(rows, [*features, label])
         if label not in moments.varying:
             raise ValueError(f"The training rows hold only one class of {label!r}")
         used = independent_columns(moments.select(features))
-        vectors = cells.withColumn("_features", array_to_vector(F.array(*cols(used)).cast("array<double>")))
-        fitted = GeneralizedLinearRegression(
-            family="binomial",
-            featuresCol="_features",
-            labelCol="_rate",
-            weightCol="_rows",
-            fitIntercept=intercept,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-8,
-        ).fit(vectors)
+        vector = array_to_vector(F.array(*cols(used)).cast("array<double>")).alias("features")
+        newton = GeneralizedLinearRegression(family="binomial", fitIntercept=intercept, maxIter=max_iterations)
+        fitted = newton.setTol(1e-8).fit(checkpoint(rows.select(vector, col(label).cast("double").alias("label"))))
 
-        errors = {}
-        if fitted.summary.numIterations < MAX_ITERATIONS:
+        errors, converged = {}, fitted.summary.numIterations < max_iterations
+        if not converged:
+            warnings.warn(f"The logistic fit did not converge in {max_iterations} steps", stacklevel=2)
+        else:
             try:
                 errors = dict(zip([*used, INTERCEPT], fitted.summary.coefficientStandardErrors))
             except UnsupportedOperationException:
@@ -69,14 +72,19 @@ class LogisticModel(LinearModel):
                 errors = {}
         betas = dict.fromkeys(features, 0.0) | dict(zip(used, fitted.coefficients.toArray().tolist()))
         means = dict(zip(features, moments.mean.tolist()))
-        return cls(fitted.intercept, betas, means, moments.n, errors, variance_inflation(moments.select(features)))
+        inflation = variance_inflation(moments.select(features))
+        model = cls(fitted.intercept, betas, means, moments.n, errors, inflation, converged=converged)
+        model.separated = not errors and not rows.where(F.abs(model.prediction()) > CERTAIN_LOG_ODDS).isEmpty()
+        return model
 
     def inference_table(self, spark: SparkSession) -> DataFrame:
         """Per term: beta, standard error, two-sided z test and variance inflation factor."""
         if redundant := [name for name, factor in self.inflation.items() if factor == math.inf]:
             raise ValueError(f"The features {redundant} are constant or exactly collinear with others")
-        if not self.std_errors:
+        if self.separated:
             raise ValueError("The likelihood has no finite optimum: the features separate the classes")
+        if not self.std_errors:
+            raise ValueError("The fit did not converge, so it has no standard errors; raise max_iterations")
         rows = []
         for term, beta in {INTERCEPT: self.intercept, **self.betas}.items():
             if error := self.std_errors.get(term):

@@ -1,28 +1,47 @@
 """Tree ensembles from ``pyspark.ml``, and the repeatable training sets that they are fitted on."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Model, Transformer
+from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.features.binning import Binning
+from tallyloom.features.step import FittedStep
 from tallyloom.functions.columns import col, cols
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.partitioning import place_by_id, spread
+from tallyloom.operators.partitioning import TRAINING_ROWS, place_by_id, spread
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import checkpoint, materialize
 
-# A fitted forest lives in one JVM. This bounds a tree at 2,000 leaves, whatever its depth and the data's size.
-MIN_LEAF_SHARE = 0.0005
+# Spark's trees split a feature only at the edges of so many quantile bins, unless ``max_bins`` says otherwise.
+DEFAULT_BINS = 32
 
-BOOSTING_BINS = 64
+
+@dataclass(eq=False)
+class FeatureVector(FittedStep):
+    """Adds ``features``, the vector of the ``numeric`` columns, null as 0, followed by the ``indicators``."""
+
+    numeric: list[str]
+
+    def values(self) -> Column:
+        """The same numbers as an array."""
+        return F.concat(F.array(*map(F.zeroifnull, cols(self.numeric))).cast("array<double>"), "indicators")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("features", array_to_vector(self.values()))
 
 
 def training_set(
-    df: DataFrame, features: Column, label: str, ids: Sequence[str], keep: Sequence[str] = ()
+    df: DataFrame,
+    features: Column,
+    label: str,
+    ids: Sequence[str],
+    keep: Sequence[str] = (),
+    partition_rows: int = TRAINING_ROWS,
 ) -> tuple[DataFrame, int]:
     """Checkpoint ``ids``, ``keep``, the array ``features`` as a vector, and ``label``; also count the rows.
 
@@ -30,18 +49,28 @@ def training_set(
     """
     n_rows = df.count()
     values = features.cast("array<double>").alias("features"), col(label).cast("double").alias("label")
-    rows = place_by_id(df.select(*cols([*ids, *keep]), *values), ids, n_rows)
+    rows = place_by_id(df.select(*cols([*ids, *keep]), *values), ids, n_rows, partition_rows)
     return checkpoint(rows.withColumn("features", array_to_vector(F.col("features")))), n_rows
 
 
-def random_forest(max_depth: int, max_features: int, n_estimators: int, seed: int = 0) -> RandomForestRegressor:
-    """A forest of ``n_estimators`` regression trees that try ``max_features`` features per split."""
+def random_forest(
+    max_depth: int,
+    max_features: int,
+    n_estimators: int,
+    min_leaf: int = 1,
+    max_bins: int = DEFAULT_BINS,
+    seed: int = 0,
+) -> RandomForestRegressor:
+    """A forest of ``n_estimators`` regression trees that try ``max_features`` features per split.
+
+    A fitted forest lives in one JVM, so on very large tables bound its size with ``min_leaf``, the rows per leaf.
+    """
     return RandomForestRegressor(
         maxDepth=max_depth,
         featureSubsetStrategy=str(max_features),
         numTrees=n_estimators,
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
-        minInstancesPerNode=5,
+        minInstancesPerNode=min_leaf,
+        maxBins=max_bins,
         # Remembering each row's node spares deep trees a walk from the root on every level.
         cacheNodeIds=True,
         seed=seed,
@@ -49,7 +78,12 @@ def random_forest(max_depth: int, max_features: int, n_estimators: int, seed: in
 
 
 def boosted_trees(
-    max_depth: int, learning_rate: float, n_estimators: int, gamma: float = 0.0, seed: int = 0
+    max_depth: int,
+    learning_rate: float,
+    n_estimators: int,
+    gamma: float = 0.0,
+    max_bins: int = DEFAULT_BINS,
+    seed: int = 0,
 ) -> GBTRegressor:
     """Gradient-boosted regression trees; each corrects ``learning_rate`` of the residual that it explains.
 
@@ -61,7 +95,7 @@ def boosted_trees(
         stepSize=learning_rate / 2,
         maxIter=n_estimators,
         minInfoGain=gamma,
-        maxBins=BOOSTING_BINS,
+        maxBins=max_bins,
         seed=seed,
     )
 
@@ -79,21 +113,38 @@ class PooledBoosting(Transformer):
 
     @classmethod
     def fit(
-        cls, df: DataFrame, features: Sequence[str], label: str, min_leaf: int = 1, **settings: float
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        label: str,
+        min_leaf: int = 1,
+        max_bins: int = DEFAULT_BINS,
+        partition_rows: int = TRAINING_ROWS,
+        **settings: float,
     ) -> "PooledBoosting":
-        """Fit ``boosted_trees`` with at least ``min_leaf`` rows per leaf.
+        """Fit ``boosted_trees`` with at least ``min_leaf`` rows per leaf on ``max_bins`` bins per feature.
 
         For the squared error, a cell's mean, weighted by its rows, gives the same trees as the rows themselves.
         """
-        binning = Binning.equal_frequency(df, features, BOOSTING_BINS)
+        binning = Binning.equal_frequency(df, features, max_bins)
         cells = binning.transform(df).groupBy(*cols(binning.outputs))
         cells = materialize(cells.agg(F.avg(col(label)).alias("label"), F.count("*").alias("weight")))
         n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).first()
         least_share = min((min_leaf - 0.5) / n_rows, 0.49)
-        estimator = boosted_trees(**settings).setWeightCol("weight").setMinWeightFractionPerNode(least_share)
-        placed = place_by_id(cells, binning.outputs, n_cells)
+        estimator = boosted_trees(max_bins=max_bins, **settings).setWeightCol("weight")
+        estimator.setMinWeightFractionPerNode(least_share)
+        placed = place_by_id(cells, binning.outputs, n_cells, partition_rows)
         return cls(binning, estimator.fit(checkpoint(_with_vector(placed, binning.outputs))))
 
+    def save(self, path: str) -> None:
+        """Store the bins and the trees together."""
+        PipelineModel([self.binning, self.ensemble]).save(path)
+
+    @classmethod
+    def load(cls, path: str) -> "PooledBoosting":
+        """Read what ``save`` stored."""
+        return cls(*PipelineModel.load(path).stages)
+
     def per_cell(self, df: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Give every row the columns that ``compute`` adds to a table of its cell's ``features``."""
         binned, bins = self.binning.transform(df), self.binning.outputs
@@ -109,7 +160,13 @@ def _with_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, model: Model, features: Sequence[str]) -> DataFrame:
-    """Each feature's share of a tree model's gain, and its ``place`` by falling share."""
-    shares = sorted(zip(features, model.featureImportances.toArray().tolist()), key=lambda s: (-s[1], s[0]))
+    """Each feature's share of a tree model's gain, and its ``place`` by falling share.
+
+    ``features`` names each entry of the model's vectors. Entries of the same name add up.
+    """
+    totals = dict.fromkeys(features, 0.0)
+    for name, share in zip(features, model.featureImportances.toArray().tolist()):
+        totals[name] += share
+    shares = sorted(totals.items(), key=lambda s: (-s[1], s[0]))
     rows = [(name, share, place) for place, (name, share) in enumerate(shares, start=1)]
     return local_table(spark, rows, "feature string, importance double, place int")

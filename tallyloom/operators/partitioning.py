@@ -10,6 +10,8 @@ from tallyloom.functions.columns import cols
 
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 2_000_000
+# The default rows per partition of a training set. Like a seed, it decides which rows a bootstrap draws.
+TRAINING_ROWS = 200_000
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,9 +28,9 @@ def use_idle_cores(stored: DataFrame, ids: Sequence[str]) -> DataFrame:
     return stored.repartition(wanted, *cols(ids)) if sizes and wanted > 2 * len(sizes) else stored
 
 
-def place_by_id(df: DataFrame, ids: Sequence[str], n_rows: int) -> DataFrame:
-    """Give each row a partition and a place in it that follow from its id, not from how the table was stored."""
-    return df.repartition(_partitions_for(df, n_rows), *cols(ids)).sortWithinPartitions(*cols(ids))
+def place_by_id(df: DataFrame, ids: Sequence[str], n_rows: int, partition_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Give each row a partition and a place in it that follow from its id, not from its storage or the cluster."""
+    return df.repartition(max(1, math.ceil(n_rows / partition_rows)), *cols(ids)).sortWithinPartitions(*cols(ids))
 
 
 def _partitions_for(df: DataFrame, n_rows: int) -> int:

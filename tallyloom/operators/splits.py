@@ -7,20 +7,23 @@ draw into a plain filter, so the rows themselves are never shuffled.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import cols
 from tallyloom.functions.numeric import cuts_below
-from tallyloom.operators.ordering import with_position
-from tallyloom.operators.quantiles import select_ranks
+from tallyloom.operators.joins import lookup
+from tallyloom.operators.ordering import running_totals, with_position
+from tallyloom.operators.quantiles import ranked_value_counts, select_ranks
 from tallyloom.sources.local import ResultTooLarge
+from tallyloom.sources.scratch import materialize
 
 SPLIT = "data_split"
 TRAIN, TEST = "train", "test"
 
-# With more strata than this, per-stratum thresholds no longer belong in a plan and the rows are sorted instead.
+# With more strata than this, the same thresholds are kept in a table instead of in the plan.
 MAX_THRESHOLDS = 200
 
 
@@ -41,21 +44,26 @@ def sample_exact(df: DataFrame, ids: Sequence[str], share: float, seed: int) ->
 
 
 def random_split(
-    df: DataFrame, ids: Sequence[str], test_share: float, seed: int, stratum: Column | None = None
+    df: DataFrame,
+    ids: Sequence[str],
+    test_share: float,
+    seed: int,
+    stratum: Column | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``data_split``: 'test' for a random ``ceil(n * test_share)`` rows, 'train' for the others.
 
-    Every value of ``stratum``, null too, gives that share of its own rows, rounded up or down.
+    Every value of ``stratum``, null too, gives that share of its own rows, rounded up or down: always those with
+    the lowest hashes. The thresholds are found on ``sized_by``, by default ``df`` itself.
     """
-    share, order = _as_fraction(test_share), random_order(ids, seed)
+    share, order, counted = _as_fraction(test_share), random_order(ids, seed), df if sized_by is None else sized_by
     stratum_id = F.lit(0) if stratum is None else F.xxhash64(stratum)
     try:
-        rows, is_test = df, _drawn(df, order, stratum_id, share, math.ceil)
+        rows, is_test = df, _drawn(counted, order, stratum_id, share, math.ceil)
     except ResultTooLarge:
-        # Sorted by stratum, evenly spaced positions take the right share of every run of rows.
-        rows, _ = with_position(df, [stratum_id, order], "_position")
-        is_test = F.pmod(-F.col("_position") * share.numerator, F.lit(share.denominator)) < share.numerator
-    return rows.withColumn(SPLIT, F.when(is_test, TEST).otherwise(TRAIN)).drop("_position")
+        thresholds = _threshold_table(counted.select(stratum_id.alias("_stratum"), order.alias("hash")), share)
+        rows, is_test = lookup(df.withColumn("_stratum", stratum_id), thresholds, ["_stratum"]), order <= F.col("_last")
+    return rows.withColumn(SPLIT, F.when(is_test, TEST).otherwise(TRAIN)).drop("_stratum", "_last")
 
 
 def sequential_split(
@@ -86,15 +94,14 @@ def _as_fraction(share: float) -> Fraction:
 def _drawn(
     df: DataFrame, order: Column, stratum_id: Column, share: Fraction, rounding: Callable[[Fraction], int]
 ) -> Column:
-    """True for the first rows of each stratum in ``order``; the largest remainders are rounded up."""
+    """True for the first rows of each stratum in ``order``. Rounding applies to the running total over strata."""
 
     def last_drawn(counts: Mapping[int, int]) -> dict[int, list[int]]:
         if len(counts) > MAX_THRESHOLDS:
             raise ResultTooLarge(f"There are more than {MAX_THRESHOLDS} strata")
-        quotas = {stratum: math.floor(n * share) for stratum, n in counts.items()}
-        left_over = rounding(sum(counts.values()) * share) - sum(quotas.values())
-        for stratum in sorted(counts, key=lambda s: (-(counts[s] * share % 1), s))[:left_over]:
-            quotas[stratum] += 1
+        strata = sorted(counts)
+        due = [rounding(n_rows * share) for n_rows in accumulate((counts[stratum] for stratum in strata), initial=0)]
+        quotas = {stratum: after - before for stratum, (before, after) in zip(strata, pairwise(due))}
         return {stratum: [quota - 1] for stratum, quota in quotas.items() if quota}
 
     _, thresholds = select_ranks(df.select(stratum_id.alias("series"), order.alias("value")), last_drawn)
@@ -102,3 +109,16 @@ def _drawn(
         return F.lit(False)
     entries = [F.lit(n).cast("bigint") for (stratum, _), last in thresholds.items() for n in (stratum, last)]
     return F.coalesce(order <= F.create_map(*entries)[stratum_id.cast("bigint")], F.lit(False))
+
+
+def _threshold_table(hashes: DataFrame, share: Fraction) -> DataFrame:
+    """The thresholds of ``_drawn``, rounding up, for any number of strata: ``_stratum`` and its ``_last`` hash."""
+
+    def due(n_rows: Column) -> Column:
+        return F.call_function("div", n_rows * share.numerator + share.denominator - 1, F.lit(share.denominator))
+
+    ranked, before = materialize(ranked_value_counts(hashes, ["_stratum"], "hash")), F.col("n_before")
+    strata = running_totals(ranked.groupBy("_stratum").agg(F.sum("n").alias("n")), [], F.col("_stratum"), ["n"])
+    quotas = materialize(strata.select("_stratum", (due(before + F.col("n")) - due(before)).alias("quota")))
+    drawn = lookup(ranked, quotas, ["_stratum"]).where(before < F.col("quota"))
+    return materialize(drawn.groupBy("_stratum").agg(F.max("hash").alias("_last")))

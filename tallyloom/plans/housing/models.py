@@ -1,21 +1,38 @@
 """Linear and tree models of house value."""
 
+from dataclasses import asdict
+from functools import partial
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.choices import require_choice
+from tallyloom.evaluation.diagnostics import error_density
+from tallyloom.evaluation.regression import regression_metrics
 from tallyloom.evaluation.reports import regression_tables
-from tallyloom.functions.missing import all_finite
-from tallyloom.models.automl import ModelSearch, prepare
+from tallyloom.functions.missing import all_finite, number
+from tallyloom.models.automl import prepare, search_and_store
 from tallyloom.models.collinearity import require_independent
 from tallyloom.models.linear import LinearModel, inference_table
 from tallyloom.models.moments import column_moments
 from tallyloom.models.search import Study
-from tallyloom.models.trees import training_set
-from tallyloom.operators.splits import SPLIT, TRAIN, in_split, random_split
+from tallyloom.models.trees import FeatureVector, feature_importances, training_set
+from tallyloom.operators.reshape import union_labelled
+from tallyloom.operators.splits import SPLIT, TEST, TRAIN, in_split, random_split
 from tallyloom.plans.housing import FEATURES, VALUE
-from tallyloom.plans.housing.preparation import feature_values, fit_feature_pipeline, with_income_band
+from tallyloom.plans.housing.preparation import (
+    SCALED,
+    feature_names,
+    fit_feature_pipeline,
+    housing_train_test_split,
+    with_income_band,
+)
 from tallyloom.project import Project, Source, load
+from tallyloom.session import concurrently
+from tallyloom.sources.scratch import materialize
+
+STUDY_OF_MODEL = {"forest": "forest", "boosted": "boosting"}
 
 
 def ols_coefficient_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,15 +65,10 @@ def regression_model_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def tune_model(spark: SparkSession, source: Source, study: str) -> DataFrame:
-    """Run a study of the tuning catalog on all blocks with a value, and record its trials under its name."""
+    """Run a study of the tuning catalog on all blocks with a value; keep its trials and its best model."""
     project = Project(spark, source)
-    studies = project.config.section("tuning_catalog")["studies"]
-    require_choice("study", study, studies)
-    search = Study(**studies[study])
     blocks = with_income_band(project.catalog.load("raw/housing"))
-    prepared = fit_feature_pipeline(blocks).transform(blocks.where(all_finite([VALUE])))
-    trials = search.run(*training_set(prepared, feature_values(), VALUE, ["row_id"]))
-    return project.write_report(f"tuning/{search.study_name}", {"trials": trials}, studies[study])["trials"]
+    return _run_study(project, _study(project, study), fit_feature_pipeline(blocks), blocks)
 
 
 def tune_housing_forest(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,7 +84,66 @@ def tune_housing_boosting(spark: SparkSession, source: Source) -> DataFrame:
 def automl_regression_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     """Rank linear, tree and forest models of house value by cross-validation, and test the best five."""
     project = Project(spark, source)
-    settings = project.config.section("tuning_catalog")["searches"]["house_value"]
-    prepared = prepare(project.catalog.table("raw/housing"), ["row_id"], VALUE)
-    board = ModelSearch(**settings).leaderboard(prepared, ["row_id"], VALUE)
-    return project.write_report("model_search/house_value", {"leaderboard": board}, settings)["leaderboard"]
+    return search_and_store(project, "house_value", prepare(project.catalog.table("raw/housing"), ["row_id"], VALUE))
+
+
+def score_housing_model(spark: SparkSession, source: Source) -> DataFrame:
+    """Tune a forest and boosted trees on the train blocks, store both winners, and score the test blocks with them."""
+    project = Project(spark, source)
+    housing_train_test_split(spark, project.config)
+    train = materialize(_stored_split(project, TRAIN))
+    preparation = fit_feature_pipeline(train)
+    studies = [_study(project, name) for name in STUDY_OF_MODEL.values()]
+    concurrently(spark, [partial(_run_study, project, study, preparation, train) for study in studies])
+    return score_blocks(project)
+
+
+def score_blocks(project: Project) -> DataFrame:
+    """Store ``score/housing/output``, the stored winners' predictions for the stored test blocks. Nothing is fitted.
+
+    The report ``housing_scores`` holds each model's train and test metrics, its importances, and the density of its
+    relative test errors in each residual band.
+    """
+    artifacts = {name: f"tuning/{_study(project, study).study_name}" for name, study in STUDY_OF_MODEL.items()}
+    loads = [partial(project.artifact(artifact).load, PipelineModel) for artifact in artifacts.values()]
+    winners = dict(zip(artifacts, concurrently(project.spark, loads)))
+    blocks = materialize(union_labelled({name: _stored_split(project, name) for name in (TRAIN, TEST)}, SPLIT))
+    outcome = "row_id", SPLIT, number(VALUE).alias("actual"), F.col("prediction").alias("yhat")
+    scored = {name: winner.transform(blocks).select(*outcome) for name, winner in winners.items()}
+    scored = materialize(union_labelled(scored, "model_name"))
+    test = scored.where(in_split(TEST)).drop(SPLIT)
+    tables = {
+        "metrics": regression_metrics(scored, ["model_name", SPLIT], "actual", "yhat"),
+        "importances": lambda: union_labelled({name: _importances(w) for name, w in winners.items()}, "model_name"),
+        "relative_error_density": lambda: error_density(test, ["model_name"], "actual", "yhat", relative=True),
+    }
+    project.write_report("housing_scores", tables)
+    return project.catalog.save(test, "score/housing/output")
+
+
+def _study(project: Project, name: str) -> Study:
+    studies = project.config.section("tuning_catalog")["studies"]
+    require_choice("study", name, studies)
+    return Study(**studies[name])
+
+
+def _run_study(project: Project, study: Study, preparation: PipelineModel, blocks: DataFrame) -> DataFrame:
+    """Store the trials as the report, and the best model with its preparation as the artifact, ``tuning/<name>``."""
+    prepared, vector = preparation.transform(blocks.where(all_finite([VALUE]))), FeatureVector(SCALED)
+    rows, n_rows = training_set(prepared, vector.values(), VALUE, ["row_id"], partition_rows=study.partition_rows)
+    trials, best = study.run(rows, n_rows)
+    settings = asdict(study) | {"best_trial": trials.where("is_best").first().asDict()}
+    project.artifact(f"tuning/{study.study_name}").save(PipelineModel([*preparation.stages, vector, best]), settings)
+    return project.write_report(f"tuning/{study.study_name}", {"trials": trials}, settings)["trials"]
+
+
+def _stored_split(project: Project, name: str) -> DataFrame:
+    features, target = (project.catalog.load(f"{name}/housing/{part}") for part in ("features", "target"))
+    return features.join(target, "row_id")
+
+
+def _importances(winner: PipelineModel) -> DataFrame:
+    *preparation, _, model = winner.stages
+    names = feature_names(PipelineModel(preparation))
+    # There is one name per entry of the importance vector, which is in memory already.
+    return feature_importances(names.sparkSession, model, [name for _, name in sorted(names.collect())])

@@ -1,19 +1,21 @@
 """Splitting the housing blocks and turning them into model features."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.features.binning import Binning, EqualWidthBinning
 from tallyloom.features.encoding import OneHot
 from tallyloom.features.numeric import Imputation, Ratios, Scaling
 from tallyloom.features.step import Fit
-from tallyloom.functions.columns import constant
 from tallyloom.functions.missing import number
+from tallyloom.models.trees import FeatureVector
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.reshape import stack
 from tallyloom.operators.splits import SPLIT, TEST, TRAIN, in_split, random_split
 from tallyloom.plans.housing import FEATURES, VALUE
 from tallyloom.project import Project, Source, load
+from tallyloom.sources.local import local_table
 
 INCOME_CUTS = [1.5, 3.0, 4.5, 6.0]
 RATIOS = {
@@ -42,9 +44,10 @@ def fit_feature_pipeline(blocks: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(blocks)
 
 
-def feature_values() -> Column:
-    """The features of a transformed block as one array. An undefined ratio counts as average."""
-    return F.concat(F.array(*map(F.zeroifnull, SCALED)), "indicators")
+def feature_names(pipeline: PipelineModel) -> DataFrame:
+    """The ``feature`` at each ``position`` of a transformed block's vector."""
+    zones = pipeline.stages[-1].names.withColumn("position", F.col("position") + len(SCALED))
+    return local_table(zones.sparkSession, enumerate(SCALED), "position bigint, feature string").union(zones)
 
 
 def housing_train_test_split(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,9 +73,9 @@ def housing_feature_prep(spark: SparkSession, source: Source) -> DataFrame:
     blocks = with_income_band(project.catalog.load("raw/housing"))
     pipeline = fit_feature_pipeline(blocks)
     project.artifact("housing_features").save(pipeline)
-    names = constant([*SCALED, *pipeline.stages[-1].names], "array<string>")
-    values = pipeline.transform(blocks).select("row_id", F.posexplode(feature_values()))
-    return values.select("row_id", names[F.col("pos")].alias("feature"), F.col("col").alias("feature_value"))
+    entries = F.posexplode(FeatureVector(SCALED).values()).alias("position", "feature_value")
+    values = pipeline.transform(blocks).select("row_id", entries)
+    return lookup(values, feature_names(pipeline), ["position"]).select("row_id", "feature", "feature_value")
 
 
 def unsupervised_binning(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,12 +1,14 @@
 """Classifiers of survival."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.evaluation.reports import classification_tables
 from tallyloom.features.encoding import indicator
 from tallyloom.functions.missing import all_finite
-from tallyloom.models.automl import ModelSearch, prepare
+from tallyloom.models.automl import Prepared, prepare, search_and_store
 from tallyloom.models.logistic import LogisticModel
 from tallyloom.operators.splits import SPLIT, TRAIN, in_split, random_split
 from tallyloom.plans.passengers import LABEL
@@ -42,18 +44,36 @@ def classification_model_report(spark: SparkSession, source: Source) -> DataFram
 
 def automl_prep_data(spark: SparkSession, source: Source) -> DataFrame:
     """Make the labelled passengers ready for any model: no identifiers, a quarter held out, and no gaps."""
-    return _prepared(load(spark, source, "raw/passengers"))
+    return _prepared(load(spark, source, "raw/passengers")).rows
 
 
 def automl_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     """Rank classifiers of several families by cross-validation on the train rows, and test the best five.
 
-    The report ``model_search/survival`` holds the result, with the search's settings as its notes.
+    The result and the winning model are stored as ``model_search/survival``, with the search's settings.
     """
     project = Project(spark, source)
-    settings = project.config.section("tuning_catalog")["searches"]["survival"]
-    board = ModelSearch(**settings).leaderboard(_prepared(project.catalog.table("raw/passengers")), IDS, LABEL)
-    return project.write_report("model_search/survival", {"leaderboard": board}, settings)["leaderboard"]
+    return search_and_store(project, "survival", _prepared(project.catalog.table("raw/passengers")))
+
+
+def automl_score_passengers(spark: SparkSession, source: Source) -> DataFrame:
+    """Select and store the best classifier, then score every passenger, labelled or not, from what was stored."""
+    project = Project(spark, source)
+    automl_leaderboard(spark, project.config)
+    return score_passengers(project)
+
+
+def score_passengers(project: Project) -> DataFrame:
+    """Store ``score/passengers/output``: the stored winner's verdict on every raw passenger. Nothing is fitted."""
+    artifact = project.artifact("model_search/survival")
+    winner, preparation = artifact.load(PipelineModel), artifact.notes()["preparation"]
+    passengers, is_labelled = project.catalog.table("raw/passengers"), F.col(LABEL).isNotNull()
+    share, seed = preparation["test_share"], preparation["seed"]
+    scored = winner.transform(random_split(passengers, IDS, share, seed, sized_by=passengers.where(is_labelled)))
+    chance = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
+    split = F.when(is_labelled, F.col(SPLIT)).otherwise("unlabelled").alias(SPLIT)
+    verdicts = chance.alias("probability"), (chance > 0.5).cast("int").alias("predicted")
+    return project.catalog.save(scored.select(*IDS, split, LABEL, *verdicts), "score/passengers/output")
 
 
 def _complete_cases(passengers: DataFrame) -> DataFrame:
@@ -61,5 +81,5 @@ def _complete_cases(passengers: DataFrame) -> DataFrame:
     return cases.withColumns({level: indicator(column, level) for level, column in LEVELS.items()})
 
 
-def _prepared(passengers: DataFrame) -> DataFrame:
+def _prepared(passengers: DataFrame) -> Prepared:
     return prepare(passengers.drop("full_name", "ticket"), IDS, LABEL, test_share=0.25)

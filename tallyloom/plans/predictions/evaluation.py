@@ -60,9 +60,12 @@ def residual_bands(spark: SparkSession, source: Source) -> DataFrame:
 
 def residual_density(spark: SparkSession, source: Source) -> DataFrame:
     """Give the density of each price model's absolute errors within each of the three residual bands."""
-    actual, predicted = map(F.col, OUTCOMES)
-    errors = {"band": diagnostics.residual_band(*OUTCOMES), "error": F.abs(predicted - actual)}
-    return kernel_density(_cases(spark, source, "regression").withColumns(errors), [MODEL, "band"], "error")
+    return diagnostics.error_density(_cases(spark, source, "regression"), [MODEL], *OUTCOMES, relative=False)
+
+
+def percentage_error_density(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the density of each price model's errors as shares of the actual price, within each residual band."""
+    return diagnostics.error_density(_cases(spark, source, "regression"), [MODEL], *OUTCOMES, relative=True)
 
 
 def residual_index_by_feature(spark: SparkSession, source: Source) -> DataFrame:

@@ -34,5 +34,9 @@ class Artifact:
         """The notes of the current version."""
         return self._current()["notes"]
 
+    def version(self) -> str | None:
+        """The name of the current version, if one has been saved."""
+        return self._current()["version"] if filesystem.exists(self.spark, f"{self.folder}/current.json") else None
+
     def _current(self) -> dict[str, Any]:
         return filesystem.read_json(self.spark, f"{self.folder}/current.json")

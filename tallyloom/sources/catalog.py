@@ -8,7 +8,8 @@ from functools import partial
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.choices import require_choice
@@ -20,6 +21,7 @@ from tallyloom.sources.tables import register_table
 
 _PLACEHOLDER = re.compile(r"\{(\w*)\}")
 _PARTITION_FOLDERS = re.compile(r"(/(\w+)=\{\2\})+$")
+_SIZE_FILE = "_size.json"
 
 
 @dataclass(frozen=True)
@@ -122,10 +124,19 @@ class Catalog:
         """Store ``df`` at the path that ``arguments`` select, replacing that path only, and read it back."""
         dataset = self._writable(key)
         path = self._locate(dataset, dataset.uri, arguments)
-        rows = df.drop(*dataset.partition_columns)
-        write_table(rows, path, dataset.save)
+        rows, written = df.drop(*dataset.partition_columns), Observation()
+        write_table(rows.observe(written, F.count("*").alias("n_rows")), path, dataset.save)
+        filesystem.write_json(self._spark, f"{path}/{_SIZE_FILE}", written.get)
         return read_table(self._spark, filesystem.literal(path), rows.schema, dataset.load)
 
+    def n_rows(self, key: str, **arguments: Any) -> int:
+        """The rows of a stored dataset: as its ``save`` counted them, or else by reading it."""
+        dataset = self.dataset(key)
+        record = f"{self._locate(dataset, dataset.uri, arguments)}/{_SIZE_FILE}"
+        if filesystem.exists(self._spark, record):
+            return filesystem.read_json(self._spark, record)["n_rows"]
+        return self.load(key, **arguments).count()
+
     def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``save`` several datasets side by side."""
         saves = [partial(self.save, df, key) for key, df in tables.items()]

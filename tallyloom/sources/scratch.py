@@ -6,6 +6,8 @@ They live under ``spark.checkpoint.dir``, a folder that every node of the cluste
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +51,17 @@ def materialize(df: DataFrame) -> DataFrame:
     path = temporary_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once for the passes inside a ``with`` block, and free it afterwards.
+
+    The rows stay on the executors, by column. Their lineage is kept, so what an executor loses is recomputed.
+    """
+    df.persist()
+    try:
+        df.count()
+        yield df
+    finally:
+        df.unpersist()

@@ -15,6 +15,8 @@ from tallyloom.plans.statements import statement
 
 def sample_folder(scale: str = "sf0.001") -> str:
     """The folder of sample tables of the given size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample folders sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

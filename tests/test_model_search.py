@@ -1,10 +1,12 @@
 """Tuning, automatic model selection and Shapley values of trees."""
 
 import math
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyloom.models.search import Study, cross_validate
 from tallyloom.models.tree_shap import contribution_table, with_contributions
 from tallyloom.models.trees import PooledBoosting, boosted_trees, random_forest, training_set
 from tallyloom.plans.housing import models as housing
-from tallyloom.plans.passengers.models import automl_leaderboard, automl_prep_data
+from tallyloom.plans.passengers.models import automl_prep_data, automl_score_passengers, score_passengers
 from tallyloom.project import Config, Project
 from tests.support import assert_same_rows, frame, query, sample_folder
 
@@ -61,15 +63,63 @@ def test_prepared_passengers_are_filled_from_the_train_rows(spark, data):
         assert prepared[name].equals(raw[name].fillna(known.mode().min() if known.dtype == object else known.median()))
 
 
-def test_the_best_classifier_keeps_up_with_a_simple_rule(spark, tmp_path):
-    config = Config(sample_folder("sf0.01"), str(tmp_path))
-    board, prepared = frame(automl_leaderboard(spark, config), "place"), frame(automl_prep_data(spark, config))
+@pytest.fixture(scope="module")
+def survival_search(spark, tmp_path_factory) -> Project:
+    project = Project(spark, Config(sample_folder("sf0.01"), str(tmp_path_factory.mktemp("search"))))
+    automl_score_passengers(spark, project.config)
+    return project
+
+
+def test_the_best_classifier_keeps_up_with_a_simple_rule(spark, survival_search):
+    config, report = survival_search.config, survival_search.report("model_search/survival")
+    board, prepared = frame(report["leaderboard"], "place"), frame(automl_prep_data(spark, config))
     is_test = prepared["data_split"] == "test"
     rule = prepared["survived"].mask(is_test).groupby([prepared["sex"], prepared["travel_class"]]).transform("mean")
     assert list(board.index) == [1, 2, 3, 4, 5] and board["cv_accuracy"].is_monotonic_decreasing
     assert not board.duplicated(["model_family", "settings"]).any() and set(board["n_test"]) == {is_test.sum()}
     assert board.loc[1, "test_accuracy"] >= ((rule > 0.5) == prepared["survived"])[is_test].mean() - 0.02
-    assert Project(spark, config).report("model_search/survival").notes["metric"] == "accuracy"
+    assert {"metric": "accuracy", "seed": 0, "hashed_levels": 16}.items() <= report.notes.items()
+
+
+def test_the_stored_winner_scores_every_passenger_as_it_did_in_the_search(spark, survival_search):
+    scored = frame(survival_search.catalog.load("score/passengers/output"), "passenger_id")
+    splits = frame(automl_prep_data(spark, survival_search.config), "passenger_id")["data_split"]
+    assert len(scored) == survival_search.catalog.load("raw/passengers").count() > len(splits)
+    assert scored["data_split"].equals(splits.reindex(scored.index, fill_value="unlabelled"))
+    assert scored["probability"].between(0, 1).all()
+    first = survival_search.report("model_search/survival")["leaderboard"].where("place = 1").first()
+    accuracy = scored.query("data_split == 'test'").eval("predicted == survived").mean()
+    assert accuracy == pytest.approx(first.test_accuracy)
+    _, one_hot, *_ = survival_search.artifact("model_search/survival").load(PipelineModel).stages
+    assert one_hot.sources.count("cabin") == 8 + 16
+
+
+@pytest.mark.parametrize("score", [score_passengers, housing.score_blocks])
+def test_scoring_without_a_stored_model_fails_clearly(spark, config, score):
+    with pytest.raises(FileNotFoundError, match="run the job that writes it first"):
+        score(Project(spark, config))
+
+
+def test_stored_housing_models_score_as_in_their_trials_and_beat_the_mean(spark, config):
+    studies = {name: {"n_trials": 2, "ranges": {"max_depth": [3, 5]}} for name in ("forest", "boosting")}
+    project = Project(spark, replace(config, overrides={"tuning_catalog": {"studies": studies}}))
+    scored = frame(housing.score_housing_model(spark, project.config), "model_name", "row_id")
+    report, values = project.report("housing_scores"), frame(project.catalog.load("train/housing/target"))
+    metrics, mean = frame(report["metrics"], "model_name", "data_split"), values.where(np.isfinite).iloc[:, 1].mean()
+    for name, study_name in housing.STUDY_OF_MODEL.items():
+        own, notes = scored.loc[name], project.artifact(f"tuning/house_value_{study_name}").notes()
+        assert len(own) == project.catalog.n_rows("test/housing/target") and np.isfinite(own["yhat"]).all()
+        assert metrics.loc[(name, "train"), "r2"] == pytest.approx(notes["best_trial"]["r2"])
+        assert metrics.loc[(name, "test"), "mae"] == pytest.approx((own["yhat"] - own["actual"]).abs().mean())
+        assert metrics.loc[(name, "test"), "mae"] < (own["actual"] - mean).abs().mean()
+    np.testing.assert_allclose(frame(report["importances"]).groupby("model_name")["importance"].sum(), [1, 1])
+    assert set(frame(report["relative_error_density"])["model_name"]) == {"forest", "boosted"}
+
+
+def test_only_its_settings_limit_a_tree(spark):
+    noise = spark.range(12_000).withColumn("y", F.hash("id"))
+    rows, _ = training_set(noise, F.array(*[F.col("id") % n for n in (2, 3, 5, 7, 11, 13)]), "y", ["id"])
+    assert random_forest(max_depth=22, max_features=6, n_estimators=1).fit(rows).totalNumNodes > 2 * 2000
 
 
 def test_the_best_regression_model_explains_held_out_blocks(spark):

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tallyloom.features.selection import select_by_model
 from tallyloom.operators import partitioning
 
 
@@ -17,3 +18,12 @@ def test_placement_ignores_the_earlier_layout(spark):
     layouts = spark.range(100), spark.range(100).repartition(3).sortWithinPartitions(F.desc("id"))
     first, second = (partitioning.place_by_id(rows, ["id"], 50_000).collect() for rows in layouts)
     assert first == second
+
+
+def test_importances_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    a, b = F.sin("id"), F.cos(F.col("id") * 7.7)
+    rows, rankings = spark.range(80_000).withColumns({"a": a, "b": b, "y": a * b + a}), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rankings.append(select_by_model(rows.repartition(cores), ["a", "b"], "y", ["id"]).collect())
+    assert rankings[0] == rankings[1]

@@ -14,7 +14,7 @@ from tallyloom.operators.profiling import numeric_profile
 from tallyloom.operators.views import View
 from tallyloom.plans.housing.exploration import density_curves
 from tallyloom.plans.orders import profile
-from tallyloom.plans.predictions.evaluation import error_density_by_feature, residual_density
+from tallyloom.plans.predictions.evaluation import error_density_by_feature, percentage_error_density, residual_density
 from tallyloom.plans.ratings.exploration import explore_filtered_means, ratings_fingerprint
 from tallyloom.project import Project
 from tests.support import assert_same_rows, frame, mapping, sample_folder, stated
@@ -37,9 +37,11 @@ def test_housing_densities(spark, data):
 def test_error_densities(spark, data):
     cases = frame(stated(data, "judged_cases")).query("task != 'multiclass'")
     cases = cases.assign(outcome=cases["flag"].where(cases["task"] == "regression", cases["cell"]))
+    priced = cases.query("task == 'regression' and actuals > 0")
     plans = [
         (error_density_by_feature, cases, ["task", "model_name", "outcome"], "unit_cost"),
         (residual_density, cases.query("task == 'regression'").eval("ae = abs(miss)"), ["model_name", "band"], "ae"),
+        (percentage_error_density, priced.eval("ape = abs(miss) / actuals"), ["model_name", "band"], "ape"),
     ]
     for plan, rows, keys, measure in plans:
         curves = frame(plan(spark, data), *keys, "point_no")

@@ -32,6 +32,16 @@ def test_stratified_split_is_exact_and_ignores_layout(spark, monkeypatch, max_th
     assert_same_rows(first, second)
 
 
+def test_one_stratum_more_than_fit_the_plan_moves_at_most_one_row_of_any_other(spark):
+    stratum = F.least(F.floor(F.col("id") / 13), F.lit(splits.MAX_THRESHOLDS))
+    before, after = (
+        set(frame(splits.random_split(spark.range(n), ["id"], 0.2, 0, stratum).where("data_split = 'test'"))["id"])
+        for n in (13 * splits.MAX_THRESHOLDS, 13 * splits.MAX_THRESHOLDS + 1)
+    )
+    moved = [no // 13 for no in before ^ after]
+    assert len(after) == len(before) + 1 and len(moved) == len(set(moved))
+
+
 @pytest.mark.parametrize(("n_rows", "n_drawn"), [(0, 0), (4, 0), (25, 2), (35, 4)])
 def test_sample_size_is_rounded_half_to_even(spark, n_rows, n_drawn):
     assert splits.sample_exact(spark.range(n_rows), ["id"], 0.1, seed=0).count() == n_drawn
