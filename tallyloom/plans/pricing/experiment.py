@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping
 from functools import partial
+from itertools import combinations
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,30 @@ from tallyloom.evaluation.regression import error_measures
 from tallyloom.features.step import Fit
 from tallyloom.models.collinearity import eliminate_collinear
 from tallyloom.models.linear import LinearModel
-from tallyloom.models.moments import column_moments
+from tallyloom.models.moments import Moments, column_moments
 from tallyloom.models.search import cross_validate, grid_points
 from tallyloom.models.tree_shap import contribution_table, with_contributions
 from tallyloom.models.trees import PooledBoosting, feature_importances
-from tallyloom.operators.association import correlation_table
+from tallyloom.operators.association import HIGH_CORRELATION
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.operators.splits import SPLIT, TRAIN, in_split
 from tallyloom.plans.pricing.cleaning import PRICE
-from tallyloom.plans.pricing.modelling import FEATURES
+from tallyloom.plans.pricing.modelling import FEATURES, FEATURES_ARTIFACT, encoded_sales
 from tallyloom.plans.pricing.runs import fit_price_features
 from tallyloom.project import Project, Source
 from tallyloom.session import concurrently
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import materialize
 
+BOOSTED_ARTIFACT = "price_boosted"
+
 
 def price_model_experiment(spark: SparkSession, source: Source) -> DataFrame:
     """Compare a linear price model without collinear features with boosted trees, on train and test rows.
 
     ``baseline_mae`` is the error of always predicting the mean train price. The report ``price_experiment``
-    also holds the strong correlations, the kept features, the grid's scores, importances and all predictions.
+    also holds the strong correlations, the kept features, the grid's scores, importances and all predictions,
+    with the settings as its notes. The boosted model is kept as the artifact ``price_boosted``.
     """
     project = Project(spark, source)
     settings = project.config.section("tuning_catalog")["price_boosting"]
@@ -43,7 +47,7 @@ def price_model_experiment(spark: SparkSession, source: Source) -> DataFrame:
     dropped = [step.dropped for step in eliminate_collinear(moments.select(FEATURES))]
     kept = [name for name in moments.select(FEATURES).varying if name not in dropped]
     linear = LinearModel.least_squares(moments.select([*kept, PRICE]))
-    boosted, grid_scores = _search_boosted(train, settings)
+    boosted, grid_scores = _search_boosted(project, train, settings)
 
     columns = ["row_id", SPLIT, PRICE, "yhat"]
     scored = {
@@ -59,30 +63,51 @@ def price_model_experiment(spark: SparkSession, source: Source) -> DataFrame:
     tables = {
         "comparison": comparison,
         "predictions": predictions,
-        "strong_correlations": correlation_table(train, FEATURES).where("is_high"),
+        "strong_correlations": _strong_correlations(spark, moments.select(sorted(FEATURES))),
         "kept_features": linear.coefficients(spark).where(F.col("term").isin(kept)),
         "grid_scores": grid_scores,
         "importances": feature_importances(spark, boosted.ensemble, settings["features"]),
     }
-    return project.write_report("price_experiment", tables)["comparison"]
+    return project.write_report("price_experiment", tables, settings)["comparison"]
 
 
 def tree_shap_values(spark: SparkSession, source: Source) -> DataFrame:
     """Explain every sales line's boosted price prediction by one exact Shapley contribution per feature.
 
     A line's contributions add up to its ``prediction`` minus ``base_value``. ``importance`` and ``place`` rank
-    the features by their mean absolute contribution. The model has the first settings of the configured grid.
+    the features by their mean absolute contribution. If the work folder holds a boosted model of its current
+    features, that one is explained. Otherwise one with the first settings of the grid is fitted and stored.
     """
     project = Project(spark, source)
-    settings = project.config.section("tuning_catalog")["price_boosting"]
-    sales, features = materialize(fit_price_features(spark, project.config)), settings["features"]
-    model = PooledBoosting.fit(sales.where(in_split(TRAIN)), features, PRICE, **grid_points(settings["grid"])[0])
+    artifact = project.artifact(BOOSTED_ARTIFACT)
+    if artifact.version() and artifact.notes()["features_version"] == project.artifact(FEATURES_ARTIFACT).version():
+        sales = materialize(encoded_sales(project))
+    else:
+        settings = project.config.section("tuning_catalog")["price_boosting"]
+        sales, point = materialize(fit_price_features(spark, project.config)), grid_points(settings["grid"])[0]
+        fitted = PooledBoosting.fit(sales.where(in_split(TRAIN)), settings["features"], PRICE, **point)
+        _store_boosted(project, fitted, point)
+    model = artifact.load(PooledBoosting)
+    features = list(model.binning.cuts)
     explained = model.per_cell(sales, partial(with_contributions, model.ensemble))
     return contribution_table(explained, features, keep=["row_id", SPLIT])
 
 
-def _search_boosted(train: DataFrame, settings: Mapping[str, Any]) -> tuple[PooledBoosting, DataFrame]:
-    """The best point of the grid fitted on all train rows, and every point's cross-validated error."""
+def _store_boosted(project: Project, model: PooledBoosting, settings: Mapping[str, Any]) -> None:
+    notes = {"settings": settings, "features_version": project.artifact(FEATURES_ARTIFACT).version()}
+    project.artifact(BOOSTED_ARTIFACT).save(model, notes)
+
+
+def _strong_correlations(spark: SparkSession, moments: Moments) -> DataFrame:
+    places, correlation = combinations(enumerate(moments.names), 2), moments.correlation
+    pairs = [(a, b, correlation[i, j]) for (i, a), (j, b) in places if abs(correlation[i, j]) > HIGH_CORRELATION]
+    return local_table(spark, pairs, "column_a string, column_b string, correlation double")
+
+
+def _search_boosted(
+    project: Project, train: DataFrame, settings: Mapping[str, Any]
+) -> tuple[PooledBoosting, DataFrame]:
+    """The best point of the grid, fitted on all train rows and stored, and every point's cross-validated error."""
     spark, points = train.sparkSession, grid_points(settings["grid"])
     estimators = [Fit(PooledBoosting.fit, settings["features"], PRICE, **point) for point in points]
 
@@ -96,4 +121,5 @@ def _search_boosted(train: DataFrame, settings: Mapping[str, Any]) -> tuple[Pool
     else:
         errors = validate()
         model = estimators[errors.index(min(errors))].fit(train)
+    _store_boosted(project, model, points[errors.index(min(errors))])
     return model, local_table(spark, zip(map(json.dumps, points), errors), "settings string, cv_rmse double")

@@ -8,12 +8,13 @@ import pytest
 
 from tallyloom import cli
 from tallyloom.jobs import JobCatalog
+from tallyloom.models.trees import PooledBoosting
 from tallyloom.plans.pricing.experiment import price_model_experiment, tree_shap_values
 from tallyloom.plans.pricing.modelling import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 from tallyloom.plans.pricing.runs import PRICING_JOBS
 from tallyloom.project import Config, Project
 from tallyloom.session import concurrently
-from tests.support import assert_same_rows, frame, mapping, stated
+from tests.support import assert_same_rows, frame, mapping, query, stated
 from tests.test_splits import assert_stratified
 
 
@@ -43,6 +44,13 @@ def test_features_are_stored_apart_from_the_target(project, results):
     assert sizes == {name: results[name].num_rows for name in ("orders", "product", "sales")}
 
 
+def test_every_order_line_is_stored_as_either_cleaned_or_rejected(project, results, data):
+    rejected = frame(project.catalog.load("rejected/orders"))
+    stored = [*rejected["row_id"], *results["orders"]["row_id"].to_pylist()]
+    assert sorted(stored) == sorted(query(data, "FROM order_ledger")["row_id"].to_pylist())
+    assert set(rejected.query("ledger_date == '29/02/2023'")["failing_column"]) == {"ledger_date"}
+
+
 def test_features_are_fitted_on_train_rows_only(results, data):
     encoded, sales = frame(results["transform-features"], "row_id"), frame(stated(data, "priced_sales"), "row_id")
     is_train = frame(results["train-test"], "row_id")["data_split"] == "train"
@@ -110,16 +118,16 @@ def test_command_line_lists_and_runs(spark, data, tmp_path, capsys):
 
 @pytest.fixture(scope="module")
 def boosted(spark, data, tmp_path_factory):
-    """The experiment's report and the Shapley values, for an ensemble that is small enough to fit quickly."""
+    """The experiment's report, separately fitted Shapley values, and its settings, with a small ensemble."""
     config = Config(data, overrides={"tuning_catalog": {"price_boosting": {"grid": {"n_estimators": [8]}}}})
     experiment = replace(config, work_dir=str(tmp_path_factory.mktemp("experiment")))
     runs = [lambda: price_model_experiment(spark, experiment), lambda: frame(tree_shap_values(spark, config))]
     _, shapley_values = concurrently(spark, runs)
-    return Project(spark, experiment).report("price_experiment"), shapley_values
+    return Project(spark, experiment).report("price_experiment"), shapley_values, experiment
 
 
 def test_both_experiment_models_beat_the_mean(boosted):
-    report, _ = boosted
+    report, *_ = boosted
     comparison = frame(report["comparison"], "model_name", "data_split")
     predictions = frame(report["predictions"], "model_name", "data_split")
     errors = (predictions["yhat"] - predictions["unit_price"]).abs().groupby(level=[0, 1]).mean()
@@ -130,10 +138,32 @@ def test_both_experiment_models_beat_the_mean(boosted):
 
 
 def test_shapley_values_add_up_to_the_boosted_prediction(boosted):
-    report, values = boosted
+    report, values, _ = boosted
     predicted = frame(report["predictions"].where("model_name = 'boosted'"), "row_id")["yhat"]
     lines = values.groupby("row_id")
     np.testing.assert_allclose(lines["contribution"].sum() + lines["base_value"].first(), predicted)
     features = values.assign(size=values["contribution"].abs()).groupby("place")[["size", "importance"]].mean()
     np.testing.assert_allclose(features["size"], features["importance"])
     assert features["importance"].is_monotonic_decreasing
+
+
+def test_a_stored_boosted_model_is_explained_without_another_fit(spark, boosted, monkeypatch):
+    report, _, experiment = boosted
+    monkeypatch.delattr(PooledBoosting, "fit")
+    explained = frame(tree_shap_values(spark, experiment)).groupby("row_id")["prediction"].first()
+    predicted = frame(report["predictions"].where("model_name = 'boosted'"), "row_id")["yhat"]
+    np.testing.assert_allclose(explained, predicted)
+    assert report.notes["grid"]["max_bins"] == [64]
+
+
+def test_experiment_reports_the_strong_correlations_and_the_features_kept(boosted, results):
+    report, *_ = boosted
+    correlations = frame(results["transform-features"]).query("data_split == 'train'")[FEATURES].corr()
+    strong = {(a, b): value for (a, b), value in correlations.stack().items() if a < b and abs(value) > 0.6}
+    found = frame(report["strong_correlations"], "column_a", "column_b")["correlation"].to_dict()
+    assert strong and found == pytest.approx(strong)
+
+    kept = list(FEATURES)
+    while (inflation := np.diag(np.linalg.inv(correlations.loc[kept, kept]))).max() > 15:
+        del kept[inflation.argmax()]
+    assert sorted(frame(report["kept_features"])["term"]) == sorted(kept)
