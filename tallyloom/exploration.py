@@ -1,20 +1,23 @@
-"""The chapters of an exploration report on any table. Each is a set of tables for ``Report.write``."""
+"""The chapters of an exploration report on any table. Each is a set of tables for ``Report.write``.
+
+The tables each make passes of their own, so write a large report inside ``cached`` to read its source only once.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.features.selection import select_by_model
+from tallyloom.features.selection import driver_importances
 from tallyloom.functions.aggregates import mean, pearson, sample_std
 from tallyloom.functions.columns import categorical_columns, col, numeric_columns
-from tallyloom.functions.missing import MISSING_MARKERS, number
+from tallyloom.functions.missing import MISSING_MARKERS, blank_missing, number
 from tallyloom.models.collinearity import principal_components
 from tallyloom.operators import association, distributions, health, profiling
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.outliers import SIGMAS
+from tallyloom.operators.outliers import SIGMAS, zscore_outliers
 from tallyloom.operators.quantiles import MEDIAN, quantile_of_ranked, ranked_value_counts
-from tallyloom.operators.reshape import long_numbers, union_labelled
+from tallyloom.operators.reshape import long_numbers, union_labelled, unpivot
 from tallyloom.session import concurrently
 from tallyloom.sources.reports import Tables
 from tallyloom.sources.scratch import checkpoint
@@ -54,25 +57,36 @@ def interaction_tables(df: DataFrame) -> Tables:
     }
 
 
-def key_driver_scores(df: DataFrame, target: str) -> DataFrame:
+def key_driver_scores(df: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
     """Each column's ``association`` with a numeric target: its correlation, or for text its correlation ratio."""
-    numeric = association.target_correlation(df, numeric_columns(df), target)
-    text = association.correlation_ratio(df, categorical_columns(df), target, unlabelled_in_total=False)
+    numeric = association.target_correlation(df, numeric_columns(df, by), target, by)
+    text = association.correlation_ratio(df, categorical_columns(df, by), target, unlabelled_in_total=False, by=by)
     scores = {
-        "numeric": numeric.select("column_name", F.col("correlation").alias("association")),
-        "text": text.select("column_name", F.col("eta").alias("association")),
+        "numeric": numeric.select(*by, "column_name", F.col("correlation").alias("association")),
+        "text": text.select(*by, "column_name", F.col("eta").alias("association")),
     }
     return union_labelled(scores, "kind")
 
 
-def key_driver_tables(df: DataFrame, target: str, ids: Sequence[str]) -> Tables:
-    """A thorough look at what moves a numeric target: three kinds of scores, and each feature plotted against it."""
+def key_driver_tables(df: DataFrame, target: str, ids: Sequence[str], classes: bool = False) -> Tables:
+    """A thorough look at what moves a target: scores of numbers and text alike, and each feature plotted against it.
+
+    The target is a number, or with ``classes`` a class. Classes get ``associations`` only if they are numbered.
+    """
     features = df.drop(*ids)
-    numeric, categorical = numeric_columns(features, [target]), categorical_columns(features)
-    return {
-        "associations": lambda: key_driver_scores(features, target),
-        "information_gains": lambda: association.information_gain(df, numeric, target),
-        "model_importances": lambda: select_by_model(df, numeric, target, ids),
+    numeric, categorical = numeric_columns(features, [target]), categorical_columns(features, [target])
+    tables = {
+        "information_gains": lambda: association.adjusted_gains(df, [*numeric, *categorical], target, classes),
+        "model_importances": lambda: driver_importances(df, target, ids, classes),
+    }
+    if target in numeric_columns(df):
+        tables["associations"] = lambda: key_driver_scores(features, target)
+    if classes:
+        return tables | {
+            "boxes": lambda: distributions.class_boxes(df, numeric, target),
+            "class_level_counts": lambda: profiling.level_counts(df, categorical, by=[target]),
+        }
+    return tables | {
         "scatter_grids": lambda: distributions.scatter_grid(df, numeric, target),
         "boxes": lambda: distributions.box_statistics(df, categorical, target),
     }
@@ -89,6 +103,29 @@ def exploration_tables(df: DataFrame, target: str, ids: Sequence[str] = ()) -> T
     }
 
 
+def segment_tables(df: DataFrame, by: Sequence[str], target: str, markers: Sequence[str] = MISSING_MARKERS) -> Tables:
+    """Health, features, interactions and key-driver scores of every segment, each from the segment's own rows.
+
+    A segment is a combination of values of ``by``, as stored. Any one of them may hold a large share of the rows.
+    """
+    rows, keys = blank_missing(df, markers, exclude=by), [*by, "column_name"]
+    numeric, categorical = numeric_columns(df, by), categorical_columns(df, by)
+    gaps = {name: col(name).isNull() for name in df.columns if name not in by}
+    cells = unpivot(rows, by, gaps, "column_name", "is_missing").groupBy(*keys)
+    n_outliers = F.count("*").alias("n_outliers")
+    return {
+        "health": lambda: health.row_health(df, markers, by),
+        "missing_values": cells.agg(F.count_if("is_missing").alias("n_missing")),
+        "outliers": lambda: zscore_outliers(rows, numeric, by, by).groupBy(*keys).agg(n_outliers),
+        "numeric_profile": lambda: profiling.numeric_profile(rows, numeric, by),
+        "densities": lambda: distributions.kernel_density(long_numbers(rows, numeric, by), keys, "value", points=25),
+        "normality": profiling.normality(rows, numeric, by),
+        "top_levels": profiling.top_levels(rows, categorical, by=by),
+        "correlation_and_covariance": association.correlation_table(rows, numeric, by=by),
+        "key_drivers": lambda: key_driver_scores(rows, target, by),
+    }
+
+
 def segment_summary(df: DataFrame, segment: str, columns: Sequence[str], target: str) -> DataFrame:
     """Per non-null segment and numeric column: size, gaps, moments, median, outliers and target correlation."""
     rows = df.where(col(segment).isNotNull()).withColumn("_target", number(target))

@@ -39,9 +39,9 @@ def all_finite(names: Iterable[str]) -> Column:
     return all_of(is_finite(col(name)) for name in names)
 
 
-def blank_missing(df: DataFrame, markers: Sequence[str] = ()) -> DataFrame:
-    """Turn NaN, infinities and text exactly equal to one of ``markers`` into null, in every column."""
-    blanked = {name: finite(col(name)) for name in columns_of_type(df, FLOAT_TYPES)}
+def blank_missing(df: DataFrame, markers: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
+    """Turn NaN, infinities and text exactly equal to one of ``markers`` into null, in all columns but ``exclude``."""
+    blanked = {name: finite(col(name)) for name in columns_of_type(df, FLOAT_TYPES, exclude)}
     if literals := [F.lit(marker) for marker in markers]:
-        blanked |= {name: F.when(~col(name).isin(literals), col(name)) for name in text_columns(df)}
+        blanked |= {name: F.when(~col(name).isin(literals), col(name)) for name in text_columns(df, exclude)}
     return df.withColumns(blanked)

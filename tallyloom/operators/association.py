@@ -3,23 +3,31 @@
 from collections.abc import Sequence
 from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import mean, pair_count, pearson, sum_or_zero
 from tallyloom.functions.columns import col, cols, constant, named, numeric_columns
-from tallyloom.functions.missing import number
+from tallyloom.functions.missing import blank_missing, number
 from tallyloom.functions.numeric import cuts_below
 from tallyloom.operators.quantiles import column_quantiles, equal_shares, series_quantiles
-from tallyloom.operators.reshape import long_levels, long_numbers, numbered_values, stack
+from tallyloom.operators.reshape import for_every_column, long_levels, long_numbers, numbered_values, stack, union_all
+from tallyloom.sources.local import local_table
+from tallyloom.sources.scratch import checkpoint
 
 HIGH_CORRELATION = 0.6
 
 
 def correlation_table(
-    df: DataFrame, columns: Sequence[str], others: Sequence[str] | None = None, high: float = HIGH_CORRELATION
+    df: DataFrame,
+    columns: Sequence[str],
+    others: Sequence[str] | None = None,
+    high: float = HIGH_CORRELATION,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Sample covariance and correlation of each pair of ``columns``, or of each of them with each of ``others``."""
+    """Per group: sample covariance and correlation of each pair of ``columns``, or of each with each of ``others``."""
     pairs = list(combinations(sorted(columns), 2) if others is None else product(columns, others))
     if not pairs:
         raise ValueError("A correlation table needs at least two numeric columns")
@@ -28,10 +36,10 @@ def correlation_table(
     positions = constant([{"a": names.index(a), "b": names.index(b)} for a, b in pairs], "array<struct<a int, b int>>")
     x, y = F.col("x"), F.col("y")
     summary = (
-        df.select(F.array(*map(number, names)).alias("row"))
-        .select("row", F.inline(positions))
-        .selectExpr("a", "b", "row[a] AS x", "row[b] AS y")
-        .groupBy("a", "b")
+        df.select(*cols(by), F.array(*map(number, names)).alias("row"))
+        .select("*", F.inline(positions))
+        .withColumns({"x": F.expr("row[a]"), "y": F.expr("row[b]")})
+        .groupBy(*cols(by), "a", "b")
         .agg(
             pair_count(x, y).alias("n_pairs"),
             F.covar_samp(x, y).alias("covariance"),
@@ -40,6 +48,7 @@ def correlation_table(
     )
     labels, strength = constant(names, "array<string>"), F.abs("correlation")
     return summary.select(
+        *cols(by),
         labels[F.col("a")].alias("column_a"),
         labels[F.col("b")].alias("column_b"),
         "n_pairs",
@@ -55,13 +64,14 @@ def target_correlation(df: DataFrame, columns: Sequence[str], target: str, by: S
     values = long_numbers(df.withColumn("_target", number(target)), columns, [*by, "_target"])
     x, y = F.col("value"), F.col("_target")
     summaries = pair_count(x, y).alias("n_pairs"), pearson(x, y).alias("correlation")
-    return values.groupBy(*by, "column_name").agg(*summaries)
+    correlations = values.groupBy(*by, "column_name").agg(*summaries)
+    return correlations if by else for_every_column(correlations, columns, ["n_pairs"])
 
 
 def correlation_ratio(
-    df: DataFrame, columns: Sequence[str], target: str, unlabelled_in_total: bool = True
+    df: DataFrame, columns: Sequence[str], target: str, unlabelled_in_total: bool = True, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per categorical column: ``n_levels`` and ``eta``, the root of the share of variation between levels.
+    """Per group and categorical column: ``n_levels`` and ``eta``, the root of the share of variation between levels.
 
     Rows whose level is null explain nothing; ``unlabelled_in_total`` says whether they count as variation.
     """
@@ -69,7 +79,7 @@ def correlation_ratio(
     # Centring first lets plain sums stand in for deviations without losing digits.
     deviation = F.col("_target") - (rows.agg(mean(F.col("_target"))).first()[0] or 0.0)
     sums = {"n": F.count(deviation), "s": F.sum(deviation), "ss": F.sum(deviation * deviation)}
-    levels = long_levels(rows, columns, ["_target"]).groupBy("column_name", "level_value").agg(*named(sums))
+    levels = long_levels(rows, columns, [*by, "_target"]).groupBy(*by, "column_name", "level_value").agg(*named(sums))
 
     n, s, ss = cols(sums)
     labelled = F.col("level_value").isNotNull() & (n > 0)
@@ -80,7 +90,8 @@ def correlation_ratio(
     overall = total_ss - 2 * grand_mean * total_s + total_n * grand_mean**2
     explains = (F.count_if(labelled) > 1) & (between > 1e-12 * total_ss)
     eta = F.when(explains, F.sqrt(F.least(F.try_divide(between, overall), F.lit(1.0)))).otherwise(0.0)
-    return levels.groupBy("column_name").agg(F.count_if(labelled).alias("n_levels"), eta.alias("eta"))
+    ratios = levels.groupBy(*by, "column_name").agg(F.count_if(labelled).alias("n_levels"), eta.alias("eta"))
+    return ratios if by else for_every_column(ratios, columns, ["n_levels", "eta"])
 
 
 def weight_of_evidence(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -102,7 +113,9 @@ def weight_of_evidence(df: DataFrame, columns: Sequence[str], label: str) -> Dat
 def information_value(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Per categorical feature: how well its non-null levels separate the classes 0 and 1."""
     woe = F.when(F.col("level_value").isNotNull(), F.col("woe"))
-    evidence = weight_of_evidence(df, columns, label).groupBy("feature")
+    # A row without a level counts for nothing, but keeps its feature in the result if no row is labelled.
+    listed = local_table(df.sparkSession, zip(columns), "feature string").coalesce(1)
+    evidence = union_all([weight_of_evidence(df, columns, label), listed]).groupBy("feature")
     return evidence.agg(
         F.count("level_value").alias("n_levels"),
         F.count(woe).alias("n_levels_used"),
@@ -120,24 +133,57 @@ def information_gain(df: DataFrame, columns: Sequence[str], target: str, bins: i
     found = series_quantiles(sides, equal_shares(bins), interpolate=False)
     cuts = constant([found.get(no) for no in range(2 * len(columns))], "array<array<double>>")
     cells = [cuts_below(F.col(side), [cuts[no][k] for k in range(bins - 1)]).alias(side) for side, no in series.items()]
-    gains = _mutual_information(pairs.select("column_no", *cells), "column_no")
+    gains = _mutual_information(pairs.groupBy("column_no", *cells).count(), "column_no")
     names = constant(list(columns), "array<string>")
     return gains.select(names[F.col("column_no")].alias("column_name"), "information_gain")
 
 
-def class_information_gain(df: DataFrame, columns: Sequence[str], label: str, bins: int = 10) -> DataFrame:
-    """Per column: the bits that its levels, or a number's quantile bins, tell about a class label."""
-    rows = df.where(col(label).isNotNull())
-    numeric = numeric_columns(rows.select(*cols(columns)))
+def adjusted_gains(df: DataFrame, columns: Sequence[str], target: str, classes: bool, bins: int = 10) -> DataFrame:
+    """Per column of any type: its ``information_gain`` about the target in bits, and that gain beyond chance.
+
+    Numbers count by their quantile bin, as does the target unless it holds ``classes``, and null is a level too.
+    A column of many levels tells something even about a random target, so ``adjusted_gain`` takes away the exact
+    mean gain over all permutations of the target (Vinh, Epps and Bailey, 2010).
+    """
+    rows = blank_missing(df).where(col(target).isNotNull())
+    numeric = numeric_columns(rows.select(*cols(columns))) + ([] if classes else [target])
     cuts = column_quantiles(rows, numeric, equal_shares(bins), interpolate=False)
     binned = rows.withColumns({name: cuts_below(number(name), cuts.get(name, [])) for name in numeric})
-    cells = long_levels(binned, columns, [label]).toDF("y", "column_name", "x").dropna()
-    return _mutual_information(cells, "column_name")
-
-
-def _mutual_information(cells: DataFrame, key: str) -> DataFrame:
+    # Wrapped in an array, a null level isn't mistaken for a margin.
+    cells = long_levels(binned, columns, [target]).toDF("y", "column_name", "x").withColumn("x", F.array("x"))
+    counts = checkpoint(cells.groupBy("column_name", "x", "y").count())
+
+    def sizes(side: str) -> DataFrame:
+        margin = counts.groupBy("column_name", side).agg(F.sum("count").alias(f"{side}_rows"))
+        return margin.groupBy("column_name", f"{side}_rows").agg(F.count("*").alias(f"{side}_levels"))
+
+    # Levels of equal size expect the same, and n rows make fewer than sqrt(2 n) different sizes.
+    n_rows = (counts.agg(F.sum("count")).first()[0] or 0) // max(len(columns), 1)
+    expected = F.arrow_udf(lambda x, y: _chance_bits(x, y, n_rows), "double")("x_rows", "y_rows")
+    by_chance = sizes("x").join(sizes("y"), "column_name").withColumn("bits", expected).groupBy("column_name")
+    by_chance = by_chance.agg(F.sum(F.col("x_levels") * F.col("y_levels") * F.col("bits")).alias("bits"))
+    gains = _mutual_information(counts, "column_name").join(by_chance, "column_name")
+    gains = gains.withColumn("adjusted_gain", F.col("information_gain") - F.col("bits")).drop("bits")
+    return for_every_column(gains, columns, ["information_gain", "adjusted_gain"])
+
+
+def _chance_bits(level_rows: pa.Array, class_rows: pa.Array, n: int) -> pa.Array:
+    """What a level and a class of the given sizes add to the mutual information, on average over permutations."""
+    bits = []
+    for a, b in zip(level_rows.to_pylist(), class_rows.to_pylist()):
+        # Their overlap is hypergeometric. Beyond this reach of its mean, its chances vanish in a double.
+        usual = a * b / n
+        reach = 12 * (usual**0.5 + 2)
+        k = np.arange(max(0, a + b - n, int(usual - reach)), min(a, b, int(usual + reach)) + 1, dtype=float)
+        ratios = (a - k[:-1]) * (b - k[:-1]) / (k[1:] * (n - a - b + k[1:]))
+        log_chances = np.append(0.0, np.log(ratios).cumsum())
+        shares = k / n * np.log2(np.maximum(k, 1) / usual)
+        bits.append(np.average(shares, weights=np.exp(log_chances - log_chances.max())))
+    return pa.array(bits, pa.float64())
+
+
+def _mutual_information(counts: DataFrame, key: str) -> DataFrame:
     """Per key: H(x) + H(y) - H(x, y), from the counts of all pairs, of both margins and of the whole."""
-    counts = cells.groupBy(key, "x", "y").count()
     margins = counts.groupingSets([[key, "x", "y"], [key, "x"], [key, "y"], [key]], key, "x", "y")
     n, sign = F.col("n"), F.when(F.col("x").isNull() == F.col("y").isNull(), 1).otherwise(-1)
     bits = F.greatest(F.sum(sign * n * F.log2(n)) / F.max(n), F.lit(0.0))

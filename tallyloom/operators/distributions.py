@@ -119,8 +119,18 @@ def category_pair_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def box_statistics(df: DataFrame, columns: Sequence[str], measure: str) -> DataFrame:
     """Per categorical column and level: exact quartiles, whiskers and the outlier count of a measure."""
-    keys, value, n = ["column_name", "level_value"], F.col("_value"), F.col("n")
-    values = long_levels(df.withColumn("_value", number(measure)), columns, ["_value"]).dropna()
+    values = long_levels(df.withColumn("_value", number(measure)), columns, ["_value"])
+    return _boxes(values.dropna(), ["column_name", "level_value"])
+
+
+def class_boxes(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """The figures of ``box_statistics`` per numeric column and class."""
+    values = long_numbers(df, columns, [label]).toDF("class_value", "column_name", "_value")
+    return _boxes(values.dropna(), ["column_name", "class_value"])
+
+
+def _boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    value, n = F.col("_value"), F.col("n")
     quartiles = {name: quantile_of_ranked("_value", fraction) for name, fraction in QUARTILES.items()}
     counts = with_aggregates(ranked_value_counts(values, keys, "_value"), keys, quartiles)
     q1, q3 = F.col("q1"), F.col("q3")

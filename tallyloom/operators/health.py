@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tallyloom.functions.aggregates import sum_or_zero
 from tallyloom.functions.columns import col, cols, constant, numeric_columns, total
 from tallyloom.functions.missing import MISSING_MARKERS, blank_missing, is_finite
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.outliers import iqr_bounds, sigma_bounds
+from tallyloom.operators.reshape import union_all
 from tallyloom.session import concurrently
 from tallyloom.sources.local import local_table
+from tallyloom.sources.scratch import checkpoint
 
 
 def missing_values(df: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -92,14 +95,30 @@ def health_summary(
     """
     originals = find_duplicate_columns(df, markers) if originals is None else originals
     numeric = set(numeric_columns(df)) | {name for name in df.columns if "date" in name.lower()}
-    distinct = blank_missing(df, markers).groupBy(*cols(df.columns)).agg(F.count("*").alias("_copies"))
-    gaps = total(value.isNull().cast("int") for value in cols(df.columns))
-    n_rows = sum_or_zero(F.col("_copies"))
-    return distinct.agg(
-        n_rows.alias("n_rows"),
+    shares = row_health(df, markers)
+    return shares.select(
+        "n_rows",
         F.lit(len(df.columns)).alias("n_columns"),
         F.lit(len(numeric)).alias("numeric_columns"),
-        F.try_divide(F.sum(gaps * F.col("_copies")), n_rows * len(df.columns)).alias("missing_share"),
-        F.try_divide(n_rows - F.count("*"), n_rows).alias("duplicate_row_share"),
+        *shares.columns[1:],
         F.lit(len(originals)).alias("duplicate_columns"),
     )
+
+
+def row_health(df: DataFrame, markers: Sequence[str] = MISSING_MARKERS, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``n_rows`` and, over the other columns, the shares of missing cells and of repeated rows.
+
+    Only hashes are shuffled for all rows. Those whose hash repeats are then compared in full.
+    """
+    content = [name for name in df.columns if name not in by]
+    rows = blank_missing(df, markers, exclude=by).withColumn("_hash", F.xxhash64(*cols(df.columns)))
+    repeated = checkpoint(rows.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    copies = lookup(rows, repeated, ["_hash"], "left_semi").groupBy(*cols(df.columns))
+    copies = copies.agg((F.count("*") - 1).alias("_repeats")).select(*cols(by), "_repeats")
+    gaps = rows.select(*cols(by), total(value.isNull().cast("int") for value in cols(content)).alias("_gaps"))
+    n_rows = F.count("_gaps")
+    return union_all([gaps, copies]).groupBy(*cols(by)).agg(
+        n_rows.alias("n_rows"),
+        F.try_divide(F.sum("_gaps"), n_rows * len(content)).alias("missing_share"),
+        F.try_divide(sum_or_zero(F.col("_repeats")), n_rows).alias("duplicate_row_share"),
+    )

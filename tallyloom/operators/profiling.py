@@ -12,7 +12,7 @@ from tallyloom.functions.columns import FLOAT_TYPES, col, cols, columns_of_type,
 from tallyloom.functions.missing import blank_missing, number
 from tallyloom.operators.joins import join_on, with_totals
 from tallyloom.operators.quantiles import MEDIAN, column_quantiles, group_quantiles, small_group_quantiles
-from tallyloom.operators.reshape import long_levels, long_numbers, stack, unpivot
+from tallyloom.operators.reshape import for_every_column, long_levels, long_numbers, stack, unpivot
 from tallyloom.sources.local import collect_bounded, local_table
 from tallyloom.sources.scratch import checkpoint
 
@@ -124,11 +124,17 @@ def numeric_profile(
     else:
         quantiles = group_quantiles(values, keys, "value", PROFILE_QUANTILES)
     profile = join_on(values.groupBy(*keys).agg(*named(leading | trailing)), quantiles, keys, "left", null_safe=True)
-    return profile.select(*keys, *leading, *PROFILE_QUANTILES, *trailing)
+    profile = profile.select(*keys, *leading, *PROFILE_QUANTILES, *trailing)
+    return profile if by else for_every_column(profile, columns, ["n_values", "n_missing", "n_zero"])
 
 
-def categorical_profile(df: DataFrame, columns: Sequence[str], time: str | None = None) -> DataFrame:
-    """Per column: nulls, categories (null is one), all modes joined by '|' and, given ``time``, its span."""
+def categorical_profile(
+    df: DataFrame, columns: Sequence[str], time: str | None = None, list_modes: bool = True
+) -> DataFrame:
+    """Per column: nulls, categories (null is one), all modes joined by '|' and, given ``time``, its span.
+
+    In a column of unique values every value is a mode. There, turn off ``list_modes`` and use ``mode_rows``.
+    """
     span = {"min_date": F.min, "max_date": F.max} if time else {}
     levels = checkpoint(
         long_levels(df, columns, [time] if time else [])
@@ -143,12 +149,19 @@ def categorical_profile(df: DataFrame, columns: Sequence[str], time: str | None
         F.count("*").alias("n_categories"),
         *[extreme(F.when(known, F.col(name))).alias(name) for name, extreme in span.items()],
     )
-    highest = F.broadcast(levels.where(known).groupBy("column_name").agg(F.max(n).alias("n")))
-    modes = levels.where(known).join(highest, ["column_name", "n"]).groupBy("column_name")
+    profile = for_every_column(profile, columns, ["n_missing", "n_categories"])
+    if not list_modes:
+        return profile
+    modes = _most_frequent(levels.where(known), "n").groupBy("column_name")
     listed = modes.agg(F.array_join(F.sort_array(F.collect_list("level_value")), "|").alias("modes"))
     return profile.join(listed, "column_name", "left").select(*profile.columns[:4], "modes", *span)
 
 
+def mode_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each of every column's most frequent non-null levels, with its ``n_rows``."""
+    return _most_frequent(checkpoint(_count_levels(df, columns, ())), "n_rows")
+
+
 def column_modes(long: DataFrame, value: str) -> dict[str, Any]:
     """The most frequent non-null ``value`` of each ``column_name`` of an unpivoted table; the smallest on ties."""
     counts = long.where(F.col(value).isNotNull()).groupBy("column_name", value).count()
@@ -173,18 +186,23 @@ def top_levels(df: DataFrame, columns: Sequence[str], k: int = 10, by: Sequence[
     return join_on(leaders, totals, keys, "inner", True).select(*keys, "place", "level_value", "n_rows", share)
 
 
-def normality_ranking(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: skewness, excess kurtosis and the Jarque-Bera statistic; ``place`` 1 is the most normal."""
+def normality(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and column: skewness, excess kurtosis and the Jarque-Bera statistic."""
     value = F.col("value")
-    shapes = long_numbers(df, columns).groupBy("column_name")
+    shapes = long_numbers(df, columns, by).groupBy(*by, "column_name")
     shapes = shapes.agg(
         F.count(value).alias("n_values"),
         F.when(varies(value), F.skewness(value)).alias("skewness"),
         F.when(varies(value), F.kurtosis(value)).alias("excess_kurtosis"),
     )
     jarque_bera = F.col("n_values") / 6 * (F.col("skewness") ** 2 + F.col("excess_kurtosis") ** 2 / 4)
-    order = [F.asc_nulls_last("jarque_bera"), F.asc("column_name")]
-    return with_place(shapes.withColumn("jarque_bera", jarque_bera), order)
+    return shapes.withColumn("jarque_bera", jarque_bera)
+
+
+def normality_ranking(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's ``normality``; ``place`` 1 is the most normal."""
+    shapes = for_every_column(normality(df, columns), columns, ["n_values"])
+    return with_place(shapes, [F.asc_nulls_last("jarque_bera"), F.asc("column_name")])
 
 
 def with_place(per_column: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -194,6 +212,11 @@ def with_place(per_column: DataFrame, order: Sequence[Column]) -> DataFrame:
     return local_table(per_column.sparkSession, ranked, f"{per_column.schema.toDDL()}, place int")
 
 
+def _most_frequent(levels: DataFrame, count: str) -> DataFrame:
+    highest = F.broadcast(levels.groupBy("column_name").agg(F.max(count).alias(count)))
+    return levels.join(highest, ["column_name", count])
+
+
 def _count_levels(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     levels = long_levels(df, columns, by).where(F.col("level_value").isNotNull())
     return levels.groupBy(*by, "column_name", "level_value").agg(F.count("*").alias("n_rows"))

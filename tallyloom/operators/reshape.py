@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import col, cols
 from tallyloom.functions.dates import period_label
 from tallyloom.functions.missing import is_finite, number
+from tallyloom.sources.local import local_table
 
 
 def stack(df: DataFrame, keep: Iterable[str], rows: Iterable[Mapping[str, Any]]) -> DataFrame:
@@ -73,5 +74,11 @@ def overall_and_grouped(overall: DataFrame, grouped: DataFrame, group: str) -> D
     return union_labelled({"overall": ungrouped.select(*cols(grouped.columns)), group: as_text}, "scope")
 
 
+def for_every_column(summary: DataFrame, columns: Sequence[str], zeros: Sequence[str]) -> DataFrame:
+    """A summary with one row per ``column_name``, even of a table without rows; its ``zeros`` are then 0."""
+    names = local_table(summary.sparkSession, zip(columns), "column_name string")
+    return names.join(F.broadcast(summary), "column_name", "left").fillna(0, list(zeros))
+
+
 def _no_rows(df: DataFrame, keep: Sequence[str], types: Mapping[str, str]) -> DataFrame:
     return df.select(*cols(keep), *[F.lit(None).cast(t).alias(name) for name, t in types.items()]).limit(0)

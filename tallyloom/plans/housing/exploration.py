@@ -11,6 +11,7 @@ from tallyloom.operators import association, distributions, profiling
 from tallyloom.plans.housing import FEATURES, VALUE
 from tallyloom.project import Project, Source, load
 from tallyloom.sources.local import local_table
+from tallyloom.sources.scratch import cached
 
 
 def density_curves(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,8 +50,8 @@ def house_value_key_drivers(spark: SparkSession, source: Source) -> DataFrame:
     The report ``house_value_key_drivers`` also holds the scatter grids and box plots against house value.
     """
     project = Project(spark, source)
-    tables = key_driver_tables(project.catalog.load("raw/housing"), VALUE, ids=["row_id"])
-    report = project.write_report("house_value_key_drivers", tables)
+    with cached(project.catalog.load("raw/housing")) as blocks:
+        report = project.write_report("house_value_key_drivers", key_driver_tables(blocks, VALUE, ids=["row_id"]))
     importances = report["model_importances"].select(F.col("feature").alias("column_name"), "importance")
     scores = report["associations"].where(F.col("column_name") != VALUE)
     return scores.join(report["information_gains"], "column_name", "left").join(importances, "column_name", "left")

@@ -1,5 +1,7 @@
 """Is a new delivery of orders and products fit for use?"""
 
+from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from tallyloom.operators.reshape import union_labelled
 from tallyloom.operators.rules import check_rules, product_matches
 from tallyloom.project import Project, Source, load
 from tallyloom.session import concurrently
-from tallyloom.sources.scratch import checkpoint
+from tallyloom.sources.scratch import cached, checkpoint
 
 ORDERS, PRODUCTS = "order_ledger", "product_master"
 
@@ -28,7 +30,12 @@ def data_discovery_report(spark: SparkSession, source: Source) -> DataFrame:
     The report ``data_discovery`` holds the details: per-column summaries, rule checks and the SKUs in question.
     """
     project = Project(spark, source)
-    delivered = _delivered(project)
+    with ExitStack() as stack:
+        return _discover(project, {name: stack.enter_context(cached(df)) for name, df in _delivered(project).items()})
+
+
+def _discover(project: Project, delivered: Mapping[str, DataFrame]) -> DataFrame:
+    spark = project.spark
     presence = key_presence(*[blank_missing(df.select("sku"), MISSING_MARKERS) for df in delivered.values()])
     skus, *chapters = concurrently(
         spark, [partial(checkpoint, presence), *[partial(health_tables, df) for df in delivered.values()]]

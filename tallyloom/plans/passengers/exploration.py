@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.exploration import feature_tables, health_tables, interaction_tables, key_driver_tables
 from tallyloom.features.binning import WoeBinning
+from tallyloom.functions.columns import col, numeric_columns
 from tallyloom.operators import association
 from tallyloom.operators.distributions import class_histograms
 from tallyloom.operators.profiling import with_place
 from tallyloom.plans.passengers import LABEL
-from tallyloom.project import Source, load
+from tallyloom.project import Project, Source, load
+from tallyloom.sources.scratch import cached, checkpoint
 
 CATEGORIES = ["travel_class", "sex", "relatives", "cabin", "embarked", "ticket"]
 MEASURES = ["age", "fare"]
@@ -25,11 +28,43 @@ def weight_of_evidence_levels(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def class_feature_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank numeric and categorical features alike by the bits of information that they give about survival."""
+    """Rank numeric and categorical features alike by the bits that they tell about survival beyond chance."""
     features = [*MEASURES, "relatives", "travel_class", "sex", "cabin", "embarked"]
     labelled = load(spark, source, "raw/passengers").where(F.col(LABEL).isin(0, 1))
-    gains = association.class_information_gain(labelled, features, LABEL).withColumnRenamed("column_name", "feature")
-    return with_place(gains, [F.desc("information_gain"), F.asc("feature")])
+    gains = association.adjusted_gains(labelled, features, LABEL, classes=True)
+    return with_place(gains.withColumnRenamed("column_name", "feature"), [F.desc("adjusted_gain"), F.asc("feature")])
+
+
+def survival_exploration_report(
+    spark: SparkSession, source: Source, target: str = LABEL, classes: bool = True
+) -> DataFrame:
+    """Store the full report ``survival`` against a target, and return each feature's gaps and key-driver scores.
+
+    ``classes`` says whether the target is a class or a number. ``correlation`` is null for text.
+    """
+    project, ids = Project(spark, source), ["passenger_id"]
+    labelled = project.catalog.table("raw/passengers").where(F.col(LABEL).isin(0, 1)).drop("full_name", "ticket")
+    with cached(labelled) as rows:
+        features = rows.drop(*ids, target)
+        tables = {
+            **health_tables(rows.drop(*ids), markers=()),
+            **feature_tables(features),
+            **interaction_tables(features),
+            **key_driver_tables(rows, target, ids, classes),
+        }
+        report = project.write_report("survival", tables, {"target": target, "classes": classes})
+        numbered = rows.withColumn(target, col(target).try_cast("double"))
+        correlations = checkpoint(association.target_correlation(numbered, numeric_columns(features), target))
+    importances = report["model_importances"].select(F.col("feature").alias("column_name"), "importance")
+    kind = F.when(F.col("column_name").isin(numeric_columns(features)), "numeric").otherwise("text")
+    return (
+        report["information_gains"]
+        .join(importances, "column_name")
+        .join(report["missing_values"], "column_name")
+        .join(correlations, "column_name", "left")
+        .withColumns({"feature": F.col("column_name"), "kind": kind})
+        .select("feature", "kind", "n_missing", "correlation", "information_gain", "adjusted_gain", "importance")
+    )
 
 
 def woe_binning(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,10 +1,13 @@
 """The ratings as a table. Repeated airings count wherever they aren't the subject."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.choices import require_choice
-from tallyloom.exploration import exploration_tables, segment_summary
+from tallyloom.exploration import exploration_tables, segment_summary, segment_tables
 from tallyloom.functions.columns import numeric_columns, text_columns
 from tallyloom.functions.dates import iso_day
 from tallyloom.functions.missing import MISSING_MARKERS, blank_missing
@@ -14,6 +17,7 @@ from tallyloom.operators.fingerprint import fingerprint
 from tallyloom.operators.views import View
 from tallyloom.plans.ratings import RATING
 from tallyloom.project import Project, Source, load
+from tallyloom.sources.scratch import cached
 
 
 def load_ratings_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,8 +45,9 @@ def ratings_eda_report(spark: SparkSession, source: Source) -> DataFrame:
     ``association`` is a number's correlation with the rating, or a text's correlation ratio.
     """
     project = Project(spark, source)
-    airings, ids = blank_missing(project.catalog.table("raw/ratings"), MISSING_MARKERS), ["airing_id", "air_date"]
-    report = project.write_report("ratings", exploration_tables(airings, RATING, ids))
+    ids = ["airing_id", "air_date"]
+    with cached(blank_missing(project.catalog.table("raw/ratings"), MISSING_MARKERS)) as airings:
+        report = project.write_report("ratings", exploration_tables(airings, RATING, ids))
     is_text = F.col("data_type") == "string"
     return (
         report["variables"]
@@ -76,6 +81,28 @@ def ratings_segmented_eda(spark: SparkSession, source: Source) -> DataFrame:
     return project.write_report("ratings_by_channel", {"summaries": summaries, "top_levels": levels})["summaries"]
 
 
+def ratings_segment_health(
+    spark: SparkSession, source: Source, segments: Sequence[str] = ("channel", "channel_slot"), target: str = RATING
+) -> DataFrame:
+    """Store the full report ``ratings_by_segment``, and return each segment's health and its measures' correlations.
+
+    A segment is a combination of non-null values of ``segments``, by default a channel's time slot.
+    """
+    project, by = Project(spark, source), list(segments)
+    with cached(project.catalog.table("raw/ratings").drop("airing_id").dropna(subset=by)) as airings:
+        notes = {"segments": by, "target": target}
+        report = project.write_report("ratings_by_segment", segment_tables(airings, by, target), notes)
+
+    def correlation(a: str, b: str) -> Column:
+        is_pair = F.col("column_a").isin(a, b) & F.col("column_b").isin(a, b)
+        return F.max(F.when(is_pair, F.col("correlation"))).alias(f"corr_{a}_{b}")
+
+    pairs = combinations([target, *sorted(numeric_columns(airings, [*by, target]))], 2)
+    correlations = report["correlation_and_covariance"].groupBy(*by).agg(*[correlation(*pair) for pair in pairs])
+    outliers = report["outliers"].groupBy(*by).agg(F.sum("n_outliers").alias("n_outliers"))
+    return report["health"].join(outliers, by, "left").fillna(0, "n_outliers").join(correlations, by)
+
+
 def explore_filtered_means(spark: SparkSession, source: Source, view: str = "afternoon_films") -> DataFrame:
     """Run a saved view; by default, the daily mean rating and length of popular afternoon films per channel."""
     project = Project(spark, source)

@@ -10,15 +10,15 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from tallyloom.features import encoding
 from tallyloom.features.binning import Binning
-from tallyloom.features.encoding import OneHot, TargetEncoding
+from tallyloom.features.encoding import HashedOneHot, OneHot, TargetEncoding
 from tallyloom.features.numeric import Imputation, OutlierTreatment, Ratios, Scaling
 from tallyloom.features.selection import select_by_model
 from tallyloom.features.step import Fit
 from tallyloom.operators import joins
 from tallyloom.plans.housing.exploration import feature_selection_by_model, house_value_key_drivers
-from tallyloom.plans.housing.preparation import supervised_binning
+from tallyloom.plans.housing.preparation import housing_feature_prep, supervised_binning, with_income_band
+from tallyloom.project import Config, Project
 from tests.support import assert_same_rows, frame, mapping, stated
 
 SCHEMA = "x double, level string, y double"
@@ -58,14 +58,35 @@ def test_outlier_actions(train, new, action, expected):
 
 def test_unknown_levels_get_no_indicator(train, new):
     one_hot = OneHot.fit(train, ["level"])
-    assert one_hot.names == ["level_a", "level_b"]
+    assert mapping(one_hot.names, "position", "feature") == {0: "level_a", 1: "level_b"}
     assert values(one_hot.transform(new), "indicators") == [[0, 0], [0, 0], [0, 1]]
 
 
-def test_too_many_levels_for_indicators_are_refused(train, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 1)
-    with pytest.raises(ValueError, match="TargetEncoding"):
-        OneHot.fit(train, ["level"])
+def test_rare_and_unseen_levels_are_hashed_instead_of_dropped(spark):
+    level = F.when(F.col("id") < 100, "common").otherwise(F.col("id").cast("string"))
+    rows = spark.range(700).select("id", level.alias("level"))
+    one_hot = HashedOneHot.fit(rows.where("id < 600"), ["level"], own_levels=1, hashed_levels=8)
+    flags = np.array(values(one_hot.transform(rows).orderBy("id"), "indicators"))
+    assert one_hot.sources == ["level"] * 9
+    assert (flags.sum(axis=1) == 1).all() and flags[:100, 0].all() and flags[100:, 1:].any(axis=0).all()
+
+
+def test_thousands_of_zones_become_features_and_the_stored_pipeline_serves_new_blocks(spark, table, tmp_path):
+    rows = [(no, *[float(no + 1)] * 9, f"zone{no}") for no in range(2001)]
+    schema = Project(spark, str(tmp_path)).catalog.dataset("raw/housing").schema
+    table(rows, schema).write.parquet(f"{tmp_path}/housing_blocks.parquet")
+    config = Config(str(tmp_path), f"{tmp_path}/work")
+    own = mapping(housing_feature_prep(spark, config).where("row_id = 7"), "feature", "feature_value")
+    assert len(own) == 12 + 2001 and [name for name, value in own.items() if value == 1] == ["ocean_proximity_zone7"]
+
+    stored = Project(spark, config).artifact("housing_features").load(PipelineModel)
+    new = stored.transform(with_income_band(table([(0, None, *[8.0] * 8, "unseen")], schema))).first()
+    assert (new.east_km, new.north_km) == pytest.approx((0, own["north_km"])) and new.indicators == [0] * 2001
+
+
+def test_ratios_can_be_taken_off_again(train):
+    ratios = Ratios({"r": ("x", "y")})
+    assert_same_rows(ratios.inverse_transform(ratios.transform(train)), train)
 
 
 def test_target_encoding_is_the_same_whether_inlined_broadcast_or_shuffled(spark, monkeypatch):
@@ -127,6 +148,7 @@ def test_all_key_driver_scores_put_income_first(spark, data):
     scores = frame(house_value_key_drivers(spark, data), "column_name")
     assert set(scores.drop(columns="kind").idxmax()) == {"median_income"}
     assert scores.loc["ocean_proximity", "kind"] == "text" and 0 < scores.loc["ocean_proximity", "association"] < 1
+    assert (scores.loc["ocean_proximity", ["adjusted_gain", "importance"]] > 0).all()
 
 
 def test_a_forest_can_rank_features_by_a_class_label(spark):
