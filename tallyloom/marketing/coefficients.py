@@ -1,7 +1,7 @@
 """Coefficient tables: betas that all markets share, and each market's adjustments to them."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +16,17 @@ from tallyloom.sources.local import local_table
 GLOBAL_INTERCEPT = "global_intercept"
 
 
-def split_terms(table: DataFrame, group: str) -> DataFrame:
+def grouped_term(variable: Column, group: str) -> Column:
+    """The name of a variable's term in the row's group, which ``split_terms`` takes apart."""
+    return F.concat(variable, F.lit(f"_{group}['"), col(group), F.lit("']")).alias("term")
+
+
+def split_terms(table: DataFrame, group: str, values: Sequence[str] = ("beta",)) -> DataFrame:
     """Split each ``term`` of the form ``<variable>_<group>['<name>']``; another term has a null group."""
     pattern, term = rf"(?s)\A(.*?)_{re.escape(group)}\['(.*)'\]\z", F.col("term")
     variable, member = (F.when(term.rlike(pattern), F.regexp_extract(term, pattern, part)) for part in (1, 2))
-    return table.select(term, *named({"variable": F.coalesce(variable, term), group: member, "beta": number("beta")}))
+    numbers = {name: number(name) for name in values}
+    return table.select(term, *named({"variable": F.coalesce(variable, term), group: member, **numbers}))
 
 
 @dataclass(frozen=True)
@@ -48,8 +54,8 @@ class Coefficients:
         rows = [(GLOBAL_INTERCEPT if term == INTERCEPT else term, value) for term, value in self.shared.items()]
         tables = {"coefficients": local_table(spark, rows, "term string, beta double")}
         if self.adjustments is not None:
-            term = F.concat("term", F.lit(f"_{self.roles.group}['"), col(self.roles.group), F.lit("']"))
-            tables[f"{self.roles.group}_coefficients"] = self.adjustments.select(term.alias("term"), "beta")
+            term = grouped_term(F.col("term"), self.roles.group)
+            tables[f"{self.roles.group}_coefficients"] = self.adjustments.select(term, "beta")
         return tables
 
     def averaged(self) -> dict[str, float]:

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tallyloom.evaluation.regression import FULL, regression_metrics, with_full_split
 from tallyloom.features.numeric import Scaling
 from tallyloom.functions.columns import col, cols
+from tallyloom.functions.missing import all_finite
 from tallyloom.functions.numeric import guarded_log
 from tallyloom.marketing.coefficients import Coefficients, linear_predictor
+from tallyloom.marketing.panel import filled_drivers
+from tallyloom.marketing.priors import shared_sheet
 from tallyloom.marketing.settings import ModelSettings, PriorSettings, Roles
 from tallyloom.models.bayesian import Normal, Priors, fit_bayesian
 from tallyloom.models.lasso import fit_lasso
@@ -34,11 +37,11 @@ Estimates = tuple[Coefficients, dict[str, DataFrame], dict[str, Any]]
 def model_matrix(weeks: DataFrame, roles: Roles, settings: ModelSettings) -> DataFrame:
     """The rows as a model sees them: ``data_split``, ``fold``, scaled and logged variables, and ``target``.
 
-    Missing values count as 0. Scaling is fitted on the train rows, and the logarithm of zero or less is 0.
-    Units sold and revenue also stay as they are, for attribution.
+    Scaling is fitted on the train rows, and the logarithm of zero or less is 0. Units sold and revenue also stay
+    as they are, for attribution.
     """
     rows = weeks.select(*cols([*roles.keys, *roles.drivers, roles.target, roles.revenue]))
-    rows = _split(rows.withColumns({name: F.zeroifnull(col(name)) for name in roles.drivers}), roles, settings)
+    rows = split_weeks(filled_drivers(rows, roles) if settings.fill_drivers else rows, roles, settings)
     if settings.scale_range:
         scaling = Scaling.min_max(rows.where(in_split(TRAIN)), roles.continuous, *settings.scale_range)
         rows = scaling.transform(rows)
@@ -48,7 +51,12 @@ def model_matrix(weeks: DataFrame, roles: Roles, settings: ModelSettings) -> Dat
     return rows.withColumn(TARGET, units if settings.transformation == "linear" else guarded_log(1 + units))
 
 
-def _split(rows: DataFrame, roles: Roles, settings: ModelSettings) -> DataFrame:
+def split_weeks(weeks: DataFrame, roles: Roles, settings: ModelSettings) -> DataFrame:
+    """Add ``data_split`` and ``fold``. A missing driver is 0, or with ``fill_drivers`` leaves its row out."""
+    if settings.fill_drivers:
+        rows = weeks.where(all_finite(roles.drivers))
+    else:
+        rows = weeks.withColumns({name: F.zeroifnull(col(name)) for name in roles.drivers})
     if settings.split == "random":
         fold = F.pmod(random_order(roles.keys, settings.seed + 1), F.lit(settings.folds))
         split = random_split(materialize(rows), roles.keys, settings.test_share, settings.seed)
@@ -70,14 +78,21 @@ class MixModel:
 
     @classmethod
     def fit(
-        cls, weeks: DataFrame, roles: Roles, settings: ModelSettings, earlier: Coefficients | None = None
+        cls, weeks: DataFrame, roles: Roles, settings: ModelSettings, priors: Mapping[str, Normal] | None = None
     ) -> "MixModel":
-        """Fit the configured algorithm to the train rows; ``earlier`` serves priors from an earlier run."""
+        """Fit the configured algorithm to the train rows. Pass ``priors`` unless they are to come from a first fit.
+
+        With ``fill_drivers``, the note ``n_unfillable`` counts the weeks that were left out.
+        """
         matrix = model_matrix(weeks, roles, settings)
-        train = matrix.where(in_split(TRAIN) & _is_usable(roles, settings))
+        train = matrix.where(in_split(TRAIN) & is_usable(roles, settings))
         if settings.algorithm == "lasso":
-            return cls(settings, matrix, *_lasso(train, roles))
-        return cls(settings, matrix, *_bayesian(train, roles, settings, earlier))
+            coefficients, details, notes = _lasso(train, roles)
+        else:
+            coefficients, details, notes = _bayesian(train, roles, settings, priors)
+        if settings.fill_drivers:
+            notes["n_unfillable"] = weeks.count() - matrix.count()
+        return cls(settings, matrix, coefficients, details, notes)
 
     def predictions(self) -> DataFrame:
         """Per row of the matrix: its ``data_split``, and the actual and predicted (``y_pred``) units sold."""
@@ -91,7 +106,7 @@ class MixModel:
     def tables(self) -> Tables:
         """Coefficients, error metrics, and actual against predicted for the train, the test and all rows."""
         roles, predictions = self.coefficients.roles, self.predictions()
-        judged = with_full_split(predictions.where(_is_usable(roles, self.settings)))
+        judged = with_full_split(predictions.where(is_usable(roles, self.settings)))
         return {
             **self.coefficients.to_tables(self.matrix.sparkSession),
             **self.details,
@@ -107,20 +122,24 @@ def fit_mixed_effects(rows: DataFrame, roles: Roles) -> MixedFit:
     return fit_mixed(rows, roles.group, fixed, roles.random_slopes, TARGET)
 
 
-def _is_usable(roles: Roles, settings: ModelSettings) -> Column:
+def is_usable(roles: Roles, settings: ModelSettings) -> Column:
+    """True for the weeks that a model learns from and is judged on."""
     return col(roles.target) > 0 if settings.sold_weeks_only else F.lit(True)
 
 
 def _lasso(train: DataFrame, roles: Roles) -> Estimates:
-    model, penalty, errors = fit_lasso(train, roles.drivers, TARGET, F.col("fold"))
+    model, penalty, errors, converged = fit_lasso(train, roles.drivers, TARGET, F.col("fold"))
     search = local_table(train.sparkSession, errors, "penalty double, held_out_mse double")
     coefficients = Coefficients(roles, {INTERCEPT: model.intercept, **model.betas})
-    return coefficients, {"penalty_search": search}, {"penalty": penalty, "n_train": model.n_rows}
+    notes = {"penalty": penalty, "n_train": model.n_rows, "converged": converged}
+    return coefficients, {"penalty_search": search}, notes
 
 
-def _bayesian(train: DataFrame, roles: Roles, settings: ModelSettings, earlier: Coefficients | None) -> Estimates:
+def _bayesian(
+    train: DataFrame, roles: Roles, settings: ModelSettings, priors: Mapping[str, Normal] | None
+) -> Estimates:
     beliefs = settings.priors
-    priors = _around(_prior_centres(train, roles, beliefs.source, earlier), beliefs)
+    priors = priors or priors_around(_first_fit(train, roles, beliefs.source), beliefs)
     posterior = fit_bayesian(
         train,
         roles.group,
@@ -141,27 +160,28 @@ def _bayesian(train: DataFrame, roles: Roles, settings: ModelSettings, earlier:
     if by_group is not None:
         effects[roles.group] = by_group.withColumn(roles.group, col(roles.group).cast("string"))
     mean, reach = F.col("beta"), INTERVAL_REACH * F.col("std_error")
+    next_priors = {term: Normal(centre, priors[term].std) for term, centre in coefficients.averaged().items()}
     details = {
         "posterior": union_labelled(effects, "effect").withColumns({"ci_low": mean - reach, "ci_high": mean + reach}),
-        "priors": table_of(priors),
-        "next_priors": table_of(_around(coefficients.averaged(), beliefs)),
+        "priors": shared_sheet(train.sparkSession, priors),
+        "next_priors": shared_sheet(train.sparkSession, next_priors),
     }
     notes = {name: getattr(posterior, name) for name in ("group_spreads", "noise", "effective_draws", "converged")}
     return coefficients, details, notes | {"prior_source": beliefs.source}
 
 
-def _prior_centres(train: DataFrame, roles: Roles, source: str, earlier: Coefficients | None) -> Mapping[str, float]:
+def _first_fit(train: DataFrame, roles: Roles, source: str) -> Mapping[str, float]:
     if source == "lasso":
         return _lasso(train, roles)[0].shared
     if source == "mixed":
         fit = fit_mixed_effects(train, roles)
         return Coefficients(roles, fit.fixed, fit.random).averaged()
-    if earlier is None:
-        raise ValueError("Priors from an earlier run need that run's coefficients")
-    return earlier.averaged()
+    raise ValueError(f"Priors from the source {source!r} must be passed in")
+
 
+def priors_around(centres: Mapping[str, float], beliefs: PriorSettings) -> dict[str, Normal]:
+    """Priors of the configured widths and signs."""
 
-def _around(centres: Mapping[str, float], beliefs: PriorSettings) -> dict[str, Normal]:
     def prior(term: str, centre: float) -> Normal:
         if term in beliefs.positive:
             return Normal(max(centre, 0.0), beliefs.signed_std)

@@ -10,7 +10,7 @@ from tallyloom.operators.association import target_correlation
 from tallyloom.operators.cleaning import one_row_per_key
 from tallyloom.operators.ordering import with_position
 from tallyloom.operators.outliers import zscore_outliers
-from tallyloom.operators.profiling import categorical_profile, numeric_profile
+from tallyloom.operators.profiling import categorical_profile, mode_rows, numeric_profile
 from tallyloom.operators.reshape import long_numbers, overall_and_grouped
 from tallyloom.operators.series import fill_gaps
 from tallyloom.sources.reports import Tables
@@ -31,6 +31,11 @@ def filled_weeks(weeks: DataFrame, roles: Roles) -> DataFrame:
     return fill_gaps(values, roles.series, [name for name in values.columns if name not in roles.keys])
 
 
+def filled_drivers(weeks: DataFrame, roles: Roles) -> DataFrame:
+    """The weeks with the gaps of the drivers alone filled, so that no sales are invented."""
+    return fill_gaps(weeks, roles.series, roles.drivers)
+
+
 def logged_drivers(weeks: DataFrame, roles: Roles) -> DataFrame:
     """The inputs of an unscaled log-log model: ``ln(1 + value)``, with missing and negative values as 0."""
     values = {name: F.greatest(number(name), F.lit(0.0)) for name in roles.drivers}
@@ -72,10 +77,11 @@ def outlier_weeks(weeks: DataFrame, roles: Roles) -> DataFrame:
 
 def exploration_tables(weeks: DataFrame, roles: Roles) -> Tables:
     """Profiles, correlations, outlier weeks, and every measure's timeline beside the target."""
-    others = measures(weeks.drop(roles.target), roles)
+    others, categories = measures(weeks.drop(roles.target), roles), categorical_columns(weeks, roles.keys)
     return {
         "numeric_profile": lambda: panel_profile(weeks, roles),
-        "categorical_profile": lambda: categorical_profile(weeks, categorical_columns(weeks, roles.keys), roles.time),
+        "categorical_profile": lambda: categorical_profile(weeks, categories, roles.time, list_modes=False),
+        "modes": lambda: mode_rows(weeks, categories),
         "correlations": lambda: panel_correlations(weeks, roles),
         "outlier_weeks": lambda: outlier_weeks(weeks, roles),
         "timelines": lambda: long_numbers(weeks, others, [*roles.keys, roles.target]),

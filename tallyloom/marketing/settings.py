@@ -67,7 +67,11 @@ class PriorSettings:
     """Where the Bayesian model's priors are centred, and how wide they are."""
 
     source: str = "lasso"
-    """The centres come from a 'lasso', a 'mixed' model, or the coefficients of an 'earlier' run."""
+    """The centres come from a 'lasso', a 'mixed' model, or the coefficients of an 'earlier' run.
+
+    With 'sheet', both centres and widths are those of the stored prior sheet named ``sheet``.
+    """
+    sheet: str | None = None
     std: float = 5.0
     positive: Sequence[str] = ()
     negative: Sequence[str] = ()
@@ -77,7 +81,9 @@ class PriorSettings:
     noise_scale: float = 1.0
 
     def __post_init__(self) -> None:
-        require_choice("prior source", self.source, ("lasso", "mixed", "earlier"))
+        require_choice("prior source", self.source, ("lasso", "mixed", "earlier", "sheet"))
+        if self.source == "sheet" and not self.sheet:
+            raise ValueError("Priors from a sheet need the sheet's name")
 
 
 @dataclass(frozen=True)
@@ -94,6 +100,8 @@ class ModelSettings:
     seed: int = 0
     sold_weeks_only: bool = False
     """Fit and judge the model only on rows with a positive target, instead of counting the others as 0."""
+    fill_drivers: bool = False
+    """Take a missing driver from a neighbouring week, and leave out the rows that can't, instead of using 0."""
     group_effects: bool = True
     """Whether the Bayesian model lets the intercept and the random slopes differ by group."""
     priors: PriorSettings = field(default_factory=PriorSettings)
@@ -104,6 +112,17 @@ class ModelSettings:
         require_choice("split", self.split, ("sequential", "random", "none"))
 
 
+@dataclass(frozen=True)
+class RefreshSettings:
+    """The first prior sheet of a model refresh, and where its second run begins."""
+
+    newer_from: str
+    driver_width: float = 1.0
+    intercept_width: float = 5.0
+    noise_scale: float = 5.0
+    """The scale of the half-normal prior of the errors' standard deviation."""
+
+
 @dataclass(frozen=True)
 class MixSettings:
     """The contents of ``marketing_mix.yml``."""
@@ -112,6 +131,7 @@ class MixSettings:
     roles: Roles
     features: FeatureSettings
     models: Mapping[str, ModelSettings]
+    refresh: RefreshSettings
 
     @classmethod
     def parse(cls, document: Mapping[str, Any]) -> "MixSettings":
@@ -120,4 +140,5 @@ class MixSettings:
             name: ModelSettings(**{**model, "priors": PriorSettings(**model.get("priors", {}))})
             for name, model in document["models"].items()
         }
-        return cls(document["run_name"], Roles(**document["roles"]), FeatureSettings(**document["features"]), models)
+        roles, features = Roles(**document["roles"]), FeatureSettings(**document["features"])
+        return cls(document["run_name"], roles, features, models, RefreshSettings(**document["refresh"]))

@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import col
+from tallyloom.functions.columns import col, cols
 from tallyloom.functions.numeric import logistic_saturation, saturation
 from tallyloom.marketing.settings import FeatureSettings, Roles
 from tallyloom.operators.association import target_correlation
@@ -83,40 +85,51 @@ def variant_correlations(panel: DataFrame, roles: Roles, variants: Sequence[Vari
     return correlations.join(legend, "column_name").select(col(roles.group), *Variant._fields, coefficient)
 
 
-def choose_variants(panel: DataFrame, roles: Roles, variants: Sequence[Variant]) -> DataFrame:
-    """One row per group, with ``<medium>_chosen``, the best variant's label, and ``<medium>_correlation``.
+def with_choices(panel: DataFrame, roles: Roles, variants: Sequence[Variant]) -> DataFrame:
+    """Add ``<medium>_chosen``, the label of the variant that tracks the group's sales best, and its ``_correlation``.
 
     The raw medium competes too and comes first. Of equally good candidates the first wins, and if none has
-    a correlation, the medium stays raw.
+    a correlation, the medium stays raw. This works within the groups' own partitions, without another shuffle.
     """
-    candidates = [variant for own in _candidates(roles, variants).values() for variant in own]
-    legend = local_table(
-        panel.sparkSession,
-        [(v.column, v.variable, v.label, position) for position, v in enumerate(candidates)],
-        "column_name string, variable string, chosen string, position int",
-    )
-    correlations = target_correlation(panel, [v.column for v in candidates], roles.target, [roles.group])
-    best = F.col("best")
-    contenders = (
-        correlations.join(F.broadcast(legend), "column_name")
-        .repartition(col(roles.group))
-        .withColumn("best", F.max("correlation").over(Window.partitionBy(col(roles.group), "variable")))
-        .where(best.isNull() | (F.col("correlation") >= best - TIE))
-    )
-    choices = []
-    for medium in roles.media:
-        first = F.min(F.when(F.col("variable") == medium, F.struct("position", "chosen", "correlation")))
-        choices += [first[field].alias(f"{medium}_{field}") for field in ("chosen", "correlation")]
-    return contenders.groupBy(col(roles.group)).agg(*choices)
-
-
-def with_chosen_variants(panel: DataFrame, choices: DataFrame, roles: Roles, variants: Sequence[Variant]) -> DataFrame:
-    """Replace each medium by the variant that its group chose, and add the columns of ``choices``."""
-    best = {
-        medium: F.coalesce(*[F.when(col(f"{medium}_chosen") == v.label, col(v.column)) for v in own])
-        for medium, own in _candidates(roles, variants).items()
-    }
-    return panel.join(choices, roles.group, "left").withColumns(best).drop(*[v.column for v in variants])
+    by_medium, target = _candidates(roles, variants), roles.target
+    added = ", ".join(f"`{medium}_chosen` string, `{medium}_correlation` double" for medium in by_medium)
+
+    def choose(weeks: pa.Table) -> pa.Table:
+        sales, columns = weeks[target].to_numpy(), dict(zip(weeks.column_names, weeks.columns))
+        for medium, own in by_medium.items():
+            correlations = _correlations(np.array([weeks[variant.column].to_numpy() for variant in own]), sales)
+            first = int(np.argmax(correlations >= np.fmax.reduce(correlations) - TIE))
+            columns[f"{medium}_chosen"] = pa.repeat(own[first].label, len(weeks))
+            columns[f"{medium}_correlation"] = pa.array(np.full(len(weeks), correlations[first]), from_pandas=True)
+        return pa.table(columns)
+
+    return panel.groupBy(col(roles.group)).applyInArrow(choose, f"{panel.schema.toNullable().toDDL()}, {added}")
+
+
+def choose_variants(panel: DataFrame, roles: Roles, variants: Sequence[Variant]) -> DataFrame:
+    """One row per group, with the columns that ``with_choices`` adds."""
+    chosen = with_choices(panel, roles, variants)
+    return chosen.select(col(roles.group), *cols(chosen.columns[len(panel.columns) :])).distinct()
+
+
+def with_chosen_variants(chosen: DataFrame, roles: Roles, variants: Sequence[Variant]) -> DataFrame:
+    """Replace each medium by the variant that ``<medium>_chosen`` names; without a choice it stays raw."""
+    best = {}
+    for medium, own in _candidates(roles, variants).items():
+        label = F.coalesce(col(f"{medium}_chosen"), F.lit(RAW))
+        best[medium] = F.coalesce(*[F.when(label == variant.label, col(variant.column)) for variant in own])
+    return chosen.withColumns(best).drop(*[v.column for v in variants])
+
+
+def _correlations(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Each row's correlation with the target where both are finite; NaN if either is constant there."""
+    paired = np.isfinite(rows + target)
+    pairs = np.where(paired, np.broadcast_arrays(rows, target), np.nan)
+    # Measured from its minimum, a constant side is exactly zero.
+    pairs = np.nan_to_num(pairs - np.fmin.reduce(pairs, axis=2, keepdims=True))
+    x, y = (pairs - pairs.sum(axis=2, keepdims=True) / paired.sum(axis=1, keepdims=True).clip(min=1)) * paired
+    scale = np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+    return np.clip(np.vecdot(x, y) / np.where(scale > 0, scale, np.nan), -1, 1)
 
 
 def _candidates(roles: Roles, variants: Sequence[Variant]) -> Mapping[str, list[Variant]]:

@@ -12,14 +12,20 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import col
 from tallyloom.models.grouped import GroupedDesign, Scenario
 from tallyloom.models.linear import INTERCEPT
 from tallyloom.models.mixed import STARTING_SCALES
 from tallyloom.models.newton import minimise
+from tallyloom.operators.joins import lookup
 
 # The proposal is a Student t with these degrees of freedom, so that its tails cover the posterior's.
 PROPOSAL_FREEDOM = 6
+# A grid over the log of the noise is narrowed until half of its points have a log density within reach of the best.
+GRID_POINTS = 61
+GRID_REACH = 25
 
 
 class Normal(NamedTuple):
@@ -52,6 +58,15 @@ class Posterior(NamedTuple):
     converged: bool
 
 
+class Update(NamedTuple):
+    """The posterior of a model in which every coefficient has a given prior. The first two are as in ``Posterior``."""
+
+    shared: dict[str, Normal]
+    by_group: DataFrame
+    noise: float | None
+    n_rows: int
+
+
 def fit_bayesian(
     df: DataFrame,
     group: str,
@@ -88,11 +103,8 @@ def fit_bayesian(
     weights /= weights.sum()
     scenarios = [scenario._replace(weight=weight) for scenario, weight in zip(scenarios, weights)]
 
-    means = weights @ np.array([s.beta for s in scenarios])
-    variances = weights @ np.array([np.diag(s.beta_covariance) + (s.beta - means) ** 2 for s in scenarios])
-    fitted = dict(zip(design.fixed, map(Normal, means.tolist(), np.sqrt(variances).tolist())))
     return Posterior(
-        shared=dict.fromkeys([INTERCEPT, *features], Normal(0.0, 0.0)) | fitted,
+        shared=dict.fromkeys([INTERCEPT, *features], Normal(0.0, 0.0)) | _shared_posterior(design, scenarios),
         by_group=design.group_effects(scenarios) if n_spreads else None,
         group_spreads=dict(zip(design.random, (weights @ np.exp(points[:, :-1] + points[:, -1:])).tolist())),
         noise=float(weights @ np.exp(points[:, -1])),
@@ -101,6 +113,56 @@ def fit_bayesian(
     )
 
 
+def fit_from_priors(
+    df: DataFrame, group: str, features: Sequence[str], target: str, priors: Priors, intercepts: DataFrame
+) -> Update:
+    """Fit shared coefficients and one intercept per group, whose priors ``intercepts`` gives by group.
+
+    Those have a ``centre`` and a ``width``. Only the noise is then left to integrate over, which a grid does.
+    Whatever the rows say nothing about keeps its prior. Rows of a group without a prior are an error.
+    """
+    rows = lookup(df, intercepts, [group])
+    n_rows, n_without = rows.agg(F.count("*"), F.count_if(F.col("width").isNull())).first()
+    if n_without:
+        raise ValueError(f"{n_without} rows belong to a {group} whose intercept has no prior")
+    term, centre, width = F.lit(INTERCEPT).alias("term"), F.col("centre"), F.col("width")
+    if not n_rows:
+        unchanged = intercepts.select(col(group), term, centre.alias("beta"), width.alias("std_error"))
+        return Update(dict(priors.coefficients), unchanged, None, 0)
+
+    # An intercept is its centre plus its width times a standard normal effect: a random slope of the width.
+    centred = rows.withColumn(target, col(target) - centre)
+    design = GroupedDesign.summarise(centred, group, features, ["width"], target, prune=False)
+    low, high = np.log(priors.noise_scale) + np.array([-10.0, 3.0])
+    while True:
+        noise = np.exp(grid := np.linspace(low, high, GRID_POINTS))
+        factors = np.diag([0.0, 1.0]) / noise[:, None, None]
+        evidence, scenarios = _evidence(design, priors, factors, noise)
+        densities = evidence + _half_normal_in_logs(noise / priors.noise_scale)
+        inside = np.flatnonzero(densities > densities.max() - GRID_REACH)
+        if 2 * (inside[-1] - inside[0]) > GRID_POINTS:
+            break
+        low, high = grid[max(inside[0] - 1, 0)], grid[min(inside[-1] + 1, GRID_POINTS - 1)]
+    weights = np.exp(densities - densities.max())
+    weights /= weights.sum()
+    scenarios = [scenario._replace(weight=weight) for scenario, weight in zip(scenarios, weights)]
+
+    effects = intercepts.join(design.group_effects(scenarios).where(F.col("term") == "width"), group, "left")
+    mean, spread = centre + width * F.zeroifnull("beta"), width * F.coalesce("std_error", F.lit(1.0))
+    by_group = effects.select(col(group), term, mean.alias("beta"), spread.alias("std_error"))
+    return Update(_shared_posterior(design, scenarios), by_group, float(weights @ noise), n_rows)
+
+
+def _shared_posterior(design: GroupedDesign, scenarios: Sequence[Scenario]) -> dict[str, Normal]:
+    means = sum(s.weight * s.beta for s in scenarios)
+    variances = sum(s.weight * (np.diag(s.beta_covariance) + (s.beta - means) ** 2) for s in scenarios)
+    return dict(zip(design.fixed, map(Normal, means.tolist(), np.sqrt(variances).tolist())))
+
+
+def _half_normal_in_logs(scaled: np.ndarray) -> np.ndarray:
+    return np.log(scaled) - scaled**2 / 2
+
+
 def _log_posterior(design: GroupedDesign, priors: Priors, points: np.ndarray) -> tuple[np.ndarray, list[Scenario]]:
     """The unnormalised log density of the scales, and the coefficients' normal posterior given them.
 
@@ -110,9 +172,19 @@ def _log_posterior(design: GroupedDesign, priors: Priors, points: np.ndarray) ->
     factors = np.zeros((len(points), len(design.random), len(design.random)))
     if ratios.size:
         factors = ratios[:, :, None] * np.eye(len(design.random))
+    evidence, scenarios = _evidence(design, priors, factors, noise)
+    scaled = np.column_stack([ratios * noise[:, None] / priors.group_scale, noise / priors.noise_scale])
+    return evidence + _half_normal_in_logs(scaled).sum(axis=1), scenarios
+
+
+def _evidence(
+    design: GroupedDesign, priors: Priors, factors: np.ndarray, noise: np.ndarray
+) -> tuple[np.ndarray, list[Scenario]]:
+    """For each factor and noise: the log likelihood with all coefficients integrated out, and their posterior."""
+    if factors.any():
         log_dets, products = design.integrate_groups(factors)
     else:
-        log_dets, products = np.zeros(len(points)), design.moments.products[None]
+        log_dets, products = np.zeros(len(noise)), design.moments.products[None]
     products = products / noise[:, None, None] ** 2
 
     prior_means, prior_stds = np.array([priors.coefficients[term] for term in design.fixed]).T
@@ -121,8 +193,5 @@ def _log_posterior(design: GroupedDesign, priors: Priors, points: np.ndarray) ->
     covariances = np.linalg.inv(precisions)
     betas = np.einsum("kij,kj->ki", covariances, pulls)
     misfit = products[:, -1, -1] - (betas * pulls).sum(axis=1)
-    evidence = -design.moments.n * points[:, -1] - (log_dets + np.linalg.slogdet(precisions)[1] + misfit) / 2
-
-    scaled = np.column_stack([ratios * noise[:, None] / priors.group_scale, noise / priors.noise_scale])
-    half_normal_in_logs = (np.log(scaled) - scaled**2 / 2).sum(axis=1)
-    return evidence + half_normal_in_logs, [Scenario(1.0, *case) for case in zip(factors, noise**2, betas, covariances)]
+    evidence = -design.moments.n * np.log(noise) - (log_dets + np.linalg.slogdet(precisions)[1] + misfit) / 2
+    return evidence, [Scenario(1.0, *case) for case in zip(factors, noise**2, betas, covariances)]

@@ -47,13 +47,13 @@ class GroupedDesign:
 
     @classmethod
     def summarise(
-        cls, df: DataFrame, group: str, fixed: Sequence[str], random: Sequence[str], target: str
+        cls, df: DataFrame, group: str, fixed: Sequence[str], random: Sequence[str], target: str, prune: bool = True
     ) -> "GroupedDesign":
-        """Reduce the complete rows. Constant and collinear fixed features are left out."""
+        """Reduce the complete rows. With ``prune``, constant and collinear fixed features are left out."""
         rows = df.where(all_finite([*fixed, *random, target]))
         moments = column_moments(rows, [*fixed, target])
         moments.require_rows()
-        used = independent_columns(moments.select(fixed))
+        used = independent_columns(moments.select(fixed)) if prune else list(fixed)
         z, x = ([F.lit(1.0), *[col(name).cast("double") for name in names]] for names in (random, [*used, target]))
         block = F.array(*[F.sum(left * right) for left in z for right in [*z, *x]])
         blocks = checkpoint(rows.groupBy(col(group)).agg(block.alias("block")))

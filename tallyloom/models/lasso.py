@@ -1,5 +1,6 @@
 """Cross-validated lasso. One pass yields each fold's moments, and those settle every fit and every score."""
 
+import warnings
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -23,9 +24,12 @@ class LassoFit(NamedTuple):
     model: LinearModel
     penalty: float
     errors: list[tuple[float, float]]
+    converged: bool
 
 
-def fit_lasso(df: DataFrame, features: Sequence[str], target: str, fold: Column) -> LassoFit:
+def fit_lasso(
+    df: DataFrame, features: Sequence[str], target: str, fold: Column, max_sweeps: int = MAX_SWEEPS
+) -> LassoFit:
     """Minimise half the mean squared residual plus a penalty times the sum of absolute slopes.
 
     The candidate penalties fall geometrically from the smallest that zeroes all slopes to a thousandth of
@@ -38,19 +42,21 @@ def fit_lasso(df: DataFrame, features: Sequence[str], target: str, fold: Column)
     remainders = [reduce(add, folds[:no] + folds[no + 1 :]) for no in range(len(folds))]
     penalties = np.abs(whole.scatter[:-1, -1]).max() / whole.n * np.geomspace(1, SMALLEST_SHARE, CANDIDATES)
 
-    *fold_paths, path = _coordinate_descent([*remainders, whole], penalties)
+    (*fold_paths, path), converged = _coordinate_descent([*remainders, whole], penalties, max_sweeps)
+    if not converged:
+        warnings.warn(f"The lasso did not converge in {max_sweeps} sweeps; its slopes may be off", stacklevel=2)
     errors = np.mean([_held_out_errors(*case) for case in zip(fold_paths, remainders, folds)], axis=0)
     best = int(errors.argmin())
     scores = list(zip(penalties.tolist(), errors.tolist()))
-    return LassoFit(LinearModel.with_slopes(whole, path[best]), float(penalties[best]), scores)
+    return LassoFit(LinearModel.with_slopes(whole, path[best]), float(penalties[best]), scores, converged)
 
 
-def _coordinate_descent(samples: Sequence[Moments], penalties: np.ndarray) -> np.ndarray:
-    """The slopes by sample, penalty and feature; all the problems are updated together."""
+def _coordinate_descent(samples: Sequence[Moments], penalties: np.ndarray, max_sweeps: int) -> tuple[np.ndarray, bool]:
+    """The slopes by sample, penalty and feature, and whether they settled. All problems are updated together."""
     covariances = np.stack([sample.scatter / sample.n for sample in samples])
     gram, links = covariances[:, :-1, :-1], covariances[:, None, :-1, -1]
     slopes = np.zeros((len(samples), len(penalties), gram.shape[1]))
-    for _ in range(MAX_SWEEPS):
+    for _ in range(max_sweeps):
         largest_move = 0.0
         for j in range(gram.shape[1]):
             variance, old = gram[:, None, j, j], slopes[:, :, j].copy()
@@ -59,8 +65,8 @@ def _coordinate_descent(samples: Sequence[Moments], penalties: np.ndarray) -> np
             slopes[:, :, j] = shrunk / np.where(variance > 0, variance, np.inf)
             largest_move = max(largest_move, (np.abs(slopes[:, :, j] - old) * np.sqrt(variance)).max())
         if largest_move <= TOLERANCE * np.sqrt(covariances[-1, -1, -1]):
-            break
-    return slopes
+            return slopes, True
+    return slopes, False
 
 
 def _held_out_errors(path: np.ndarray, fitted_on: Moments, held_out: Moments) -> np.ndarray:

@@ -5,23 +5,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.columns import col, cols
+from tallyloom.marketing.panel import filled_weeks
 from tallyloom.marketing.variants import (
     ADSTOCK,
     LAG,
     S_CURVE,
     STOCKING,
     Variant,
-    choose_variants,
     saturation_columns,
     timing_variants,
     variant_correlations,
+    with_choices,
     with_chosen_variants,
     with_variants,
 )
+from tallyloom.operators.partitioning import spread
 from tallyloom.operators.reshape import stack
 from tallyloom.plans.marketing.inputs import MixProject
 from tallyloom.project import Source
-from tallyloom.sources.scratch import materialize
 
 
 def panel_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,9 +61,9 @@ def best_transformation(spark: SparkSession, source: Source) -> DataFrame:
     project = MixProject(spark, source)
     roles, features = project.roles, project.settings.features
     variants = timing_variants(roles, features)
-    media = project.filled_weeks().select(*cols([*roles.keys, roles.target, *roles.media]))
-    wide = materialize(with_variants(media, roles.series, variants, features))
-    best = with_chosen_variants(wide, choose_variants(wide, roles, variants), roles, variants)
+    media = spread(project.weeks().select(*cols([*roles.keys, roles.target, *roles.media])), [roles.group])
+    wide = with_variants(filled_weeks(media, roles), roles.series, variants, features)
+    best = with_chosen_variants(with_choices(wide, roles, variants), roles, variants)
     rows = [
         {
             "variable": medium,

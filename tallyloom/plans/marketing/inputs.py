@@ -34,6 +34,14 @@ class MixProject(Project):
         tables = self.catalog.load("raw/shared_coefficients"), self.catalog.load("raw/market_coefficients")
         return Coefficients.from_tables(self.roles, *tables)
 
+    def priors(self, name: str) -> DataFrame:
+        """A prior sheet that was stored under the run's name."""
+        return self.catalog.load("priors", name=f"{self.settings.run_name}/{name}")
+
+    def save_priors(self, name: str, sheet: DataFrame) -> None:
+        """Store a prior sheet, from a model run or made by hand, under the run's name."""
+        self.catalog.save(sheet, "priors", name=f"{self.settings.run_name}/{name}")
+
     def spend(self) -> DataFrame:
         """Each medium's spend by date."""
         return media_spend(self.catalog.load("raw/spend"), self.roles.media)

@@ -7,7 +7,8 @@ from tallyloom.features.numeric import Scaling
 from tallyloom.functions.columns import col, cols, named
 from tallyloom.functions.numeric import guarded_log
 from tallyloom.marketing.coefficients import Coefficients
-from tallyloom.marketing.modelling import TARGET, MixModel, fit_mixed_effects, model_matrix
+from tallyloom.marketing.modelling import TARGET, MixModel, fit_mixed_effects, model_matrix, priors_around
+from tallyloom.marketing.priors import shared_priors
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.operators.splits import SPLIT
 from tallyloom.plans.marketing.inputs import MixProject
@@ -74,16 +75,24 @@ def mix_mixed_effects_model(spark: SparkSession, source: Source) -> DataFrame:
 def mix_bayesian_model(spark: SparkSession, source: Source) -> DataFrame:
     """Fit the hierarchical Bayesian log-log model: posterior means and 95% intervals, shared and per market.
 
-    Priors are centred on the delivered coefficients, a lasso or a mixed model, as configured. The stored
-    coefficient tables have the delivered layout, so they can feed the attribution plans or the next run.
+    Missing drivers are taken from neighbouring weeks. Priors come from the delivered coefficients, a lasso, a
+    mixed model or a stored sheet, as configured, and the run stores the sheet ``hierarchical`` for the next one.
+    The stored coefficient tables have the delivered layout, so they can feed the attribution plans.
     """
     project = MixProject(spark, source)
     return fit_and_store(project, "hierarchical", project.weeks())[1]["posterior"]
 
 
 def fit_and_store(project: MixProject, name: str, weeks: DataFrame) -> tuple[MixModel, Report]:
-    """Fit the configured model ``name`` and store its tables as the stage ``<name>_model``."""
+    """Fit the configured model ``name`` and store its tables as the stage ``<name>_model``, and any next priors."""
     settings = project.settings.models[name]
-    earlier = project.coefficients() if settings.priors.source == "earlier" else None
-    model = MixModel.fit(weeks, project.roles, settings, earlier)
-    return model, project.write_stage(f"{name}_model", model.tables(), model.notes)
+    priors = None
+    if settings.priors.source == "earlier":
+        priors = priors_around(project.coefficients().averaged(), settings.priors)
+    elif settings.priors.source == "sheet":
+        priors = shared_priors(project.priors(settings.priors.sheet), project.roles)
+    model = MixModel.fit(weeks, project.roles, settings, priors)
+    report = project.write_stage(f"{name}_model", model.tables(), model.notes)
+    if "next_priors" in report.names:
+        project.save_priors(name, report["next_priors"])
+    return model, report

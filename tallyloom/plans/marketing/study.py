@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import col
-from tallyloom.marketing.variants import choose_variants, timing_variants, with_chosen_variants
+from tallyloom.marketing.modelling import is_usable, split_weeks
+from tallyloom.marketing.panel import filled_drivers
+from tallyloom.marketing.variants import choose_variants, timing_variants, with_chosen_variants, with_variants
 from tallyloom.operators.reshape import stack
-from tallyloom.operators.splits import SPLIT, TEST
+from tallyloom.operators.splits import SPLIT, TEST, TRAIN, in_split
 from tallyloom.plans.marketing.attribution import attribute_and_store
 from tallyloom.plans.marketing.exploration import mix_data_analysis
 from tallyloom.plans.marketing.features import mix_feature_engineering
@@ -16,6 +18,7 @@ from tallyloom.plans.marketing.inputs import MixProject
 from tallyloom.plans.marketing.models import fit_and_store
 from tallyloom.project import Source
 from tallyloom.session import concurrently
+from tallyloom.sources.scratch import materialize
 
 
 def mix_study_end_to_end(spark: SparkSession, source: Source) -> DataFrame:
@@ -23,17 +26,20 @@ def mix_study_end_to_end(spark: SparkSession, source: Source) -> DataFrame:
 
     Every stage is stored under the run's name. The result has one row per medium: the transformation that most
     markets chose, its coefficient, sales, spend, return and efficiency, and the model's error on the test weeks.
-    Transformations are chosen on all weeks, so that error is slightly optimistic.
+    Only weeks with observed sales are fitted and judged, and the test weeks' sales affect no choice and no fit.
     """
     project = MixProject(spark, source)
-    roles = project.roles
-    if project.settings.models["study"].transformation == "linear":
+    roles, features, settings = project.roles, project.settings.features, project.settings.models["study"]
+    if settings.transformation == "linear":
         raise ValueError("Attribution needs a model of log sales: 'loglog' or 'semilog'")
     concurrently(spark, [partial(plan, spark, project.config) for plan in (mix_data_analysis, mix_feature_engineering)])
 
-    wide, variants = project.stage("features")["panel"], timing_variants(roles, project.settings.features)
-    choices = project.write_stage("transformations", {"choices": choose_variants(wide, roles, variants)})["choices"]
-    model, fit = fit_and_store(project, "study", with_chosen_variants(wide, choices, roles, variants))
+    variants = timing_variants(roles, features)
+    wide = materialize(with_variants(filled_drivers(project.weeks(), roles), roles.series, variants, features))
+    train = split_weeks(wide, roles, settings).where(in_split(TRAIN) & is_usable(roles, settings))
+    choices = project.write_stage("transformations", {"choices": choose_variants(train, roles, variants)})["choices"]
+    transformed = with_chosen_variants(wide.join(choices, roles.group, "left"), roles, variants)
+    model, fit = fit_and_store(project, "study", transformed)
     returns = attribute_and_store(project, "study_attribution", model.matrix, model.coefficients)["roi"]
 
     media = [

@@ -93,14 +93,16 @@ def test_bayesian_coefficients_can_replace_the_delivered_ones(spark, tmp_path):
     stage = MixProject(spark, config).stage("hierarchical_model")
     assert posterior.loc[("shared", "", "price"), "ci_high"] < 0 < posterior.loc[("shared", "", "tv"), "ci_low"]
     assert mapping(stage["metrics"], "data_split", "r2")["test"] > 0.5
-    assert set(mapping(stage["next_priors"], "term", "beta")) == {"intercept", *DRIVERS}
+    assert set(mapping(stage["next_priors"], "term", "centre")) == {"global_intercept", *DRIVERS}
 
     names = {"shared_coefficients": "coefficients", "market_coefficients": "market_coefficients"}
     fitted = {key: {"uri": f"{stage.folder}/{name}.parquet"} for key, name in names.items()}
     reused = replace(config, overrides={"data_catalog": {"datasets": {"raw": fitted}}})
     predicted = frame(attribution.predict_from_coefficients(spark, reused), "market", "week_start")
     own = frame(stage["predictions_full"], "market", "week_start")
-    assert np.isclose(predicted["predicted_units"], own["y_pred"] + 1).all()
+    # Where a driver is missing, the model takes a neighbouring week's and the attribution plans take 0.
+    complete = frame(stated(config.data_dir, "current_weeks"), "market", "week_start").dropna(subset=DRIVERS).index
+    assert np.isclose(predicted["predicted_units"][complete], own["y_pred"][complete] + 1).all()
 
 
 def test_a_randomly_split_model_with_priors_from_a_mixed_model(spark):
@@ -125,6 +127,17 @@ def test_a_whole_study_is_consistent_from_stage_to_stage(spark, tmp_path):
     assert project.stage("study_attribution")["response_curves"].count() == 120
     assert "outlier_weeks" in project.stage("exploration").names
 
+    weeks = frame(stated(config.data_dir, "current_weeks"), "market", "week_start")
+    n_sold = (weeks["pos_qty"][predicted.index] > 0).sum()
+    assert mapping(project.stage("study_model")["metrics"], "data_split", "n_rows")["full"] == n_sold < len(predicted)
+    timelines = frame(project.stage("exploration")["timelines"], "column_name", "market", "week_start")
+    np.testing.assert_allclose(timelines.loc["tv", ["value", "pos_qty"]], weeks[["tv", "pos_qty"]])
+    for name, frequency in (("by_quarter", "Q"), ("by_year", "Y")):
+        stored = frame(project.stage("study_attribution")[name], "market", "period_label", "term")
+        periods = pd.to_datetime(weekly["week_start"]).dt.to_period(frequency)
+        sums = weekly.groupby(["market", periods, "term"])[["units", "dollars"]].sum()
+        np.testing.assert_allclose(stored[["units", "dollars"]].fillna(0), sums, atol=1e-6)
+
 
 def test_every_kind_of_baseline_action(table):
     actions = {"a": " MODE ", "b": "-0.5", "c": "  ", "d": "As Is", "e": "1e3", "f": "median"}
