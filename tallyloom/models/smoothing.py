@@ -4,7 +4,7 @@ Spark aggregates the raw rows to one value per series and day and spreads the se
 recursion within a series, whose length the calendar bounds, runs for all candidate weights together.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import product
@@ -13,12 +13,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallyloom.choices import require_choice
 from tallyloom.functions.columns import col, cols
 from tallyloom.operators.partitioning import spread
 from tallyloom.operators.series import Series
 
 WEIGHTS = ("alpha", "beta", "gamma", "damping")
+COMPONENT_TYPES = ("none", "additive", "multiplicative")
+
+# Keeps the forecasts of a runaway growth rate finite.
+_MAX_LOG_GROWTH = 50
 
 
 @dataclass(frozen=True)
@@ -34,54 +41,98 @@ class Method:
     """The level starts at the mean of this many values."""
     steps_ahead: int = 1
     """Weights are chosen by the squared errors of forecasts up to this many values ahead."""
+    growing: bool = False
+    """Whether the trend is multiplicative: a rate of growth instead of an amount per day."""
+    scaling: bool = False
+    """Whether the season is multiplicative."""
+
+    def suits(self, values: np.ndarray) -> bool:
+        """A season takes twice its length in values to learn, and anything multiplicative takes positive ones."""
+        long_enough = self.season_days == 1 or len(values) >= 2 * self.season_days
+        return long_enough and (values.min() > 0 or not (self.growing or self.scaling))
 
 
+Methods = Mapping[str, Method]
+
 SIMPLE = Method(alphas=[percent / 100 for percent in range(1, 101)])
 _TREND = {"alphas": (0.02, 0.05, 0.1, 0.2, 0.4, 0.8), "betas": (0.01, 0.05, 0.2), "dampings": (0.8, 0.98)}
 HOLT = Method(**_TREND, warm_up=7, steps_ahead=7)
 HOLT_WINTERS = Method(**_TREND, gammas=(0.01, 0.05, 0.2), season_days=7, warm_up=7, steps_ahead=7)
 
 
+def candidates(trend_types: Sequence[str], season_types: Sequence[str], season_lengths: Sequence[int]) -> Methods:
+    """A method for every combination, named ``<trend type> <season type> <season length>``; no season has length 0."""
+    methods = {}
+    for trend, season, length in product(trend_types, season_types, season_lengths):
+        require_choice("trend type", trend, COMPONENT_TYPES)
+        require_choice("season type", season, COMPONENT_TYPES)
+        weights = {"alphas": _TREND["alphas"]} if trend == "none" else dict(_TREND)
+        if season != "none":
+            weights |= {"gammas": HOLT_WINTERS.gammas, "season_days": length}
+        forms = {"growing": trend == "multiplicative", "scaling": season == "multiplicative"}
+        name = f"{trend} {season} {weights.get('season_days', 0)}"
+        methods[name] = Method(**weights, **forms, warm_up=7, steps_ahead=7)
+    return methods
+
+
 def forecast_held_out(
-    daily: DataFrame, series: Series, methods: Mapping[str, Method], held_out: int, min_values: int
+    daily: DataFrame, series: Series, methods: Methods, held_out: int, min_values: int, days_ahead: int = 0
 ) -> DataFrame:
     """Fit each method to each resampled series without its last ``held_out`` values, and forecast those.
 
-    One row per series, ``method`` and held-out day, with ``actual``, ``forecast`` and the chosen weights.
-    Series with fewer than ``min_values`` values are too short to fit and give no rows.
+    One row per series, suitable ``method`` and held-out day, with ``actual``, ``forecast``, the chosen weights, and
+    ``is_best`` for the series' first method with the least squared error. That method is then fitted to the whole
+    series and forecasts ``days_ahead`` more days, whose ``actual`` is null. Series with fewer than ``min_values``
+    values are too short to fit and give no rows.
     """
     keys = list(series.keys)
-
-    def forecast(table: pa.Table) -> pa.Table:
-        table = table.sort_by("day")
-        days, values = table["day"].to_numpy(), table["actual"].to_numpy()
-        results = []
-        for name, method in methods.items():
-            weights, predicted = _fit(method, days[:-held_out], values[:-held_out], days[-held_out:])
-            added = {"method": [name] * held_out, "forecast": predicted}
-            added |= {label: np.full(held_out, weight) for label, weight in zip(WEIGHTS, weights)}
-            results.append(pa.table({label: table[label][-held_out:] for label in table.column_names} | added))
-        return pa.concat_tables(results)
-
     long_enough = F.count("*").over(series.whole) >= max(min_values, held_out + 1)
     rows = spread(daily, keys).withColumn("_fits", long_enough).where("_fits")
     rows = rows.select(*cols(keys), F.unix_date(col(series.time)).alias("day"), F.col("value").alias("actual"))
     numbers = ", ".join(f"{name} double" for name in ("forecast", *WEIGHTS))
-    fitted = rows.groupBy(*keys).applyInArrow(forecast, f"{rows.schema.toDDL()}, method string, {numbers}")
+    schema = StructType.fromDDL(f"{rows.schema.toDDL()}, method string, is_best boolean, {numbers}").toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def forecast(table: pa.Table) -> pa.Table:
+        table = table.sort_by("day")
+        key, days, values = table.select(keys)[:1].to_pylist()[0], table["day"].to_numpy(), table["actual"].to_numpy()
+        results = _compete(methods, days, values, held_out, days_ahead)
+        return pa.Table.from_pylist([key | result for result in results], arrow_schema)
+
     day = F.date_from_unix_date("day").alias(series.time)
-    return fitted.select(*cols(keys), "method", day, "actual", "forecast", *WEIGHTS)
+    fitted = rows.groupBy(*keys).applyInArrow(forecast, schema)
+    return fitted.select(*cols(keys), "method", day, "actual", "forecast", "is_best", *WEIGHTS)
+
+
+def _compete(methods: Methods, days: np.ndarray, values: np.ndarray, held_out: int, days_ahead: int) -> Iterator[dict]:
+    (past, recent), (known, actuals) = np.split(days, [-held_out]), np.split(values, [-held_out])
+    fits = {name: _fit(method, past, known, recent) for name, method in methods.items() if method.suits(known)}
+    best = min(fits, key=lambda name: ((fits[name][1] - actuals) ** 2).sum(), default=None)
+    outcomes = [(name, recent, actuals, *fit) for name, fit in fits.items()]
+    if best and days_ahead:
+        coming = days[-1] + 1 + np.arange(days_ahead)
+        outcomes.append((best, coming, [None] * days_ahead, *_fit(methods[best], days, values, coming)))
+    for name, targets, truths, weights, forecasts in outcomes:
+        about = {"method": name, "is_best": name == best, **dict(zip(WEIGHTS, weights))}
+        for day, actual, forecast in zip(targets.tolist(), truths, forecasts):
+            yield about | {"day": day, "actual": actual, "forecast": forecast}
 
 
 def _fit(method: Method, days: np.ndarray, values: np.ndarray, future: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best weights, the first of equals, and their forecasts. The trend runs on through absent days."""
     grid = np.array(list(product(method.alphas, method.betas, method.gammas, method.dampings)))
     alpha, beta, gamma, damping = grid.T
+    apply, remove = (np.multiply, np.divide) if method.scaling else (np.add, np.subtract)
     phases = days % method.season_days
     pattern = np.zeros(method.season_days)
     if method.season_days > 1:
         sizes = np.maximum(np.bincount(phases, minlength=method.season_days), 1)
         pattern = np.bincount(phases, values - values.mean(), method.season_days) / sizes
-    level = np.full(len(grid), (values - pattern[phases])[: method.warm_up].mean())
+    if method.scaling:
+        pattern = 1 + pattern / values.mean()
+    # Ratios need a positive level, which an additive trend or season could otherwise undercut.
+    floor = values.min() / 100 if method.growing or method.scaling else -np.inf
+    level = np.full(len(grid), max(remove(values, pattern[phases])[: method.warm_up].mean(), floor))
     trend, losses = np.zeros((2, len(grid)))
     season = np.tile(pattern[:, None], len(grid))
 
@@ -90,15 +141,18 @@ def _fit(method: Method, days: np.ndarray, values: np.ndarray, future: np.ndarra
         """How many days' worth of a damped trend add up over each gap."""
         return damping * (1 - damping ** np.array(gaps)[:, None]) / (1 - damping)
 
-    def project(today: int, targets: np.ndarray) -> np.ndarray:
-        return level + accrued(*(targets - today).tolist()) * trend + season[targets % method.season_days]
+    def levels_on(today: int, targets: np.ndarray) -> np.ndarray:
+        change = accrued(*(targets - today).tolist()) * trend
+        return level * np.exp(np.minimum(change, _MAX_LOG_GROWTH)) if method.growing else level + change
 
     for t, gap in enumerate(np.diff(days).tolist(), start=1):
         upcoming = slice(t, t + method.steps_ahead)
-        errors = values[upcoming, None] - project(days[t - 1], days[upcoming])
+        levels = levels_on(days[t - 1], days[upcoming])
+        errors = values[upcoming, None] - apply(levels, season[phases[upcoming]])
         losses += (errors * errors).sum(axis=0)
-        level = level + accrued(gap)[0] * trend + alpha * errors[0]
-        trend = damping**gap * trend + alpha * beta * errors[0]
-        season[phases[t]] += gamma * errors[0]
+        expected, usual = np.maximum(levels[0], floor), season[phases[t]]
+        level = np.maximum(expected + alpha * (remove(values[t], usual) - expected), floor)
+        trend = damping**gap * trend + beta * (np.log(level / expected) if method.growing else level - expected)
+        usual += gamma * (remove(values[t], expected) - usual)
     best = losses.argmin()
-    return grid[best], project(days[-1], future)[:, best]
+    return grid[best], apply(levels_on(days[-1], future), season[future % method.season_days])[:, best]

@@ -1,12 +1,10 @@
 """The ratings as daily series: the mean rating of each channel's airings per day."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.evaluation.regression import regression_metrics
-from tallyloom.models.smoothing import HOLT, HOLT_WINTERS, SIMPLE, WEIGHTS, Method, forecast_held_out
+from tallyloom.models.smoothing import HOLT, HOLT_WINTERS, SIMPLE, WEIGHTS, Methods, candidates, forecast_held_out
 from tallyloom.operators.reshape import stack
 from tallyloom.operators.series import Series, autocorrelation, resample, with_empty_days, with_rolling_statistics
 from tallyloom.plans.ratings import RATING
@@ -60,12 +58,34 @@ def holt_winters_forecast(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["channel", "method", *WEIGHTS]
     fits = regression_metrics(forecasts, keys, "actual", "forecast").select(*keys, *ERRORS)
     Project(spark, source).write_report("ratings_forecast", {"fits": fits})
-    return forecasts.drop(*WEIGHTS)
+    return forecasts.drop("is_best", *WEIGHTS)
+
+
+def forecast_model_selection(spark: SparkSession, source: Source) -> DataFrame:
+    """Let every configured kind of trend and season forecast each channel's last 14 days, and mark the best.
+
+    The report ``forecast_selection`` holds each candidate's weights and errors, each channel's choice, and that
+    choice's forecast for the 14 days after the series.
+    """
+    project = Project(spark, source)
+    methods = candidates(**project.config.section("forecasts")["ratings"])
+    forecasts = forecast_held_out(_daily(spark, source), CHANNELS, methods, HELD_OUT_DAYS, MIN_DAYS, HELD_OUT_DAYS)
+    name = F.split("method", " ")
+    settings = {"trend_type": name[0], "season_type": name[1], "season_length": name[2].cast("int")}
+    forecasts, keys = materialize(forecasts.withColumns(settings)), ["channel", *settings]
+    tested, ahead = forecasts.where(F.col("actual").isNotNull()), forecasts.where(F.col("actual").isNull())
+    tables = {
+        "fits": regression_metrics(tested, [*keys, *WEIGHTS], "actual", "forecast").select(*keys, *WEIGHTS, *ERRORS),
+        "choices": ahead.select(*keys, *WEIGHTS).distinct(),
+        "ahead": ahead.select("channel", "air_date", "forecast"),
+    }
+    project.write_report("forecast_selection", tables)
+    return tested.select(*keys, "air_date", "actual", "forecast", "is_best")
 
 
 def _daily(spark: SparkSession, source: Source) -> DataFrame:
     return resample(load(spark, source, "raw/ratings").where(F.col("channel").isNotNull()), CHANNELS, RATING)
 
 
-def _forecasts(spark: SparkSession, source: Source, methods: Mapping[str, Method]) -> DataFrame:
+def _forecasts(spark: SparkSession, source: Source, methods: Methods) -> DataFrame:
     return forecast_held_out(_daily(spark, source), CHANNELS, methods, HELD_OUT_DAYS, MIN_DAYS)
