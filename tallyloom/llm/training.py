@@ -1,12 +1,15 @@
 """What the trained operators share: folds, bounded samples and an optimiser."""
 
+import math
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import with_aggregates
+from tallyloom.operators.joins import lookup
+from tallyloom.sources.scratch import checkpoint
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
@@ -19,12 +22,22 @@ def bounded_sample(df: DataFrame, max_rows: int, keys: Sequence[str], balance: S
 
     The classes of ``balance`` get about equal shares, and a class too small for its share leaves it to the others.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
-    place_in_class = draw * F.col("_class_rows")
-    sized = with_aggregates(df, balance, {"_class_rows": F.count("*")})
+    classed = df.withColumn("_class", F.xxhash64(F.lit(0), *balance))
+    sizes = checkpoint(classed.groupBy("_class").agg(F.count("*").alias("_rows")))
+    if balance:
+        sized = lookup(classed, sizes, ["_class"])
+    else:
+        sized = classed.withColumn("_rows", F.lit(sum(n_rows for _, n_rows in sizes.collect())))
+    place_in_class = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53 * F.col("_rows")
     # Rows that have no chance are left out before the tasks' best rows are merged.
-    contenders = sized.where(place_in_class < 2 * max_rows + 100)
-    return contenders.orderBy(place_in_class, *keys).limit(max_rows).drop("_class_rows")
+    contenders = sized.where(place_in_class <= _depth_for(sizes, max_rows + 8 * math.isqrt(max_rows) + 50))
+    return contenders.orderBy(place_in_class, *keys).limit(max_rows).drop("_class", "_rows")
+
+
+def _depth_for(sizes: DataFrame, n_rows: int) -> int:
+    """How many rows to take of each class, or all that it has, to get ``n_rows`` in all."""
+    tallies = sizes.groupBy(F.least("_rows", F.lit(n_rows))).count().collect()
+    return bisect_left(range(n_rows), n_rows, key=lambda depth: sum(min(size, depth) * n for size, n in tallies))
 
 
 def descend(

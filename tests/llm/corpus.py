@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 CLASHING_NAMES = """text_sha256 salt row word bits place key origin cut whole epochs size score found fingerprint
-    component_id node bucket block parts start length spans path probability quality _class_rows dotted.name""".split()
+    component_id node bucket block parts start length spans path probability quality _class _rows dotted.name""".split()
 
 
 def prose(seed: int, n_words: int) -> str:
