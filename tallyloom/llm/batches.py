@@ -11,17 +11,22 @@ CHUNK_BYTES = 1024**2
 CHUNK_ROWS = 512
 
 
-def byte_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts as UTF-8, in order, a few at a time, so that working memory doesn't follow the batch's size."""
-    encoded = pc.fill_null(texts.cast(pa.large_binary()), b"")
-    ends = np.cumsum(pc.binary_length(encoded).to_numpy())
+def text_slices(texts: pa.Array, max_bytes: int, max_rows: int) -> Iterator[pa.Array]:
+    """Non-null texts in order, a few at a time, so that working memory doesn't follow the batch's size."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
     start = 0
-    while start < len(encoded):
-        stop = min(int(np.searchsorted(ends, ends[start] + CHUNK_BYTES, "right")), start + CHUNK_ROWS)
-        yield encoded[start:stop].to_pylist()
+    while start < len(texts):
+        stop = min(int(np.searchsorted(ends, ends[start] + max_bytes, "right")), start + max_rows)
+        yield texts[start:stop]
         start = stop
 
 
+def byte_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts as UTF-8 in small slices, with null as the empty text."""
+    encoded = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    return (some.to_pylist() for some in text_slices(encoded, CHUNK_BYTES, CHUNK_ROWS))
+
+
 def hash_words(words: Iterable[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)

@@ -10,7 +10,7 @@ Each task tokenizes its own examples and packs them from a bounded pool of waiti
 
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
-from itertools import islice, pairwise
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -154,14 +154,13 @@ def fill_sequences(
 def _tokenized(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[Piece]:
     for batch in batches:
         texts, losses = (pc.struct_field(batch["parts"].flatten(), name) for name in ("text", "loss"))
-        encoded, losses = encoder.encode(texts), losses.fill_null(False).to_numpy(zero_copy_only=False)
-        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        bears_loss, end = np.repeat(losses, np.diff(bounds)), np.array([end_id], np.uint32)
-        parts = pairwise([0, *np.cumsum(batch["parts"].value_lengths().fill_null(0)).tolist()])
-        for doc_id, example_id, (first, stop) in zip(batch["doc_id"].tolist(), batch["example_id"].tolist(), parts):
-            own = slice(bounds[first], bounds[stop])
-            mask = np.concatenate([bears_loss[own], [stop > first and losses[stop - 1]]])
-            yield Piece(doc_id, example_id, np.concatenate([ids[own], end], dtype="<u4"), mask, 0, len(mask))
+        parts = zip(encoder.encode(texts), losses.fill_null(False).tolist())
+        n_parts = batch["parts"].value_lengths().fill_null(0)
+        for doc_id, example_id, n in zip(batch["doc_id"].tolist(), batch["example_id"].tolist(), n_parts.tolist()):
+            own = list(islice(parts, n))
+            ids, flags = zip(*own, (np.array([end_id], np.uint32), n > 0 and own[-1][1]))
+            bears_loss = np.array(flags).repeat([len(some) for some in ids])
+            yield Piece(doc_id, example_id, np.concatenate(ids, dtype="<u4"), bears_loss, 0, len(bears_loss))
 
 
 def _within_limits(examples: Iterator[Piece], limits: Limits) -> Iterator[Piece]:

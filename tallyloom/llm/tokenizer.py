@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from tallyloom.llm.batches import text_slices
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How byte-level BPE splits a text before merging, and the bytes that its vocabulary files write as themselves.
@@ -18,6 +21,8 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Ranges of first bytes of characters that are never white space, with those characters' length in UTF-8.
 _NEVER_SPACE = ((0x21, 0x7E, 1), (0xC3, 0xDF, 2), (0xE0, 0xE0, 3), (0xE4, 0xEF, 3))
 _LONG_WORD_BYTES = 512
+# More text at once means fewer words to encode, but takes about ten times its size in memory.
+_BYTES_AT_ONCE = 4 * 1024**2
 _ID_LISTS = pa.large_list(pa.uint32())
 
 
@@ -29,7 +34,7 @@ def read_tokenizer(path: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, for many texts at once.
 
-    Plain byte-level BPE gets there over ten times faster. None of its tokens reaches from a word into the space
+    Plain byte-level BPE gets there about ten times faster. None of its tokens reaches from a word into the space
     after it, so texts are cut there and every distinct word is encoded once, by ``tiktoken`` with the same
     vocabulary. Words with added tokens, and very long ones, on which that takes quadratic time, are left to
     ``tokenizers``, as is everything for any other kind of tokenizer.
@@ -48,11 +53,13 @@ class TextEncoder:
             self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
             self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ids; none for null."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if not self._fast or not len(texts):
-            return self._one_by_one(texts)
+        for some in text_slices(pc.fill_null(texts.cast(pa.large_string()), ""), _BYTES_AT_ONCE, len(texts)):
+            ids = self._by_distinct_words(some) if self._fast else self._one_by_one(some)
+            yield from np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
+
+    def _by_distinct_words(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
         bounds, data = _bytes_of(texts)
         is_cut = np.append(data == ord(" "), True)
         spaces = np.flatnonzero(is_cut)

@@ -47,13 +47,13 @@ def grouped(pieces, key: str, position: str) -> list[list]:
 @example(["x" * 200_000 + " " * 200_000])
 def test_encoder_gives_the_tokenizers_ids(encode, encoder, texts):
     found = encoder.encode(pa.array(["not asked for", *texts], pa.string())[1:])
-    assert found.to_pylist() == [encode(text) for text in texts]
+    assert [ids.tolist() for ids in found] == [encode(text) for text in texts]
 
 
 def test_other_kinds_of_tokenizer_work_too():
     definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     expected = Tokenizer.from_str(definition).encode("Two  Words", add_special_tokens=False).ids
-    assert TextEncoder(definition).encode(pa.array(["Two  Words", None])).to_pylist() == [expected, []]
+    assert [ids.tolist() for ids in TextEncoder(definition).encode(pa.array(["Two  Words", None]))] == [expected, []]
 
 
 def test_sample_is_packed_whole_with_little_padding(spark, sample_documents, encode):
