@@ -17,15 +17,22 @@ def register_table(
 ) -> DataFrame:
     """Point the external table ``namespace.table`` at the Parquet data in ``path`` and read it by name.
 
-    An absent namespace is created under ``warehouse``. An earlier registration is replaced; its files stay.
+    An absent namespace is created under ``warehouse``. An earlier registration is replaced; its files stay. One
+    of the same data is only refreshed, so that the table never vanishes under a job that is reading it.
     """
     namespace, _ = name.split(".")
     location = filesystem.qualified(spark, f"{warehouse}/{namespace}").replace("'", r"\'")
+    data = filesystem.qualified(spark, path)
+    description = f"{data} ({schema.toDDL()})" if schema else None
     with _registering:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION '{location}'")
         if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            earlier = spark.catalog.getTable(name)
+            if earlier.tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and owns its data, so it is not replaced")
+            if description and earlier.description == description:
+                spark.catalog.refreshTable(name)
+                return spark.table(name)
             spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-        spark.catalog.createTable(name, filesystem.qualified(spark, path), "parquet", schema)
+        spark.catalog.createTable(name, data, "parquet", schema, description)
         return spark.table(name)

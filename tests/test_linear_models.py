@@ -152,6 +152,7 @@ def test_logit_needs_two_classes(spark):
 
 
 @pytest.mark.parametrize("label", ["id > 20", "flag = 1 OR id % 3 = 0"], ids=["wholly", "in one level"])
+@pytest.mark.filterwarnings("ignore:The logistic fit did not converge")
 def test_separated_classes_have_no_coefficient_table(spark, label):
     rows = spark.range(60).withColumn("flag", (F.col("id") % 2).cast("double"))
     model = LogisticModel.fit(rows.withColumn("y", F.expr(label).cast("int")), ["id", "flag"], "y")
