@@ -41,7 +41,7 @@ def find_near_vectors(
     table size. ``component_id`` is the smallest id reachable through links, and that row is ``kept``.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or holds a null, NaN
-    or infinity. Vectors of different lengths don't link. Repeated rows link with each other and share a verdict.
+    or infinity. Vectors of different lengths don't link. Repeated rows link with each other and share a outcome.
     """
     if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
         raise ValueError("min_cosine and miss_rate must lie between 0 and 1")
@@ -54,8 +54,8 @@ def find_near_vectors(
     links = materialize(compare_within_buckets(members, verify, "node long, neighbour long, n_near long", slice_rows))
 
     linked = links.groupBy("node").agg(F.sum("n_near").alias("n_near"))
-    verdicts = classes.join(linked, "node", "left").join(connected_components(links), "node", "left")
-    verdicts = verdicts.select(
+    outcomes = classes.join(linked, "node", "left").join(connected_components(links), "node", "left")
+    outcomes = outcomes.select(
         "label",
         "embedding",
         (F.col("weight") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"),
@@ -63,7 +63,7 @@ def find_near_vectors(
     )
     named = vectors.withColumn("label", F.when(F.col("vec_id").isNotNull(), F.col("label")))
     component = F.coalesce("component_id", "vec_id")
-    return lookup(named, materialize(verdicts.where(F.col("n_links") > 0)), ["label", "embedding"]).select(
+    return lookup(named, materialize(outcomes.where(F.col("n_links") > 0)), ["label", "embedding"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -31,7 +31,7 @@ _ROWS_PER_BLOCK = 4
 def find_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Null and empty texts are equal. Repeated rows each count in ``group_size`` and get the same verdict. A row
+    Null and empty texts are equal. Repeated rows each count in ``group_size`` and get the same outcome. A row
     without an id yields to any copy that has one.
     """
     hashed = materialize(docs.select("doc_id", _digest()))
