@@ -64,7 +64,7 @@ def automl_score_passengers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def score_passengers(project: Project) -> DataFrame:
-    """Store ``score/passengers/output``: the stored winner's verdict on every raw passenger. Nothing is fitted."""
+    """Store ``score/passengers/output``: the stored winner's score of every raw passenger. Nothing is fitted."""
     artifact = project.artifact("model_search/survival")
     winner, preparation = artifact.load(PipelineModel), artifact.notes()["preparation"]
     passengers, is_labelled = project.catalog.table("raw/passengers"), F.col(LABEL).isNotNull()
@@ -72,8 +72,8 @@ def score_passengers(project: Project) -> DataFrame:
     scored = winner.transform(random_split(passengers, IDS, share, seed, sized_by=passengers.where(is_labelled)))
     chance = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
     split = F.when(is_labelled, F.col(SPLIT)).otherwise("unlabelled").alias(SPLIT)
-    verdicts = chance.alias("probability"), (chance > 0.5).cast("int").alias("predicted")
-    return project.catalog.save(scored.select(*IDS, split, LABEL, *verdicts), "score/passengers/output")
+    scores = chance.alias("probability"), (chance > 0.5).cast("int").alias("predicted")
+    return project.catalog.save(scored.select(*IDS, split, LABEL, *scores), "score/passengers/output")
 
 
 def _complete_cases(passengers: DataFrame) -> DataFrame:
