@@ -1,21 +1,17 @@
 """Loading one table from many delivered files whose columns may differ in order or in name."""
 
-import csv
 import warnings
 from collections import defaultdict
-from functools import partial, reduce
-from urllib.parse import unquote
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyloom.functions.columns import col
-from tallyloom.session import concurrently
 from tallyloom.sources import filesystem
 from tallyloom.sources.formats import CSV_DIALECT, Options, format_of
-
-Headers = dict[str, tuple[str, ...]]
+from tallyloom.sources.headers import Headers, csv_headers, parquet_headers
 
 FILE_COLUMN = "file_path"
 
@@ -31,10 +27,9 @@ def read_delivery(
     """
     if format_of(pattern) == "csv":
         return _read_csv_files(spark, pattern, schema, {**CSV_DIALECT, **options}, skip)
-    paths = filesystem.glob(spark, pattern)
-    tables = concurrently(spark, [partial(spark.read.parquet, filesystem.literal(path)) for path in paths])
-    schema = schema or tables[0].schema
-    fitting = _fitting({path: tuple(df.columns) for path, df in zip(paths, tables)}, schema, skip)
+    headers = parquet_headers(spark, pattern)
+    schema = schema or spark.read.parquet(filesystem.literal(min(headers))).schema
+    fitting = _fitting(headers, schema, skip)
     rows = spark.read.load([filesystem.literal(path) for path in fitting], "parquet", schema, **options)
     return rows.select(_file_path(), "*")
 
@@ -42,7 +37,7 @@ def read_delivery(
 def _read_csv_files(
     spark: SparkSession, pattern: str, schema: StructType | None, options: Options, skip: bool
 ) -> DataFrame:
-    headers = _csv_headers(spark, pattern, options)
+    headers = csv_headers(spark, pattern, options)
     if schema is None:
         schema = spark.read.load(filesystem.literal(min(headers)), "csv", inferSchema=True, **options).schema
     layouts = defaultdict(list)
@@ -58,19 +53,6 @@ def _read_csv_files(
     return reduce(DataFrame.unionByName, [read_layout(*layout) for layout in layouts.items()])
 
 
-def _csv_headers(spark: SparkSession, pattern: str, options: Options) -> Headers:
-    """The first line of every file. The result is as long as the file listing that Spark holds anyway."""
-    first_lines = (
-        spark.read.text(pattern)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position"))
-    )
-    dialect = {"delimiter": options.get("sep", ","), "quotechar": options.get("quote", '"')}
-    return {unquote(path): tuple(next(csv.reader([line], **dialect))) for path, line in first_lines.collect()}
-
-
 def _fitting(headers: Headers, schema: StructType, skip: bool) -> Headers:
     fitting = {}
     for path, header in sorted(headers.items()):
