@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found through spherical-cap filters.
 
 Identical vectors first become one weighted node. Each node is list-decoded to all filters that it passes, and only
-ids are shuffled to learn which filters hold more than one node. Vectors travel to just those filters, where the
-cosines are computed in double precision. A pair that shares several filters counts in the first of them.
+ids are shuffled to learn which filters hold more than one node. Near copies meet in dozens of filters, so those
+with the same first and last node, which mostly hold the same nodes, are merged into one bucket. Vectors travel to
+just those buckets, where the cosines are computed in double precision. A pair counts in the first that it shares.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import combine_hashes
 from tallyloom.llm.bucket_join import SLICE_ROWS, Forest, Tiles, bucket_sizes, compare_within_buckets
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.product_codes import CapFilters, unit_rows
@@ -41,7 +41,8 @@ def find_near_vectors(
     table size. ``component_id`` is the smallest id reachable through links, and that row is ``kept``.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or holds a null, NaN
-    or infinity. Vectors of different lengths don't link. Repeated rows link with each other and share a outcome.
+    or infinity. Vectors of different lengths don't link. Repeated rows link with each other, and different
+    vectors under one id pool their links.
     """
     if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
         raise ValueError("min_cosine and miss_rate must lie between 0 and 1")
@@ -49,7 +50,8 @@ def find_near_vectors(
     classes = vectors.where(_can_link()).groupBy("label", "embedding")
     classes = materialize(classes.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")))
 
-    members = _members_of_shared_filters(classes, _passed_filters(classes, min_cosine, miss_rate, seed))
+    buckets = shared_buckets(_passed_filters(classes, min_cosine, miss_rate, seed))
+    members = _bucket_members(classes, materialize(buckets), slice_rows)
     verify = partial(_verified_links, min_cosine=min_cosine)
     links = materialize(compare_within_buckets(members, verify, "node long, neighbour long, n_near long", slice_rows))
 
@@ -71,6 +73,22 @@ def find_near_vectors(
     )
 
 
+def shared_buckets(passes: DataFrame) -> DataFrame:
+    """Each ``node`` with its sorted ``buckets``. Nodes that share a ``filter`` in ``passes`` share a bucket.
+
+    A node that is alone in all its filters is left out. ``passes`` is read twice, so pass a stored table.
+    """
+    ends = F.xxhash64(F.min("node"), F.max("node"))
+    filters = passes.groupBy("filter").agg(F.when(F.count("*") > 1, ends).alias("bucket")).dropna()
+    shared = lookup(passes, materialize(filters), ["filter"], "inner")
+    return shared.groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+
+
+def _space() -> Column:
+    """Equal for the vectors that may be compared: those of one label and length."""
+    return F.xxhash64("label", F.size("embedding")).alias("space")
+
+
 def _can_link() -> Column:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     non_zero = F.exists("embedding", lambda value: value != 0)
@@ -78,22 +96,21 @@ def _can_link() -> Column:
 
 
 def _passed_filters(classes: DataFrame, min_cosine: float, miss_rate: float, seed: int) -> DataFrame:
-    """``node`` and ``bucket`` for every filter that a node passes. Each label and length has buckets of its own."""
+    """``node`` and ``filter`` for every filter that a node passes. Each space numbers the filters in its own way."""
     labels = classes.groupBy("label").agg(F.max(F.size("embedding")).alias("dimension"), F.count("*").alias("nodes"))
     dimension, n_vectors = labels.agg(F.max("dimension"), F.max("nodes")).first()
     filters = CapFilters.design(dimension or 1, n_vectors or 1, min_cosine, miss_rate, seed)
     decode = partial(_decode, filters=filters, rotation=classes.sparkSession.sparkContext.broadcast(filters.rotation()))
-    spaced = classes.select("node", "embedding", F.xxhash64("label", F.size("embedding")).alias("space"))
-    return materialize(spaced.mapInArrow(decode, "node long, bucket long"))
+    return materialize(classes.select("node", "embedding", _space()).mapInArrow(decode, "node long, filter long"))
 
 
-def _members_of_shared_filters(classes: DataFrame, passes: DataFrame) -> DataFrame:
-    """Each vector once per bucket in which it is not alone, with the ``earlier`` of those buckets."""
-    shared = lookup(passes, materialize(bucket_sizes(passes, more_than=1)), ["bucket"], "inner")
-    by_node = shared.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("bucket", "bucket_rows"))).alias("all"))
-    members = classes.join(by_node, "node").select("*", F.posexplode("all").alias("place", "own"))
-    earlier = F.slice("all.bucket", 1, F.col("place")).alias("earlier")
-    return members.select("node", "weight", "embedding", "own.bucket", "own.bucket_rows", earlier)
+def _bucket_members(classes: DataFrame, buckets: DataFrame, slice_rows: int) -> DataFrame:
+    """Each vector once per bucket of its node, with the ``earlier`` of those buckets."""
+    large = bucket_sizes(buckets.select(F.explode("buckets").alias("bucket")), more_than=slice_rows)
+    members = classes.join(buckets, "node").select("*", F.posexplode("buckets").alias("place", "bucket"))
+    earlier = F.slice("buckets", 1, F.col("place")).alias("earlier")
+    members = members.select("node", "weight", "embedding", _space(), "bucket", earlier)
+    return lookup(members, materialize(large), ["bucket"])
 
 
 def _unit_vectors(embeddings: pa.ListArray) -> np.ndarray:
@@ -110,21 +127,21 @@ def _decode(batches: Iterator[pa.RecordBatch], filters: CapFilters, rotation: Br
             some = batch.slice(start, _DECODED_AT_ONCE)
             vectors = _unit_vectors(some["embedding"])
             rows, passed = np.concatenate(list(filters.decode(vectors @ rotation.value[: vectors.shape[1]])), axis=1)
-            buckets = combine_hashes(some["space"].to_numpy()[rows].view(np.uint64), passed.view(np.uint64))
-            yield pa.record_batch({"node": some["node"].take(rows), "bucket": buckets.view(np.int64)})
+            numbers = some["space"].to_numpy()[rows] ^ passed
+            yield pa.record_batch({"node": some["node"].take(rows), "filter": numbers})
 
 
 def _verified_links(tiles: Tiles, min_cosine: float) -> pa.RecordBatch:
     """For each node with links in these tiles, the smallest connected ``neighbour`` and the rows it links to."""
     vectors, weights = _unit_vectors(tiles.rows["embedding"]), tiles.rows["weight"].to_numpy()
     offsets, earlier = tiles.rows["earlier"].offsets.to_numpy(), tiles.rows["earlier"].values.to_numpy()
-    forest = Forest(tiles.rows["node"].to_numpy())
+    spaces, forest = tiles.rows["space"].to_numpy(), Forest(tiles.rows["node"].to_numpy())
     n_near = np.zeros(len(vectors), np.int64)
     for left, right in _blocks(tiles):
         close = vectors[left] @ vectors[right].T >= min_cosine
         close &= np.arange(right.start, right.stop) >= tiles.first[left, None]
         if close.any():
-            close &= ~_met_earlier(offsets, earlier, left, right)
+            close &= (spaces[left, None] == spaces[right]) & ~_met_earlier(offsets, earlier, left, right)
             ours, theirs = np.nonzero(close)
             ours, theirs = ours + left.start, theirs + right.start
             np.add.at(n_near, ours, weights[theirs])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.embedding_dedup import find_near_vectors
+from tallyloom.llm.embedding_dedup import find_near_vectors, shared_buckets
 from tallyloom.llm.product_codes import CapFilters, unit_rows
 from tests.llm.corpus import bag, smallest_reachable
 
@@ -56,6 +56,19 @@ def test_links_and_components_match_brute_force(table, slice_rows):
     assert bag(find_near_vectors(embeddings, slice_rows=slice_rows)) == expected
 
 
+def test_filters_with_the_same_ends_become_one_bucket(table):
+    members = [[1, 2, 9], [1, 3, 9], [1, 9], [3, 4], [4], [5]]
+    passes = table([(node, number) for number, nodes in enumerate(members) for node in nodes], "node long, filter long")
+    buckets = {node: set(own) for node, own in shared_buckets(passes).collect()}
+    assert {node: len(own) for node, own in buckets.items()} == {1: 1, 2: 1, 3: 2, 4: 1, 9: 1}
+    assert buckets[1] == buckets[2] == buckets[9] and buckets[3] == buckets[1] | buckets[4]
+
+
+def test_an_id_under_two_labels_does_not_link_across_them(table):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 1), (2, [1.0, 0.0], 1), (2, [0.0, 1.0], 2), (3, [0.01, 1.0], 1)]
+    assert bag(find_near_vectors(table(rows, EMBEDDINGS)).where("vec_id = 2")) == {(2, 0, 2, True): 2}
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + place, vector, 0) for place, vector in enumerate(unusable * 2)]
