@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, found through spherical-cap filters.
 
-Identical vectors first become one weighted node. Each node is list-decoded to all filters that it passes, and only
-ids are shuffled to learn which filters hold more than one node. Near copies meet in dozens of filters, so those
-with the same first and last node, which mostly hold the same nodes, are merged into one bucket. Vectors travel to
-just those buckets, where the cosines are computed in double precision. A pair counts in the first that it shares.
+Identical vectors first become one weighted node; a Bloom filter spares all others that shuffle. Each node is
+list-decoded to all filters that it passes, and only ids are shuffled to learn which filters hold more than one
+node. Near copies meet in dozens of filters, so those with the same first and last node, which mostly hold the same
+nodes, are merged into one bucket. Vectors travel to just those buckets, where the cosines are computed in double
+precision. A pair counts in the first that it shares.
 """
 
 from collections.abc import Iterator
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.bucket_join import SLICE_ROWS, Forest, Tiles, bucket_sizes, compare_within_buckets
 from tallyloom.llm.components import connected_components
+from tallyloom.llm.exact_dedup import split_by_repeats
 from tallyloom.llm.product_codes import CapFilters, unit_rows
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import materialize
 
+_VECTOR = ("label", "embedding")
 _DECODED_AT_ONCE = 4096
 # Rows are verified 64 at a time, so that one bit of a long can stand for each.
 _ROW_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
@@ -42,32 +45,24 @@ def find_near_vectors(
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or holds a null, NaN
     or infinity. Vectors of different lengths don't link. Repeated rows link with each other, and different
-    vectors under one id pool their links.
+    vectors under one id pool their links. ``embeddings`` is read several times, so pass a stored table.
     """
     if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
         raise ValueError("min_cosine and miss_rate must lie between 0 and 1")
-    vectors = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
-    classes = vectors.where(_can_link()).groupBy("label", "embedding")
-    classes = materialize(classes.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")))
+    classes, rows = _merge_copies(embeddings.select(F.col("vec_id").cast("long"), *_VECTOR))
+    rows = materialize(rows.select("vec_id", "node", "weight", "label", F.size("embedding").alias("dimension")))
 
-    buckets = shared_buckets(_passed_filters(classes, min_cosine, miss_rate, seed))
+    buckets = shared_buckets(_passed_filters(classes, _filters_for(rows, min_cosine, miss_rate, seed)))
     members = _bucket_members(classes, materialize(buckets), slice_rows)
     verify = partial(_verified_links, min_cosine=min_cosine)
     links = materialize(compare_within_buckets(members, verify, "node long, neighbour long, n_near long", slice_rows))
 
     linked = links.groupBy("node").agg(F.sum("n_near").alias("n_near"))
-    outcomes = classes.join(linked, "node", "left").join(connected_components(links), "node", "left")
-    outcomes = outcomes.select(
-        "label",
-        "embedding",
-        (F.col("weight") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"),
-        F.coalesce("component_id", "node").alias("component_id"),
-    )
-    named = vectors.withColumn("label", F.when(F.col("vec_id").isNotNull(), F.col("label")))
-    component = F.coalesce("component_id", "vec_id")
-    return lookup(named, materialize(outcomes.where(F.col("n_links") > 0)), ["label", "embedding"]).select(
+    outcomes = materialize(linked.join(connected_components(links), "node", "left"))
+    component = F.coalesce("component_id", "node", "vec_id")
+    return lookup(rows, outcomes, ["node"]).select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (F.coalesce(F.col("weight") - 1, F.lit(0)) + F.coalesce("n_near", F.lit(0))).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
@@ -95,11 +90,30 @@ def _can_link() -> Column:
     return F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & non_zero
 
 
-def _passed_filters(classes: DataFrame, min_cosine: float, miss_rate: float, seed: int) -> DataFrame:
-    """``node`` and ``filter`` for every filter that a node passes. Each space numbers the filters in its own way."""
-    labels = classes.groupBy("label").agg(F.max(F.size("embedding")).alias("dimension"), F.count("*").alias("nodes"))
+def _merge_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct vectors that can link, and all rows, each with its ``node`` and that node's ``weight`` in rows.
+
+    A row that can't link has no node.
+    """
+    unique, suspects = split_by_repeats(vectors, keys=_VECTOR)
+    copies = suspects.where(_can_link()).groupBy(*_VECTOR)
+    copies = materialize(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")))
+    alone = unique.withColumns({"node": F.when(_can_link(), F.col("vec_id")), "weight": F.lit(1)})
+    named = suspects.withColumn("label", F.when(F.col("vec_id").isNotNull(), F.col("label")))
+    classes = unique.where(_can_link()).select(*_VECTOR, F.col("vec_id").alias("node"), F.lit(1).alias("weight"))
+    return classes.unionByName(copies), alone.unionByName(lookup(named, copies, _VECTOR))
+
+
+def _filters_for(rows: DataFrame, min_cosine: float, miss_rate: float, seed: int) -> CapFilters:
+    """Filters that fit the longest vector and part the label with the most nodes."""
+    labels = rows.where(F.col("vec_id") == F.col("node")).groupBy("label")
+    labels = labels.agg(F.max("dimension").alias("dimension"), F.count("*").alias("nodes"))
     dimension, n_vectors = labels.agg(F.max("dimension"), F.max("nodes")).first()
-    filters = CapFilters.design(dimension or 1, n_vectors or 1, min_cosine, miss_rate, seed)
+    return CapFilters.design(dimension or 1, n_vectors or 1, min_cosine, miss_rate, seed)
+
+
+def _passed_filters(classes: DataFrame, filters: CapFilters) -> DataFrame:
+    """``node`` and ``filter`` for every filter that a node passes. Each space numbers the filters in its own way."""
     decode = partial(_decode, filters=filters, rotation=classes.sparkSession.sparkContext.broadcast(filters.rotation()))
     return materialize(classes.select("node", "embedding", _space()).mapInArrow(decode, "node long, filter long"))
 

@@ -9,6 +9,7 @@ straight through; only the others are shuffled and compared by their SHA-256. A
 small for the corpus, costs shuffle but never changes the result.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,12 +63,14 @@ def drop_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
     return unique.select("row.*").union(survivors.select("row.*"))
 
 
-def split_by_repeats(hashed: DataFrame, filter_words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``text_sha256`` certainly occurs once, and those whose hash may be repeated."""
+def split_by_repeats(
+    hashed: DataFrame, filter_words: int = FILTER_WORDS, keys: Sequence[str] = ("text_sha256",)
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` certainly occur once, and those whose keys may be repeated."""
     if filter_words < 1 or filter_words.bit_count() != 1:
         raise ValueError(f"filter_words must be a power of two, not {filter_words}")
     n_blocks = 1 << (hashed.count() // _ROWS_PER_BLOCK).bit_length()
-    key = F.xxhash64("text_sha256")
+    key = F.xxhash64(*keys)
     block = F.shiftrightunsigned(key, 4 * len(_LANES)).bitwiseAND(n_blocks - 1)
     counters = [_counter(F.shiftrightunsigned(key, 4 * lane).bitwiseAND(15)) for lane in _LANES]
 
