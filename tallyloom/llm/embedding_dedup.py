@@ -17,9 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.batches import combine_hashes
 from tallyloom.llm.bucket_join import SLICE_ROWS, Forest, Tiles, bucket_sizes, compare_within_buckets
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.exact_dedup import split_by_repeats
+from tallyloom.llm.filter_buckets import addresses, filter_number, shards_for, shared_buckets
 from tallyloom.llm.product_codes import CapFilters, unit_rows
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import materialize
@@ -52,7 +54,9 @@ def find_near_vectors(
     classes, rows = _merge_copies(embeddings.select(F.col("vec_id").cast("long"), *_VECTOR))
     rows = materialize(rows.select("vec_id", "node", "weight", "label", F.size("embedding").alias("dimension")))
 
-    buckets = shared_buckets(_passed_filters(classes, _filters_for(rows, min_cosine, miss_rate, seed)))
+    dimension, nodes_in_label, n_nodes = _search_size(rows)
+    filters = CapFilters.design(dimension, nodes_in_label, min_cosine, miss_rate, seed)
+    buckets = shared_buckets(_passed_filters(classes, filters, shards_for(n_nodes * filters.n_codes)))
     members = _bucket_members(classes, materialize(buckets), slice_rows)
     verify = partial(_verified_links, min_cosine=min_cosine)
     links = materialize(compare_within_buckets(members, verify, "node long, neighbour long, n_near long", slice_rows))
@@ -68,17 +72,6 @@ def find_near_vectors(
     )
 
 
-def shared_buckets(passes: DataFrame) -> DataFrame:
-    """Each ``node`` with its sorted ``buckets``. Nodes that share a ``filter`` in ``passes`` share a bucket.
-
-    A node that is alone in all its filters is left out. ``passes`` is read twice, so pass a stored table.
-    """
-    ends = F.xxhash64(F.min("node"), F.max("node"))
-    filters = passes.groupBy("filter").agg(F.when(F.count("*") > 1, ends).alias("bucket")).dropna()
-    shared = lookup(passes, materialize(filters), ["filter"], "inner")
-    return shared.groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
-
-
 def _space() -> Column:
     """Equal for the vectors that may be compared: those of one label and length."""
     return F.xxhash64("label", F.size("embedding")).alias("space")
@@ -104,18 +97,19 @@ def _merge_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return classes.unionByName(copies), alone.unionByName(lookup(named, copies, _VECTOR))
 
 
-def _filters_for(rows: DataFrame, min_cosine: float, miss_rate: float, seed: int) -> CapFilters:
-    """Filters that fit the longest vector and part the label with the most nodes."""
+def _search_size(rows: DataFrame) -> list[int]:
+    """The greatest length of a vector, the most nodes of one label, and all nodes; each at least 1."""
     labels = rows.where(F.col("vec_id") == F.col("node")).groupBy("label")
     labels = labels.agg(F.max("dimension").alias("dimension"), F.count("*").alias("nodes"))
-    dimension, n_vectors = labels.agg(F.max("dimension"), F.max("nodes")).first()
-    return CapFilters.design(dimension or 1, n_vectors or 1, min_cosine, miss_rate, seed)
+    return [size or 1 for size in labels.agg(F.max("dimension"), F.max("nodes"), F.sum("nodes")).first()]
 
 
-def _passed_filters(classes: DataFrame, filters: CapFilters) -> DataFrame:
+def _passed_filters(classes: DataFrame, filters: CapFilters, n_shards: int) -> DataFrame:
     """``node`` and ``filter`` for every filter that a node passes. Each space numbers the filters in its own way."""
-    decode = partial(_decode, filters=filters, rotation=classes.sparkSession.sparkContext.broadcast(filters.rotation()))
-    return materialize(classes.select("node", "embedding", _space()).mapInArrow(decode, "node long, filter long"))
+    rotation = classes.sparkSession.sparkContext.broadcast(filters.rotation())
+    decode = partial(_decode, filters=filters, rotation=rotation, n_shards=n_shards)
+    passes = classes.select("node", "embedding", _space()).mapInArrow(decode, "node long, shard int, slot int")
+    return materialize(passes).select("node", filter_number())
 
 
 def _bucket_members(classes: DataFrame, buckets: DataFrame, slice_rows: int) -> DataFrame:
@@ -135,14 +129,18 @@ def _unit_vectors(embeddings: pa.ListArray) -> np.ndarray:
     return unit_rows(vectors)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], filters: CapFilters, rotation: Broadcast) -> Iterator[pa.RecordBatch]:
+def _decode(
+    batches: Iterator[pa.RecordBatch], filters: CapFilters, rotation: Broadcast, n_shards: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _DECODED_AT_ONCE):
             some = batch.slice(start, _DECODED_AT_ONCE)
             vectors = _unit_vectors(some["embedding"])
-            rows, passed = np.concatenate(list(filters.decode(vectors @ rotation.value[: vectors.shape[1]])), axis=1)
-            numbers = some["space"].to_numpy()[rows] ^ passed
-            yield pa.record_batch({"node": some["node"].take(rows), "filter": numbers})
+            passes = np.concatenate(list(filters.decode(vectors @ rotation.value[: vectors.shape[1]])), axis=1)
+            # With a node's passes next to each other, its id is stored only once.
+            rows, passed = passes[:, np.argsort(passes[0], kind="stable")]
+            hashes = combine_hashes(some["space"].to_numpy().view(np.uint64)[rows], passed.astype(np.uint64))
+            yield pa.record_batch({"node": some["node"].take(rows), **addresses(hashes, n_shards)})
 
 
 def _verified_links(tiles: Tiles, min_cosine: float) -> pa.RecordBatch:

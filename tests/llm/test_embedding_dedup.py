@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.embedding_dedup import find_near_vectors, shared_buckets
+from tallyloom.llm.embedding_dedup import find_near_vectors
+from tallyloom.llm.filter_buckets import addresses, filter_number, shared_buckets
 from tallyloom.llm.product_codes import CapFilters, unit_rows
 from tests.llm.corpus import bag, smallest_reachable
 
@@ -64,6 +65,18 @@ def test_filters_with_the_same_ends_become_one_bucket(table):
     assert buckets[1] == buckets[2] == buckets[9] and buckets[3] == buckets[1] | buckets[4]
 
 
+def test_buckets_span_shards_and_tasks(table):
+    chance = np.random.default_rng(3)
+    hashes = chance.integers(2**64, size=2000, dtype=np.uint64)[chance.integers(2000, size=1500)]
+    hashes[:500] = hashes[0]
+    shards, slots = (values.tolist() for values in addresses(hashes, n_shards=7).values())
+    passes = table(zip(range(len(hashes)), shards, slots), "node long, shard int, slot int").repartition(5, "node")
+    found = shared_buckets(passes.select("node", filter_number()), passes_at_once=100)
+    groups = {frozenset(nodes) for _, nodes in found.groupBy("buckets").agg(F.collect_list("node")).collect()}
+    expected = {frozenset(np.flatnonzero(hashes == value).tolist()) for value in hashes}
+    assert len(set(shards)) == 7 and groups == {nodes for nodes in expected if len(nodes) > 1}
+
+
 def test_an_id_under_two_labels_does_not_link_across_them(table):
     rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 1), (2, [1.0, 0.0], 1), (2, [0.0, 1.0], 2), (3, [0.01, 1.0], 1)]
     assert bag(find_near_vectors(table(rows, EMBEDDINGS)).where("vec_id = 2")) == {(2, 0, 2, True): 2}
