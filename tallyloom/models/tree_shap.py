@@ -11,16 +11,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import col, total
+from tallyloom.models.trees import tree_nodes
 from tallyloom.operators.reshape import stack
-from tallyloom.sources.scratch import temporary_path
 
-Ensemble = GBTRegressionModel | RandomForestRegressionModel
+Ensemble = GBTClassificationModel | GBTRegressionModel | RandomForestRegressionModel
 
 
 class Condition(NamedTuple):
@@ -39,7 +40,10 @@ class Leaf(NamedTuple):
 
 
 def with_contributions(model: Ensemble, rows: DataFrame) -> DataFrame:
-    """Add ``base_value`` and the array ``contributions``, which lead from it to the prediction for ``features``."""
+    """Add ``base_value`` and the array ``contributions``, which lead from it to the prediction for ``features``.
+
+    A boosted classifier is explained in the log odds of class 1.
+    """
     leaves, width = _leaves(rows.sparkSession, model), model.numFeatures
     base_value = sum(leaf.value * math.prod(c.share for c in leaf.conditions.values()) for leaf in leaves)
 
@@ -76,11 +80,20 @@ def contribution_table(explained: DataFrame, features: Sequence[str], keep: Sequ
     return stack(explained, keep, per_feature)
 
 
+def contributions_by_source(explained: DataFrame, sources: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per row of ``with_contributions`` and ``feature``; ``sources`` names the feature behind each entry.
+
+    The entries of one feature, such as the indicators of a category, add up to its ``contribution``.
+    """
+    entries = {name: [no for no, source in enumerate(sources) if source == name] for name in sources}
+    sums = {name: total(F.col("contributions")[no] for no in own) for name, own in entries.items()}
+    return stack(explained, keep, [{"feature": name, "contribution": value} for name, value in sums.items()])
+
+
 def _leaves(spark: SparkSession, model: Ensemble) -> list[Leaf]:
-    """The leaves of all trees, taken from the model's saved form, which is a table of nodes."""
-    folder = temporary_path(spark)
-    model.save(folder)
-    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}
+    nodes = tree_nodes(spark, model)
+    # The trees of Spark's boosted classifier add up to half the log odds.
+    factor = 2 if isinstance(model, GBTClassificationModel) else 1
     divisor = model.getNumTrees if isinstance(model, RandomForestRegressionModel) else 1
 
     def descend(tree: int, weight: float, node: Row, conditions: Mapping[int, Condition]) -> Iterator[Leaf]:
@@ -96,7 +109,7 @@ def _leaves(spark: SparkSession, model: Ensemble) -> list[Leaf]:
             yield from descend(tree, weight, child, {**conditions, feature: narrowed})
 
     trees = enumerate(model.treeWeights)
-    return [leaf for tree, weight in trees for leaf in descend(tree, weight / divisor, nodes[tree, 0], {})]
+    return [leaf for tree, weight in trees for leaf in descend(tree, factor * weight / divisor, nodes[tree, 0], {})]
 
 
 def _weight(node: Row) -> float:

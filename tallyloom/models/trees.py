@@ -3,10 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.features.binning import Binning
@@ -15,10 +15,12 @@ from tallyloom.functions.columns import col, cols
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.partitioning import TRAINING_ROWS, place_by_id, spread
 from tallyloom.sources.local import local_table
-from tallyloom.sources.scratch import checkpoint, materialize
+from tallyloom.sources.scratch import checkpoint, materialize, temporary_path
 
 # Spark's trees split a feature only at the edges of so many quantile bins, unless ``max_bins`` says otherwise.
 DEFAULT_BINS = 32
+# A node of a fitted tree in the JVM, with its split and its statistics.
+NODE_BYTES = 150
 
 
 @dataclass(eq=False)
@@ -100,6 +102,13 @@ def boosted_trees(
     )
 
 
+def ensemble_bytes(estimator: Estimator, n_rows: int) -> int:
+    """The most memory that a forest or boosted trees can take once they are fitted on ``n_rows``."""
+    n_trees = estimator.getOrDefault("numTrees" if estimator.hasParam("numTrees") else "maxIter")
+    n_leaves = min(2 ** estimator.getMaxDepth(), max(1, n_rows // estimator.getMinInstancesPerNode()))
+    return n_trees * 2 * n_leaves * NODE_BYTES
+
+
 class PooledBoosting(Transformer):
     """Boosted trees on the quantile bins of a few features without gaps. Adds ``prediction``.
 
@@ -159,6 +168,13 @@ def _with_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.array(*cols(columns)).cast("array<double>")))
 
 
+def tree_nodes(spark: SparkSession, model: Model) -> dict[tuple[int, int], Row]:
+    """The nodes of an ensemble by tree and id, from its saved form, which is a table of them. A root has the id 0."""
+    folder = temporary_path(spark)
+    model.save(folder)
+    return {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}
+
+
 def feature_importances(spark: SparkSession, model: Model, features: Sequence[str]) -> DataFrame:
     """Each feature's share of a tree model's gain, and its ``place`` by falling share.
 

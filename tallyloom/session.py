@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report or an iterative fit reuses more generated classes than the hundred that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A bucket that is stored as one sorted file needn't be sorted again for a join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,6 +33,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 
