@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyloom.llm.texts import text_or_empty
 from tallyloom.llm.tokenizer import TextEncoder, read_tokenizer
+from tallyloom.operators.ordering import running_totals
 
 POOL_PIECES = 1024
+EXAMPLE_BYTES = 1024**2
 
+_BYTES_PER_TURN = 32
 _ROWS_AT_ONCE = 256
 _NUMBERS = ["doc_id", "example_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset"]
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary()), ("loss_mask", pa.binary())])
@@ -68,6 +72,24 @@ def document_examples(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.array(F.struct("text", F.lit(True).alias("loss"))).alias("parts"))
 
 
+def conversation_examples(
+    turns: DataFrame, loss_role: str = "assistant", example_bytes: int = EXAMPLE_BYTES
+) -> DataFrame:
+    """Each ``conv_id`` as an example of its texts in order of ``turn``, with loss on those whose ``role`` is given.
+
+    A conversation goes on in a new example after every ``example_bytes``, so none is gathered whole. A null turn
+    comes first, turns of one number come in a fixed order, a repeated row counts once, and null is an id.
+    """
+    part = F.struct(text_or_empty().alias("text"), F.col("role").eqNullSafe(loss_role).alias("loss"))
+    place = F.struct("turn", F.xxhash64("role", "text").alias("tie"))
+    size = F.octet_length("part.text") + _BYTES_PER_TURN
+    rows = turns.select(F.col("conv_id").alias("doc_id"), place.alias("place"), part.alias("part")).distinct()
+    placed = running_totals(rows.withColumn("bytes", size), ["doc_id"], F.col("place"), ["bytes"])
+    examples = placed.groupBy("doc_id", F.floor(F.col("bytes_before") / example_bytes))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "part")))["part"]
+    return examples.agg(in_order.alias("parts")).select("doc_id", "parts")
+
+
 def pack_examples(
     examples: DataFrame,
     limits: Limits,
