@@ -6,22 +6,24 @@ file's path and its neighbouring words. Features and forest are plain SQL expres
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.texts import text_or_empty
 from tallyloom.llm.training import bounded_sample
+from tallyloom.models.trees import tree_nodes
 from tallyloom.sources.scratch import checkpoint
 
 CONTEXT_CHARACTERS = 40
 
 _LEAD_IN = r"""[=:][ \t]{0,2}["']?"""
-_ASSIGNED_VALUE = r"""[^\s"',;=:&?]{8,}+"""
+# A value in quotes reaches to the closing one. Any other ends at the first separator.
+_ASSIGNED_VALUE = r"""(?:(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|[^\s"',;=:&?]{8,}+)"""
 _LONG_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 _CANDIDATE = rf"(?:{_LEAD_IN}{_ASSIGNED_VALUE}|{_LONG_TOKEN})(?:={{1,2}}+(?![\"']?\w))?"
 
@@ -39,9 +41,10 @@ DICTIONARY = """
     time tion todo token true type update url user util valid value version view with word write your
 """.split()
 
-# Neighbouring words that speak for a credential, for another kind of identifier, and for a mere illustration.
+# Neighbouring words that speak for a key, for a password, for another kind of identifier, and for an illustration.
 _NEIGHBOUR_WORDS = (
-    "token|secret|passw|pwd|key|auth|bearer|credential",
+    "token|secret|key|auth|bearer|credential",
+    "passw|passphrase|pwd|(?<![a-z])pass(?![a-z])",
     "commit|sha|md5|hash|digest|checksum|integrity|etag|uuid|revision|(?<![a-z])id(?![a-z])|class|import|path|url",
     "example|sample|dummy|fake|placeholder|replace|todo",
 )
@@ -51,6 +54,10 @@ _PATH_PARTS = (
     r"test|spec|fixture|mock|example|sample|docs?/|readme|\.md",
     r"lock|\.sum|vendor|node_modules|\.min\.|changelog|\.log",
 )
+# What directly precedes an assigned value, a link's parameter, embedded data, and the password in an address.
+_LEADS = (f"{_LEAD_IN}$", r"[?&][\w.-]*=$", "base64,$", r"//[^\s/]*:$|^:$")
+# The shapes of a link or path, of a password before its host, and of a template's variable.
+_SHAPES = (r"^(?:[a-z]+:)?/|^data:|^[a-z]+/[a-z+]+$", r".@[\w-]+", r"^[$<{%]")
 _CHARACTER_CLASSES = ("a-z", "A-Z", "0-9", r"\W_")
 
 
@@ -61,11 +68,17 @@ class SecretForest:
     trees: tuple[str, ...]
     dictionary: tuple[str, ...]
 
+    @classmethod
+    def of(cls, forest: RandomForestRegressionModel, dictionary: Sequence[str]) -> "SecretForest":
+        """A forest that was fitted on ``secret_features`` with this dictionary."""
+        nodes = tree_nodes(SparkSession.active(), forest)
+        return cls(tuple(_case_expression(nodes, tree, 0) for tree in range(forest.getNumTrees)), tuple(dictionary))
+
     def judge(self, findings: DataFrame) -> DataFrame:
         """Set ``probability`` on rows with ``path``, ``before``, ``candidate`` and ``after``."""
         mean_vote = f"aggregate(array({', '.join(self.trees)}), 0D, (total, vote) -> total + vote) / {len(self.trees)}"
         # Bound to a lambda variable, the features are computed once, wherever the optimiser moves the expression.
-        described = findings.withColumn("probability", _features(self.dictionary))
+        described = findings.withColumn("probability", secret_features(self.dictionary))
         return described.withColumn("probability", F.expr(f"transform(array(probability), x -> {mean_vote})[0]"))
 
 
@@ -73,7 +86,7 @@ def train_secret_forest(
     findings: DataFrame,
     max_examples: int = 10_000,
     n_trees: int = 24,
-    max_depth: int = 8,
+    max_depth: int = 12,
     dictionary: Sequence[str] = DICTIONARY,
     seed: int = 0,
 ) -> SecretForest:
@@ -85,20 +98,19 @@ def train_secret_forest(
     labelled = findings.dropna(subset="is_secret")
     sample = bounded_sample(labelled, max_examples, ["path", "before", "candidate", "after"], balance=["is_secret"])
     label = F.col("is_secret").cast("double").alias("label")
-    examples = checkpoint(sample.select(array_to_vector(_features(dictionary)).alias("features"), label))
+    examples = checkpoint(sample.select(array_to_vector(secret_features(dictionary)).alias("features"), label))
     if examples.isEmpty():
         return SecretForest(("1D",), tuple(dictionary))
     # On labels of 0 and 1, splitting by variance is splitting by Gini impurity, and the leaves are probabilities.
     forest = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, seed=seed).fit(examples)
-    trees = (_case_expression(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees)
-    return SecretForest(tuple(trees), tuple(dictionary))
+    return SecretForest.of(forest, dictionary)
 
 
 def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     """Every possible credential: ``doc_id``, ``path``, ``start``, ``end``, ``before``, ``candidate`` and ``after``.
 
-    Offsets are in code points with the end excluded. The context stops at a neighbouring candidate. Labelled,
-    these rows are the findings that a forest is trained on. A repeated row of ``docs`` is reported once.
+    Offsets are in code points with the end excluded. The context stops at a neighbouring candidate. A repeated
+    row of ``docs`` is reported once.
     """
     document = ["doc_id", "path", "text_hash"]
     cut = docs.where(F.col("text").rlike(_CANDIDATE)).select(
@@ -125,6 +137,17 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     return found.select("doc_id", "path", start, end.alias("end"), "before", "candidate", "after")
 
 
+def label_candidates(docs: DataFrame, secrets: DataFrame, path: Column) -> DataFrame:
+    """Findings to train on, from documents that were searched by hand: their candidates with ``is_secret``.
+
+    ``secrets`` lists every true ``secret`` by ``doc_id``. A candidate is one if it holds it or is a part of it.
+    """
+    overlaps = F.contains("candidate", "secret") | F.contains("secret", "candidate")
+    candidates = find_candidates(docs, path)
+    met = candidates.join(secrets.select("doc_id", "secret"), "doc_id", "left").groupBy(*candidates.columns)
+    return met.agg((F.count_if(overlaps) > 0).alias("is_secret"))
+
+
 def scan_for_secrets(docs: DataFrame, forest: SecretForest, path: Column, min_probability: float = 0.5) -> DataFrame:
     """One row per credential: ``doc_id``, ``path``, ``start``, ``end``, ``secret_sha256`` and ``probability``.
 
@@ -136,7 +159,8 @@ def scan_for_secrets(docs: DataFrame, forest: SecretForest, path: Column, min_pr
     return judged.select("doc_id", "path", "start", "end", digest, "probability")
 
 
-def _features(dictionary: Sequence[str]) -> Column:
+def secret_features(dictionary: Sequence[str]) -> Column:
+    """The array of numbers by which a forest judges a finding."""
     candidate = text_or_empty("candidate")
     path, before, after = (F.lower(text_or_empty(name)) for name in ("path", "before", "after"))
     length = F.greatest(F.length(candidate), F.lit(1))
@@ -152,14 +176,15 @@ def _features(dictionary: Sequence[str]) -> Column:
     places = [path.rlike(parts) for parts in _PATH_PARTS]
     neighbours = [before.rlike(rf"(?:{words})\w*\W*$") for words in _NEIGHBOUR_WORDS]
     neighbours += [F.concat_ws(" ", before, after).rlike(words) for words in _NEIGHBOUR_WORDS]
-    features = [length, *transitions, coverage, *places, *neighbours, before.rlike(f"{_LEAD_IN}$")]
+    forms = [*map(before.rlike, _LEADS), *map(candidate.rlike, _SHAPES)]
+    features = [length, *transitions, coverage, *places, *neighbours, *forms]
     return F.array(*(feature.cast("double") for feature in features))
 
 
-def _case_expression(lines: Iterator[str]) -> str:
-    """The tree that comes next in Spark's printed form of a decision tree, as nested SQL."""
-    line = next(lines).strip()
-    if not (split := re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line)):
-        return f"{float(line.removeprefix('Predict:'))!r}D"
-    below, _, above = _case_expression(lines), next(lines), _case_expression(lines)
-    return f"if(x[{split[1]}] <= {split[2]}D, {below}, {above})"
+def _case_expression(nodes: Mapping[tuple[int, int], Row], tree: int, node_id: int) -> str:
+    """What a tree predicts from one of its nodes on, as nested SQL."""
+    node = nodes[tree, node_id]
+    if node.leftChild < 0:
+        return f"{node.prediction!r}D"
+    below, above = (_case_expression(nodes, tree, child) for child in (node.leftChild, node.rightChild))
+    return f"if(x[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D, {below}, {above})"
