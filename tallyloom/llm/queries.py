@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, applied to the tables of a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and ``embeddings``
-(vec_id, embedding, label) as Parquet.
+The folder holds, as Parquet, ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``embeddings``
+(vec_id, embedding, label), ``pages`` (page_id, url), ``benchmark`` (item_id, text) and ``conversations`` (conv_id,
+turn, role, text).
 """
 
 from importlib import resources
@@ -9,25 +10,39 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.clustering import cluster_vectors
 from tallyloom.llm.embedding_dedup import find_near_vectors
 from tallyloom.llm.exact_dedup import find_copies
 from tallyloom.llm.language_id import identify_languages, train_language_identifier
+from tallyloom.llm.lexical_search import rank_documents
 from tallyloom.llm.lm_scoring import score_by_cross_entropy
 from tallyloom.llm.mixing import Recipe, plan_mix
-from tallyloom.llm.packing import Limits, document_examples, pack_examples
+from tallyloom.llm.packing import Limits, conversation_examples, document_examples, pack_examples
 from tallyloom.llm.pii import find_personal_data
 from tallyloom.llm.pii_labelers import BASE_PATTERNS
 from tallyloom.llm.quality import score_quality, train_quality_model
+from tallyloom.llm.secret_scan import scan_for_secrets, train_secret_forest
 from tallyloom.llm.simhash import find_near_copies
 from tallyloom.llm.training import in_fold
+from tallyloom.llm.url_filter import LIST_SCHEMA, apply_url_list, judge_urls, learn_url_rules
 from tallyloom.operators.joins import lookup
+from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import materialize
 
 MIX = Recipe(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
 SEQUENCE_LIMITS = Limits(tokens=2048, segments=128, loss_tokens=2048)
+# Answers are most of a conversation, so the limit on loss evens out how much each sequence teaches.
+CONVERSATION_LIMITS = Limits(tokens=2048, segments=16, loss_tokens=1536)
 END_OF_DOCUMENT_ID = 1
 MAX_PADDING_TOKENS = 8
 MIN_QUALITY_SCORE = 0.3
+URL_LIST = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,6 +105,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents")).drop("example_id", "ids")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every conversation lies in sequences whose loss, which only the assistant's turns bear, is limited too."""
+    examples = conversation_examples(read_table(spark, data_dir, "conversations"))
+    pieces = pack_examples(examples, CONVERSATION_LIMITS, END_OF_DOCUMENT_ID).withColumnRenamed("doc_id", "conv_id")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask")
+
+
+def scanned_secrets(spark: SparkSession, data_dir: str, findings: DataFrame) -> DataFrame:
+    """The credentials in all documents, by a forest of the labelled ``findings``. The source stands in for a path."""
+    return scan_for_secrets(read_table(spark, data_dir, "documents"), train_secret_forest(findings), F.col("source"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
     return plan_mix(read_table(spark, data_dir, "documents"), MIX)
@@ -108,3 +135,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_quality(docs, train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out)))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page is allowed or blocked. The pages that the list decides teach the rules for the others."""
+    pages, listed = read_table(spark, data_dir, "pages"), local_table(spark, URL_LIST, LIST_SCHEMA)
+    return judge_urls(pages, listed, learn_url_rules(apply_url_list(pages, listed)))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of 40 clusters every complete embedding of 64 components falls in, and how tight the clusters are."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), n_clusters=40, dimension=64, rounds=5, seed=2)
+    described = found.members.join(F.broadcast(found.clusters()), "cluster")
+    figures = "distance", "cluster_inertia", "inertia", "centroid_sha256", "n_compared"
+    return described.select("vec_id", "cluster", *figures)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that match it best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), top_k=50)

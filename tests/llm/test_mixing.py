@@ -1,8 +1,10 @@
 """Source mixing against targets worked out step by step."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.llm.mixing import Recipe, mix_documents, plan_mix
 from tallyloom.llm.queries import MIX
@@ -50,6 +52,19 @@ def test_every_source_is_cut_at_its_target(plan):
     assert {row.doc_id: row.size for row in plan} == dict(words_by(ROWS, 0))
 
 
+def test_each_document_gives_what_a_walk_through_its_source_takes(table, plan):
+    keys = dict(table(ROWS, DOCUMENTS).select("doc_id", F.xxhash64(F.lit(MIX.seed), "doc_id", "text")).collect())
+    taken = dict.fromkeys(keys, 0)
+    for source, target in reshared_targets(words_by(ROWS, 3)).items():
+        budget = int(target + 0.5)
+        walk = cycle(sorted((row for row in ROWS if row[3] == source), key=lambda row: keys[row[0]]))
+        while budget:
+            doc_id, text, *_ = next(walk)
+            given = min(budget, len(words(text)))
+            taken[doc_id], budget = taken[doc_id] + given, budget - given
+    assert {row.doc_id: row.taken for row in plan} == taken
+
+
 def test_the_mix_holds_the_planned_words_however_the_table_is_laid_out(table, plan, many_partitions):
     mixed = mix_documents(table(ROWS[::-1], DOCUMENTS).repartition(5), MIX).collect()
     assert +words_by(mixed, 0) == {row.doc_id: row.taken for row in plan if row.taken}

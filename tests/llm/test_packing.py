@@ -12,11 +12,18 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyloom.llm.packing import Limits, Piece, assemble_sequences, fill_sequences, pack_examples
-from tallyloom.llm.queries import pack_documents, packed_pieces
+from tallyloom.llm.packing import (
+    Limits,
+    Piece,
+    assemble_sequences,
+    conversation_examples,
+    fill_sequences,
+    pack_examples,
+)
+from tallyloom.llm.queries import CONVERSATION_LIMITS, pack_documents, packed_conversations, packed_pieces
 from tallyloom.llm.tokenizer import TextEncoder, read_tokenizer
 from tests.llm.corpus import ODD_DOCUMENTS, prose
-from tests.support import sample_folder
+from tests.support import frame, query, sample_folder
 
 EXAMPLES = "doc_id long, parts array<struct<text: string, loss: boolean>>"
 
@@ -113,3 +120,41 @@ def test_odd_rows(odd_docs, encode):
 
 def test_empty_table(no_docs):
     assert pack_documents(no_docs).count() == 0
+
+
+def test_sequences_equal_those_of_a_plain_packer():
+    chance, capacity = np.random.default_rng(0), (128, 8, 64)
+    masks = [chance.random(chance.integers(1, 60)) < chance.random() for _ in range(300)]
+    waiting, expected = {no: (len(mask), 1, int(mask.sum())) for no, mask in enumerate(masks)}, []
+    while waiting:
+        room, sequence = capacity, []
+        while fitting := [no for no, demand in waiting.items() if all(d <= r for d, r in zip(demand, room))]:
+            best = max(fitting, key=lambda no: sum(d / c * r / c for d, r, c in zip(waiting[no], room, capacity)))
+            room, sequence = [r - d for r, d in zip(room, waiting.pop(best))], [*sequence, best]
+        expected.append(sequence)
+    pieces = [Piece(no, no, np.zeros(len(mask)), mask, 0, len(mask)) for no, mask in enumerate(masks)]
+    assert [[piece.doc_id for piece in own] for own in fill_sequences(pieces, Limits(*capacity))] == expected
+
+
+def test_conversations_bear_loss_on_the_answers_and_that_limit_binds(spark, encode):
+    pieces, expected = frame(packed_conversations(spark, sample_folder("sf0.01"))), {}
+    turns = frame(query(sample_folder("sf0.01"), "FROM conversations ORDER BY turn"))
+    for conv_id, own in turns.groupby("conv_id"):
+        losses = [role == "assistant" for role, text in zip(own["role"], own["text"]) for _ in encode(text)]
+        losses.append(own["role"].iloc[-1] == "assistant")
+        expected[conv_id] = {"length": len(losses), "loss_tokens": sum(losses)}
+    assert pieces.groupby("conv_id")[["length", "loss_tokens"]].sum().to_dict("index") == expected
+    used = pieces.groupby("sequence_id")[["length", "loss_tokens"]].sum()
+    used /= [CONVERSATION_LIMITS.tokens, CONVERSATION_LIMITS.loss_tokens]
+    assert used.max(axis=None) <= 1 and (used["loss_tokens"] > used["length"]).mean() > 0.5
+
+
+def test_odd_turns_and_long_conversations(table):
+    # Made-up turns.
+    turns = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None)]
+    turns += [(None, 0, "assistant", "c"), *[(2, no, "user", f"{no:018}") for no in range(5)]]
+    rows = table(turns, "conv_id long, turn long, role string, text string")
+    examples = conversation_examples(rows, example_bytes=100)
+    found = {(row.doc_id, *map(tuple, row.parts)) for row in examples.collect()}
+    long_one = {(2, *((f"{no:018}", False) for no in some)) for some in ((0, 1), (2, 3), (4,))}
+    assert found == {(1, ("", False), ("a", False), ("b", True)), (None, ("c", True)), *long_one}

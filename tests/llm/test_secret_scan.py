@@ -6,10 +6,22 @@ import string
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tallyloom.llm.secret_scan import DICTIONARY, find_candidates, scan_for_secrets, train_secret_forest
+from tallyloom.llm.queries import scanned_secrets
+from tallyloom.llm.secret_scan import (
+    DICTIONARY,
+    SecretForest,
+    find_candidates,
+    label_candidates,
+    scan_for_secrets,
+    secret_features,
+    train_secret_forest,
+)
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, bag
+from tests.llm.secret_cases import accuracy_by_kind, cases
 
 FINDINGS = "path string, before string, candidate string, after string, is_secret boolean"
 
@@ -39,6 +51,23 @@ def test_held_out_accuracy(table, forest):
     assert np.mean([(row.probability >= 0.5) == row.is_secret for row in judged.collect()]) > 0.98
 
 
+def test_passwords_are_found_and_links_and_images_are_not(spark, table, tmp_path):
+    searched, held_out = cases(table, range(1, 61)), cases(table, range(100, 120))
+    held_out.withColumn("source", F.lit("web")).write.parquet(f"{tmp_path}/documents.parquet")
+    found = scanned_secrets(spark, tmp_path, label_candidates(searched, searched, F.lit("web")))
+    assert min(accuracy_by_kind(held_out, found).values()) >= 0.95
+
+
+def test_the_sql_forest_predicts_what_the_fitted_one_does(table):
+    findings = table([row for seed in range(30) for row in made_up_findings(seed)], FINDINGS)
+    # A seventh of the labels are turned round, which makes the trees deep and their leaves mixed.
+    label = (F.col("is_secret") != (F.hash("candidate") % 7 == 0)).cast("double")
+    examples = findings.withColumns({"features": array_to_vector(secret_features(DICTIONARY)), "label": label})
+    fitted = RandomForestRegressor(numTrees=5, maxDepth=6, seed=0).fit(examples)
+    both = SecretForest.of(fitted, DICTIONARY).judge(fitted.transform(examples)).select("prediction", "probability")
+    np.testing.assert_allclose(*np.transpose(both.collect()), atol=1e-12)
+
+
 def test_candidates_and_their_offsets(table):
     text = "AAAAABBBBBCCCCCDDDDD== é😀 pwd = 'made-up!1' x=short https://example.org/a?key=madeupvalue&n=1"
     twice = table([(1, text, None, "a.txt")] * 2, DOCUMENTS)
