@@ -2,7 +2,7 @@
 
 Two n-gram models are counted, one on the target documents and one on the whole corpus, the background. They are
 matched: both have the same order, the same interpolation and one vocabulary, all tokens of the corpus. A document
-scores the mean, over its tokens, of the loss under the target model minus that under the background model.
+scores the mean, over all its tokens, of the loss under the target model minus that under the background model.
 
 Neither model is capped, broadcast or collected. Documents are dealt into blocks, and n-grams, as 64-bit hashes,
 into shards. A block sends each shard its distinct n-grams with their counts, the shard adds up what all blocks
@@ -28,6 +28,7 @@ BLOCK_BYTES = 10 * 1024**2
 _PUNCTUATION = [b".", b",", b";", b":", b"!", b"?"]
 # The last token of every text. No word can equal it.
 _END = b"\n"
+_ENDING_BYTES = 4
 _BYTES_PER_ROW = 32
 _MODELS = ("target", "background")
 
@@ -46,12 +47,17 @@ def score_by_cross_entropy(
 
     Tokens are words with A to Z in lower case, punctuation marks, and an end mark, which is all that an empty text
     has. ``target_bits`` and ``background_bits`` are the mean losses per token, and ``score`` is their difference.
-    ``weights`` has one entry per n-gram length from 1: its share when it is interpolated with the shorter ones.
+    ``weights`` has one entry per n-gram length: from 2 on, its share when it is interpolated with the shorter ones.
+    The first is the share of the target's own counts in its model, the rest being the background's. That bounds what
+    any one token can add to a score.
 
     A document's own counts are left out when it is scored. Those of its copies and repeated rows are not, so
-    deduplicate first for the sharpest scores. Tokens that no other row has are outside the vocabulary, and are
-    only counted in ``n_unknown``. A null ``is_target`` is false. Without target documents, the target model is
-    the vocabulary's plain frequencies.
+    deduplicate first for the sharpest scores. A null ``is_target`` is false. Without target documents, the target
+    model counts as its own the vocabulary's plain frequencies.
+
+    The ``n_unknown`` tokens that no other row has are scored by their endings, which both models count as well; the
+    background has seen every ending at least once. So a new word of the target's kind costs little, and gibberish
+    as much as any word that the target never uses.
     """
     if not weights or not all(0 <= weight < 1 for weight in weights):
         raise ValueError(f"Each n-gram length needs a weight of at least 0 and below 1, not {weights}")
@@ -79,15 +85,22 @@ def tokenize(text: bytes) -> list[bytes]:
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The hashed tokens of a block's documents, end to end."""
+    """The hashed tokens of a block's documents, end to end, and their hashed endings."""
 
     hashes: np.ndarray
+    endings: np.ndarray
     lengths: np.ndarray
 
     @classmethod
     def of(cls, block: pa.Table) -> "_Tokens":
-        by_text = [hash_words(tokenize(text)) for chunk in byte_chunks(block["text"]) for text in chunk]
-        return cls(np.concatenate(by_text), np.array([len(hashes) for hashes in by_text]))
+        parts = []
+        for chunk in byte_chunks(block["text"]):
+            by_text = pa.array(list(map(tokenize, chunk)), pa.list_(pa.binary()))
+            numbered = by_text.flatten().dictionary_encode()
+            words, numbers = numbered.dictionary.to_numpy(zero_copy_only=False), numbered.indices.to_numpy()
+            endings = hash_words(word[-_ENDING_BYTES:] for word in words)
+            parts.append((hash_words(words)[numbers], endings[numbers], np.diff(by_text.offsets).astype(np.int64)))
+        return cls(*map(np.concatenate, zip(*parts)))
 
     def spread(self, per_document: np.ndarray) -> np.ndarray:
         return np.repeat(per_document, self.lengths)
@@ -101,7 +114,8 @@ class _Tokens:
         return shifted
 
     def grams(self, order: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each width, the hash of the n-gram that ends at each token."""
+        """For each width, the hash of the n-gram that ends at each token. The endings go first, as width 0."""
+        yield 0, self.endings
         grams = self.hashes
         for width in range(1, order + 1):
             if width > 1:
@@ -148,20 +162,24 @@ def _score(block: pa.Table, answers: pa.Table, weights: Sequence[float], n_token
     in_models = block["is_target"].to_numpy(), np.ones(len(block), bool)
     sizes = [(total - tokens.lengths * member).astype(np.float32) for total, member in zip(n_tokens, in_models)]
     contexts = [tokens.spread(size) for size in sizes]
-    for (width, grams), weight in zip(tokens.grams(len(weights)), weights):
-        counts = _counts_elsewhere(tokens, grams, answers.filter(answers["width"].to_numpy() == width), in_models)
-        if width == 1:
-            in_vocabulary = counts[1] > 0
-            probabilities = [counts[1] / contexts[1].clip(min=1) for _ in _MODELS]
-            n_documents = [count[np.cumsum(tokens.lengths) - 1] for count in counts]
-        for probability, count, context in zip(probabilities, counts, contexts):
-            probability += weight * (count / context.clip(min=1) - probability * (context > 0))
+    by_width = (
+        _counts_elsewhere(tokens, grams, answers.filter(answers["width"].to_numpy() == width), in_models)
+        for width, grams in tokens.grams(len(weights))
+    )
+    endings, counts = next(by_width), next(by_width)
+    is_unknown, n_documents = counts[1] == 0, [count[np.cumsum(tokens.lengths) - 1] for count in counts]
+    seen = [np.where(is_unknown, ending, count) for ending, count in zip((endings[0], endings[1].clip(min=1)), counts)]
+    probabilities = [seen[1] / contexts[1].clip(min=1) for _ in _MODELS]
+    for weight in (1, *weights[1:]):
+        for probability, count, context in zip(probabilities, seen, contexts):
+            probability += weight * (count / context.clip(min=1) - probability) * (context > 0)
         contexts = [tokens.previous(count, at_start) for count, at_start in zip(counts, n_documents)]
+        seen = counts = next(by_width, None)
+    probabilities[0] += (1 - weights[0]) * (probabilities[1] - probabilities[0])
 
-    n_known = tokens.sums(in_vocabulary)
-    losses = [-np.log2(np.where(in_vocabulary, probability, 1)) for probability in probabilities]
-    means = [tokens.sums(bits) / n_known.clip(min=1) for bits in (*losses, losses[0] - losses[1])]
-    columns = [block["doc_id"], tokens.lengths, tokens.lengths - n_known.astype(np.int64), *means]
+    losses = [-np.log2(probability) for probability in probabilities]
+    means = [tokens.sums(bits) / tokens.lengths for bits in (*losses, losses[0] - losses[1])]
+    columns = [block["doc_id"], tokens.lengths, tokens.sums(is_unknown).astype(np.int64), *means]
     return pa.table(columns, ["doc_id", "n_tokens", "n_unknown", "target_bits", "background_bits", "score"])
 
 

@@ -1,9 +1,11 @@
 """Cross-entropy difference against models counted in dictionaries."""
 
-import math
+import random
 import re
+import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,25 +26,31 @@ def brute_force(rows, weights) -> list[tuple]:
     own = [Counter(key for at in grams(row[1]) for gram in at for key in (gram, (*gram[:-1], None))) for row in rows]
     background, target = Counter(), Counter()
     for row, counts in zip(rows, own):
+        counts.update(at[0][0].encode()[-4:] for at in grams(row[1]))
         background.update(counts)
         target.update(counts if row[2] == "en" else {})
 
-    def bits(at, model, left_out, floor):
-        for gram, weight in zip(at, weights):
+    def chance_of(at, model, left_out, own_counts):
+        token = at[0] if background[at[0]] > own_counts[at[0]] else at[0][0].encode()[-4:]
+        elsewhere = max(background[token] - own_counts[token], 1)
+        counts = [elsewhere if model is background else model[token] - left_out[token]]
+        counts += [model[gram] - left_out[gram] for gram in at[1:]]
+        chance = elsewhere / (background[(None,)] - own_counts[(None,)])
+        for gram, count, weight in zip(at, counts, (1, *weights[1:])):
             if seen := model[(*gram[:-1], None)] - left_out[(*gram[:-1], None)]:
-                floor = weight * (model[gram] - left_out[gram]) / seen + (1 - weight) * floor
-        return -math.log2(floor)
+                chance = weight * count / seen + (1 - weight) * chance
+        return chance
 
     scores = []
     for row, counts in zip(rows, own):
         tokens = grams(row[1])
-        known = [(at, elsewhere) for at in tokens if (elsewhere := background[at[0]] - counts[at[0]])]
-        size = background[(None,)] - len(tokens)
-        means = [
-            sum(bits(at, model, left_out, elsewhere / size) for at, elsewhere in known) / max(len(known), 1)
+        in_target, at_large = (
+            np.array([chance_of(at, model, left_out, counts) for at in tokens])
             for model, left_out in ((target, counts if row[2] == "en" else Counter()), (background, counts))
-        ]
-        scores.append((row[0], len(tokens), len(tokens) - len(known), *means, means[0] - means[1]))
+        )
+        means = -np.log2([weights[0] * in_target + (1 - weights[0]) * at_large, at_large]).mean(axis=1)
+        n_unknown = sum(background[at[0]] == counts[at[0]] for at in tokens)
+        scores.append((row[0], len(tokens), n_unknown, *means, means[0] - means[1]))
     return scores
 
 
@@ -67,6 +75,23 @@ def test_good_documents_score_lower_than_junk(spark):
     assert query(folder, share_in_order, scores=cross_entropy_scores(spark, folder).toArrow())[0][0].as_py() > 0.8
 
 
+def test_gibberish_and_padded_documents_score_worse_than_good_ones(table):
+    labelled = "SELECT doc_id, text, quality = 1 FROM documents LEFT JOIN labels USING (doc_id) ORDER BY doc_id"
+    rows = [tuple(row.values()) for row in query(sample_folder("sf0.01"), labelled).to_pylist()]
+    chance, letters = random.Random(0), string.ascii_lowercase
+
+    def gibberish(n_words: int) -> str:
+        return " ".join("".join(chance.choices(letters, k=chance.randint(4, 12))) for _ in range(n_words))
+
+    # Made up for the test: random letters alone, and after good texts that they outnumber nineteen to one.
+    padded = [f"{text} {gibberish(19 * len(text.split()))}" for _, text, is_good in rows[:40] if is_good]
+    rows += [(-1 - no, text, False) for no, text in enumerate([gibberish(500), gibberish(30), *padded])]
+    docs = table(rows, "doc_id long, text string, is_good boolean")
+    scores = dict(score_by_cross_entropy(docs, F.col("is_good")).select("doc_id", "score").collect())
+    good = [scores[doc_id] for doc_id, _, is_good in rows if is_good]
+    assert padded and min(score for doc_id, score in scores.items() if doc_id < 0) > np.quantile(good, 0.99)
+
+
 def test_odd_rows(odd_docs):
     found = score_by_cross_entropy(odd_docs, F.col("lang") == "en", block_bytes=50_000)
     assert_scores(found, brute_force(ODD_DOCUMENTS, (0.9, 0.3)))
