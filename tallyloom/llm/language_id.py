@@ -17,7 +17,6 @@ from tallyloom.llm.byte_gru import ByteGru
 from tallyloom.llm.training import bounded_sample
 
 UNDETERMINED = "und"
-EXCERPT_CHARACTERS = 512
 
 
 @dataclass(frozen=True)
@@ -46,18 +45,24 @@ class LanguageIdentifier:
 
 
 def train_language_identifier(
-    docs: DataFrame, max_examples: int = 8000, hidden: int = 8, steps: int = 250, batch_windows: int = 64, seed: int = 0
+    docs: DataFrame,
+    max_examples: int = 16_000,
+    example_bytes: int = 256,
+    hidden: int = 8,
+    steps: int = 250,
+    batch_windows: int = 64,
+    seed: int = 0,
 ) -> LanguageIdentifier:
     """Learn ``lang`` from ``text``. Rows without a language or a text teach nothing.
 
-    At most ``max_examples`` documents, about as many of each language, each give one excerpt from a random place.
+    Whole texts are cut into excerpts of ``example_bytes``, of which ``max_examples`` are drawn, about as many of each
+    language. Within a language, every part of every text has the same chance.
     ``hidden`` is the state's size per direction; raise it and ``steps`` for more than a handful of languages.
     """
-    labelled = docs.dropna(subset="lang").select("doc_id", F.col("lang").cast("string"), _excerpt().alias("excerpt"))
+    sample = bounded_sample(_excerpts(docs, example_bytes), max_examples, ["doc_id", "start"], balance=["lang"])
     excerpts: dict[str, list[bytes]] = {}
-    for row in bounded_sample(labelled, max_examples, ["doc_id"], balance=["lang"]).toArrow().to_pylist():
-        if row["excerpt"]:
-            excerpts.setdefault(row["lang"], []).append(row["excerpt"])
+    for row in sample.toArrow().to_pylist():
+        excerpts.setdefault(row["lang"], []).append(row["excerpt"])
     if not excerpts:
         return LanguageIdentifier((), None)
     languages = tuple(sorted(excerpts))
@@ -80,7 +85,8 @@ def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score:
     return docs.where(identifier.predict("text")["score"] >= min_score)
 
 
-def _excerpt() -> Column:
-    n_places = F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))
-    start = 1 + F.pmod(F.hash("doc_id"), n_places)
-    return F.substring("text", start, EXCERPT_CHARACTERS).cast("binary")
+def _excerpts(docs: DataFrame, n_bytes: int) -> DataFrame:
+    texts = docs.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("binary"))
+    labelled = texts.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    starts = labelled.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(n_bytes))))
+    return starts.select("doc_id", "lang", "start", F.substring("text", F.col("start"), n_bytes).alias("excerpt"))

@@ -148,7 +148,7 @@ def _matches(text: str) -> Iterator[Candidate]:
 
 
 def _fits(patterns: dict[str, re.Pattern], span: Candidate) -> bool:
-    return span.kind in patterns and len(span.text) <= 320 and bool(patterns[span.kind].fullmatch(span.text))
+    return span.kind in patterns and bool(patterns[span.kind].fullmatch(span.text))
 
 
 def by_check(span: Candidate) -> int:

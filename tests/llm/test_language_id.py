@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyloom.llm.byte_gru import PADDING, ByteGru, cut_windows
-from tallyloom.llm.language_id import identify_languages, keep_identified, train_language_identifier
+from tallyloom.llm.language_id import LanguageIdentifier, identify_languages, keep_identified, train_language_identifier
 from tallyloom.llm.queries import predicted_languages
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, bag
 from tests.support import sample_folder
@@ -30,6 +30,46 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_probabilities_match_a_plain_forward_pass():
+    network, text = ByteGru.untrained(3, 4, np.random.default_rng(1)), "Grüße aus der Stadt, ".encode() * 7
+
+    def squash(x: np.ndarray) -> np.ndarray:
+        return x / (1 + np.abs(x))
+
+    def outputs(direction: int, symbols: bytes):
+        state = np.zeros(4)
+        for symbol in symbols:
+            seen, recalled = network.inputs[direction][:, symbol], network.recurrent[direction] @ state
+            update, reset = np.split((1 + squash(seen[:8] + recalled[:8])) / 2, 2)
+            state = (1 - update) * state + update * squash(seen[8:] + reset * recalled[8:])
+            yield network.outputs[direction] @ state
+
+    windows = [text[start : start + 64] for start in range(0, len(text), 64)]
+    logits = [a + b for own in windows for a, b in zip(outputs(0, own), reversed(list(outputs(1, own[::-1]))))]
+    chances = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+    np.testing.assert_allclose(network.label_texts([text])[0], chances.mean(axis=0), atol=1e-6)
+
+
+def test_training_draws_on_whole_texts(table, monkeypatch):
+    def examples(**bound) -> list[list[bytes]]:
+        with monkeypatch.context() as patch:
+            patch.setattr(ByteGru, "train", lambda by_language, *_: by_language)
+            return train_language_identifier(docs, example_bytes=12, **bound).network
+
+    text = "".join(f"{no:06}" for no in range(3001))
+    docs = table([(1, text, "long", None), (2, "é", "short", None)], DOCUMENTS)
+    assert [b"".join(own).decode() for own in examples()] == [text, "é"]
+    drawn, _ = examples(max_examples=101)
+    assert len(drawn) == 100 and {int(excerpt[:6]) // 601 for excerpt in drawn} == set(range(5))
+
+
+def test_of_equally_likely_languages_the_first_wins(table):
+    network = ByteGru.untrained(2, 4, np.random.default_rng(0))
+    network.outputs[:] = 0
+    found = identify_languages(table([(1, "words", None, None)], DOCUMENTS), LanguageIdentifier(("de", "en"), network))
+    assert found.collect() == [(1, "de", 0.5)]
+
+
 def test_every_byte_counts_and_neighbours_do_not():
     # The two classes have the same bytes and differ only in their order.
     network = ByteGru.train([[b"abcd " * 40], [b"dcba " * 40]], hidden=8, steps=250, batch_windows=64, seed=0)

@@ -9,8 +9,15 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyloom.llm.pii import estimate_reliabilities, find_personal_data, redact
-from tallyloom.llm.pii_labelers import find_candidates
+from tallyloom.llm.pii import (
+    estimate_reliabilities,
+    find_personal_data,
+    propose_spans,
+    redact,
+    select_spans,
+    train_span_model,
+)
+from tallyloom.llm.pii_labelers import by_known_affix, by_other_notation, by_usual_layout, find_candidates
 from tallyloom.llm.queries import personal_data
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, bag
 from tests.support import mapping, sample_folder
@@ -100,3 +107,34 @@ def test_odd_rows(odd_docs):
 
 def test_empty_table(no_docs):
     assert find_personal_data(no_docs).count() == 0
+
+
+def test_labelers_vote_on_spans_of_any_length():
+    (email,), (number,) = (list(find_candidates(text)) for text in ("a.b" * 10**5 + "@example.org", "12" * 10**5))
+    assert (by_usual_layout(email), by_known_affix(email), by_other_notation(number)) == (1, 1, -1)
+
+
+def test_added_spans_equal_those_of_plain_em_and_a_plain_classifier(table):
+    sentences = ["Dear Maria Garcia,", "call (555) 010-{:04}", "order 20 300 {:03}", "The City is", "a{}@example.org"]
+    texts = [sentence.format(no) for no in range(30) for sentence in sentences]
+    proposed = propose_spans(table([(no, text, None, None) for no, text in enumerate(texts)], DOCUMENTS))
+    spans = proposed.select("doc_id", F.inline("candidates")).collect()
+    votes, reliabilities = np.array([span.votes for span in spans]), 0.8
+    for _ in range(300):
+        chances = [reliabilities, 1 - reliabilities]
+        if_true, if_false = (np.select([votes == truth, votes == -truth], chances, 1) for truth in (1, -1))
+        labels = if_true.prod(axis=1) / (if_true.prod(axis=1) + if_false.prod(axis=1))
+        right = labels @ (votes > 0) + (1 - labels) @ (votes < 0)
+        reliabilities = ((right + 16) / ((votes != 0).sum(axis=0) + 20)).clip(0.55, 0.97)
+    slots = sorted({slot for span in spans for slot in span.features})
+    x, weights = np.array([[span.features.count(slot) for slot in slots] for span in spans]), np.zeros(len(slots))
+    for _ in range(25):
+        chances = 1 / (1 + np.exp(-x @ weights))
+        curvature = x.T * (chances * (1 - chances)) @ x + 0.1 * np.eye(len(slots))
+        weights -= np.linalg.solve(curvature, x.T @ (chances - labels) + 0.1 * weights)
+
+    model = train_span_model(proposed)
+    np.testing.assert_allclose(list(model.reliabilities.values()), reliabilities, atol=1e-5)
+    added = select_spans(proposed, model).select("doc_id", F.inline("spans")).where("NOT is_base")
+    expected = Counter(span[:4] for span, chance in zip(spans, chances) if chance >= 0.6 and not span.is_base)
+    assert len(expected) == 60 and bag(added, "doc_id", "kind", "start", "end") == expected
