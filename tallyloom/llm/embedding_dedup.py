@@ -1,28 +1,28 @@
 """Near-duplicate embeddings, found through spherical-cap filters.
 
 Identical vectors first become one weighted node; a Bloom filter spares all others that shuffle. Each node is
-list-decoded to all filters that it passes, and only ids are shuffled to learn which filters hold more than one
-node. Near copies meet in dozens of filters, so those with the same first and last node, which mostly hold the same
-nodes, are merged into one bucket. Vectors travel to just those buckets, where the cosines are computed in double
-precision. A pair counts in the first that it shares.
+list-decoded, as seen from the centre of its label, to all filters that it passes, and only ids are shuffled to learn
+which filters hold more than one node. Near copies meet in dozens of filters, so those with the same first and last
+node, which mostly hold the same nodes, are merged into one bucket. Vectors travel to just those buckets, where the
+cosines are computed in double precision. A pair counts in the first that it shares.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import combine_hashes
 from tallyloom.llm.bucket_join import SLICE_ROWS, Forest, Tiles, bucket_sizes, compare_within_buckets
+from tallyloom.llm.centring import CentredFilters, space_centres
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.exact_dedup import split_by_repeats
 from tallyloom.llm.filter_buckets import addresses, filter_number, shards_for, shared_buckets
-from tallyloom.llm.product_codes import CapFilters, unit_rows
+from tallyloom.llm.product_codes import unit_rows
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import materialize
 
@@ -52,11 +52,10 @@ def find_near_vectors(
     if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
         raise ValueError("min_cosine and miss_rate must lie between 0 and 1")
     classes, rows = _merge_copies(embeddings.select(F.col("vec_id").cast("long"), *_VECTOR))
-    rows = materialize(rows.select("vec_id", "node", "weight", "label", F.size("embedding").alias("dimension")))
+    rows = materialize(rows.select("vec_id", "node", "weight"))
 
-    dimension, nodes_in_label, n_nodes = _search_size(rows)
-    filters = CapFilters.design(dimension, nodes_in_label, min_cosine, miss_rate, seed)
-    buckets = shared_buckets(_passed_filters(classes, filters, shards_for(n_nodes * filters.n_codes)))
+    design = partial(CentredFilters.design, min_cosine=min_cosine, miss_rate=miss_rate, seed=seed)
+    buckets = shared_buckets(_passed_filters(classes.select("node", "embedding", _space()), design))
     members = _bucket_members(classes, materialize(buckets), slice_rows)
     verify = partial(_verified_links, min_cosine=min_cosine)
     links = materialize(compare_within_buckets(members, verify, "node long, neighbour long, n_near long", slice_rows))
@@ -97,18 +96,17 @@ def _merge_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return classes.unionByName(copies), alone.unionByName(lookup(named, copies, _VECTOR))
 
 
-def _search_size(rows: DataFrame) -> list[int]:
-    """The greatest length of a vector, the most nodes of one label, and all nodes; each at least 1."""
-    labels = rows.where(F.col("vec_id") == F.col("node")).groupBy("label")
-    labels = labels.agg(F.max("dimension").alias("dimension"), F.count("*").alias("nodes"))
-    return [size or 1 for size in labels.agg(F.max("dimension"), F.max("nodes"), F.sum("nodes")).first()]
+def _passed_filters(nodes: DataFrame, design: Callable[[int, int], CentredFilters]) -> DataFrame:
+    """``node`` and ``filter`` for every filter that a node passes. Each space numbers the filters in its own way.
 
-
-def _passed_filters(classes: DataFrame, filters: CapFilters, n_shards: int) -> DataFrame:
-    """``node`` and ``filter`` for every filter that a node passes. Each space numbers the filters in its own way."""
-    rotation = classes.sparkSession.sparkContext.broadcast(filters.rotation())
-    decode = partial(_decode, filters=filters, rotation=rotation, n_shards=n_shards)
-    passes = classes.select("node", "embedding", _space()).mapInArrow(decode, "node long, shard int, slot int")
+    Lengths up to the same power of two share a design, so a stray long vector costs the others nothing.
+    """
+    centres = materialize(space_centres(nodes).withColumn("design", F.ceil(F.log2(F.size("centre")))))
+    sizes = centres.groupBy("design").agg(F.max(F.size("centre")), F.max("n_vectors"), F.sum("n_vectors")).collect()
+    designs = {key: design(dimension, most) for key, dimension, most, _ in sizes}
+    n_shards = shards_for(sum(n_nodes * designs[key].filters.n_codes for key, *_, n_nodes in sizes))
+    decode = partial(_decode, designs=designs, n_shards=n_shards)
+    passes = lookup(nodes, centres, ["space"], "inner").mapInArrow(decode, "node long, shard int, slot int")
     return materialize(passes).select("node", filter_number())
 
 
@@ -121,36 +119,49 @@ def _bucket_members(classes: DataFrame, buckets: DataFrame, slice_rows: int) ->
     return lookup(members, materialize(large), ["bucket"])
 
 
-def _unit_vectors(embeddings: pa.ListArray) -> np.ndarray:
-    """The vectors as rows of doubles of length one, the shorter ones padded with zeros."""
-    lengths = embeddings.value_lengths().to_numpy()
-    vectors = np.zeros((len(lengths), lengths.max()))
-    vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = embeddings.flatten().to_numpy()
-    return unit_rows(vectors)
+def _padded(vectors: pa.ListArray) -> np.ndarray:
+    """The vectors as rows of doubles, the shorter ones padded with zeros."""
+    lengths = vectors.value_lengths().to_numpy()
+    rows = np.zeros((len(lengths), lengths.max()))
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return rows
 
 
 def _decode(
-    batches: Iterator[pa.RecordBatch], filters: CapFilters, rotation: Broadcast, n_shards: int
+    batches: Iterator[pa.RecordBatch], designs: Mapping[int, CentredFilters], n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _DECODED_AT_ONCE):
-            some = batch.slice(start, _DECODED_AT_ONCE)
-            vectors = _unit_vectors(some["embedding"])
-            passes = np.concatenate(list(filters.decode(vectors @ rotation.value[: vectors.shape[1]])), axis=1)
+    for batch, (key, filters) in ((batch, design) for batch in batches for design in designs.items()):
+        alike = batch.filter(batch["design"].to_numpy() == key)
+        for start in range(0, len(alike), _DECODED_AT_ONCE):
+            some = alike.slice(start, _DECODED_AT_ONCE)
+            passes = np.hstack(list(filters.decode(unit_rows(_padded(some["embedding"])), _padded(some["centre"]))))
             # With a node's passes next to each other, its id is stored only once.
             rows, passed = passes[:, np.argsort(passes[0], kind="stable")]
             hashes = combine_hashes(some["space"].to_numpy().view(np.uint64)[rows], passed.astype(np.uint64))
             yield pa.record_batch({"node": some["node"].take(rows), **addresses(hashes, n_shards)})
 
 
+def _cosines(embeddings: pa.ListArray) -> Callable[[slice, slice], np.ndarray]:
+    """What gives the cosines of two runs of rows. Rows of mixed lengths are padded only within their run."""
+    if not np.ptp(embeddings.value_lengths()):
+        vectors = unit_rows(_padded(embeddings))
+        return lambda left, right: vectors[left] @ vectors[right].T
+
+    def of_runs(left: slice, right: slice) -> np.ndarray:
+        ours, theirs = (unit_rows(_padded(embeddings[rows])) for rows in (left, right))
+        return ours[:, : theirs.shape[1]] @ theirs[:, : ours.shape[1]].T
+
+    return of_runs
+
+
 def _verified_links(tiles: Tiles, min_cosine: float) -> pa.RecordBatch:
     """For each node with links in these tiles, the smallest connected ``neighbour`` and the rows it links to."""
-    vectors, weights = _unit_vectors(tiles.rows["embedding"]), tiles.rows["weight"].to_numpy()
+    cosines, weights = _cosines(tiles.rows["embedding"]), tiles.rows["weight"].to_numpy()
     offsets, earlier = tiles.rows["earlier"].offsets.to_numpy(), tiles.rows["earlier"].values.to_numpy()
     spaces, forest = tiles.rows["space"].to_numpy(), Forest(tiles.rows["node"].to_numpy())
-    n_near = np.zeros(len(vectors), np.int64)
+    n_near = np.zeros(len(weights), np.int64)
     for left, right in _blocks(tiles):
-        close = vectors[left] @ vectors[right].T >= min_cosine
+        close = cosines(left, right) >= min_cosine
         close &= np.arange(right.start, right.stop) >= tiles.first[left, None]
         if close.any():
             close &= (spaces[left, None] == spaces[right]) & ~_met_earlier(offsets, earlier, left, right)

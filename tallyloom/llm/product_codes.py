@@ -16,8 +16,11 @@ _MIN_DIMENSION = 32
 _MAX_WORDS = 512
 # A vector is to share about one filter in so many with an unrelated vector.
 _FILTERS_PER_CHANCE_MEETING = 64
-_MIN_MEETING_RATE = 0.05
+# The least share of pairs that one code is to bring together: at the threshold, and at any angle that it serves.
+_DESIGN_MEETING_RATE, _MIN_MEETING_RATE = 0.05, 0.012
 _TRIAL_PAIRS = 4096
+# Pairs meet a little more often in more dimensions, so a trial in fewer errs on the safe side.
+_MAX_TRIAL_DIMENSION = 256
 
 
 @dataclass(frozen=True)
@@ -44,13 +47,27 @@ class CapFilters:
             n_words = math.ceil(n_filters ** (1 / n_blocks))
             padded = n_blocks * math.ceil(max(dimension, _MIN_DIMENSION) / n_blocks)
             code = cls(padded, n_blocks, n_words, _cap_height(padded, n_words**-n_blocks), 1, seed)
-            if (rate := code._meeting_rate(min_cosine)) >= _MIN_MEETING_RATE:
-                return replace(code, n_codes=math.ceil(math.log(miss_rate) / math.log1p(-rate)))
+            if n_codes := code.codes_needed(min_cosine, miss_rate, _DESIGN_MEETING_RATE):
+                return replace(code, n_codes=n_codes)
             n_filters /= 4
 
-    def rotation(self) -> np.ndarray:
-        """A random rotation, to be applied before ``decode``; it spreads any vector evenly over the blocks."""
-        return np.linalg.qr(np.random.default_rng([self.seed, 0]).normal(size=(self.dimension,) * 2)).Q
+    def codes_needed(self, cosine: float, miss_rate: float, min_rate: float = _MIN_MEETING_RATE) -> int | None:
+        """How many codes miss a pair at ``cosine`` only at ``miss_rate``; None if one code too seldom finds it."""
+        dimension = min(self.dimension, _MAX_TRIAL_DIMENSION // self.n_blocks * self.n_blocks)
+        trial = replace(self, dimension=dimension, height=_cap_height(dimension, self.n_words**-self.n_blocks))
+        rate = trial._meeting_rate(cosine)
+        return math.ceil(math.log(miss_rate) / math.log1p(-rate)) if rate >= min_rate else None
+
+    def rotate(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors, padded and turned at random for ``decode``, which spreads any of them evenly over the blocks.
+
+        Random signs take turns with Hartley transforms, so no matrix of the dimension's square is needed.
+        """
+        turned = np.pad(vectors, ((0, 0), (0, self.dimension - vectors.shape[1])))
+        for signs in np.random.default_rng([self.seed, 0]).choice([-1.0, 1.0], (3, self.dimension)):
+            spectrum = np.fft.fft(turned * signs, norm="ortho")
+            turned = spectrum.real - spectrum.imag
+        return turned
 
     def code(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """A code's coordinates by block, and its words by block, scaled so that directions have length one."""
@@ -59,10 +76,16 @@ class CapFilters:
         words = unit_rows(random.normal(size=(self.n_blocks, self.n_words, coordinates.shape[1])))
         return coordinates, (words / math.sqrt(self.n_blocks)).astype(np.float32)
 
-    def decode(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each code, the row and the filter's number of every pass of a unit vector through a filter."""
-        vectors = vectors.astype(np.float32)
-        for number in range(self.n_codes):
+    def decode(self, vectors: np.ndarray, n_codes: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each code, the row and the filter's number of every pass of a unit vector through a filter.
+
+        With ``n_codes``, each vector meets its own number of codes instead.
+        """
+        n_codes = np.full(len(vectors), self.n_codes) if n_codes is None else n_codes
+        active, vectors = np.arange(len(vectors)), vectors.astype(np.float32)
+        for number in range(n_codes.max(initial=0)):
+            if not (goes_on := n_codes[active] > number).all():
+                active, vectors = active[goes_on], vectors[goes_on]
             scores = [vectors[:, block] @ words.T for block, words in zip(*self.code(number))]
             best = [score.max(axis=1) for score in scores]
             # A choice of words is followed only while the best words of the later blocks could still complete it.
@@ -74,7 +97,7 @@ class CapFilters:
                 choice, word = np.nonzero(shortfall <= slack[:, None])
                 rows, slack = rows[choice], slack[choice] - shortfall[choice, word]
                 filters = filters[choice] * self.n_words + word
-            yield rows, filters
+            yield active[rows], filters
 
     def _meeting_rate(self, cosine: float) -> float:
         """A cautious estimate of how often two vectors at ``cosine`` share a filter of one code."""

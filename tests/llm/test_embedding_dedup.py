@@ -7,6 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.llm import embedding_dedup
+from tallyloom.llm.bucket_join import compare_within_buckets
+from tallyloom.llm.centring import CentredFilters
 from tallyloom.llm.embedding_dedup import find_near_vectors
 from tallyloom.llm.filter_buckets import addresses, filter_number, shared_buckets
 from tallyloom.llm.product_codes import CapFilters, unit_rows
@@ -37,7 +40,7 @@ def test_pairs_at_the_threshold_share_a_filter_at_any_size(dimension, n_vectors,
     filters = CapFilters.design(dimension, n_vectors, cosine, miss_rate=1e-6, seed=0)
     # Vectors along one axis are the hardest case for a code that works block by block.
     first = np.eye(dimension)[chance.integers(dimension, size=500)]
-    rotated = [vectors @ filters.rotation()[:dimension] for vectors in (first, at_cosine(first, cosine, chance))]
+    rotated = [filters.rotate(vectors) for vectors in (first, at_cosine(first, cosine, chance))]
     ours, theirs = ({entry for code in filters.decode(vectors) for entry in zip(*code)} for vectors in rotated)
     assert len({row for row, _ in ours & theirs}) == 500
 
@@ -57,6 +60,40 @@ def test_links_and_components_match_brute_force(table, slice_rows):
     assert bag(find_near_vectors(embeddings, slice_rows=slice_rows)) == expected
 
 
+@pytest.mark.parametrize("mean_cosine", [0.3, 0.75, 0.9, 0.97])
+def test_pairs_at_the_threshold_share_a_filter_however_near_the_centre(mean_cosine):
+    chance, filters = np.random.default_rng(4), CentredFilters.design(64, 10**4, 0.98, miss_rate=1e-6, seed=0)
+    first = at_cosine(np.tile(np.eye(64)[0], (400, 1)), mean_cosine ** chance.uniform(0.1, 1, (400, 1)), chance)
+    pair = first, at_cosine(first, 0.98, chance)
+    ours, theirs = ({entry for code in filters.decode(own, first.mean(axis=0)) for entry in zip(*code)} for own in pair)
+    assert len({row for row, _ in ours & theirs}) == 400
+
+
+def test_vectors_that_share_a_direction_take_few_comparisons(table, monkeypatch):
+    chance, comparisons = np.random.default_rng(5), []
+    cone = at_cosine(np.tile(unit_rows(chance.normal(size=64)), (19_700, 1)), 0.75**0.5, chance)
+    vectors = np.vstack([cone, at_cosine(cone[:300], chance.uniform(0.975, 0.99, (300, 1)), chance)])
+
+    def counted(members, *arguments):
+        sizes = members.groupBy("bucket").count()
+        comparisons.append(sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0])
+        return compare_within_buckets(members, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "compare_within_buckets", counted)
+    found = find_near_vectors(table([(no, vector, 0) for no, vector in enumerate(vectors.tolist())], EMBEDDINGS))
+    n_links = np.concatenate([(some @ vectors.T >= 0.98).sum(axis=1) - 1 for some in np.split(vectors, 20)])
+    assert bag(found, "vec_id", "n_links") == Counter(enumerate(n_links.tolist())) and n_links.sum() > 300
+    assert comparisons[0] < 0.002 * 20_000**2 / 2
+
+
+def test_very_long_vectors_link_among_themselves_and_leave_the_others_alone(table):
+    chance = np.random.default_rng(6)
+    firsts = [unit_rows(chance.normal(size=(1, length))) for length in (64, 20_000)]
+    vectors = [own[0] for first in firsts for own in (first, at_cosine(first, 0.99, chance))] + [np.ones(300_000)]
+    found = find_near_vectors(table([(no, vector.tolist(), 0) for no, vector in enumerate(vectors)], EMBEDDINGS))
+    assert dict(found.select("vec_id", "component_id").collect()) == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
+
+
 def test_filters_with_the_same_ends_become_one_bucket(table):
     members = [[1, 2, 9], [1, 3, 9], [1, 9], [3, 4], [4], [5]]
     passes = table([(node, number) for number, nodes in enumerate(members) for node in nodes], "node long, filter long")
