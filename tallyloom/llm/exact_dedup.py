@@ -2,11 +2,11 @@
 
 Texts are equal if they are identical after lower-casing A to Z, and of equal texts the largest ``doc_id`` stays.
 
-The first pass enters every text's hash into a counting Bloom filter. Each task fills its own copy, the copies are
-added up block by block, and the counters that reached two become the bits of a plain filter of repeats. That one
-has a fixed maximum size and is broadcast. In the second pass a row that misses it is certainly unique and passes
-straight through; only the others are shuffled and compared by their SHA-256. A false positive, or a filter too
-small for the corpus, costs shuffle but never changes the result.
+The first pass enters every text's hash into a counting Bloom filter, which is spread over the cluster in ranges. A
+task sends each range its hashes as one packed array. The counters that reached two become the bits of a plain filter
+of repeats, which has a fixed maximum size and is broadcast. In the second pass a row that misses it is certainly
+unique and passes straight through; only the others are shuffled and compared by their SHA-256. A false positive, or
+a filter too small for the corpus, costs shuffle but never changes the result.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import all_of, cols
 from tallyloom.llm.texts import lower_ascii, text_or_empty
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
 # The broadcast filter's bound, in 64-bit words: 32 MiB of bits, enough for some 30 million repeated texts.
@@ -27,6 +28,7 @@ _LANES = range(4)
 _COUNTER_LIMIT = 15
 _LOWEST_COUNTER_BITS = 0x1111111111111111
 _ROWS_PER_BLOCK = 4
+_BLOCKS_PER_RANGE = 2**14
 
 
 def find_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
@@ -70,25 +72,42 @@ def split_by_repeats(
     if filter_words < 1 or filter_words.bit_count() != 1:
         raise ValueError(f"filter_words must be a power of two, not {filter_words}")
     n_blocks = 1 << (hashed.count() // _ROWS_PER_BLOCK).bit_length()
-    key = F.xxhash64(*keys)
-    block = F.shiftrightunsigned(key, 4 * len(_LANES)).bitwiseAND(n_blocks - 1)
-    counters = [_counter(F.shiftrightunsigned(key, 4 * lane).bitwiseAND(15)) for lane in _LANES]
-
-    repeats = F.broadcast(materialize(_filter_of_repeats(hashed, block, counters, filter_words)))
-    bits = _interleaved(counters)
-    hit = (block.bitwiseAND(filter_words - 1) == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    key, n_words = F.xxhash64(*keys), min(n_blocks, filter_words)
+    repeats = F.broadcast(materialize(_filter_of_repeats(_by_range(hashed, key, n_blocks, n_words), n_blocks, n_words)))
+    bits = _interleaved(_counters(key))
+    hit = (_place(key, n_words) == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
     return hashed.join(repeats, hit, "left_anti"), hashed.join(repeats, hit, "left_semi")
 
 
-def _filter_of_repeats(hashed: DataFrame, block: Column, counters: list[Column], filter_words: int) -> DataFrame:
-    """The non-empty words of the filter of repeats, at most ``filter_words`` rows of ``word`` and ``bits``."""
-    twice = _interleaved([_reached_two(F.try_sum(counter)) for counter in counters])
+def _by_range(hashed: DataFrame, key: Column, n_blocks: int, n_words: int) -> DataFrame:
+    """Every ``key`` in the partition of its ``range``. A task sends a key twice at most, however often it has it."""
+    most_ranges = min(n_words, 1 << shuffle_partitions(hashed.sparkSession).bit_length())
+    in_range = _place(key, min(max(1, n_blocks // _BLOCKS_PER_RANGE), most_ranges))
+    keyed = hashed.select(F.spark_partition_id().alias("task"), in_range.alias("range"), key.alias("key"))
+    parcels = keyed.groupBy("task", "range").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    thinned = F.filter("keys", lambda own, place: ~own.eqNullSafe(F.get("keys", place - 2)))
+    return parcels.withColumn("keys", thinned).repartition("range").select("range", F.explode("keys").alias("key"))
+
+
+def _filter_of_repeats(keys: DataFrame, n_blocks: int, n_words: int) -> DataFrame:
+    """The non-empty words of the filter of repeats, as ``word`` and ``bits``. A word's blocks share their range."""
+    key = F.col("key")
+    twice = _interleaved([_reached_two(F.try_sum(counter)) for counter in _counters(key)])
     # Where a counter may have overflowed, the whole block counts as repeated.
     bits = F.coalesce(F.when(F.count("*") <= _COUNTER_LIMIT, twice), F.lit(-1))
-    blocks = hashed.groupBy(block.alias("block")).agg(bits.alias("bits"))
+    blocks = keys.groupBy("range", _place(key, n_blocks).alias("block")).agg(bits.alias("bits"))
     can_match = all_of(F.shiftright("bits", lane).bitwiseAND(_LOWEST_COUNTER_BITS) != 0 for lane in _LANES)
-    word = F.col("block").bitwiseAND(filter_words - 1).alias("word")
-    return blocks.where(can_match).groupBy(word).agg(F.bit_or("bits").alias("bits"))
+    word = F.col("block").bitwiseAND(n_words - 1).alias("word")
+    return blocks.where(can_match).groupBy("range", word).agg(F.bit_or("bits").alias("bits")).drop("range")
+
+
+def _place(key: Column, n_places: int) -> Column:
+    """The block, word or range of a key, among a power of two of them."""
+    return F.shiftrightunsigned(key, 4 * len(_LANES)).bitwiseAND(n_places - 1)
+
+
+def _counters(key: Column) -> list[Column]:
+    return [_counter(F.shiftrightunsigned(key, 4 * lane).bitwiseAND(15)) for lane in _LANES]
 
 
 def _counter(slot: Column) -> Column:
