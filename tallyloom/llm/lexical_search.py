@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOLDED_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 _MAX_IMPACT = 10**6
-_POSTINGS = "doc_id long, length long, terms array<int>, counts array<int>"
+# A document's terms and their counts are packed as pairs of 32-bit numbers, which the JVM only has to hand on.
+_POSTINGS = "doc_id long, length long, pairs binary"
+_PAIR = np.dtype([("term", "<i4"), ("count", "<i4")])
 _HITS = "item_id long, doc_id long, score long"
 
 
@@ -95,8 +98,9 @@ def _rank_block(texts: DataFrame, block: pa.Table, top_k: int, bm25: Bm25, tilin
     postings = materialize(texts.mapInArrow(partial(_postings, vocabulary), _POSTINGS))
     n_documents, n_terms = postings.agg(F.count("*"), F.sum("length")).first()
 
-    held = postings.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     weights = np.zeros(len(numbered.dictionary))
+    held = postings.mapInArrow(partial(_holders, len(weights)), "term long, count long").groupBy("term")
+    held = held.agg(F.sum("count").alias("count")).toArrow()
     weights[held["term"].to_numpy()] = [_weight(n_documents, df) for df in held["count"].to_pylist()]
     numbers = numbered.indices.to_numpy()
     entries = terms.value_parent_indices().to_numpy(), numbers, weights[numbers]
@@ -134,13 +138,28 @@ def _postings(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
             lengths = np.bincount(owners[pc.binary_length(words).to_numpy() > 0], minlength=len(chunk))
             numbers = pc.index_in(words, vocabulary.value).fill_null(-1).to_numpy()
             cells, counts = np.unique((owners * width + numbers)[numbers >= 0], return_counts=True)
-            bounds = np.searchsorted(cells, np.arange(len(chunk) + 1) * width)
-            lists = [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in (cells % width, counts)]
-            rows = pa.record_batch([ids[: len(chunk)], lengths, *lists], ["doc_id", "length", "terms", "counts"])
+            pairs = np.rec.fromarrays([cells % width, counts], _PAIR).tobytes()
+            bounds = _PAIR.itemsize * np.searchsorted(cells, np.arange(len(chunk) + 1) * width)
+            packed = pa.array([pairs[start:stop] for start, stop in pairwise(bounds.tolist())], pa.binary())
+            rows = pa.record_batch({"doc_id": ids[: len(chunk)], "length": lengths, "pairs": packed})
             ids = ids[len(chunk) :]
             yield rows.filter(lengths > 0)
 
 
+def _unpacked(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of all documents, and the row that each belongs to."""
+    sizes = pc.binary_length(docs["pairs"]).to_numpy() // _PAIR.itemsize
+    return np.frombuffer(b"".join(docs["pairs"].tolist()), _PAIR), np.repeat(np.arange(len(docs)), sizes)
+
+
+def _holders(n_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents hold each term."""
+    counts = np.zeros(n_terms, np.int64)
+    for batch in batches:
+        counts += np.bincount(_unpacked(batch)[0]["term"], minlength=n_terms)
+    yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+
 @dataclass(frozen=True)
 class _Entries:
     """The cells of a sparse matrix of some items or documents, its ``owners``, by terms."""
@@ -218,9 +237,9 @@ class _Scorer:
                 yield _ItemTile(some, entries, self.tiling.terms, self.top_k)
 
     def _impacts(self, docs: pa.RecordBatch) -> _Entries:
-        share, owners = self.bm25.length_share, docs["terms"].value_parent_indices().to_numpy()
+        share, (pairs, owners) = self.bm25.length_share, _unpacked(docs)
         # The product of a length and the size of the corpus may exceed 64 bits; Python's integers hold it.
         norms = np.array([100 - share + share * n * self.n_documents // self.n_terms for n in docs["length"].tolist()])
-        counts = docs["counts"].flatten().to_numpy().astype(np.int64)
+        counts = pairs["count"].astype(np.int64)
         impacts = 1000 * _MAX_IMPACT * counts // (1000 * counts + self.bm25.saturation * norms[owners])
-        return _Entries(owners, docs["terms"].flatten().to_numpy(), impacts, len(docs))
+        return _Entries(owners, pairs["term"], impacts, len(docs))
