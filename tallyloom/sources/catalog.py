@@ -8,20 +8,18 @@ from functools import partial
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.choices import require_choice
-from tallyloom.session import concurrently
+from tallyloom.session import concurrently, shuffle_partitions
 from tallyloom.sources import filesystem
 from tallyloom.sources.deliveries import read_delivery
 from tallyloom.sources.formats import Options, format_of, read_table, write_partitions, write_table
-from tallyloom.sources.tables import register_table
+from tallyloom.sources.tables import Buckets, read_bucketed, register_table, write_bucketed
 
 _PLACEHOLDER = re.compile(r"\{(\w*)\}")
 _PARTITION_FOLDERS = re.compile(r"(/(\w+)=\{\2\})+$")
-_SIZE_FILE = "_size.json"
 
 
 @dataclass(frozen=True)
@@ -36,6 +34,10 @@ class Dataset:
     """True for files that another system writes. They are never saved to."""
     table: str | None = None
     """The ``namespace.table`` under which the dataset is registered."""
+    bucket_by: Sequence[str] = ()
+    """Keys by which a Parquet dataset is stored in sorted buckets, so that joins on them needn't shuffle it."""
+    n_buckets: int | None = None
+    """By default, the number of shuffle partitions of the session that saves the dataset."""
     drop: Sequence[str] = ()
     """Columns to leave out on loading, such as the row index that pandas stores."""
     credential_id: str | None = None
@@ -44,6 +46,10 @@ class Dataset:
     save: Options = field(default_factory=dict)
     """Options for Spark's reader and writer."""
 
+    def __post_init__(self) -> None:
+        if self.bucket_by and (self.delivered or self.partition_columns or format_of(self.uri) != "parquet"):
+            raise ValueError(f"Only a saved Parquet dataset without partition folders has buckets, unlike {self.uri}")
+
     @property
     def root(self) -> str:
         """The uri without its trailing ``name={name}`` folders."""
@@ -112,6 +118,8 @@ class Catalog:
             raise FileNotFoundError(f"No file of the dataset {key!r} matches {path}")
         elif any(wildcard in path for wildcard in "*?[{"):
             return read_delivery(self._spark, path, dataset.struct, dataset.load, skip).drop(*dataset.drop)
+        if dataset.bucket_by:
+            return read_bucketed(self._spark, path, self._warehouse).drop(*dataset.drop)
         options = dict(dataset.load)
         if dataset.partition_columns:
             options["basePath"] = dataset.root.format(**arguments)
@@ -124,17 +132,16 @@ class Catalog:
         """Store ``df`` at the path that ``arguments`` select, replacing that path only, and read it back."""
         dataset = self._writable(key)
         path = self._locate(dataset, dataset.uri, arguments)
-        rows, written = df.drop(*dataset.partition_columns), Observation()
-        write_table(rows.observe(written, F.count("*").alias("n_rows")), path, dataset.save)
-        filesystem.write_json(self._spark, f"{path}/{_SIZE_FILE}", written.get)
+        if dataset.bucket_by:
+            n_buckets = dataset.n_buckets or shuffle_partitions(self._spark)
+            write_bucketed(df, path, Buckets(dataset.bucket_by, n_buckets), self._warehouse, dataset.save)
+            return read_bucketed(self._spark, path, self._warehouse)
+        rows = df.drop(*dataset.partition_columns)
+        write_table(rows, path, dataset.save)
         return read_table(self._spark, filesystem.literal(path), rows.schema, dataset.load)
 
     def n_rows(self, key: str, **arguments: Any) -> int:
-        """The rows of a stored dataset: as its ``save`` counted them, or else by reading it."""
-        dataset = self.dataset(key)
-        record = f"{self._locate(dataset, dataset.uri, arguments)}/{_SIZE_FILE}"
-        if filesystem.exists(self._spark, record):
-            return filesystem.read_json(self._spark, record)["n_rows"]
+        """The rows of a stored dataset. Of Parquet files, Spark reads only the footers for this."""
         return self.load(key, **arguments).count()
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -53,7 +53,7 @@ def read_table(
 def write_table(df: DataFrame, path: str, options: Options | None = None, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the table at ``path``, creating missing folders and replacing an earlier version."""
     file_format = format_of(path)
-    _require_replaceable(df.sparkSession, path)
+    require_replaceable(df.sparkSession, path)
     settings = {**_WRITE_OPTIONS[file_format], **(options or {})}
     df.write.save(path, file_format, "overwrite", list(partition_by) or None, **settings)
 
@@ -66,7 +66,7 @@ def write_partitions(df: DataFrame, path: str, by: Sequence[str], options: Optio
     df.hint("rebalance", *by).write.save(path, file_format, "overwrite", list(by), **settings)
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
+def require_replaceable(spark: SparkSession, path: str) -> None:
     """Spark's overwrite mode clears the whole path, so allow it only on tables that Spark wrote."""
     if not filesystem.exists(spark, path):
         return

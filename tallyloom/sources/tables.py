@@ -1,38 +1,97 @@
-"""Registering stored files as tables that can be queried by name."""
+"""Registering stored files as tables that can be queried by name, and tables that are stored ready to be joined."""
 
+import hashlib
 import threading
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.columns import quote
+from tallyloom.functions.columns import cols, quote
 from tallyloom.sources import filesystem
+from tallyloom.sources.formats import Options, require_replaceable
 
+BUCKETED_NAMESPACE = "bucketed"
+
+_LAYOUT_FILE = "_buckets.json"
 # Tasks that run side by side may register the same table.
 _registering = threading.Lock()
 
 
+class Buckets(NamedTuple):
+    """Rows lie in ``n_buckets`` files by a hash of ``keys``, and are sorted by them within each."""
+
+    keys: Sequence[str]
+    n_buckets: int
+
+    def clause(self) -> str:
+        """This layout as part of a ``CREATE TABLE`` statement."""
+        keys = ", ".join(map(quote, self.keys))
+        return f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.n_buckets} BUCKETS"
+
+
 def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType | None, warehouse: str
+    spark: SparkSession, name: str, path: str, schema: StructType | None, warehouse: str, buckets: Buckets | None = None
 ) -> DataFrame:
     """Point the external table ``namespace.table`` at the Parquet data in ``path`` and read it by name.
 
     An absent namespace is created under ``warehouse``. An earlier registration is replaced; its files stay. One
     of the same data is only refreshed, so that the table never vanishes under a job that is reading it.
     """
-    namespace, _ = name.split(".")
-    location = filesystem.qualified(spark, f"{warehouse}/{namespace}").replace("'", r"\'")
-    data = filesystem.qualified(spark, path)
-    description = f"{data} ({schema.toDDL()})" if schema else None
+    data, identifier = filesystem.qualified(spark, path), ".".join(map(quote, name.split(".")))
+    columns, layout = f"({schema.toNullable().toDDL()})" if schema else "", buckets.clause() if buckets else ""
+    description = f"{data} {columns} {layout}"
     with _registering:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION '{location}'")
+        _create_namespace(spark, name, warehouse)
         if spark.catalog.tableExists(name):
             earlier = spark.catalog.getTable(name)
             if earlier.tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and owns its data, so it is not replaced")
-            if description and earlier.description == description:
+            if schema and earlier.description == description:
                 spark.catalog.refreshTable(name)
                 return spark.table(name)
-            spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-        spark.catalog.createTable(name, data, "parquet", schema, description)
+            spark.sql(f"DROP TABLE {identifier}")
+        place = f"LOCATION {_literal(data)} COMMENT {_literal(description)}"
+        spark.sql(f"CREATE TABLE {identifier} {columns} USING parquet {layout} {place}")
         return spark.table(name)
+
+
+def write_bucketed(df: DataFrame, path: str, buckets: Buckets, warehouse: str, options: Options | None = None) -> None:
+    """Store ``df`` as one sorted Parquet file per bucket, replacing an earlier version.
+
+    This shuffles the rows once. Tables with equal buckets then join on their keys without any further shuffle.
+    """
+    spark, (keys, n_buckets) = df.sparkSession, buckets
+    name = _bucketed_name(spark, path)
+    require_replaceable(spark, path)
+    with _registering:
+        _create_namespace(spark, name, warehouse)
+    writer = df.repartition(n_buckets, *cols(keys)).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified(spark, path), **(options or {}))
+    filesystem.write_json(spark, f"{path}/{_LAYOUT_FILE}", {"buckets": buckets, "schema": df.schema.jsonValue()})
+
+
+def read_bucketed(spark: SparkSession, path: str, warehouse: str) -> DataFrame:
+    """Read what ``write_bucketed`` stored, in this or any earlier session.
+
+    The layout comes from the table's own folder: under a wrong number of buckets, a join would lose rows.
+    """
+    layout = filesystem.read_json(spark, f"{path}/{_LAYOUT_FILE}")
+    schema, buckets = StructType.fromJson(layout["schema"]), Buckets(*layout["buckets"])
+    return register_table(spark, _bucketed_name(spark, path), path, schema, warehouse, buckets)
+
+
+def _bucketed_name(spark: SparkSession, path: str) -> str:
+    """A table name that follows from the path, so that projects in one session don't take each other's."""
+    return f"{BUCKETED_NAMESPACE}.at_{hashlib.sha256(filesystem.qualified(spark, path).encode()).hexdigest()[:24]}"
+
+
+def _create_namespace(spark: SparkSession, table_name: str, warehouse: str) -> None:
+    namespace, _ = table_name.split(".")
+    location = filesystem.qualified(spark, f"{warehouse}/{namespace}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION {_literal(location)}")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'") + "'"

@@ -47,6 +47,24 @@ def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "mine.parquet/notes.txt").read_text() == "keep"
 
 
+def test_bucketed_datasets_join_without_a_shuffle_or_a_sort_in_a_later_session(spark, tmp_path):
+    def catalog(n_buckets: int) -> Catalog:
+        entries = {name: {"uri": f"{tmp_path}/it's {name}.parquet", "bucket_by": ["id"]} for name in ("x", "y")}
+        datasets = {name: entry | {"n_buckets": n_buckets} for name, entry in entries.items()}
+        return Catalog(spark, {"datasets": datasets})
+
+    catalog(3).save(spark.range(5).selectExpr("id", "'earlier' AS x"), "x")
+    catalog(4).save_all({name: spark.range(200).selectExpr("id", f"2 * id AS {name}") for name in ("x", "y")})
+    for registered in spark.catalog.listTables("bucketed"):
+        spark.sql(f"DROP TABLE bucketed.{registered.name}")
+    joined = catalog(7).load("x").join(catalog(7).load("y").hint("merge"), "id")
+    assert sorted(joined.collect()) == [(no, 2 * no, 2 * no) for no in range(200)]
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
+    with pytest.raises(ValueError, match="has buckets"):
+        catalog_of(spark, uri="/x.csv", bucket_by=["id"])
+
+
 def test_unknown_keys_and_extensions_are_refused(spark):
     with pytest.raises(ValueError, match=r"Unknown dataset 'other'; known are \['some/data'\]"):
         catalog_of(spark, uri="/x.csv").load("other")
