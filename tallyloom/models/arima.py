@@ -3,10 +3,14 @@
 Spark spreads the series over the cluster. Within one, whose length the calendar bounds, two steps take turns:
 the error model is chosen by the conditional sum of squares of the regression's residuals, and the regression is
 refitted on what that error model can't foresee. An absent week takes its own prediction and adds no error.
+
+Every week with a value enters the fit. So that a spike or a stock-out doesn't dominate it, the error model
+describes the residuals after ``soften``, which leaves ordinary ones as they are and draws in the far ones.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +26,7 @@ _CANDIDATES = 64
 # Each turn searches this far around the best partial autocorrelations so far, but never beyond the largest.
 _SEARCH_REACHES = (1.0, 0.3, 0.1)
 _LARGEST_PARTIAL = 0.98
-# About four standard deviations of normal errors.
-_OUTLYING_MEDIAN_ERRORS = 6
+_ROBUST_TURNS = 20
 
 
 @dataclass(frozen=True)
@@ -34,9 +37,18 @@ class SeasonalArima:
     seasonal_order: Sequence[int] = (0, 0, 0, 52)
     """The same three at the seasonal lag, and that lag in weeks."""
     logged: bool = True
-    """Model the log of a mostly positive target on the logs of one plus each regressor."""
+    """Model ``asinh(target / unit)`` on the signed logs of one plus each regressor.
+
+    That is the target's log, plus a constant, well above ``unit``, and is also defined at zero and below.
+    """
+    unit_share: float = 0.1
+    """A series' ``unit`` as a share of the mean size of its target."""
     ridge: float = 1.0
     """The penalty on the coefficients of the standardised regressors."""
+    least_spread: float = 0.02
+    """The least standard deviation by which a logged regressor is divided, so that a flat one gets no huge slope."""
+    usual_median_errors: float = 3.0
+    """A series' ``usual_error``, beyond which a residual is softened, in median residuals."""
 
     @property
     def terms(self) -> dict[str, int]:
@@ -83,8 +95,8 @@ def forecast_from_drivers(
     """Fit each series without its last ``held_out`` values, and forecast those from their drivers alone.
 
     One row per series with ``min_values`` finite targets: ``baseline``, the mean of the fitted ones, the map
-    ``coefficients``, and ``forecasts``, an array of the time, ``actual`` and ``forecast``. Drivers that have gaps or
-    are constant in the fitted weeks are left out. Outlying weeks, and unsold ones of a logged target, count as absent.
+    ``coefficients`` with ``unit`` and ``usual_error``, which together fix the forecasts, and ``forecasts``, an array
+    of the time, ``actual`` and ``forecast``. Drivers that have gaps or are constant in the fitted weeks are left out.
     """
     keys, time, drivers = list(series.keys), series.time, list(drivers)
 
@@ -92,11 +104,13 @@ def forecast_from_drivers(
         table = table.sort_by(time)
         days, actual = table[time].cast(pa.int32()).to_numpy(), table[target].to_numpy()
         inputs = {name: table[name].to_numpy() for name in drivers}
-        predicted, coefficients = _fit(model, (days - days[0] + 3) // 7, actual[:-held_out], inputs)
-        outcomes = [table[time].combine_chunks()[-held_out:], actual[-held_out:], predicted]
+        fit = _fit(model, (days - days[0] + 3) // 7, actual[:-held_out], inputs)
+        outcomes = [table[time].combine_chunks()[-held_out:], actual[-held_out:], fit.forecasts]
         results = {
             "baseline": [actual[:-held_out].mean()],
-            "coefficients": pa.array([list(coefficients.items())], pa.map_(pa.string(), pa.float64())),
+            "coefficients": pa.array([list(fit.coefficients.items())], pa.map_(pa.string(), pa.float64())),
+            "unit": [fit.unit],
+            "usual_error": [fit.usual_error],
             "forecasts": pa.ListArray.from_arrays(
                 [0, held_out], pa.StructArray.from_arrays(outcomes, [time, "actual", "forecast"])
             ),
@@ -108,7 +122,7 @@ def forecast_from_drivers(
     rows = spread(rows.where(col(target).isNotNull()), keys).withColumn("_fits", long_enough).where("_fits")
     schema = (
         f"{rows.select(*cols(keys)).schema.toDDL()}, baseline double, coefficients map<string, double>, "
-        f"forecasts array<struct<`{time}`: date, actual: double, forecast: double>>"
+        f"unit double, usual_error double, forecasts array<struct<`{time}`: date, actual: double, forecast: double>>"
     )
     return rows.groupBy(*cols(keys)).applyInArrow(forecast, schema)
 
@@ -121,42 +135,61 @@ def _times(polynomial: np.ndarray, coefficients: np.ndarray, spacing: int) -> np
     return product
 
 
-def _fit(
-    model: SeasonalArima, weeks: np.ndarray, known: np.ndarray, inputs: dict[str, np.ndarray]
-) -> tuple[np.ndarray, dict[str, float]]:
-    """The forecasts for the ``weeks`` after the ``known`` values, and the coefficients by name."""
+def soften(residuals: np.ndarray, usual: float) -> np.ndarray:
+    """Residuals up to ``usual`` as they are. Larger ones keep their order, but stay below twice that."""
+    beyond = np.maximum(np.abs(residuals), usual)
+    return residuals.clip(-usual, usual) * (2 - usual / beyond)
+
+
+class _Fit(NamedTuple):
+    forecasts: np.ndarray
+    coefficients: dict[str, float]
+    unit: float
+    usual_error: float
+
+
+def _fit(model: SeasonalArima, weeks: np.ndarray, known: np.ndarray, inputs: dict[str, np.ndarray]) -> _Fit:
+    """Fit the ``known`` values, and forecast the ``weeks`` after them."""
     past, future = weeks[: len(known)], weeks[len(known) :]
-    logged = model.logged and np.median(known) > 0
-    usable = known > 0 if logged else np.ones(len(known), bool)
+    unit = float(model.unit_share * np.abs(known).mean() or 1) if model.logged else 1.0
     y, observed = np.zeros(weeks[-1] + 1), np.zeros(weeks[-1] + 1, bool)
-    y[past[usable]], observed[past[usable]] = np.log(known[usable]) if logged else known, True
+    y[past], observed[past] = np.arcsinh(known / unit) if model.logged else known, True
 
-    inputs = {name: np.sign(x) * np.log1p(np.abs(x)) if logged else x for name, x in inputs.items()}
+    inputs = {name: np.sign(x) * np.log1p(np.abs(x)) if model.logged else x for name, x in inputs.items()}
     inputs = {name: x for name, x in inputs.items() if np.ptp(x[: len(known)]) > 0}
     raw = np.reshape(list(inputs.values()), (len(inputs), len(weeks))).T
-    centre, spread_of = raw[: len(known)].mean(axis=0), raw[: len(known)].std(axis=0)
+    centre = raw[: len(known)].mean(axis=0)
+    spread_of = np.maximum(raw[: len(known)].std(axis=0), model.least_spread * model.logged)
     design = np.ones((len(y), 1 + len(inputs)))
     design[weeks, 1:] = np.nan_to_num((raw - centre) / spread_of)
+    penalty = np.diag([1e-9] + [model.ridge + 1e-9] * len(inputs))
 
     def regress(table: np.ndarray) -> np.ndarray:
-        x, penalty = table[observed, :-1], np.diag([1e-9] + [model.ridge + 1e-9] * len(inputs))
+        x = table[observed, :-1]
         return np.linalg.solve(x.T @ x + penalty, x.T @ table[observed, -1])
 
-    both = np.column_stack([design, y])
-    misses = np.abs(y - design @ regress(both))
-    observed &= misses <= _OUTLYING_MEDIAN_ERRORS * np.median(misses[observed])
-    betas, best, chance = regress(both), np.zeros((sum(model.terms.values()), 1)), np.random.default_rng(0)
+    def softened(betas: np.ndarray) -> tuple[np.ndarray, float]:
+        residuals = y - design @ betas
+        usual = float(model.usual_median_errors * np.median(np.abs(residuals[observed])) or 1)
+        return soften(residuals, usual)[:, None], usual
+
+    def beside_design(betas: np.ndarray) -> np.ndarray:
+        return np.column_stack([design, (design @ betas)[:, None] + softened(betas)[0]])
+
+    betas = regress(np.column_stack([design, y]))
+    for _ in range(_ROBUST_TURNS):
+        betas = regress(beside_design(betas))
+    best, chance = np.zeros((sum(model.terms.values()), 1)), np.random.default_rng(0)
     for reach in _SEARCH_REACHES:
         tried = np.hstack([best, best + chance.uniform(-reach, reach, (len(best), _CANDIDATES))])
-        tried, errors = tried.clip(-_LARGEST_PARTIAL, _LARGEST_PARTIAL), (y - design @ betas)[:, None]
+        tried, errors, both = tried.clip(-_LARGEST_PARTIAL, _LARGEST_PARTIAL), softened(betas)[0], beside_design(betas)
         best = tried[:, [((errors - model.predict(tried, errors, observed))[observed] ** 2).sum(axis=0).argmin()]]
         betas = regress(both - model.predict(best, both, observed))
 
-    fitted = design @ betas + model.predict(best, (y - design @ betas)[:, None], observed)[:, 0]
-    # A freak driver mustn't carry a forecast further beyond the past's range than that range is wide.
-    ahead = fitted[future].clip(y[observed].min() - np.ptp(y[observed]), y[observed].max() + np.ptp(y[observed]))
+    errors, usual_error = softened(betas)
+    ahead = (design @ betas + model.predict(best, errors, observed)[:, 0])[future]
     slopes = betas[1:] / spread_of
     coefficients = {"intercept": betas[0] - slopes @ centre, **dict(zip(inputs, slopes))}
     for name, factor in model.factors(best).items():
         coefficients |= {f"{name}_{lag}": value for lag, value in enumerate(factor[:, 0], start=1)}
-    return np.exp(ahead) if logged else ahead, coefficients
+    return _Fit(unit * np.sinh(ahead) if model.logged else ahead, coefficients, unit, usual_error)

@@ -17,8 +17,8 @@ from tallyloom.sources.scratch import materialize
 def market_driver_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Forecast each market's last quarter of sold weeks from its earlier sales and that quarter's planned drivers.
 
-    ``baseline`` is the mean of the earlier sales. The stage ``forecast`` holds each market's orders, coefficients
-    and errors.
+    ``baseline`` is the mean of the earlier sales. The stage ``forecast`` holds each market's orders, coefficients,
+    scales and errors.
     """
     project = MixProject(spark, source)
     roles, settings = project.roles, project.config.section("forecasts")["markets"]
@@ -30,6 +30,7 @@ def market_driver_forecast(spark: SparkSession, source: Source) -> DataFrame:
     errors = regression_metrics(forecasts, [roles.group], "actual", "forecast")
     tables = {
         "coefficients": fits.select(group, *orders, F.explode("coefficients").alias("term", "coefficient")),
+        "scales": fits.select(group, "unit", "usual_error"),
         "errors": errors.select(group, "rmse", "mape", "mae"),
     }
     project.write_stage("forecast", tables, settings | {"model": asdict(model)})

@@ -5,7 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tallyloom.models.arima import SeasonalArima, forecast_from_drivers
+from tallyloom.models.arima import SeasonalArima, forecast_from_drivers, soften
 from tallyloom.models.smoothing import COMPONENT_TYPES, candidates, forecast_held_out
 from tallyloom.plans.marketing.forecast import market_driver_forecast
 from tallyloom.plans.marketing.inputs import MixProject
@@ -75,6 +75,27 @@ def test_known_coefficients_are_recovered_without_seeing_held_out_sales(table):
     assert [row.forecast for row in fit.forecasts] == [row.forecast for row in tampered.forecasts]
 
 
+def test_every_week_enters_the_fit_and_forecasts_follow_from_it_unclipped(table):
+    chance = np.random.default_rng(2)
+    x = np.append(chance.uniform(1, 9, 79), 1e6)
+    sales = 100 * (1 + x) * np.exp(np.convolve(chance.normal(0, 0.05, 80), 0.7 ** np.arange(80))[:80])
+    sales[[10, 20, 30]] = 1e4, 0, -50
+    # Swapping two weeks' sales keeps the mean, so only a fit that sees those weeks can tell.
+    series = {"given": sales, "other spike": sales.copy(), "other stock-out": sales.copy()}
+    series["other spike"][[10, 20]], series["other stock-out"][[20, 30]] = sales[[20, 10]], sales[[30, 20]]
+    rows = [(key, MONDAY + timedelta(7 * no), own[no], x[no]) for key, own in series.items() for no in range(80)]
+    rows = table(rows, "key string, day date, y double, x double")
+    fit, *others = forecast_from_drivers(rows, SERIES, "y", ["x"], SeasonalArima(), 5, 65).orderBy("key").collect()
+    terms = fit.coefficients
+    assert terms["x"] == pytest.approx(1, abs=0.1) and all(other.coefficients != terms for other in others)
+
+    line = terms["intercept"] + terms["x"] * np.log1p(x)
+    last_error = soften(np.arcsinh(sales[74] / fit.unit) - line[74], fit.usual_error)
+    expected = fit.unit * np.sinh(line[75:] + last_error * terms["ar_1"] ** np.arange(1, 6))
+    np.testing.assert_allclose([week.forecast for week in fit.forecasts], expected)
+    assert expected[-1] > 1000 * sales[:75].max()
+
+
 def test_market_forecasts_clearly_beat_each_markets_mean(spark, tmp_path):
     config = Config(sample_folder("sf0.01"), str(tmp_path))
     found = frame(market_driver_forecast(spark, config), "market", "week_start")
