@@ -1,21 +1,24 @@
 """Streams of raw order lines. There is no watermark: a line counts however late it comes."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyloom.functions.dates import day_month_year
 from tallyloom.functions.text import clean_text
 from tallyloom.operators.joins import join_on, lookup, measure_bytes
-from tallyloom.operators.reshape import stack
 from tallyloom.sales import clean_orders
 from tallyloom.session import concurrently
-from tallyloom.sources.scratch import checkpoint
 from tallyloom.streaming.runner import StreamRun
 
-_HISTORY = (
-    "customername string, n_lines bigint, first_date date, last_date date, first_day_lines bigint, previous_date date"
-)
+# All that matters of some lines of a customer. Days are counted from 1970.
+_HISTORY = ["n_lines", "first_day", "first_day_lines", "previous_day", "last_day"]
+_NO_DAY = -(2**40)
 
 
 def ingest_sales(run: StreamRun, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -25,13 +28,13 @@ def ingest_sales(run: StreamRun, orders: DataFrame, products: DataFrame) -> Data
     """
     product_bytes = measure_bytes(products)
     cleaned, unreadable = clean_orders(orders)
-    sales = run.append_table("sales", join_on(cleaned, products, ["sku"], "inner", null_safe=False).schema)
-    rejected = run.append_table("rejected", unreadable.schema)
+    sales = run.table("sales", join_on(cleaned, products, ["sku"], "inner", null_safe=False).schema)
+    rejected = run.table("rejected", unreadable.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines, failures = clean_orders(batch)
         matched = lookup(lines, products, ["sku"], "inner", table_bytes=product_bytes)
-        concurrently(run.spark, [lambda: sales.append(batch_id, matched), lambda: rejected.append(batch_id, failures)])
+        concurrently(run.spark, [lambda: sales.write(matched, batch_id), lambda: rejected.write(failures, batch_id)])
 
     run.process(orders, apply)
     return sales.read()
@@ -40,34 +43,50 @@ def ingest_sales(run: StreamRun, orders: DataFrame, products: DataFrame) -> Data
 def track_customers(run: StreamRun, orders: DataFrame) -> DataFrame:
     """Keep the table ``customers`` current: each one's lines, first and latest day, and latest gap in days.
 
-    A customer's past matters only through three days: the first and the last two. Those are merged with the
-    batch's days, so the stored row never grows and the order of arrival makes no difference.
+    Spark's state store keeps five numbers per customer. Two such histories merge into one, in any order, so tasks
+    reduce their lines before the shuffle, and a customer with a third of all lines costs hardly more than another.
     """
-    table = run.upsert_table("customers", StructType.fromDDL(_HISTORY), ["customername"])
-    name = clean_text(F.col("customername")).alias("customername")
-    date = day_month_year(F.col("ledger_date")).alias("date")
-    remembered_days = [
-        {"date": F.col("first_date"), "lines": F.col("first_day_lines")},
-        {"date": F.col("previous_date"), "lines": F.lit(0).cast("bigint")},
-        {"date": F.col("last_date"), "lines": F.col("n_lines") - F.col("first_day_lines")},
-    ]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        new_days = checkpoint(batch.groupBy(name, date).agg(F.count("*").alias("lines"))).dropna()
-        known = stack(table.read(only=new_days.select("customername")), ["customername"], remembered_days).dropna()
-        table.upsert(batch_id, _summarise_days(new_days.unionByName(known)))
-
-    run.process(orders.select("customername", "ledger_date"), apply)
-    gap = F.zeroifnull(F.datediff("last_date", "previous_date"))
-    return table.read().withColumn("days_since_last_purchase", gap).drop("previous_date")
-
-
-def _summarise_days(days: DataFrame) -> DataFrame:
-    """One history row per customer. A customer has at most three input rows per day, so the window is small."""
-    customer, date = Window.partitionBy("customername"), F.col("date")
-    spanned = days.withColumns({"first_date": F.min(date).over(customer), "last_date": F.max(date).over(customer)})
-    return spanned.groupBy("customername", "first_date", "last_date").agg(
-        F.sum("lines").alias("n_lines"),
-        F.sum(F.when(date == F.col("first_date"), F.col("lines"))).alias("first_day_lines"),
-        F.max(F.when(date < F.col("last_date"), date)).alias("previous_date"),
+    name, day = clean_text(F.col("customername")), F.unix_date(day_month_year(F.col("ledger_date")))
+    state = ", ".join(f"{column} bigint" for column in _HISTORY)
+    schema = "customername string, history array<bigint>"
+    pieces = orders.select(name.alias("customername"), day.alias("day")).mapInArrow(_histories_of_lines, schema)
+    changed = pieces.groupBy("customername").applyInPandasWithState(
+        _updated_history, schema, state, "update", GroupStateTimeout.NoTimeout
     )
+    n_lines, first_day, first_day_lines, previous_day, last_day = (F.col("history")[no] for no in range(len(_HISTORY)))
+    customers = changed.select(
+        "customername",
+        n_lines.alias("n_lines"),
+        F.date_from_unix_date(first_day.cast("int")).alias("first_date"),
+        F.date_from_unix_date(last_day.cast("int")).alias("last_date"),
+        first_day_lines.alias("first_day_lines"),
+        F.zeroifnull(last_day - F.nullif(previous_day, F.lit(_NO_DAY))).cast("int").alias("days_since_last_purchase"),
+    )
+    return run.upsert(customers, "customers", ["customername"])
+
+
+def _histories_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lines in filter(len, (batch.drop_null().sort_by("customername") for batch in batches)):
+        names, days = lines["customername"].dictionary_encode(), lines["day"].to_numpy().astype(np.int64)
+        alone = np.column_stack(np.broadcast_arrays(1, days, 1, _NO_DAY, days))
+        histories = _merged(alone, names.indices.to_numpy())
+        yield pa.record_batch({"customername": names.dictionary, "history": histories.tolist()})
+
+
+def _updated_history(key: tuple[str], pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known = [state.get] if state.exists else []
+    for some in pieces:
+        histories = np.array([*known, *some["history"]])
+        known = _merged(histories, np.zeros(len(histories), int)).tolist()
+    state.update(tuple(known[0]))
+    yield pd.DataFrame({"customername": key, "history": known})
+
+
+def _merged(histories: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """One history per customer. ``owners`` numbers the customers of the given ones from 0, in order."""
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    n_lines, first_day, first_day_lines, previous_day, last_day = histories.T
+    first, last = np.minimum.reduceat(first_day, starts), np.maximum.reduceat(last_day, starts)
+    on_first = np.add.reduceat(first_day_lines * (first_day == first[owners]), starts)
+    previous = np.maximum.reduceat(np.where(last_day < last[owners], last_day, previous_day), starts)
+    return np.column_stack([np.add.reduceat(n_lines, starts), first, on_first, previous, last])

@@ -1,44 +1,76 @@
 """A stream of panel rows, in which weeks come new, late or restated."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyloom.functions.columns import all_of, col, cols
-from tallyloom.functions.missing import blank_missing
+from tallyloom.functions.columns import col
+from tallyloom.functions.missing import finite, number
 from tallyloom.marketing.settings import Roles
-from tallyloom.operators.cleaning import one_row_per_key
-from tallyloom.operators.series import fill_gaps, with_adstocks
 from tallyloom.streaming.runner import StreamRun
 
+# A group's current weeks in order, with the unfilled target and media of one week after the other.
+_STATE = "days array<bigint>, versions array<bigint>, measures array<double>"
+
 
 def refresh_adstocks(run: StreamRun, panel: DataFrame, roles: Roles, half_life: float) -> DataFrame:
     """Keep the table ``weeks`` current: the latest version of every week, with each ``<medium>_adstock``.
 
-    One arriving week can change a group's later adstocks and, by filling a gap, its earlier ones. So the table
-    keeps the unfilled values, the groups in a batch are recomputed, and only the rows that differ are written.
+    One arriving week can change a group's later adstocks and, by filling a gap, its earlier ones. So Spark's state
+    store keeps each group's current weeks, which the calendar bounds, and only the rows that differ are written.
+    Tasks drop outdated versions before the shuffle, however often a week is restated.
     """
-    weeks = blank_missing(panel.select(*cols([*roles.keys, roles.version, roles.target, *roles.media])))
-    weeks = weeks.withColumns({f"{medium}_adstock": F.lit(None).cast("double") for medium in roles.media})
-    table = run.upsert_table("weeks", weeks.schema, roles.keys)
-
-    to_fill = {f"{medium}_filled": col(medium) for medium in roles.media}
-    adstocks = {f"{medium}_recomputed": (f"{medium}_filled", half_life) for medium in roles.media}
-    updates = {f"{medium}_adstock": col(f"{medium}_recomputed") for medium in roles.media}
-    unchanged = F.col("_stored") & all_of(col(name).eqNullSafe(value) for name, value in updates.items())
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        known = table.read(only=batch.select(roles.group)).withColumn("_stored", F.lit(True))
-        changes = (
-            batch.withColumn("_stored", F.lit(False))
-            .unionByName(known)
-            .transform(one_row_per_key, roles.keys, roles.version, keep="last")
-            .withColumns(to_fill)
-            .transform(fill_gaps, roles.series, list(to_fill))
-            .transform(with_adstocks, roles.series, adstocks)
-            .where(~unchanged)
-            .withColumns(updates)
-        )
-        table.upsert(batch_id, changes.select(*cols(weeks.columns)))
-
-    run.process(weeks, apply)
-    return table.read()
+    measures = [roles.target, *roles.media]
+    weeks = panel.select(
+        col(roles.group).alias("member"),
+        F.unix_date(col(roles.time)).cast("bigint").alias("day"),
+        col(roles.version).cast("bigint").alias("version"),
+        F.array(*map(number, measures)).alias("measures"),
+    ).dropna()
+    latest = weeks.mapInPandas(lambda batches: map(_latest_versions, batches), weeks.schema)
+    update = partial(_changed_weeks, 0.5 ** (1 / half_life))
+    changed = latest.groupBy("member").applyInPandasWithState(
+        update, weeks.schema, _STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    names = [*measures, *(f"{medium}_adstock" for medium in roles.media)]
+    values = [finite(F.col("measures")[no]) for no in range(len(names))]
+    rows = changed.select("member", F.date_from_unix_date(F.col("day").cast("int")), "version", *values)
+    return run.upsert(rows.toDF(*roles.keys, roles.version, *names), "weeks", roles.keys)
+
+
+def _latest_versions(weeks: pd.DataFrame) -> pd.DataFrame:
+    return weeks.sort_values(["day", "version"]).drop_duplicates(["member", "day"], keep="last")
+
+
+def _changed_weeks(
+    decay: float, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """The weeks that are new, restated or have other adstocks, which follow their measures."""
+    weeks = before = None
+    if state.exists:
+        days, versions, measures = state.get
+        measures = list(np.reshape(measures, (len(days), -1)))
+        weeks = before = pd.DataFrame({"member": key[0], "day": days, "version": versions, "measures": measures})
+    for some in arrivals:
+        weeks = _latest_versions(pd.concat([weeks, some]))
+    state.update((weeks["day"].tolist(), weeks["version"].tolist(), np.concatenate(list(weeks["measures"])).tolist()))
+
+    values, is_changed = _with_adstocks(weeks, decay), np.ones(len(weeks), bool)
+    if before is not None:
+        places = weeks["day"].searchsorted(before["day"])
+        same_values = np.isclose(values[places], _with_adstocks(before, decay), 0, 0, equal_nan=True).all(axis=1)
+        is_changed[places] = ~same_values | (weeks["version"].to_numpy()[places] != before["version"])
+    yield weeks.assign(measures=list(values))[is_changed]
+
+
+def _with_adstocks(weeks: pd.DataFrame, decay: float) -> np.ndarray:
+    """Each week's measures and adstocks. A medium's gap takes the next known value, or else the previous one."""
+    measures = np.stack(list(weeks["measures"]))
+    filled = pd.DataFrame(measures[:, 1:]).bfill().ffill().to_numpy()
+    return np.hstack([measures, list(accumulate(filled, lambda carried, values: values + decay * carried))])

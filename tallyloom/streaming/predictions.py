@@ -24,14 +24,4 @@ def track_errors(run: StreamRun, cases: DataFrame) -> DataFrame:
         F.count_if(band == over).alias("n_over"),
         F.count_if(band == under).alias("n_under"),
     )
-    table = run.upsert_table("daily_errors", errors.schema, keys)
-
-    def apply(changed_days: DataFrame, batch_id: int) -> None:
-        if table.holds(batch_id):
-            # The rows are stored already, but Spark's state advances only if the batch is computed.
-            changed_days.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch_id, changed_days)
-
-    run.process(errors, apply, output_mode="update")
-    return table.read()
+    return run.upsert(errors, "daily_errors", keys)

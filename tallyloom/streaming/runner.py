@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyloom.streaming.tables import AppendTable, UpsertTable
+from tallyloom.streaming.tables import StreamTable
 
 
 @dataclass(frozen=True)
@@ -14,9 +14,6 @@ class StreamSettings:
     """The contents of ``streaming.yml``."""
 
     max_files_per_batch: int = 1000
-    compact_every: int = 20
-    n_buckets: int = 8
-    """The parts of a new keyed table. A batch reads only those of its own keys, so a large table wants many."""
     interval: str | None = None
     """How often to look for new files, such as '5 minutes'. Without it, a job ends when it has caught up."""
 
@@ -34,14 +31,15 @@ class StreamRun:
         options = {"maxFilesPerTrigger": self.settings.max_files_per_batch, "maxFileAge": "36500d"}
         return self.spark.readStream.schema(schema).options(**options).parquet(path)
 
-    def append_table(self, name: str, schema: StructType) -> AppendTable:
-        """The job's append-only table of this name."""
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+    def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> StreamTable:
+        """The job's table of this name."""
+        return StreamTable(self.spark, f"{self.folder}/{name}.parquet", schema, keys)
 
-    def upsert_table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
-        """The job's keyed table of this name."""
-        layout = self.settings.compact_every, self.settings.n_buckets
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys, *layout)
+    def upsert(self, changes: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """Write the rows that a stateful stream changes to a keyed table, and return the table when the stream ends."""
+        table = self.table(name, changes.schema, keys)
+        self.process(changes, table.write, output_mode="update")
+        return table.read()
 
     def process(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Call ``apply`` with every batch and its number, and return when the stream ends."""

@@ -1,120 +1,46 @@
-"""Parquet tables that a stream writes batch by batch.
+"""Parquet tables that a stream writes batch by batch, and never reads. What a stream remembers is Spark's state.
 
-Each batch goes to a folder of its own, which counts only once the table's small index names it. A batch that is
-replayed after a stop is skipped if the index has it, and otherwise written anew.
+Each batch goes to a partition folder of its own, so a batch that is replayed after a stop only replaces itself.
 """
 
-from collections.abc import Iterable, Sequence
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyloom.functions.columns import col, cols
 from tallyloom.operators.cleaning import one_row_per_key
 from tallyloom.sources import filesystem
-from tallyloom.sources.formats import write_table
+from tallyloom.sources.formats import read_table, write_table
 from tallyloom.sources.local import local_table
-from tallyloom.sources.scratch import checkpoint
 
+BATCH = "stream_batch"
 
-class _BatchTable:
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._spark, self._folder, self._schema = spark, folder, schema
 
-    def holds(self, batch_id: int) -> bool:
-        """Whether a batch has been written completely."""
-        return batch_id <= self._index()["last_batch"]
+@dataclass(frozen=True)
+class StreamTable:
+    """A table to which each batch adds rows. With ``keys``, a row replaces earlier ones of the same keys."""
 
-    def _index(self) -> dict[str, Any]:
-        path = f"{self._folder}/_index.json"
-        return filesystem.read_json(self._spark, path) if filesystem.exists(self._spark, path) else {"last_batch": -1}
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str] = ()
 
-    def _commit(self, batch_id: int, **index: Any) -> None:
-        filesystem.write_json(self._spark, f"{self._folder}/_index.json", {"last_batch": batch_id, **index})
-
-    def _batch_folder(self, batch_id: int) -> str:
-        return f"{self._folder}/{batch_id:012d}-changes.parquet"
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        if paths := [filesystem.literal(folder) for folder in folders]:
-            return self._spark.read.schema(self._schema).parquet(*paths)
-        return local_table(self._spark, [], self._schema.toDDL())
-
-
-class AppendTable(_BatchTable):
-    """A table to which each batch, from number 0 on, adds rows."""
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch's rows, unless they are there already."""
-        if not self.holds(batch_id):
-            write_table(rows, self._batch_folder(batch_id))
-            self._commit(batch_id)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's new and changed rows. Readers see them once all are there."""
+        write_table(rows, f"{self.path}/{BATCH}={batch_id}")
+        filesystem.write_json(self.spark, self._marker, {"last_batch": batch_id})
 
     def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self._read(map(self._batch_folder, range(self._index()["last_batch"] + 1)))
-
-
-class UpsertTable(_BatchTable):
-    """A table with one row per key. A batch writes only the rows that change, and readers take the newest.
-
-    Rows lie in ``n_buckets`` buckets by their first key, and a batch touches only the buckets of its own rows. If
-    such a bucket is spread over ``compact_every`` batches, it is rewritten whole, which bounds the work of reading.
-    Folders that the index no longer names may be expired. A stored table keeps its number of buckets.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        keys: Sequence[str],
-        compact_every: int,
-        n_buckets: int = 1,
-    ):
-        super().__init__(spark, folder, StructType([*schema.fields, StructField("_batch", LongType())]))
-        self._keys, self._compact_every = keys, compact_every
-        self._n_buckets = self._index().get("n_buckets", n_buckets)
-
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert or replace the given rows, unless this batch has been applied already."""
-        if self.holds(batch_id):
-            return
-        changes, batches = rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), self._batches_by_bucket()
-        if scattered := {bucket for bucket, own in batches.items() if len(own) >= self._compact_every}:
-            changes = checkpoint(changes)
-            scattered &= self._buckets_of(changes)
-            changes = self._newest(changes.unionByName(self._versions(scattered)))
-        folder = self._batch_folder(batch_id)
-        bucketed = changes.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
-        write_table(bucketed, folder, partition_by=["_bucket"])
-        for path in filesystem.glob(self._spark, f"{filesystem.literal(folder)}/_bucket=*"):
-            bucket = path.rpartition("=")[2]
-            batches[bucket] = [batch_id] if bucket in scattered else [*batches.get(bucket, ()), batch_id]
-        self._commit(batch_id, n_buckets=self._n_buckets, batches_by_bucket=batches)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those that match a table of leading key columns."""
-        if only is None:
-            return self._newest(self._versions(self._batches_by_bucket())).drop("_batch")
-        versions = self._versions(self._buckets_of(only))
-        matching = versions.join(only.distinct(), only.columns, "left_semi").select(*cols(versions.columns))
-        return self._newest(matching).drop("_batch")
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(col(self._keys[0])), F.lit(self._n_buckets)).cast("string")
-
-    def _buckets_of(self, rows: DataFrame) -> set[str]:
-        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
-
-    def _batches_by_bucket(self) -> dict[str, list[int]]:
-        return self._index().get("batches_by_bucket", {})
-
-    def _versions(self, buckets: Iterable[str]) -> DataFrame:
-        batches = self._batches_by_bucket()
-        return self._read(f"{self._batch_folder(no)}/_bucket={b}" for b in buckets for no in batches.get(b, ()))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return one_row_per_key(versions, self._keys, "_batch", keep="last")
+        """The current rows."""
+        if not filesystem.exists(self.spark, self._marker):
+            return local_table(self.spark, [], self.schema.toDDL())
+        schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
+        rows = read_table(self.spark, filesystem.literal(self.path), schema)
+        rows = rows.where(F.col(BATCH) <= filesystem.read_json(self.spark, self._marker)["last_batch"])
+        return (one_row_per_key(rows, self.keys, BATCH, keep="last") if self.keys else rows).drop(BATCH)
+
+    @property
+    def _marker(self) -> str:
+        return f"{self.path}/_last_batch.json"

@@ -1,8 +1,11 @@
 """Streams give the batch result however they are cut into batches, stopped and resumed."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
@@ -10,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyloom.plans.streams import arrivals
 from tallyloom.project import Config
 from tallyloom.sources import filesystem
-from tallyloom.streaming.tables import UpsertTable
+from tallyloom.streaming.tables import StreamTable
 from tests.support import assert_same_rows, frame, query, stated
 
 SCHEMA = "key string, value int"
@@ -26,7 +29,7 @@ SCHEMA = "key string, value int"
     ],
 )
 def test_a_stream_resumes_after_a_crash_between_write_and_commit(spark, data, tmp_path, monkeypatch, plan, dataset):
-    settings = {"streaming": {"max_files_per_batch": 1, "compact_every": 2}}
+    settings = {"streaming": {"max_files_per_batch": 1}}
     inbox = {"data_catalog": {"datasets": {"arriving": {dataset: {"uri": f"{tmp_path}/inbox"}}}}}
     config = Config(data, f"{tmp_path}/work", overrides=settings | inbox)
     *early, late = sorted(Path(data, "arriving", f"{dataset}.parquet").iterdir())
@@ -42,6 +45,7 @@ def test_a_stream_resumes_after_a_crash_between_write_and_commit(spark, data, tm
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged crash"):
         patch.setattr(filesystem, "write_json", index_then_crash)
+        patch.delattr(StreamTable, "read")
         plan(spark, config)
     shutil.copy(late, tmp_path / "inbox")
     assert_same_rows(plan(spark, config), stated(data, plan.__name__))
@@ -49,35 +53,51 @@ def test_a_stream_resumes_after_a_crash_between_write_and_commit(spark, data, tm
 
 def test_every_arriving_line_is_either_valid_or_rejected(spark, config):
     arrivals.stream_sales_ingest(spark, config)
-    rejected = frame(spark.read.parquet(f"{config.work_dir}/streams/sales_ingest/rejected/*.parquet"))
+    rejected = frame(spark.read.parquet(f"{config.work_dir}/streams/sales_ingest/rejected.parquet"))
     valid = frame(stated(config.data_dir, "clean_order_ledger"))["row_id"]
     assert sorted([*rejected["row_id"], *valid]) == sorted(frame(query(config.data_dir, "FROM order_ledger"))["row_id"])
     assert set(rejected.query("ledger_date == '29/02/2023'")["failing_column"]) == {"ledger_date"}
 
 
-def test_upserts_ignore_replays_and_unfinished_batches(spark, table, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], compact_every=2)
+def test_a_keyed_table_shows_the_newest_rows_of_its_finished_batches(spark, table, tmp_path):
+    stored = StreamTable(spark, f"{tmp_path}/rows.parquet", StructType.fromDDL(SCHEMA), ["key"])
     assert stored.read().isEmpty()
-    stored.upsert(0, table([("a", 1), ("b", 1)], SCHEMA))
-    unfinished = tmp_path / "000000000001-changes.parquet"
+    stored.write(table([("a", 1), ("b", 1)], SCHEMA), 0)
+    unfinished = tmp_path / "rows.parquet" / "stream_batch=1"
     unfinished.mkdir()
     # A made-up fragment, as a crash might leave behind.
     (unfinished / "part-0.parquet").write_text("PAR1")
     assert dict(stored.read().collect()) == {"a": 1, "b": 1}
-    for batch_id, row in [(1, ("a", 2)), (1, ("a", 99)), (2, ("c", 3)), (3, ("b", None))]:
-        stored.upsert(batch_id, table([row], SCHEMA))
-    assert dict(stored.read().collect()) == {"a": 2, "b": None, "c": 3}
-    assert not any("000000000000-" in file for file in stored.read().inputFiles())
-
-
-def test_a_batch_of_one_key_reads_and_compacts_only_its_bucket(spark, table, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], compact_every=1, n_buckets=4)
-    stored.upsert(0, table([(f"customer {no}", no) for no in range(40)], SCHEMA))
-    one = table([("customer 7", -1)], SCHEMA)
-    known = stored.read(only=one.select("key"))
-    (bucket,) = {Path(file).parent.name for file in known.inputFiles()}
-    assert known.collect() == [("customer 7", 7)] and len(stored.read().inputFiles()) == 4
-
-    stored.upsert(1, one)
-    assert [folder.name for folder in tmp_path.glob("000000000001-*/_bucket=*")] == [bucket]
-    assert dict(stored.read().collect()) == {f"customer {no}": -1 if no == 7 else no for no in range(40)}
+    for batch_id, row in [(1, ("a", 2)), (1, ("a", 2)), (2, ("c", 3)), (10, ("b", None))]:
+        stored.write(table([row], SCHEMA), batch_id)
+    assert sorted(stored.read().collect()) == [("a", 2), ("b", None), ("c", 3)]
+
+
+def second_batch(spark, tmp_path, plan, dataset: str, deliveries: list[list[dict]]) -> list:
+    """The rows that a stream writes for its second delivery, after a restart."""
+    inbox = tmp_path / "arriving" / f"{dataset}.parquet"
+    inbox.mkdir(parents=True)
+    for no, rows in enumerate(deliveries):
+        pq.write_table(pa.Table.from_pylist(rows), inbox / f"{no}.parquet")
+        plan(spark, Config(str(tmp_path), f"{tmp_path}/work"))
+    (written,) = tmp_path.glob("work/streams/*/*.parquet/stream_batch=1")
+    return sorted(spark.read.parquet(str(written)).collect())
+
+
+def test_only_the_customers_of_a_batch_are_written(spark, tmp_path):
+    lines = [[("ann", 5), ("ann", 9), ("bo", 1)], [("Ann.", 2), ("ANN", 2), ("ann", 7), (None, 3)]]
+    deliveries = [[{"customername": name, "ledger_date": f"{day}/1/2022"} for name, day in some] for some in lines]
+    written = second_batch(spark, tmp_path, arrivals.stream_customer_history, "orders", deliveries)
+    assert written == [("ann", 5, date(2022, 1, 2), date(2022, 1, 9), 2, 2)]
+
+
+def test_a_restated_week_rewrites_just_the_weeks_that_depend_on_it(spark, tmp_path):
+    first = [("m", 2, 11, 1.0), ("m", 9, 12, None), ("m", 16, 13, 4.0), ("other", 2, 14, 1.0)]
+    second = [("m", 16, 20, 0.0), ("m", 2, 3, 99.0), ("other", 2, 4, 99.0)]
+    deliveries = [
+        [{"market": market, "week_start": date(2022, 1, day), "row_id": no, "tv": tv} for market, day, no, tv in some]
+        for some in (first, second)
+    ]
+    written = second_batch(spark, tmp_path, arrivals.stream_adstock_refresh, "panel", deliveries)
+    assert [(row.week_start.day, row.row_id, row.radio_adstock) for row in written] == [(9, 12, None), (16, 20, None)]
+    assert [row.tv_adstock for row in written] == pytest.approx([0.5**0.5, 0.5])
