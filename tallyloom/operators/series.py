@@ -5,10 +5,12 @@ rows a series was aggregated from. All windows share the series' partitioning, s
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -143,6 +145,35 @@ def with_empty_days(daily: DataFrame, series: Series) -> DataFrame:
     )
 
 
+def interpolated_days(daily: DataFrame, series: Series) -> DataFrame:
+    """Every day from a resampled series' first to its last. A skipped one ``is_filled`` with a linear ``value``."""
+    day, value, step = col(series.time), F.col("value"), F.col("_step")
+    n_days = F.coalesce(F.datediff(F.lead(day).over(series.ordered), day), F.lit(1))
+    gaps = daily.withColumns({"_days": n_days, "_next": F.lead(value).over(series.ordered)})
+    between = value + (F.col("_next") - value) * step / F.col("_days")
+    return gaps.withColumn("_step", F.explode(F.sequence(F.lit(0), F.col("_days") - 1))).select(
+        *cols(series.keys),
+        F.date_add(day, step).alias(series.time),
+        F.when(step > 0, between).otherwise(value).alias("value"),
+        (step > 0).alias("is_filled"),
+    )
+
+
+def apply_per_series(
+    df: DataFrame, series: Series, compute: Callable[[pa.Table], Mapping[str, Any]], schema: str
+) -> DataFrame:
+    """The keys of each series beside the columns that ``compute`` makes of its rows, which come in order of time."""
+    keys, time = list(series.keys), series.time
+
+    def apply(rows: pa.Table) -> pa.Table:
+        results = pa.table(compute(rows.sort_by(time)))
+        own_keys = [pa.repeat(rows[key][0], len(results)) for key in keys]
+        return pa.table([*own_keys, *results.columns], [*keys, *results.column_names])
+
+    columns = [f"{quote(key)} {data_type}" for key, data_type in df.select(*cols(keys)).dtypes]
+    return df.groupBy(*cols(keys)).applyInArrow(apply, ", ".join([*columns, schema]))
+
+
 def with_rolling_statistics(df: DataFrame, series: Series, steps: int) -> DataFrame:
     """Add the mean and sample standard deviation of ``value`` over each row and the ``steps - 1`` before it."""
     recent = series.ordered.rowsBetween(1 - steps, Window.currentRow)
