@@ -123,6 +123,17 @@ class RefreshSettings:
     """The scale of the half-normal prior of the errors' standard deviation."""
 
 
+@dataclass(frozen=True)
+class MarketModelSettings:
+    """The separate models of the groups. See ``tallyloom.models.priors`` for the fields of a prior."""
+
+    min_rows: int
+    noise: Mapping[str, Any]
+    default_prior: Mapping[str, Any]
+    priors: Mapping[str, Mapping[str, Any]]
+    """By driver, or 'intercept'. Other terms take ``default_prior``."""
+
+
 @dataclass(frozen=True)
 class MixSettings:
     """The contents of ``marketing_mix.yml``."""
@@ -132,6 +143,7 @@ class MixSettings:
     features: FeatureSettings
     models: Mapping[str, ModelSettings]
     refresh: RefreshSettings
+    market_models: MarketModelSettings
 
     @classmethod
     def parse(cls, document: Mapping[str, Any]) -> "MixSettings":
@@ -141,4 +153,5 @@ class MixSettings:
             for name, model in document["models"].items()
         }
         roles, features = Roles(**document["roles"]), FeatureSettings(**document["features"])
-        return cls(document["run_name"], roles, features, models, RefreshSettings(**document["refresh"]))
+        refresh, by_market = RefreshSettings(**document["refresh"]), MarketModelSettings(**document["market_models"])
+        return cls(document["run_name"], roles, features, models, refresh, by_market)
