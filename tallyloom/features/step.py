@@ -45,6 +45,17 @@ class Fit(Estimator):
         return self._function(dataset, *self._args, **self._kwargs)
 
 
+class Derivation(Transformer):
+    """A pipeline stage that applies a function of the rows which has nothing to fit or to store."""
+
+    def __init__(self, function: Callable[[DataFrame], DataFrame]):
+        super().__init__()
+        self._function = function
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self._function(dataset)
+
+
 class _StepWriter(MLWriter):
     def __init__(self, step: FittedStep):
         super().__init__()

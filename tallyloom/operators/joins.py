@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyloom.functions.columns import all_of, col, cols, columns_of_type, named, require_columns, total
-from tallyloom.sources.scratch import checkpoint
+from tallyloom.sources.scratch import checkpoint, materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
 HOT_KEYS = 10_000
@@ -71,6 +71,17 @@ def lookup(
     return join_on(rows, table.hint("merge"), keys, how, null_safe)
 
 
+def lookup_columns(rows: DataFrame, tables: Mapping[str, tuple[DataFrame, int]]) -> DataFrame:
+    """Replace each named column by what a table of keys and values gives for it, or null; each comes with its size."""
+    shuffled = False
+    # Small tables come first, so that their keys are gone from the rows before a larger one shuffles them.
+    for name, (table, n_bytes) in sorted(tables.items(), key=lambda entry: entry[1][1]):
+        keyed = (materialize(rows) if shuffled else rows).withColumn("_key", col(name))
+        found = lookup(keyed, table.toDF("_key", "_value"), ["_key"], table_bytes=n_bytes)
+        rows, shuffled = found.withColumn(name, F.col("_value")).drop("_key", "_value"), n_bytes > MAX_BROADCAST_BYTES
+    return rows
+
+
 def with_aggregates(df: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Put each group's aggregates on all its rows, without gathering the group in one task as a window would.
 

@@ -4,17 +4,20 @@ from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tallyloom import cli
 from tallyloom.jobs import JobCatalog
 from tallyloom.models.trees import PooledBoosting
 from tallyloom.plans.pricing.experiment import price_model_experiment, tree_shap_values
-from tallyloom.plans.pricing.modelling import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
+from tallyloom.plans.pricing.modelling import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, stored_split
 from tallyloom.plans.pricing.runs import PRICING_JOBS
+from tallyloom.plans.pricing.sparse import score_sparse_model, train_sparse_model
 from tallyloom.project import Config, Project
 from tallyloom.session import concurrently
 from tests.support import assert_same_rows, frame, mapping, query, stated
+from tests.test_sparse import indicators, least_ridge_loss, ridge_loss
 from tests.test_splits import assert_stratified
 
 
@@ -44,6 +47,28 @@ def test_features_are_stored_apart_from_the_target(project, results):
     assert sizes == {name: results[name].num_rows for name in ("orders", "product", "sales")}
 
 
+def test_stored_features_meet_their_target_without_a_shuffle(project, results):
+    plan = stored_split(project, "train")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_the_sparse_model_has_the_least_loss_and_scores_from_its_stored_form(spark, project, results, data):
+    found = frame(train_sparse_model(spark, project.config), "feature", "level")
+    encoded, sales = frame(results["transform-features"], "row_id"), frame(stated(data, "priced_sales"), "row_id")
+    texts = sales[["sku", "customername", "sales_person", "business_unit", "channel"]]
+    x, y = indicators(texts, encoded[["unit_cost"]]), encoded["unit_price"]
+    is_train = encoded["data_split"] == "train"
+    x = x.loc[:, x[is_train].any()]
+    assert sorted(x.columns) == list(found.index)
+    assert found["n_train"].drop("unit_cost").to_dict() == x[is_train].sum().drop("unit_cost").to_dict()
+    assert ridge_loss(x[is_train], y[is_train], found["beta"]) <= least_ridge_loss(x[is_train], y[is_train]) * 1.0001
+
+    scores = frame(score_sparse_model(spark, project.config), "row_id")
+    pd.testing.assert_series_equal(scores["yhat"], x[~is_train] @ found["beta"], check_names=False)
+    errors = mapping(project.report("price_sparse")["metrics"], "data_split", "mae")
+    assert errors == pytest.approx((x @ found["beta"] - y).abs().groupby(encoded["data_split"]).mean().to_dict())
+
+
 def test_every_order_line_is_stored_as_either_cleaned_or_rejected(project, results, data):
     rejected = frame(project.catalog.load("rejected/orders"))
     stored = [*rejected["row_id"], *results["orders"]["row_id"].to_pylist()]
