@@ -1,6 +1,6 @@
 """The chapters of an exploration report on any table. Each is a set of tables for ``Report.write``.
 
-The tables each make passes of their own, so write a large report inside ``cached`` to read its source only once.
+All tables about single columns share the one pass of a ``Census``. Only those about several columns read the rows.
 """
 
 from collections.abc import Sequence
@@ -8,41 +8,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.features.selection import driver_importances
+from tallyloom.features.selection import ImportanceForest, driver_importances
 from tallyloom.functions.aggregates import mean, pearson, sample_std
 from tallyloom.functions.columns import categorical_columns, col, numeric_columns
 from tallyloom.functions.missing import MISSING_MARKERS, blank_missing, number
 from tallyloom.models.collinearity import principal_components
 from tallyloom.operators import association, distributions, health, profiling
+from tallyloom.operators.census import Census
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.outliers import SIGMAS, zscore_outliers
+from tallyloom.operators.outliers import SIGMAS
 from tallyloom.operators.quantiles import MEDIAN, quantile_of_ranked, ranked_value_counts
-from tallyloom.operators.reshape import long_numbers, union_labelled, unpivot
+from tallyloom.operators.reshape import long_numbers, union_labelled
 from tallyloom.session import concurrently
 from tallyloom.sources.reports import Tables
 from tallyloom.sources.scratch import checkpoint
 
 
-def health_tables(df: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> Tables:
+def health_tables(census: Census) -> Tables:
     """Headline figures, and per column its variable summary, missing values, duplication and outliers."""
+    df, markers = census.df, census.markers
     originals = health.find_duplicate_columns(df, markers)
     return {
         "health": lambda: health.health_summary(df, markers, originals),
-        "outliers": lambda: health.outlier_counts(df),
-        "variables": lambda: profiling.variable_summary(df),
-        "missing_values": lambda: health.missing_values(df, markers),
+        "outliers": census.outliers,
+        "variables": census.variables,
+        "missing_values": census.missing_values,
         "duplicate_columns": lambda: health.duplicate_columns(df, originals),
     }
 
 
-def feature_tables(df: DataFrame) -> Tables:
+def feature_tables(census: Census, exclude: Sequence[str] = (), points: int = 200) -> Tables:
     """Statistics, density curves and normality of the numeric columns, and the top levels of the others."""
-    numeric = numeric_columns(df)
+    features = census.df.drop(*census.by, *exclude)
+    numeric = numeric_columns(features)
     return {
-        "numeric_profile": lambda: profiling.numeric_profile(df, numeric),
-        "densities": lambda: distributions.density_curves(df, numeric),
-        "normality": lambda: profiling.normality_ranking(df, numeric),
-        "top_levels": lambda: profiling.top_levels(df, categorical_columns(df)),
+        "numeric_profile": lambda: census.numeric_profile(numeric),
+        "densities": lambda: census.densities(numeric, points),
+        "normality": lambda: census.normality(numeric),
+        "top_levels": lambda: census.top_levels(categorical_columns(features)),
     }
 
 
@@ -68,7 +71,9 @@ def key_driver_scores(df: DataFrame, target: str, by: Sequence[str] = ()) -> Dat
     return union_labelled(scores, "kind")
 
 
-def key_driver_tables(df: DataFrame, target: str, ids: Sequence[str], classes: bool = False) -> Tables:
+def key_driver_tables(
+    df: DataFrame, target: str, ids: Sequence[str], classes: bool = False, forest: ImportanceForest = ImportanceForest()
+) -> Tables:
     """A thorough look at what moves a target: scores of numbers and text alike, and each feature plotted against it.
 
     The target is a number, or with ``classes`` a class. Classes get ``associations`` only if they are numbered.
@@ -77,7 +82,7 @@ def key_driver_tables(df: DataFrame, target: str, ids: Sequence[str], classes: b
     numeric, categorical = numeric_columns(features, [target]), categorical_columns(features, [target])
     tables = {
         "information_gains": lambda: association.adjusted_gains(df, [*numeric, *categorical], target, classes),
-        "model_importances": lambda: driver_importances(df, target, ids, classes),
+        "model_importances": lambda: driver_importances(df, target, ids, classes, forest),
     }
     if target in numeric_columns(df):
         tables["associations"] = lambda: key_driver_scores(features, target)
@@ -94,12 +99,12 @@ def key_driver_tables(df: DataFrame, target: str, ids: Sequence[str], classes: b
 
 def exploration_tables(df: DataFrame, target: str, ids: Sequence[str] = ()) -> Tables:
     """Health, features, interactions and key-driver scores. The ``ids`` count for health, but aren't features."""
-    features = df.drop(*ids)
+    census, features = Census(df, markers=MISSING_MARKERS, target=target), df.drop(*ids)
     return {
-        **health_tables(df),
-        **feature_tables(features),
+        **health_tables(census),
+        **feature_tables(census, ids),
         **interaction_tables(features),
-        "key_drivers": lambda: key_driver_scores(features, target),
+        "key_drivers": lambda: census.associations(features.columns),
     }
 
 
@@ -108,21 +113,15 @@ def segment_tables(df: DataFrame, by: Sequence[str], target: str, markers: Seque
 
     A segment is a combination of values of ``by``, as stored. Any one of them may hold a large share of the rows.
     """
-    rows, keys = blank_missing(df, markers, exclude=by), [*by, "column_name"]
-    numeric, categorical = numeric_columns(df, by), categorical_columns(df, by)
-    gaps = {name: col(name).isNull() for name in df.columns if name not in by}
-    cells = unpivot(rows, by, gaps, "column_name", "is_missing").groupBy(*keys)
-    n_outliers = F.count("*").alias("n_outliers")
+    census = Census(blank_missing(df, markers, exclude=by), by, target=target)
+    n_outliers = (F.col("below_sigma") + F.col("above_sigma")).alias("n_outliers")
     return {
         "health": lambda: health.row_health(df, markers, by),
-        "missing_values": cells.agg(F.count_if("is_missing").alias("n_missing")),
-        "outliers": lambda: zscore_outliers(rows, numeric, by, by).groupBy(*keys).agg(n_outliers),
-        "numeric_profile": lambda: profiling.numeric_profile(rows, numeric, by),
-        "densities": lambda: distributions.kernel_density(long_numbers(rows, numeric, by), keys, "value", points=25),
-        "normality": profiling.normality(rows, numeric, by),
-        "top_levels": profiling.top_levels(rows, categorical, by=by),
-        "correlation_and_covariance": association.correlation_table(rows, numeric, by=by),
-        "key_drivers": lambda: key_driver_scores(rows, target, by),
+        "missing_values": census.missing_values,
+        "outliers": lambda: census.outliers().select(*by, "column_name", n_outliers).where(F.col("n_outliers") > 0),
+        **feature_tables(census, points=25),
+        "correlation_and_covariance": lambda: association.correlation_table(df, numeric_columns(df, by), by=by),
+        "key_drivers": lambda: census.associations(df.drop(*by).columns),
     }
 
 

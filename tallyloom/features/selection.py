@@ -1,6 +1,7 @@
 """Ranking features by what they say about a target, and keeping the best."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
@@ -21,6 +22,26 @@ from tallyloom.sources.local import collect_bounded
 MAX_CLASSES = 100
 
 
+@dataclass(frozen=True)
+class ImportanceForest:
+    """The random forest whose importances rank the features."""
+
+    n_trees: int = 20
+    max_depth: int = 6
+    feature_share: float = 0.75
+    """The share of the features that each split tries."""
+    own_levels: int = 8
+    hashed_levels: int = 16
+    """A category's ``own_levels`` most frequent levels get an indicator each; its others are hashed into so many."""
+    seed: int = 0
+
+    def fit(self, rows: DataFrame, classes: bool) -> Model:
+        """Fit a ``training_set``."""
+        forest, share = RandomForestClassifier if classes else RandomForestRegressor, str(float(self.feature_share))
+        settings = {"numTrees": self.n_trees, "maxDepth": self.max_depth, "featureSubsetStrategy": share}
+        return forest(**settings, seed=self.seed).fit(rows)
+
+
 def select_by_score(df: DataFrame, features: Sequence[str], target: str, keep: int) -> DataFrame:
     """Each numeric feature's correlation and information gain; the ``keep`` highest gains are ``selected``."""
     scores = target_correlation(df, features, target).toDF("feature", "n_rows", "correlation")
@@ -32,7 +53,12 @@ def select_by_score(df: DataFrame, features: Sequence[str], target: str, keep: i
 
 
 def select_by_model(
-    df: DataFrame, features: Sequence[str], target: str, ids: Sequence[str], classes: bool = False, seed: int = 0
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    ids: Sequence[str],
+    classes: bool = False,
+    forest: ImportanceForest = ImportanceForest(),
 ) -> DataFrame:
     """Each numeric feature's importance in a random forest; those at or above the mean are ``selected``.
 
@@ -40,13 +66,15 @@ def select_by_model(
     """
     complete = df.where(all_finite([*features, target]))
     rows, n_rows = training_set(complete, F.array(*cols(features)), target, ids)
-    model = _fit_forest(rows, classes, seed)
+    model = forest.fit(rows, classes)
     ranked = feature_importances(df.sparkSession, model, features).withColumn("n_rows", F.lit(n_rows).cast("bigint"))
     selected = F.col("importance") >= 1 / len(features)
     return ranked.select("feature", "n_rows", "importance", "place", selected.alias("selected"))
 
 
-def driver_importances(df: DataFrame, target: str, ids: Sequence[str], classes: bool, seed: int = 0) -> DataFrame:
+def driver_importances(
+    df: DataFrame, target: str, ids: Sequence[str], classes: bool, forest: ImportanceForest = ImportanceForest()
+) -> DataFrame:
     """The importance of every numeric and categorical column in one random forest on all rows with a target.
 
     Missing numbers take the median. A category's importance is that of all its indicators together.
@@ -60,9 +88,4 @@ def driver_importances(df: DataFrame, target: str, ids: Sequence[str], classes:
     one_hot = HashedOneHot.fit(rows, categorical)
     encoded = one_hot.transform(Imputation.fit(rows, numeric).transform(rows))
     vectors, _ = training_set(encoded, FeatureVector(numeric).values(), target, ids)
-    return feature_importances(df.sparkSession, _fit_forest(vectors, classes, seed), [*numeric, *one_hot.sources])
-
-
-def _fit_forest(rows: DataFrame, classes: bool, seed: int) -> Model:
-    forest = RandomForestClassifier if classes else RandomForestRegressor
-    return forest(numTrees=20, maxDepth=6, featureSubsetStrategy="0.75", seed=seed).fit(rows)
+    return feature_importances(df.sparkSession, forest.fit(vectors, classes), [*numeric, *one_hot.sources])

@@ -12,12 +12,15 @@ from tallyloom.functions.aggregates import mean, pair_count, pearson, sum_or_zer
 from tallyloom.functions.columns import col, cols, constant, named, numeric_columns
 from tallyloom.functions.missing import blank_missing, number
 from tallyloom.functions.numeric import cuts_below
+from tallyloom.operators.pairwise import pairs_by_matrix_products
 from tallyloom.operators.quantiles import column_quantiles, equal_shares, series_quantiles
 from tallyloom.operators.reshape import for_every_column, long_levels, long_numbers, numbered_values, stack, union_all
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import checkpoint
 
 HIGH_CORRELATION = 0.6
+# Up to here, a row per pair inside the JVM is quicker than handing the columns to a matrix product.
+MAX_PAIRS_AS_ROWS = 64
 
 
 def correlation_table(
@@ -32,20 +35,9 @@ def correlation_table(
     if not pairs:
         raise ValueError("A correlation table needs at least two numeric columns")
     names = sorted({name for pair in pairs for name in pair})
-    # A constant array of position pairs keeps the plan small however many columns there are.
-    positions = constant([{"a": names.index(a), "b": names.index(b)} for a, b in pairs], "array<struct<a int, b int>>")
-    x, y = F.col("x"), F.col("y")
-    summary = (
-        df.select(*cols(by), F.array(*map(number, names)).alias("row"))
-        .select("*", F.inline(positions))
-        .withColumns({"x": F.expr("row[a]"), "y": F.expr("row[b]")})
-        .groupBy(*cols(by), "a", "b")
-        .agg(
-            pair_count(x, y).alias("n_pairs"),
-            F.covar_samp(x, y).alias("covariance"),
-            pearson(x, y).alias("correlation"),
-        )
-    )
+    positions = [(names.index(a), names.index(b)) for a, b in pairs]
+    summarise = _pairs_as_rows if len(pairs) <= MAX_PAIRS_AS_ROWS else pairs_by_matrix_products
+    summary = summarise(df, names, positions, by)
     labels, strength = constant(names, "array<string>"), F.abs("correlation")
     return summary.select(
         *cols(by),
@@ -59,6 +51,20 @@ def correlation_table(
     )
 
 
+def _pairs_as_rows(
+    df: DataFrame, columns: Sequence[str], positions: Sequence[tuple[int, int]], by: Sequence[str]
+) -> DataFrame:
+    x, y = F.col("x"), F.col("y")
+    figures = {"n_pairs": pair_count(x, y), "covariance": F.covar_samp(x, y), "correlation": pearson(x, y)}
+    return (
+        df.select(*cols(by), F.array(*map(number, columns)).alias("row"))
+        .select("*", F.inline(constant([{"a": a, "b": b} for a, b in positions], "array<struct<a int, b int>>")))
+        .withColumns({"x": F.expr("row[a]"), "y": F.expr("row[b]")})
+        .groupBy(*cols(by), "a", "b")
+        .agg(*named(figures))
+    )
+
+
 def target_correlation(df: DataFrame, columns: Sequence[str], target: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: ``n_pairs`` and the ``correlation`` with the target."""
     values = long_numbers(df.withColumn("_target", number(target)), columns, [*by, "_target"])

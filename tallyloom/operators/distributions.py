@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import sum_or_zero
-from tallyloom.functions.columns import col, cols
+from tallyloom.functions.columns import col, cols, named
 from tallyloom.functions.missing import number
 from tallyloom.functions.numeric import equal_width_cell
 from tallyloom.operators.joins import join_on, lookup, with_aggregates, with_totals
@@ -29,19 +29,20 @@ def kernel_density(df: DataFrame, by: Sequence[str], value: str, points: int = 2
     Close values are pooled at their mean before the shuffle, and each pool adds only to the grid points within
     its reach. That keeps the error far below 1% of the curve's peak. Constant groups give no rows.
     """
-    v, low, high, bandwidth = cols(["_value", "low", "high", "bandwidth"])
-    values = df.select(*by, number(value).alias("_value")).where(v.isNotNull())
-    groups = values.groupBy(*by).agg(
-        F.count(v).alias("n"),
-        F.min(v).alias("low"),
-        F.max(v).alias("high"),
-        (F.stddev_samp(v) * F.pow(F.count(v), -0.2)).alias("bandwidth"),
-    )
-    groups = checkpoint(groups.where((low < high) & (bandwidth > 0)))
+    v = F.col("_value")
+    values = df.select(*by, number(value).alias("_value"), F.lit(1).alias("_weight")).where(v.isNotNull())
+    extents = {"n": F.count(v), "low": F.min(v), "high": F.max(v), "std": F.stddev_samp(v)}
+    return weighted_density(values, checkpoint(values.groupBy(*by).agg(*named(extents))), by, points)
+
+
+def weighted_density(values: DataFrame, extents: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    """``kernel_density`` of ``_value`` by ``_weight``, given each group's ``n``, ``low``, ``high``, ``std``."""
+    v, weight, low, high, bandwidth = cols(["_value", "_weight", "low", "high", "bandwidth"])
+    groups = extents.withColumn("bandwidth", F.col("std") * F.pow("n", -0.2)).where((low < high) & (bandwidth > 0))
     pools = (
         lookup(values, groups, by, "inner", null_safe=True)
         .groupBy(*by, low, high, bandwidth, F.floor((v - low) / bandwidth * CELLS_PER_BANDWIDTH))
-        .agg(F.count("*").alias("weight"), F.avg(v - low).alias("offset"))
+        .agg(F.sum(weight).alias("weight"), (F.sum(weight * (v - low)) / F.sum(weight)).alias("offset"))
     )
 
     step, offset, point_no = (high - low) / (points - 1), F.col("offset"), F.col("point_no")

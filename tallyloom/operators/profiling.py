@@ -177,7 +177,11 @@ def level_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 def top_levels(df: DataFrame, columns: Sequence[str], k: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` most frequent rows of ``level_counts``, with their ``place``; ties go to the smaller level."""
-    keys, counts = [*by, "column_name"], _count_levels(df, columns, by)
+    return most_frequent_levels(_count_levels(df, columns, by), [*by, "column_name"], k)
+
+
+def most_frequent_levels(counts: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """``top_levels`` from a table of ``keys``, ``level_value`` and ``n_rows``."""
     # Spark applies a filter on the row number before the window's shuffle, so each task sends only k levels.
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("n_rows"), "level_value"))
     leaders = counts.withColumn("place", place).where(F.col("place") <= k)
@@ -195,6 +199,11 @@ def normality(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
         F.when(varies(value), F.skewness(value)).alias("skewness"),
         F.when(varies(value), F.kurtosis(value)).alias("excess_kurtosis"),
     )
+    return with_jarque_bera(shapes)
+
+
+def with_jarque_bera(shapes: DataFrame) -> DataFrame:
+    """Add the Jarque-Bera statistic to a table of ``n_values``, ``skewness`` and ``excess_kurtosis``."""
     jarque_bera = F.col("n_values") / 6 * (F.col("skewness") ** 2 + F.col("excess_kurtosis") ** 2 / 4)
     return shapes.withColumn("jarque_bera", jarque_bera)
 

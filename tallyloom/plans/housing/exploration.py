@@ -1,17 +1,18 @@
 """The shape of the housing columns and how they relate. Only finite values count, repeated blocks included."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.exploration import key_driver_tables
-from tallyloom.features.selection import select_by_model, select_by_score
+from tallyloom.features.selection import ImportanceForest, select_by_model, select_by_score
 from tallyloom.models import collinearity
 from tallyloom.models.moments import column_moments
 from tallyloom.operators import association, distributions, profiling
 from tallyloom.plans.housing import FEATURES, VALUE
 from tallyloom.project import Project, Source, load
 from tallyloom.sources.local import local_table
-from tallyloom.sources.scratch import cached
 
 
 def density_curves(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +42,8 @@ def feature_selection_by_score(spark: SparkSession, source: Source) -> DataFrame
 
 def feature_selection_by_model(spark: SparkSession, source: Source) -> DataFrame:
     """Select the features that a random forest of house value relies on more than on the average one."""
-    return select_by_model(_blocks(spark, source), FEATURES, VALUE, ids=["row_id"])
+    project = Project(spark, source)
+    return select_by_model(project.catalog.load("raw/housing"), FEATURES, VALUE, ["row_id"], forest=_forest(project))
 
 
 def house_value_key_drivers(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,8 +52,9 @@ def house_value_key_drivers(spark: SparkSession, source: Source) -> DataFrame:
     The report ``house_value_key_drivers`` also holds the scatter grids and box plots against house value.
     """
     project = Project(spark, source)
-    with cached(project.catalog.load("raw/housing")) as blocks:
-        report = project.write_report("house_value_key_drivers", key_driver_tables(blocks, VALUE, ids=["row_id"]))
+    forest = _forest(project)
+    tables = key_driver_tables(project.catalog.load("raw/housing"), VALUE, ["row_id"], forest=forest)
+    report = project.write_report("house_value_key_drivers", tables, {"forest": asdict(forest)})
     importances = report["model_importances"].select(F.col("feature").alias("column_name"), "importance")
     scores = report["associations"].where(F.col("column_name") != VALUE)
     return scores.join(report["information_gains"], "column_name", "left").join(importances, "column_name", "left")
@@ -73,5 +76,9 @@ def principal_components(spark: SparkSession, source: Source) -> DataFrame:
     return collinearity.principal_components(_blocks(spark, source), FEATURES)
 
 
+def _forest(project: Project) -> ImportanceForest:
+    return ImportanceForest(**project.config.section("tuning_catalog")["importance_forest"])
+
+
 def _blocks(spark: SparkSession, source: Source) -> DataFrame:
     return load(spark, source, "raw/housing")

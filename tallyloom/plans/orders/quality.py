@@ -1,7 +1,5 @@
 """Is a new delivery of orders and products fit for use?"""
 
-from collections.abc import Mapping
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +9,14 @@ from tallyloom.exploration import health_tables
 from tallyloom.functions.missing import MISSING_MARKERS, blank_missing
 from tallyloom.functions.text import whole_number
 from tallyloom.operators import health
+from tallyloom.operators.census import Census
 from tallyloom.operators.keys import key_presence, merge_outlook
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.operators.rules import check_rules, product_matches
 from tallyloom.project import Project, Source, load
 from tallyloom.session import concurrently
-from tallyloom.sources.scratch import cached, checkpoint
+from tallyloom.sources.reports import Tables
+from tallyloom.sources.scratch import checkpoint
 
 ORDERS, PRODUCTS = "order_ledger", "product_master"
 
@@ -30,15 +30,14 @@ def data_discovery_report(spark: SparkSession, source: Source) -> DataFrame:
     The report ``data_discovery`` holds the details: per-column summaries, rule checks and the SKUs in question.
     """
     project = Project(spark, source)
-    with ExitStack() as stack:
-        return _discover(project, {name: stack.enter_context(cached(df)) for name, df in _delivered(project).items()})
+    delivered = _delivered(project)
 
+    def chapter(df: DataFrame) -> Tables:
+        return health_tables(Census(df, markers=MISSING_MARKERS))
 
-def _discover(project: Project, delivered: Mapping[str, DataFrame]) -> DataFrame:
-    spark = project.spark
     presence = key_presence(*[blank_missing(df.select("sku"), MISSING_MARKERS) for df in delivered.values()])
     skus, *chapters = concurrently(
-        spark, [partial(checkpoint, presence), *[partial(health_tables, df) for df in delivered.values()]]
+        spark, [partial(checkpoint, presence), *[partial(chapter, df) for df in delivered.values()]]
     )
     ordered, listed = F.col("a_rows"), F.col("b_rows")
     tables = {f"{name}_{title}": table for name, own in zip(delivered, chapters) for title, table in own.items()}

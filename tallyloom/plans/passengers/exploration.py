@@ -1,17 +1,22 @@
 """Which features tell the two classes apart. Only passengers labelled 0 or 1 are learned from."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.exploration import feature_tables, health_tables, interaction_tables, key_driver_tables
 from tallyloom.features.binning import WoeBinning
+from tallyloom.features.monotone import MonotoneWoeBinning
+from tallyloom.features.selection import ImportanceForest
+from tallyloom.features.significance import select_by_test
 from tallyloom.functions.columns import col, numeric_columns
 from tallyloom.operators import association
+from tallyloom.operators.census import Census
 from tallyloom.operators.distributions import class_histograms
 from tallyloom.operators.profiling import with_place
 from tallyloom.plans.passengers import LABEL
 from tallyloom.project import Project, Source, load
-from tallyloom.sources.scratch import cached, checkpoint
 
 CATEGORIES = ["travel_class", "sex", "relatives", "cabin", "embarked", "ticket"]
 MEASURES = ["age", "fare"]
@@ -35,6 +40,15 @@ def class_feature_scores(spark: SparkSession, source: Source) -> DataFrame:
     return with_place(gains.withColumnRenamed("column_name", "feature"), [F.desc("adjusted_gain"), F.asc("feature")])
 
 
+def feature_selection_by_test(spark: SparkSession, source: Source, level: float = 0.05) -> DataFrame:
+    """Test every feature against survival, and select those that pass at a false-discovery rate of ``level``.
+
+    Numbers take the F test between the classes, and text takes Pearson's chi-square over its levels as stored.
+    """
+    labelled = load(spark, source, "raw/passengers").where(F.col(LABEL).isin(0, 1))
+    return select_by_test(labelled, labelled.drop("passenger_id", LABEL).columns, LABEL, level=level)
+
+
 def survival_exploration_report(
     spark: SparkSession, source: Source, target: str = LABEL, classes: bool = True
 ) -> DataFrame:
@@ -44,17 +58,17 @@ def survival_exploration_report(
     """
     project, ids = Project(spark, source), ["passenger_id"]
     labelled = project.catalog.table("raw/passengers").where(F.col(LABEL).isin(0, 1)).drop("full_name", "ticket")
-    with cached(labelled) as rows:
-        features = rows.drop(*ids, target)
-        tables = {
-            **health_tables(rows.drop(*ids), markers=()),
-            **feature_tables(features),
-            **interaction_tables(features),
-            **key_driver_tables(rows, target, ids, classes),
-        }
-        report = project.write_report("survival", tables, {"target": target, "classes": classes})
-        numbered = rows.withColumn(target, col(target).try_cast("double"))
-        correlations = checkpoint(association.target_correlation(numbered, numeric_columns(features), target))
+    census, features = Census(labelled.drop(*ids)), labelled.drop(*ids, target)
+    forest = ImportanceForest(**project.config.section("tuning_catalog")["importance_forest"])
+    tables = {
+        **key_driver_tables(labelled, target, ids, classes, forest),
+        **health_tables(census),
+        **feature_tables(census, [target]),
+        **interaction_tables(features),
+    }
+    report = project.write_report("survival", tables, {"target": target, "classes": classes, "forest": asdict(forest)})
+    numbered = labelled.withColumn(target, col(target).try_cast("double"))
+    correlations = association.target_correlation(numbered, numeric_columns(features), target)
     importances = report["model_importances"].select(F.col("feature").alias("column_name"), "importance")
     kind = F.when(F.col("column_name").isin(numeric_columns(features)), "numeric").otherwise("text")
     return (
@@ -74,6 +88,17 @@ def woe_binning(spark: SparkSession, source: Source) -> DataFrame:
     return binning.transform(passengers.select("passenger_id", *MEASURES)).drop(*MEASURES)
 
 
+def monotone_woe_binning(spark: SparkSession, source: Source) -> DataFrame:
+    """Merge the deciles of age, relatives and fare until the survival rate only rises or only falls; one row per bin.
+
+    The fitted bins and weights are kept as the artifact ``survival_scorecard_bins``.
+    """
+    project = Project(spark, source)
+    binning = MonotoneWoeBinning.fit(project.catalog.load("raw/passengers"), [*MEASURES, "relatives"], LABEL)
+    project.artifact("survival_scorecard_bins").save(binning)
+    return binning.summary(spark)
+
+
 def class_overlap_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Count both classes on the same 20 bins of age and of fare, to show where they overlap."""
     return class_histograms(load(spark, source, "raw/passengers"), MEASURES, LABEL)

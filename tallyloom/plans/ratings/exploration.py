@@ -17,7 +17,6 @@ from tallyloom.operators.fingerprint import fingerprint
 from tallyloom.operators.views import View
 from tallyloom.plans.ratings import RATING
 from tallyloom.project import Project, Source, load
-from tallyloom.sources.scratch import cached
 
 
 def load_ratings_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,8 +45,8 @@ def ratings_eda_report(spark: SparkSession, source: Source) -> DataFrame:
     """
     project = Project(spark, source)
     ids = ["airing_id", "air_date"]
-    with cached(blank_missing(project.catalog.table("raw/ratings"), MISSING_MARKERS)) as airings:
-        report = project.write_report("ratings", exploration_tables(airings, RATING, ids))
+    airings = blank_missing(project.catalog.table("raw/ratings"), MISSING_MARKERS)
+    report = project.write_report("ratings", exploration_tables(airings, RATING, ids))
     is_text = F.col("data_type") == "string"
     return (
         report["variables"]
@@ -89,9 +88,9 @@ def ratings_segment_health(
     A segment is a combination of non-null values of ``segments``, by default a channel's time slot.
     """
     project, by = Project(spark, source), list(segments)
-    with cached(project.catalog.table("raw/ratings").drop("airing_id").dropna(subset=by)) as airings:
-        notes = {"segments": by, "target": target}
-        report = project.write_report("ratings_by_segment", segment_tables(airings, by, target), notes)
+    airings = project.catalog.table("raw/ratings").drop("airing_id").dropna(subset=by)
+    notes = {"segments": by, "target": target}
+    report = project.write_report("ratings_by_segment", segment_tables(airings, by, target), notes)
 
     def correlation(a: str, b: str) -> Column:
         is_pair = F.col("column_a").isin(a, b) & F.col("column_b").isin(a, b)
