@@ -1,7 +1,6 @@
 """Automatic model selection: prepare a labelled table, then rank candidate models by cross-validation."""
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -16,7 +15,7 @@ from tallyloom.features.encoding import HashedOneHot
 from tallyloom.features.numeric import Imputation
 from tallyloom.functions.columns import categorical_columns, col, cols, numeric_columns
 from tallyloom.functions.missing import blank_missing
-from tallyloom.models.search import cross_validate, grid_points, score_models
+from tallyloom.models.search import best_first, cross_validate, grid_points, score_models
 from tallyloom.models.trees import FeatureVector, training_set
 from tallyloom.operators.partitioning import TRAINING_ROWS
 from tallyloom.operators.splits import SPLIT, TEST, TRAIN, in_split, random_split
@@ -107,9 +106,7 @@ class ModelSearch:
         train, test = rows.where(in_split(TRAIN)), rows.where(in_split(TEST))
 
         cv_scores = cross_validate(estimators, train, ids, self.folds, self.metric, self.seed)
-        sign = -1 if higher_is_better(self.metric) else 1
-        losses = [math.inf if value is None else sign * value for value in cv_scores]
-        best = sorted(range(len(candidates)), key=losses.__getitem__)[: self.places]
+        best = best_first(cv_scores, higher_is_better(self.metric))[: self.places]
         n_train, *models = concurrently(spark, [train.count, *[partial(estimators[no].fit, train) for no in best]])
         test_scores = score_models([(test, models)], self.metric)
 

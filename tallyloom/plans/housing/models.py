@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyloom.choices import require_choice
 from tallyloom.evaluation.diagnostics import error_density
+from tallyloom.evaluation.permutation import permutation_importances, shuffled_predictions
 from tallyloom.evaluation.regression import regression_metrics
 from tallyloom.evaluation.reports import regression_tables
+from tallyloom.features.step import Derivation
 from tallyloom.functions.missing import all_finite, number
 from tallyloom.models.automl import prepare, search_and_store
 from tallyloom.models.collinearity import require_independent
 from tallyloom.models.linear import LinearModel, inference_table
 from tallyloom.models.moments import column_moments
-from tallyloom.models.search import Study
+from tallyloom.models.search import HalvingStudy, Study
 from tallyloom.models.trees import FeatureVector, feature_importances, training_set
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.operators.splits import SPLIT, TEST, TRAIN, in_split, random_split
@@ -81,6 +83,19 @@ def tune_housing_boosting(spark: SparkSession, source: Source) -> DataFrame:
     return tune_model(spark, source, "boosting")
 
 
+def tune_housing_by_halving(spark: SparkSession, source: Source) -> DataFrame:
+    """Search forest settings by successive halving, judged on held-out blocks; one row per trial and rung reached.
+
+    It tries many settings for the trees that a fixed design would spend on a few. Trials and winner are stored.
+    """
+    project = Project(spark, source)
+    settings = project.config.section("tuning_catalog")["halving"]
+    study, blocks = HalvingStudy(**settings["study"]), with_income_band(project.catalog.load("raw/housing"))
+    blocks = random_split(blocks.where(all_finite([VALUE])), ["row_id"], settings["validation_share"], study.seed)
+    train, held_out = (blocks.where(in_split(name)) for name in (TRAIN, TEST))
+    return _run_study(project, study, fit_feature_pipeline(train), train, held_out)
+
+
 def automl_regression_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     """Rank linear, tree and forest models of house value by cross-validation, and test the best five."""
     project = Project(spark, source)
@@ -90,12 +105,40 @@ def automl_regression_leaderboard(spark: SparkSession, source: Source) -> DataFr
 def score_housing_model(spark: SparkSession, source: Source) -> DataFrame:
     """Tune a forest and boosted trees on the train blocks, store both winners, and score the test blocks with them."""
     project = Project(spark, source)
-    housing_train_test_split(spark, project.config)
+    train_winners(project)
+    return score_blocks(project)
+
+
+def permutation_importance(spark: SparkSession, source: Source) -> DataFrame:
+    """Store both house-value models, then measure what they rely on by shuffling each raw column of the test blocks."""
+    project = Project(spark, source)
+    train_winners(project)
+    return shuffle_blocks(project)
+
+
+def train_winners(project: Project) -> None:
+    """Store the split, and each study's best model on the train blocks together with its preparation."""
+    housing_train_test_split(project.spark, project.config)
     train = materialize(_stored_split(project, TRAIN))
     preparation = fit_feature_pipeline(train)
     studies = [_study(project, name) for name in STUDY_OF_MODEL.values()]
-    concurrently(spark, [partial(_run_study, project, study, preparation, train) for study in studies])
-    return score_blocks(project)
+    concurrently(project.spark, [partial(_run_study, project, study, preparation, train) for study in studies])
+
+
+def shuffle_blocks(project: Project, seed: int = 0) -> DataFrame:
+    """Predict every stored test block that has a value with one raw feature at a time taken from another block.
+
+    ``importance`` is how much that raises a stored winner's mean squared error. Nothing is fitted. The report
+    ``housing_permutation`` ranks each model's features by it.
+    """
+    winners, blocks = _stored_winners(project), _stored_split(project, TEST).where(all_finite([VALUE]))
+    features = [*FEATURES, "ocean_proximity"]
+    models = {name: PipelineModel([Derivation(with_income_band), *winner.stages]) for name, winner in winners.items()}
+    predictions = shuffled_predictions(blocks, models, "row_id", features, VALUE, F.col("prediction"), seed)
+    predictions = materialize(predictions)
+    report = project.write_report("housing_permutation", {"importances": permutation_importances(predictions)})
+    keys = ["model_name", "feature"]
+    return predictions.join(F.broadcast(report["importances"].select(*keys, "importance")), keys)
 
 
 def score_blocks(project: Project) -> DataFrame:
@@ -104,9 +147,7 @@ def score_blocks(project: Project) -> DataFrame:
     The report ``housing_scores`` holds each model's train and test metrics, its importances, and the density of its
     relative test errors in each residual band.
     """
-    artifacts = {name: f"tuning/{_study(project, study).study_name}" for name, study in STUDY_OF_MODEL.items()}
-    loads = [partial(project.artifact(artifact).load, PipelineModel) for artifact in artifacts.values()]
-    winners = dict(zip(artifacts, concurrently(project.spark, loads)))
+    winners = _stored_winners(project)
     blocks = materialize(union_labelled({name: _stored_split(project, name) for name in (TRAIN, TEST)}, SPLIT))
     outcome = "row_id", SPLIT, number(VALUE).alias("actual"), F.col("prediction").alias("yhat")
     scored = {name: winner.transform(blocks).select(*outcome) for name, winner in winners.items()}
@@ -127,11 +168,23 @@ def _study(project: Project, name: str) -> Study:
     return Study(**studies[name])
 
 
-def _run_study(project: Project, study: Study, preparation: PipelineModel, blocks: DataFrame) -> DataFrame:
+def _stored_winners(project: Project) -> dict[str, PipelineModel]:
+    artifacts = {name: f"tuning/{_study(project, study).study_name}" for name, study in STUDY_OF_MODEL.items()}
+    loads = [partial(project.artifact(artifact).load, PipelineModel) for artifact in artifacts.values()]
+    return dict(zip(artifacts, concurrently(project.spark, loads)))
+
+
+def _run_study(
+    project: Project, study: Study, preparation: PipelineModel, blocks: DataFrame, held_out: DataFrame | None = None
+) -> DataFrame:
     """Store the trials as the report, and the best model with its preparation as the artifact, ``tuning/<name>``."""
-    prepared, vector = preparation.transform(blocks.where(all_finite([VALUE]))), FeatureVector(SCALED)
-    rows, n_rows = training_set(prepared, vector.values(), VALUE, ["row_id"], partition_rows=study.partition_rows)
-    trials, best = study.run(rows, n_rows)
+    vector = FeatureVector(SCALED)
+
+    def examples(some: DataFrame) -> tuple[DataFrame, int]:
+        prepared = preparation.transform(some.where(all_finite([VALUE])))
+        return training_set(prepared, vector.values(), VALUE, ["row_id"], partition_rows=study.partition_rows)
+
+    trials, best = study.run(*examples(blocks), None if held_out is None else examples(held_out)[0])
     settings = asdict(study) | {"best_trial": trials.where("is_best").first().asDict()}
     project.artifact(f"tuning/{study.study_name}").save(PipelineModel([*preparation.stages, vector, best]), settings)
     return project.write_report(f"tuning/{study.study_name}", {"trials": trials}, settings)["trials"]
