@@ -1,24 +1,37 @@
 """Classifiers of survival."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.evaluation.classification import binary_metrics
 from tallyloom.evaluation.reports import classification_tables
-from tallyloom.features.encoding import indicator
+from tallyloom.features.encoding import HashedOneHot, indicator
+from tallyloom.functions.columns import categorical_columns, col, cols, numeric_columns
 from tallyloom.functions.missing import all_finite
 from tallyloom.models.automl import Prepared, prepare, search_and_store
 from tallyloom.models.logistic import LogisticModel
+from tallyloom.models.search import chance_of_one
+from tallyloom.models.tree_shap import contributions_by_source, with_contributions
+from tallyloom.models.trees import FeatureVector, feature_importances, training_set
+from tallyloom.operators.folds import FOLD, fold_sizes, out_of_fold, with_group_folds
+from tallyloom.operators.reshape import union_all
 from tallyloom.operators.splits import SPLIT, TRAIN, in_split, random_split
 from tallyloom.plans.passengers import LABEL
 from tallyloom.project import Project, Source, load
+from tallyloom.sources.scratch import materialize
 
 IDS = ["passenger_id"]
 MEASURES = ["age", "relatives", "fare"]
 # Each of these levels gets a 0/1 feature of its own name; women in first class are the base case.
 LEVELS = {"male": "sex", "second": "travel_class", "third": "travel_class"}
 FEATURES = [*MEASURES, *LEVELS]
+# What is typed where a passenger has no ticket number.
+NO_GROUP = ("", "-", "NA")
 
 
 def logit_coefficient_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,6 +55,57 @@ def classification_model_report(spark: SparkSession, source: Source) -> DataFram
     return scored
 
 
+def grouped_cross_validation(
+    spark: SparkSession, source: Source, group: str = "ticket", label: str = LABEL, folds: int = 5, seed: int = 0
+) -> DataFrame:
+    """Give whole tickets to class-balanced folds, and score each fold by a logistic model of the other folds.
+
+    Relatives share their fate, so a split between them would flatter a model. A passenger without a ticket is a group
+    alone, and an incomplete case gets a fold but no ``probability``. The report ``survival_grouped_validation`` holds
+    the assignment, the folds' sizes, and held-out metrics per fold and, where ``fold`` is null, over all.
+    """
+    project = Project(spark, source)
+    labelled = project.catalog.load("raw/passengers").where(col(label).isin(0, 1))
+    member_of = F.when(~F.trim(col(group)).isin(*NO_GROUP), col(group))
+    rows = with_group_folds(labelled, IDS, member_of, label, [1] * folds, seed)
+    levels = {level: F.when(_is_complete(), indicator(column, level)) for level, column in LEVELS.items()}
+    rows = materialize(rows.withColumns(levels))
+    scored = out_of_fold(rows, folds, partial(LogisticModel.fit, features=FEATURES, label=label))
+    scored = materialize(scored.select(*cols([*IDS, group, label]), FOLD, "probability"))
+    tables = {
+        "folds": scored,
+        "fold_sizes": fold_sizes(rows, label),
+        "metrics": lambda: binary_metrics(union_all([scored, scored.drop(FOLD)]), [FOLD], label, "probability"),
+    }
+    settings = {"group": group, "label": label, "folds": folds, "seed": seed}
+    return project.write_report("survival_grouped_validation", tables, settings)["folds"]
+
+
+def class_shapley_importances(spark: SparkSession, source: Source) -> DataFrame:
+    """Explain a boosted classifier's log odds of survival by one exact Shapley contribution per passenger and feature.
+
+    ``shapley_importance`` is a feature's mean absolute contribution, and ``model_importance`` its share of the split
+    gains. The report ``survival_importances`` sets the two side by side, with the model's settings as its notes.
+    """
+    project = Project(spark, source)
+    settings = project.config.section("tuning_catalog")["survival_boosting"]
+    prepared = _prepared(project.catalog.table("raw/passengers"))
+    features = prepared.rows.select(*prepared.settings["features"])
+    numeric, texts = numeric_columns(features), categorical_columns(features)
+    one_hot = HashedOneHot.fit(prepared.rows.where(in_split(TRAIN)), texts, **settings["encoding"])
+    rows, _ = training_set(one_hot.transform(prepared.rows), FeatureVector(numeric).values(), LABEL, IDS, [SPLIT])
+    model, sources = GBTClassifier(**settings["model"]).fit(rows.where(in_split(TRAIN))), [*numeric, *one_hot.sources]
+
+    margins, whole = vector_to_array(F.col("rawPrediction")), ["base_value", "log_odds"]
+    explained = with_contributions(model, model.transform(rows)).withColumn("log_odds", margins[1] - margins[0])
+    parts = contributions_by_source(materialize(explained.select(*IDS, *whole, "contributions")), sources, IDS + whole)
+    shapley = parts.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("shapley_importance"))
+    gains = feature_importances(spark, model, sources).select("feature", F.col("importance").alias("model_importance"))
+    report = project.write_report("survival_importances", {"importances": shapley.join(gains, "feature")}, settings)
+    described = parts.join(F.broadcast(report["importances"]), "feature")
+    return described.select(*IDS, "feature", "contribution", *whole, "shapley_importance", "model_importance")
+
+
 def automl_prep_data(spark: SparkSession, source: Source) -> DataFrame:
     """Make the labelled passengers ready for any model: no identifiers, a quarter held out, and no gaps."""
     return _prepared(load(spark, source, "raw/passengers")).rows
@@ -70,14 +134,18 @@ def score_passengers(project: Project) -> DataFrame:
     passengers, is_labelled = project.catalog.table("raw/passengers"), F.col(LABEL).isNotNull()
     share, seed = preparation["test_share"], preparation["seed"]
     scored = winner.transform(random_split(passengers, IDS, share, seed, sized_by=passengers.where(is_labelled)))
-    chance = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
+    chance = chance_of_one()
     split = F.when(is_labelled, F.col(SPLIT)).otherwise("unlabelled").alias(SPLIT)
     scores = chance.alias("probability"), (chance > 0.5).cast("int").alias("predicted")
     return project.catalog.save(scored.select(*IDS, split, LABEL, *scores), "score/passengers/output")
 
 
+def _is_complete() -> Column:
+    return all_finite(MEASURES) & F.col("sex").isNotNull() & F.col("travel_class").isNotNull()
+
+
 def _complete_cases(passengers: DataFrame) -> DataFrame:
-    cases = passengers.where(F.col(LABEL).isin(0, 1) & all_finite(MEASURES)).dropna(subset=["sex", "travel_class"])
+    cases = passengers.where(F.col(LABEL).isin(0, 1) & _is_complete())
     return cases.withColumns({level: indicator(column, level) for level, column in LEVELS.items()})
 
 

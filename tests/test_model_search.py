@@ -1,21 +1,30 @@
 """Tuning, automatic model selection and Shapley values of trees."""
 
 import math
+import weakref
 from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyloom.jobs import JobCatalog
-from tallyloom.models.search import Study, cross_validate
+from tallyloom.models import search
+from tallyloom.models.search import HalvingStudy, Study, cross_validate
 from tallyloom.models.tree_shap import contribution_table, with_contributions
 from tallyloom.models.trees import PooledBoosting, boosted_trees, random_forest, training_set
 from tallyloom.plans.housing import models as housing
-from tallyloom.plans.passengers.models import automl_prep_data, automl_score_passengers, score_passengers
+from tallyloom.plans.passengers.models import (
+    automl_prep_data,
+    automl_score_passengers,
+    class_shapley_importances,
+    score_passengers,
+)
+from tallyloom.plans.pricing.cleaning import clean_product_master
 from tallyloom.project import Config, Project
 from tests.support import assert_same_rows, frame, query, sample_folder
 
@@ -46,10 +55,49 @@ def test_the_tuning_job_records_its_trials(spark, data, tmp_path, name):
     assert trials["r2"].max() > valued["median_house_value"].corr(incomes) ** 2
 
 
-def test_cross_validation_scores_out_of_fold(spark):
+@pytest.fixture(scope="module")
+def waves(spark):
+    """Rows to fit on, their number, and rows to score on."""
+    a, b, c = (F.sin(F.col("id") * k) for k in (1, 2.3, 3.7))
+    examples = spark.range(1500).withColumn("y", a * b + c + F.sin(F.col("id") * 91.7) / 5)
+    rows, _ = training_set(examples, F.array(a, b, c), "y", ["id"])
+    return rows.where("id < 1000"), 1000, rows.where("id >= 1000")
+
+
+def test_halving_matches_the_fixed_design_with_fewer_trees(waves):
+    design = "s", "random_forest", 6, "rmse", "minimize", {"max_depth": [1, 7], "max_features": [1, 3]}
+    fixed = frame(Study(*design, {"n_estimators": 18}, parallel_fits=6).run(*waves)[0])
+    rungs, winner = HalvingStudy(*design, rung_trees=(2, 6, 18), parallel_fits=6).run(*waves)
+    rungs = frame(rungs)
+    assert list(rungs.groupby("rung").size()) == [6, 2, 1] and winner.getNumTrees == 18
+    assert set(rungs.query("rung == 2")["trial"]) == set(rungs.query("rung == 1").nsmallest(2, "rmse")["trial"])
+    assert list(rungs.query("is_best")["rmse"]) == pytest.approx([fixed["rmse"].min()])
+    assert rungs["n_estimators"].sum() < 18 * len(fixed) / 2
+
+
+def test_only_the_best_model_so_far_is_kept(waves, monkeypatch):
+    models, alive, scores = [], [], iter([0.5, 0.9, 0.1, 0.2])
+
+    def score(parts, _):
+        models.append(weakref.ref(parts[0][1][0]))
+        alive.append([no for no, model in enumerate(models) if model()])
+        return [next(scores)]
+
+    monkeypatch.setattr(search, "score_models", score)
+    _, winner = study(4, max_depth=[1, 2], max_features=[1, 2], n_estimators=[1, 2]).run(*waves)
+    assert alive == [[0], [0, 1], [1, 2], [1, 3]] and winner is models[1]()
+
+
+def test_forests_that_may_not_fit_the_driver_are_refused_before_any_fit(waves):
+    with pytest.raises(ValueError, match="raise min_leaf"):
+        study(2, max_depth=[29, 30], max_features=[1, 2], n_estimators=[20, 25]).run(waves[0], n_rows=10**9)
+
+
+def test_cross_validation_scores_out_of_fold_in_a_session_that_has_observed(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     noise = spark.range(400).withColumn("y", F.pmod(F.hash("id"), F.lit(2)))
     rows, _ = training_set(noise, F.array(*[F.sin(F.col("id") * k) for k in range(1, 6)]), "y", ["id"])
-    estimators = [DecisionTreeClassifier(maxDepth=8), LogisticRegression(maxIter=3)]
+    estimators = [DecisionTreeClassifier(maxDepth=8), LogisticRegression(maxIter=3), RandomForestClassifier(numTrees=2)]
     assert all(0.35 < auc < 0.65 for auc in cross_validate(estimators, rows, ["id"], 2, "roc_auc"))
 
 
@@ -66,6 +114,7 @@ def test_prepared_passengers_are_filled_from_the_train_rows(spark, data):
 @pytest.fixture(scope="module")
 def survival_search(spark, tmp_path_factory) -> Project:
     project = Project(spark, Config(sample_folder("sf0.01"), str(tmp_path_factory.mktemp("search"))))
+    clean_product_master(spark, project.config)
     automl_score_passengers(spark, project.config)
     return project
 
@@ -94,16 +143,41 @@ def test_the_stored_winner_scores_every_passenger_as_it_did_in_the_search(spark,
     assert one_hot.sources.count("cabin") == 8 + 16
 
 
-@pytest.mark.parametrize("score", [score_passengers, housing.score_blocks])
+@pytest.mark.parametrize("score", [score_passengers, housing.score_blocks, housing.shuffle_blocks])
 def test_scoring_without_a_stored_model_fails_clearly(spark, config, score):
     with pytest.raises(FileNotFoundError, match="run the job that writes it first"):
         score(Project(spark, config))
 
 
-def test_stored_housing_models_score_as_in_their_trials_and_beat_the_mean(spark, config):
+@pytest.fixture(scope="module")
+def stored_winners(spark, data, tmp_path_factory):
+    """A project with both house-value models, and their scores."""
+    config = Config(data, str(tmp_path_factory.mktemp("housing")))
     studies = {name: {"n_trials": 2, "ranges": {"max_depth": [3, 5]}} for name in ("forest", "boosting")}
     project = Project(spark, replace(config, overrides={"tuning_catalog": {"studies": studies}}))
     scored = frame(housing.score_housing_model(spark, project.config), "model_name", "row_id")
+    return project, scored
+
+
+def test_shuffling_income_hurts_the_stored_housing_models_most(stored_winners):
+    project, scored = stored_winners
+    found = frame(housing.shuffle_blocks(project), "model_name", "feature", "row_id")
+    zones = frame(project.catalog.load("test/housing/features"), "row_id")["ocean_proximity"]
+    for (name, feature), own in found.groupby(["model_name", "feature"]):
+        expected = scored.loc[name].dropna()
+        np.testing.assert_allclose(own[["actual", "yhat"]], expected)
+        assert sorted(own["donor_id"]) == list(expected.index)
+        rise = own.eval("(yhat_shuffled - actual) ** 2 - (yhat - actual) ** 2").mean()
+        np.testing.assert_allclose(own["importance"], rise)
+        if feature == "ocean_proximity":
+            same = own[zones[own["donor_id"]].to_numpy() == zones[expected.index].to_numpy()]
+            assert len(same) and same["yhat_shuffled"].equals(same["yhat"])
+    importances = found["importance"].groupby(["model_name", "feature"]).first().unstack()
+    assert importances.shape == (2, 9) and set(importances.idxmax(axis=1)) == {"median_income"}
+
+
+def test_stored_housing_models_score_as_in_their_trials_and_beat_the_mean(stored_winners):
+    project, scored = stored_winners
     report, values = project.report("housing_scores"), frame(project.catalog.load("train/housing/target"))
     metrics, mean = frame(report["metrics"], "model_name", "data_split"), values.where(np.isfinite).iloc[:, 1].mean()
     for name, study_name in housing.STUDY_OF_MODEL.items():
@@ -137,6 +211,25 @@ def test_boosting_on_pooled_rows_equals_boosting_on_all_rows(spark):
     assert_same_rows(pooled.select("id", "prediction"), plain.select("id", "prediction"))
 
 
+def test_a_boosted_classifier_is_explained_in_log_odds(spark):
+    found = frame(class_shapley_importances(spark, sample_folder("sf0.01")))
+    cases, features = found.groupby("passenger_id"), found.assign(size=found["contribution"].abs()).groupby("feature")
+    passengers = frame(automl_prep_data(spark, sample_folder("sf0.01")), "passenger_id").join(cases["log_odds"].first())
+    train, importances = passengers.query("data_split == 'train'"), features.mean()
+    added_up = cases["contribution"].sum() + cases["base_value"].first()
+    np.testing.assert_allclose(added_up, passengers["log_odds"], atol=1e-9)
+    np.testing.assert_allclose(found["base_value"], train["log_odds"].mean())
+    np.testing.assert_allclose(importances["shapley_importance"], importances["size"])
+    assert len(importances) == 7 and importances["model_importance"].sum() == pytest.approx(1)
+    assert importances["shapley_importance"].idxmax() == "sex"
+
+    def loss(chances) -> float:
+        return -np.log(chances.where(train["survived"] == 1, 1 - chances)).mean()
+
+    rates = train.groupby(["sex", "travel_class"])["survived"].transform("mean")
+    assert loss(1 / (1 + np.exp(-train["log_odds"]))) < loss(rates)
+
+
 def expected_prediction(nodes: dict, tree: int, node_id: int, row: np.ndarray, known: set[int]) -> float:
     """A tree's prediction when only some features are known; at the others' splits, the rows' mix."""
     node = nodes[tree, node_id]
