@@ -25,7 +25,7 @@ class TargetEncoding(FittedStep):
     """Replaces each level by a blend of its own mean target and the overall mean, the ``prior``.
 
     A level of ``n`` rows gives its own mean the weight ``1 / (1 + exp(1 - n))`` (Micci-Barreca, 2001). Null is
-    a level; unseen levels and those of a single row get the prior. The encodings stay a Spark table, since
+    a level; unseen and very rare levels get the prior. The encodings stay a Spark table, since
     columns such as the customer have levels in proportion to the data.
     """
 
@@ -37,20 +37,20 @@ class TargetEncoding(FittedStep):
     """The levels and encodings of the columns that have so few that they go into the plan instead of a join."""
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], target: str) -> "TargetEncoding":
-        """Learn the encodings of all columns in one pass over the rows with a finite target."""
+    def fit(cls, df: DataFrame, columns: Sequence[str], target: str, min_rows: int = 2) -> "TargetEncoding":
+        """Learn, in one pass over the rows with a finite target, the encodings of all levels that have ``min_rows``."""
         rows = df.withColumn("_target", number(target)).where(F.col("_target").isNotNull())
         levels = long_levels(rows, columns, ["_target"]).groupBy("column_name", "level_value")
         levels = checkpoint(levels.agg(F.count("*").alias("n"), F.sum("_target").alias("amount")))
         n, amount = F.col("n"), F.col("amount")
-        size = sum_or_zero(F.when(n > 1, joins.row_bytes(levels)))
+        size = sum_or_zero(F.when(n >= min_rows, joins.row_bytes(levels)))
         totals = levels.groupBy("column_name").agg(size, F.sum(amount) / F.sum(n)).collect()
         prior = min(totals)[2] if totals else None
         sizes = dict.fromkeys(columns, 0) | {name: n_bytes for name, n_bytes, _ in totals}
 
         weight = 1 / (1 + F.exp(1 - n))
         encoding = weight * (amount / n) + (1 - weight) * F.lit(prior)
-        encodings = levels.where(n > 1).select("column_name", "level_value", encoding.alias("encoding"))
+        encodings = levels.where(n >= min_rows).select("column_name", "level_value", encoding.alias("encoding"))
         inline = {name: [] for name, n_bytes in sizes.items() if n_bytes <= MAX_INLINE_BYTES}
         for name, level, value in encodings.where(F.col("column_name").isin(list(inline))).collect():
             inline[name].append((level, value))

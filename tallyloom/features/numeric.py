@@ -81,6 +81,17 @@ class Scaling(FittedStep):
         )
 
 
+@dataclass(eq=False)
+class SignedLog(FittedStep):
+    """Draws in long tails on both sides of zero: each column becomes ``sign(x) * ln(1 + |x|)``."""
+
+    columns: list[str]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        values = {name: number(name) for name in self.columns}
+        return dataset.withColumns({name: F.signum(value) * F.log1p(F.abs(value)) for name, value in values.items()})
+
+
 @dataclass(eq=False)
 class OutlierTreatment(FittedStep):
     """Treats the values outside fitted bounds. A column without bounds, and a null, is left alone."""
