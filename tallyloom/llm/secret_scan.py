@@ -6,6 +6,7 @@ file's path and its neighbouring words. Features and forest are plain SQL expres
 """
 
 import re
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,11 @@ CONTEXT_CHARACTERS = 40
 _LEAD_IN = r"""[=:][ \t]{0,2}["']?"""
 # A value in quotes reaches to the closing one. Any other ends at the first separator.
 _ASSIGNED_VALUE = r"""(?:(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|[^\s"',;=:&?]{8,}+)"""
-_LONG_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+# Java looks a class of listed characters up in one table, but tries the ranges of a class one after another.
+_TOKEN_CHARACTERS = f"{string.ascii_letters}{string.digits}+/_-"
+_LONG_TOKEN = rf"(?<![{_TOKEN_CHARACTERS}])[{_TOKEN_CHARACTERS}]{{20,}}+"
+# Walks over all shorter tokens in one go, instead of starting a search anew at every character.
+_UP_TO_LONG_TOKEN = rf"\A(?:[{_TOKEN_CHARACTERS}]{{0,19}}+[^{_TOKEN_CHARACTERS}]++)*+[{_TOKEN_CHARACTERS}]{{20}}"
 _CANDIDATE = rf"(?:{_LEAD_IN}{_ASSIGNED_VALUE}|{_LONG_TOKEN})(?:={{1,2}}+(?![\"']?\w))?"
 
 # Frequent words of prose, of identifiers and of placeholders.
@@ -113,7 +118,8 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     row of ``docs`` is reported once.
     """
     document = ["doc_id", "path", "text_hash"]
-    cut = docs.where(F.col("text").rlike(_CANDIDATE)).select(
+    has_candidate = F.col("text").rlike(_UP_TO_LONG_TOKEN) | F.col("text").rlike(_LEAD_IN + _ASSIGNED_VALUE)
+    cut = docs.where(has_candidate).select(
         "doc_id",
         path.alias("path"),
         F.xxhash64("text").alias("text_hash"),

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import string
 
 import numpy as np
@@ -77,6 +78,19 @@ def test_candidates_and_their_offsets(table):
     assert (found[1].before, found[1].after) == (" é😀 pwd = '", "' x=short https")
 
 
+def test_candidates_are_those_of_a_plain_search(table):
+    lead_in = r"""[=:][ \t]{0,2}["']?"""
+    value = r"""(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|[^\s"',;=:&?]{8,}+"""
+    token, padding = r"(?<![\w+/-])[\w+/-]{20,}+", r"""(?:={1,2}+(?!["']?\w))?"""
+    search, chance = re.compile(f"(?:{lead_in}(?:{value})|{token}){padding}", re.ASCII), random.Random(0)
+    pieces = ["a" * 19, "Z" * 10, "short", *"0+/_-", *"=:\"' \n.é😀" * 2]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 8))) for _ in range(2000)]
+    texts += ["a" * 19, "a" * 20, "word " * 200_000, "word " * 200_000 + "a" * 20]
+    found = find_candidates(table([(no, text, None, None) for no, text in enumerate(texts)], DOCUMENTS), F.lit(""))
+    ends = {(no, match.end()): 1 for no, text in enumerate(texts) for match in search.finditer(text)}
+    assert len(ends) > 100 and bag(found, "doc_id", "end") == ends
+
+
 def test_scan_reports_only_credentials_and_stays_in_the_jvm(table, odd_docs, forest):
     findings = made_up_findings(999)
     rows = [(100 + n, f"{LONG_TEXT} {''.join(finding[1:4])}", None, finding[0]) for n, finding in enumerate(findings)]
