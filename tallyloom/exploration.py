@@ -1,6 +1,7 @@
 """The chapters of an exploration report on any table. Each is a set of tables for ``Report.write``.
 
-All tables about single columns share the one pass of a ``Census``. Only those about several columns read the rows.
+All tables about single columns share the one pass of a ``Census``, and all that set a feature against the target share
+that of ``Crosstabs``. Only those about whole rows read them again.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,9 @@ from tallyloom.functions.aggregates import mean, pearson, sample_std
 from tallyloom.functions.columns import categorical_columns, col, numeric_columns
 from tallyloom.functions.missing import MISSING_MARKERS, blank_missing, number
 from tallyloom.models.collinearity import principal_components
-from tallyloom.operators import association, distributions, health, profiling
+from tallyloom.operators import association, health
 from tallyloom.operators.census import Census
+from tallyloom.operators.crosstabs import Crosstabs
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.outliers import SIGMAS
 from tallyloom.operators.quantiles import MEDIAN, quantile_of_ranked, ranked_value_counts
@@ -72,29 +74,29 @@ def key_driver_scores(df: DataFrame, target: str, by: Sequence[str] = ()) -> Dat
 
 
 def key_driver_tables(
-    df: DataFrame, target: str, ids: Sequence[str], classes: bool = False, forest: ImportanceForest = ImportanceForest()
+    df: DataFrame,
+    census: Census,
+    ids: Sequence[str],
+    classes: bool = False,
+    forest: ImportanceForest = ImportanceForest(),
 ) -> Tables:
     """A thorough look at what moves a target: scores of numbers and text alike, and each feature plotted against it.
 
-    The target is a number, or with ``classes`` a class. Classes get ``associations`` only if they are numbered.
+    ``census`` is that of ``df``, with or without the ``ids``, and names the target: a number, or with ``classes`` a
+    class. Classes get ``associations`` only if they are numbered. The rows are read twice more, once for the forest.
     """
-    features = df.drop(*ids)
-    numeric, categorical = numeric_columns(features, [target]), categorical_columns(features, [target])
+    columns = df.drop(*ids).columns
+    crosstabs = Crosstabs(census, [name for name in columns if name != census.target], classes)
     tables = {
-        "information_gains": lambda: association.adjusted_gains(df, [*numeric, *categorical], target, classes),
-        "model_importances": lambda: driver_importances(df, target, ids, classes, forest),
+        "model_importances": lambda: driver_importances(df, census, ids, classes, forest),
+        "information_gains": crosstabs.adjusted_gains,
+        "boxes": crosstabs.boxes,
     }
-    if target in numeric_columns(df):
-        tables["associations"] = lambda: key_driver_scores(features, target)
+    if census.target in numeric_columns(df):
+        tables["associations"] = lambda: census.associations(columns)
     if classes:
-        return tables | {
-            "boxes": lambda: distributions.class_boxes(df, numeric, target),
-            "class_level_counts": lambda: profiling.level_counts(df, categorical, by=[target]),
-        }
-    return tables | {
-        "scatter_grids": lambda: distributions.scatter_grid(df, numeric, target),
-        "boxes": lambda: distributions.box_statistics(df, categorical, target),
-    }
+        return tables | {"class_level_counts": crosstabs.class_level_counts}
+    return tables | {"scatter_grids": crosstabs.scatter_grids}
 
 
 def exploration_tables(df: DataFrame, target: str, ids: Sequence[str] = ()) -> Tables:

@@ -125,7 +125,12 @@ class HashedOneHot(FittedStep):
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], own_levels: int = 8, hashed_levels: int = 16) -> "HashedOneHot":
         """Learn the frequent levels. A column that has no others gets one shared indicator, for unseen levels."""
-        leaders = sorted(top_levels(df, columns, own_levels + 1).collect())
+        return cls.of_leaders(top_levels(df, columns, own_levels + 1), columns, own_levels, hashed_levels)
+
+    @classmethod
+    def of_leaders(cls, top: DataFrame, columns: Sequence[str], own_levels: int, hashed_levels: int) -> "HashedOneHot":
+        """The same from a table of ``top_levels`` that goes one place beyond ``own_levels``."""
+        leaders = sorted(top.collect())
         found = {name: [row.level_value for row in leaders if row.column_name == name] for name in columns}
         n_shared = {name: hashed_levels if len(levels) > own_levels else 1 for name, levels in found.items()}
         return cls({name: levels[:own_levels] for name, levels in found.items()}, n_shared)

@@ -15,7 +15,8 @@ from tallyloom.functions.columns import categorical_columns, col, cols, constant
 from tallyloom.functions.missing import all_finite, blank_missing
 from tallyloom.models.trees import FeatureVector, feature_importances, training_set
 from tallyloom.operators.association import information_gain, target_correlation
-from tallyloom.operators.profiling import with_place
+from tallyloom.operators.census import Census
+from tallyloom.operators.profiling import most_frequent_levels, with_place
 from tallyloom.sources.local import collect_bounded
 
 # The most classes that the trees of ``pyspark.ml`` find out for themselves.
@@ -73,19 +74,23 @@ def select_by_model(
 
 
 def driver_importances(
-    df: DataFrame, target: str, ids: Sequence[str], classes: bool, forest: ImportanceForest = ImportanceForest()
+    df: DataFrame, census: Census, ids: Sequence[str], classes: bool, forest: ImportanceForest = ImportanceForest()
 ) -> DataFrame:
     """The importance of every numeric and categorical column in one random forest on all rows with a target.
 
-    Missing numbers take the median. A category's importance is that of all its indicators together.
+    Missing numbers take the median. A category's importance is that of all its indicators together. The target,
+    medians and levels come from the ``census`` of ``df``, so the rows are read only once more.
     """
+    target, known = census.target, census.among_labelled()
     rows = blank_missing(df).where(col(target).isNotNull())
     numeric, categorical = numeric_columns(df, [*ids, target]), categorical_columns(df, [*ids, target])
     if classes:
-        label = col(target).cast("string")
-        known = sorted(name for (name,) in collect_bounded(rows.select(label).distinct(), MAX_CLASSES, "classes"))
-        rows = rows.withColumn(target, F.array_position(constant(known, "array<string>"), label) - 1)
-    one_hot = HashedOneHot.fit(rows, categorical)
-    encoded = one_hot.transform(Imputation.fit(rows, numeric).transform(rows))
-    vectors, _ = training_set(encoded, FeatureVector(numeric).values(), target, ids)
+        found = collect_bounded(census.labelled_levels([target]), MAX_CLASSES, "classes")
+        names = sorted(row.level_value for row in found)
+        labels = constant(names, "array<string>").cast(f"array<{known[target].data_type}>")
+        rows = rows.withColumn(target, F.array_position(labels, col(target)) - 1)
+    leaders = most_frequent_levels(census.labelled_levels(categorical), ["column_name"], forest.own_levels + 1)
+    one_hot = HashedOneHot.of_leaders(leaders, categorical, forest.own_levels, forest.hashed_levels)
+    encoded = one_hot.transform(Imputation({name: known[name].labelled_median for name in numeric}, {}).transform(rows))
+    vectors, _ = training_set(encoded, FeatureVector(numeric).values(), target, ids, n_rows=known[target].n_labelled)
     return feature_importances(df.sparkSession, forest.fit(vectors, classes), [*numeric, *one_hot.sources])

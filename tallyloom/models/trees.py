@@ -44,12 +44,13 @@ def training_set(
     ids: Sequence[str],
     keep: Sequence[str] = (),
     partition_rows: int = TRAINING_ROWS,
+    n_rows: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """Checkpoint ``ids``, ``keep``, the array ``features`` as a vector, and ``label``; also count the rows.
+    """Checkpoint ``ids``, ``keep``, the array ``features`` as a vector, and ``label``; count the rows unless known.
 
     Bootstrap samples depend on where each row lies, so rows are placed by their ids, not by their storage.
     """
-    n_rows = df.count()
+    n_rows = df.count() if n_rows is None else n_rows
     values = features.cast("array<double>").alias("features"), col(label).cast("double").alias("label")
     rows = place_by_id(df.select(*cols([*ids, *keep]), *values), ids, n_rows, partition_rows)
     return checkpoint(rows.withColumn("features", array_to_vector(F.col("features")))), n_rows

@@ -155,9 +155,14 @@ def adjusted_gains(df: DataFrame, columns: Sequence[str], target: str, classes:
     numeric = numeric_columns(rows.select(*cols(columns))) + ([] if classes else [target])
     cuts = column_quantiles(rows, numeric, equal_shares(bins), interpolate=False)
     binned = rows.withColumns({name: cuts_below(number(name), cuts.get(name, [])) for name in numeric})
+    cells = long_levels(binned, columns, [target]).toDF("y", "column_name", "x")
+    return gains_of_counts(cells.groupBy("column_name", "x", "y").agg(F.count("*").alias("n")), columns)
+
+
+def gains_of_counts(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``adjusted_gains`` from the rows ``n`` of each ``column_name``, level ``x`` and class ``y``."""
     # Wrapped in an array, a null level isn't mistaken for a margin.
-    cells = long_levels(binned, columns, [target]).toDF("y", "column_name", "x").withColumn("x", F.array("x"))
-    counts = checkpoint(cells.groupBy("column_name", "x", "y").count())
+    counts = checkpoint(cells.select("column_name", F.array("x").alias("x"), "y", F.col("n").alias("count")))
 
     def sizes(side: str) -> DataFrame:
         margin = counts.groupBy("column_name", side).agg(F.sum("count").alias(f"{side}_rows"))

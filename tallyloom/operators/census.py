@@ -7,7 +7,7 @@ percentiles, outliers, densities, top levels and associations then follow from t
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import mean, squared_deviations, sum_or_zero, varies
@@ -29,13 +29,13 @@ from tallyloom.operators.joins import join_on, lookup
 from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.outliers import FENCE, SIGMAS
 from tallyloom.operators.profiling import PROFILE_QUANTILES, most_frequent_levels, with_jarque_bera, with_place
-from tallyloom.operators.quantiles import quantile_of_ranked
+from tallyloom.operators.quantiles import MEDIAN, equal_shares, quantile_of_ranked
 from tallyloom.operators.reshape import for_every_column, stack
 from tallyloom.session import concurrently
 from tallyloom.sources.scratch import checkpoint, materialize
 
 _INFINITE = ["negative_infinite", "positive_infinite"]
-_TALLIES = ["n_rows", "n_values", "n_unique", "n_marked", "n_zero", *_INFINITE]
+_TALLIES = ["n_rows", "n_values", "n_unique", "n_marked", "n_zero", "n_labelled", *_INFINITE]
 
 
 class Census:
@@ -46,7 +46,7 @@ class Census:
     """
 
     def __init__(self, df: DataFrame, by: Sequence[str] = (), markers: Sequence[str] = (), target: str | None = None):
-        self.df, self.by, self.markers = df, list(by), markers
+        self.df, self.by, self.markers, self.target = df, list(by), markers, target
         self._keys, self._described = [*by, "column_name"], df.drop(*by)
         self._counts = materialize(self._count_values(target)).withColumn("value", finite(F.col("number")))
         self._numbers = self._counts.where(F.col("value").isNotNull()).select(*cols(self._keys), "value", "n")
@@ -56,8 +56,7 @@ class Census:
 
     def variables(self) -> DataFrame:
         """Per column: its type, the numbers of values and of distinct values, and a sample value."""
-        data_type = constant(dict(self.df.dtypes), "map<string, string>")[F.col("column_name")].alias("data_type")
-        return self._summary.select(*cols(self._keys), data_type, "n_values", "n_unique", "sample_value")
+        return self._summary.select(*cols(self._keys), self._data_type(), "n_values", "n_unique", "sample_value")
 
     def missing_values(self) -> DataFrame:
         """Per column: how many values are missing and, without groups, their share and the column's ``place``."""
@@ -111,6 +110,27 @@ class Census:
         scored = _only(self._summary, [*numeric_columns(chosen), *categorical_columns(chosen)])
         return scored.select(F.when(is_numeric, "numeric").otherwise("text").alias("kind"), *cols(self._keys), score)
 
+    def among_labelled(self) -> dict[str, Row]:
+        """What each column of an ungrouped census is like in the ``n_labelled`` rows that have a target.
+
+        Besides its ``data_type``, a numeric column has a ``labelled_median``, the ``cuts`` between its deciles, its
+        range from ``x_low`` to ``x_high``, and the range of the target beside it from ``y_low`` to ``y_high``.
+        """
+        if self.by or not self.target:
+            raise ValueError("This takes a census with a target and without groups")
+        figures = "n_labelled", "labelled_median", "cuts", "x_low", "x_high", "y_low", "y_high"
+        rows = self._summary.select("column_name", self._data_type(), *figures).collect()
+        return {row.column_name: row for row in rows}
+
+    def labelled_levels(self, columns: Sequence[str]) -> DataFrame:
+        """Per column and known ``level_value``, as text: the ``n_rows`` that have a target."""
+        level = F.coalesce("text", F.col("value").cast("string"))
+        levels = _only(self._counts, columns).where(level.isNotNull() & (F.col("y_n") > 0))
+        return levels.select(*cols(self._keys), level.alias("level_value"), F.col("y_n").alias("n_rows"))
+
+    def _data_type(self) -> Column:
+        return constant(dict(self.df.dtypes), "map<string, string>")[F.col("column_name")].alias("data_type")
+
     def _count_values(self, target: str | None) -> DataFrame:
         numeric, floats = numeric_columns(self._described), columns_of_type(self._described, FLOAT_TYPES)
         cells = [
@@ -121,9 +141,10 @@ class Census:
             }
             for name in self._described.columns
         ]
-        rows = self.df.withColumn("_target", number(target) if target else F.lit(None).cast("double"))
+        rows = self.df.withColumn("_target", _target_number(self.df, target))
         values, y = stack(rows, [*self.by, "_target"], cells), F.col("_target")
         figures = {"n": F.count("*"), "y_n": F.count(y), "y_mean": mean(y), "y_within": squared_deviations(y)}
+        figures |= {"y_low": F.min(y), "y_high": F.max(y)}
         return values.groupBy(*cols(self._keys), "number", "text").agg(*named(figures))
 
     def _moments(self) -> DataFrame:
@@ -146,6 +167,11 @@ class Census:
             "mean": _weighted_mean(value, n),
             "x_centre": _weighted_mean(paired_x, y_n),
             "y_centre": _weighted_mean(paired_y, y_n),
+            "n_labelled": F.sum(y_n),
+            "x_low": F.min(paired_x),
+            "x_high": F.max(paired_x),
+            "y_low": F.min(F.when(is_known, F.col("y_low"))),
+            "y_high": F.max(F.when(is_known, F.col("y_high"))),
         }
         totals = checkpoint(self._counts.groupBy(*cols(self._keys)).agg(*named(first)))
 
@@ -165,8 +191,13 @@ class Census:
         return join_on(totals, spreads, self._keys, "inner", null_safe=True)
 
     def _quantiles(self) -> DataFrame:
-        ranked = running_totals(self._numbers, self._keys, F.col("value"), ["n"]).groupBy(*cols(self._keys))
+        numbers = self._counts.where(F.col("value").isNotNull()).select(*cols(self._keys), "value", "n", "y_n")
+        ranked = running_totals(numbers, self._keys, F.col("value"), ["n", "y_n"]).groupBy(*cols(self._keys))
         quantiles = {name: quantile_of_ranked("value", fraction) for name, fraction in PROFILE_QUANTILES.items()}
+        if self.target and not self.by:
+            cuts = [quantile_of_ranked("value", share, "y_n", interpolate=False) for share in equal_shares(10)]
+            quantiles["cuts"] = F.array_compact(F.array(*cuts))
+            quantiles["labelled_median"] = quantile_of_ranked("value", MEDIAN, "y_n")
         return checkpoint(ranked.agg(*named(quantiles)))
 
     def _beside(self, counts: DataFrame, figures: DataFrame) -> DataFrame:
@@ -176,6 +207,13 @@ class Census:
         return per_column if self.by else with_place(per_column, [order, F.asc("column_name")])
 
 
+def _target_number(df: DataFrame, target: str | None) -> Column:
+    """A numeric target itself. Any other is 0 where it is known, so that it is counted but goes with nothing."""
+    if target in numeric_columns(df):
+        return number(target)
+    return F.when(col(target).isNotNull() if target else F.lit(False), 0.0)
+
+
 def _only(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.where(F.col("column_name").isin(list(columns)))
 

@@ -12,8 +12,9 @@ from tallyloom.functions.columns import col, cols, named
 from tallyloom.functions.missing import number
 from tallyloom.functions.numeric import equal_width_cell
 from tallyloom.operators.joins import join_on, lookup, with_aggregates, with_totals
+from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.outliers import FENCE
-from tallyloom.operators.quantiles import QUARTILES, quantile_of_ranked, ranked_value_counts
+from tallyloom.operators.quantiles import QUARTILES, quantile_of_ranked
 from tallyloom.operators.reshape import long_levels, long_numbers, stack
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import checkpoint
@@ -131,9 +132,14 @@ def class_boxes(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
 
 
 def _boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return boxes_of_counts(values.groupBy(*keys, "_value").agg(F.count("*").alias("n")), keys)
+
+
+def boxes_of_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The figures of ``box_statistics`` per group, from the rows ``n`` of each group and non-null ``_value``."""
     value, n = F.col("_value"), F.col("n")
     quartiles = {name: quantile_of_ranked("_value", fraction) for name, fraction in QUARTILES.items()}
-    counts = with_aggregates(ranked_value_counts(values, keys, "_value"), keys, quartiles)
+    counts = with_aggregates(running_totals(values, keys, value, ["n"]), keys, quartiles)
     q1, q3 = F.col("q1"), F.col("q3")
     inside = value.between(q1 - FENCE * (q3 - q1), q3 + FENCE * (q3 - q1))
     return counts.groupBy(*keys).agg(

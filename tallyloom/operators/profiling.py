@@ -170,8 +170,12 @@ def column_modes(long: DataFrame, value: str) -> dict[str, Any]:
 
 def level_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, column and non-null ``level_value``: ``n_rows`` and its ``row_share`` among those levels."""
-    keys = [*by, "column_name"]
-    counts = with_totals(_count_levels(df, columns, by), keys, {"_rows": F.sum("n_rows")})
+    return with_row_shares(_count_levels(df, columns, by), [*by, "column_name"])
+
+
+def with_row_shares(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``row_share``, each level's share of the ``n_rows`` of its group."""
+    counts = with_totals(levels, keys, {"_rows": F.sum("n_rows")})
     return counts.withColumn("row_share", F.col("n_rows") / F.col("_rows")).drop("_rows")
 
 

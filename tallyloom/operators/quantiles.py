@@ -171,12 +171,15 @@ def ranked_value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFra
     return running_totals(counts, by, F.col(value), ["n"])
 
 
-def quantile_of_ranked(value: str, fraction: Fraction) -> Column:
-    """Aggregate that reads a linearly interpolated quantile off a group's ``ranked_value_counts``."""
-    position = (F.col("n_total") - 1) * fraction.numerator / fraction.denominator
-    below = F.max(F.when(F.col("n_before") <= F.floor(position), F.col(value)))
-    above = F.max(F.when(F.col("n_before") <= F.ceil(position), F.col(value)))
-    return below + (above - below) * F.max(position % 1)
+def quantile_of_ranked(value: str, fraction: Fraction, weight: str = "n", interpolate: bool = True) -> Column:
+    """Aggregate that reads a quantile off a group's ``ranked_value_counts``, or the running totals of a ``weight``.
+
+    Between two values it is interpolated linearly, or without ``interpolate`` it is the lower one.
+    """
+    position = (F.col(f"{weight}_total") - 1) * fraction.numerator / fraction.denominator
+    below = F.max(F.when(F.col(f"{weight}_before") <= F.floor(position), F.col(value)))
+    above = F.max(F.when(F.col(f"{weight}_before") <= F.ceil(position), F.col(value)))
+    return below + (above - below) * F.max(position % 1) if interpolate else below
 
 
 def group_quantiles(df: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, Fraction]) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyloom.features.selection import ImportanceForest, select_by_model, sele
 from tallyloom.models import collinearity
 from tallyloom.models.moments import column_moments
 from tallyloom.operators import association, distributions, profiling
+from tallyloom.operators.census import Census
 from tallyloom.plans.housing import FEATURES, VALUE
 from tallyloom.project import Project, Source, load
 from tallyloom.sources.local import local_table
@@ -52,8 +53,8 @@ def house_value_key_drivers(spark: SparkSession, source: Source) -> DataFrame:
     The report ``house_value_key_drivers`` also holds the scatter grids and box plots against house value.
     """
     project = Project(spark, source)
-    forest = _forest(project)
-    tables = key_driver_tables(project.catalog.load("raw/housing"), VALUE, ["row_id"], forest=forest)
+    blocks, forest = project.catalog.load("raw/housing"), _forest(project)
+    tables = key_driver_tables(blocks, Census(blocks.drop("row_id"), target=VALUE), ["row_id"], forest=forest)
     report = project.write_report("house_value_key_drivers", tables, {"forest": asdict(forest)})
     importances = report["model_importances"].select(F.col("feature").alias("column_name"), "importance")
     scores = report["associations"].where(F.col("column_name") != VALUE)

@@ -10,7 +10,7 @@ from tallyloom.features.binning import WoeBinning
 from tallyloom.features.monotone import MonotoneWoeBinning
 from tallyloom.features.selection import ImportanceForest
 from tallyloom.features.significance import select_by_test
-from tallyloom.functions.columns import col, numeric_columns
+from tallyloom.functions.columns import numeric_columns
 from tallyloom.operators import association
 from tallyloom.operators.census import Census
 from tallyloom.operators.distributions import class_histograms
@@ -58,17 +58,16 @@ def survival_exploration_report(
     """
     project, ids = Project(spark, source), ["passenger_id"]
     labelled = project.catalog.table("raw/passengers").where(F.col(LABEL).isin(0, 1)).drop("full_name", "ticket")
-    census, features = Census(labelled.drop(*ids)), labelled.drop(*ids, target)
+    census, features = Census(labelled.drop(*ids), target=target), labelled.drop(*ids, target)
     forest = ImportanceForest(**project.config.section("tuning_catalog")["importance_forest"])
     tables = {
-        **key_driver_tables(labelled, target, ids, classes, forest),
+        **key_driver_tables(labelled, census, ids, classes, forest),
         **health_tables(census),
         **feature_tables(census, [target]),
         **interaction_tables(features),
     }
     report = project.write_report("survival", tables, {"target": target, "classes": classes, "forest": asdict(forest)})
-    numbered = labelled.withColumn(target, col(target).try_cast("double"))
-    correlations = association.target_correlation(numbered, numeric_columns(features), target)
+    correlations = census.associations(numeric_columns(features)).withColumnRenamed("association", "correlation")
     importances = report["model_importances"].select(F.col("feature").alias("column_name"), "importance")
     kind = F.when(F.col("column_name").isin(numeric_columns(features)), "numeric").otherwise("text")
     return (

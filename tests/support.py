@@ -8,7 +8,9 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.plans.statements import statement
 
@@ -46,6 +48,18 @@ def mapping(df: DataFrame, key: str, value: str) -> Mapping:
     return dict(df.select(key, value).collect())
 
 
+def watch_reads(df: DataFrame, key: str) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them are read from now on. The column ``key`` has no nulls."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def counted(keys: pa.Array) -> pa.Array:
+        rows_read.add(len(keys))
+        return keys.is_valid()
+
+    return df.where(counted.asNondeterministic()(key)), rows_read
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both tables have the same columns and, in any order, the same rows; doubles may differ by rounding."""
     tables = [table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected)]

@@ -16,7 +16,7 @@ from tallyloom.operators.reshape import long_numbers
 from tallyloom.project import load
 from tallyloom.session import concurrently
 from tallyloom.sources.reports import Report
-from tests.support import assert_same_rows, frame, mapping
+from tests.support import assert_same_rows, frame, mapping, watch_reads
 
 IDS, MEASURES = ["airing_id", "air_date"], ["duration", "tvr", "reach", "user_rating"]
 
@@ -28,14 +28,8 @@ def assert_tables(report: Report, spark, expected: dict) -> None:
 
 
 def test_a_full_report_reads_its_rows_eight_times_at_most(spark, data, tmp_path):
-    airings, rows_read = load(spark, data, "raw/ratings"), spark.sparkContext.accumulator(0)
-
-    @F.arrow_udf("boolean")
-    def counted(ids: pa.Array) -> pa.Array:
-        rows_read.add(len(ids))
-        return ids.is_valid()
-
-    watched = airings.where(counted.asNondeterministic()("airing_id"))
+    airings = load(spark, data, "raw/ratings")
+    watched, rows_read = watch_reads(airings, "airing_id")
     report, features = Report.write(spark, str(tmp_path), exploration_tables(watched, "tvr", IDS)), airings.drop(*IDS)
     assert len(report.names) == 12 and 0 < rows_read.value <= 8 * airings.count()
     expected = {
