@@ -29,9 +29,9 @@ from tallyloom.sources.scratch import checkpoint
 def health_tables(census: Census) -> Tables:
     """Headline figures, and per column its variable summary, missing values, duplication and outliers."""
     df, markers = census.df, census.markers
-    originals = health.find_duplicate_columns(df, markers)
+    originals = health.find_duplicate_columns(df, markers, census.checksums())
     return {
-        "health": lambda: health.health_summary(df, markers, originals),
+        "health": lambda: health.health_summary(df, markers, originals, census.gaps()),
         "outliers": census.outliers,
         "variables": census.variables,
         "missing_values": census.missing_values,
@@ -118,7 +118,7 @@ def segment_tables(df: DataFrame, by: Sequence[str], target: str, markers: Seque
     census = Census(blank_missing(df, markers, exclude=by), by, target=target)
     n_outliers = (F.col("below_sigma") + F.col("above_sigma")).alias("n_outliers")
     return {
-        "health": lambda: health.row_health(df, markers, by),
+        "health": lambda: health.row_health(df, markers, by, census.gaps()),
         "missing_values": census.missing_values,
         "outliers": lambda: census.outliers().select(*by, "column_name", n_outliers).where(F.col("n_outliers") > 0),
         **feature_tables(census, points=25),

@@ -60,10 +60,20 @@ class Census:
 
     def missing_values(self) -> DataFrame:
         """Per column: how many values are missing and, without groups, their share and the column's ``place``."""
-        n_missing = F.col("n_rows") - F.col("n_values") + F.col("n_marked")
+        n_missing = _missing_or_marked()
         figures = {"n_missing": n_missing} | ({} if self.by else {"missing_share": F.try_divide(n_missing, "n_rows")})
         return self._ranked(self._summary.select(*cols(self._keys), *named(figures)), F.desc("n_missing"))
 
+    def gaps(self) -> DataFrame:
+        """Per group: its ``n_rows``, and the ``n_missing`` cells of all its columns."""
+        figures = {"n_rows": F.max("n_rows"), "n_missing": F.sum(_missing_or_marked())}
+        return self._summary.groupBy(*cols(self.by)).agg(*named(figures))
+
+    def checksums(self) -> list[int | None]:
+        """A number for each column. It is the same for columns of one type that hold the same values as often."""
+        found = dict(self._summary.groupBy("column_name").agg(F.sum("checksum")).collect())
+        return [found.get(name) for name in self._described.columns]
+
     def numeric_profile(self, columns: Sequence[str]) -> DataFrame:
         """Per numeric column: counts, moments and exact percentiles."""
         n_missing = F.col("n_rows") - F.col("n_values")
@@ -158,6 +168,7 @@ class Census:
             "n_values": _rows(is_known),
             "n_unique": F.count_if(is_known),
             "n_marked": _rows(is_marked),
+            "checksum": F.sum(F.when(is_known & ~is_marked, n * (F.hash(value, text) % 65521))),
             "n_zero": _rows(value == 0),
             "negative_infinite": _rows(F.col("number") == -math.inf),
             "positive_infinite": _rows(F.col("number") == math.inf),
@@ -214,6 +225,10 @@ def _target_number(df: DataFrame, target: str | None) -> Column:
     return F.when(col(target).isNotNull() if target else F.lit(False), 0.0)
 
 
+def _missing_or_marked() -> Column:
+    return F.col("n_rows") - F.col("n_values") + F.col("n_marked")
+
+
 def _only(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.where(F.col("column_name").isin(list(columns)))
 

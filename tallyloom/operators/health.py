@@ -38,13 +38,16 @@ def duplicate_rows(df: DataFrame, row_id: str) -> DataFrame:
     return copies.where(F.col("n_copies") > 1).select(*extent)
 
 
-def find_duplicate_columns(df: DataFrame, markers: Sequence[str] = ()) -> dict[str, str]:
+def find_duplicate_columns(
+    df: DataFrame, markers: Sequence[str] = (), checksums: Sequence[int | None] | None = None
+) -> dict[str, str]:
     """Map each column that repeats an earlier one of its type, in every row, to the leftmost such column.
 
     One checksum per column finds the candidates; a second pass reads only those and compares them exactly.
+    Pass ``checksums``, which ignore the order of the rows, if they are already known.
     """
     values, types = blank_missing(df, markers), dict(df.dtypes)
-    checksums = values.agg(*[F.sum(F.hash(col(name)) % 65521) for name in df.columns]).first()
+    checksums = checksums or values.agg(*[F.sum(F.hash(col(name)) % 65521) for name in df.columns]).first()
     signature = {name: (types[name], checksum) for name, checksum in zip(df.columns, checksums)}
     candidates = [(a, b) for a, b in combinations(df.columns, 2) if signature[a] == signature[b]]
     if not candidates:
@@ -86,16 +89,19 @@ def outlier_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def health_summary(
-    df: DataFrame, markers: Sequence[str] = MISSING_MARKERS, originals: Mapping[str, str] | None = None
+    df: DataFrame,
+    markers: Sequence[str] = MISSING_MARKERS,
+    originals: Mapping[str, str] | None = None,
+    gaps: DataFrame | None = None,
 ) -> DataFrame:
     """One row of headline figures: size, numeric columns, missing cells, repeated rows and repeated columns.
 
     Dates count as numeric; since they often come as text, a column is taken for one by 'date' in its name.
-    Pass ``originals``, the result of ``find_duplicate_columns``, if it is already known.
+    Pass ``originals``, the result of ``find_duplicate_columns``, and the ``gaps`` of ``row_health`` if they are known.
     """
     originals = find_duplicate_columns(df, markers) if originals is None else originals
     numeric = set(numeric_columns(df)) | {name for name in df.columns if "date" in name.lower()}
-    shares = row_health(df, markers)
+    shares = row_health(df, markers, gaps=gaps)
     return shares.select(
         "n_rows",
         F.lit(len(df.columns)).alias("n_columns"),
@@ -105,20 +111,25 @@ def health_summary(
     )
 
 
-def row_health(df: DataFrame, markers: Sequence[str] = MISSING_MARKERS, by: Sequence[str] = ()) -> DataFrame:
+def row_health(
+    df: DataFrame, markers: Sequence[str] = MISSING_MARKERS, by: Sequence[str] = (), gaps: DataFrame | None = None
+) -> DataFrame:
     """Per group: ``n_rows`` and, over the other columns, the shares of missing cells and of repeated rows.
 
-    Only hashes are shuffled for all rows. Those whose hash repeats are then compared in full.
+    Only hashes are shuffled for all rows. Those whose hash repeats are then compared in full. It saves a pass to
+    give ``gaps``, a table of each group's ``n_rows`` and ``n_missing`` cells.
     """
     content = [name for name in df.columns if name not in by]
     rows = blank_missing(df, markers, exclude=by).withColumn("_hash", F.xxhash64(*cols(df.columns)))
     repeated = checkpoint(rows.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
     copies = lookup(rows, repeated, ["_hash"], "left_semi").groupBy(*cols(df.columns))
     copies = copies.agg((F.count("*") - 1).alias("_repeats")).select(*cols(by), "_repeats")
-    gaps = rows.select(*cols(by), total(value.isNull().cast("int") for value in cols(content)).alias("_gaps"))
-    n_rows = F.count("_gaps")
+    if gaps is None:
+        n_missing = total(value.isNull().cast("int") for value in cols(content))
+        gaps = rows.select(*cols(by), F.lit(1).alias("n_rows"), n_missing.alias("n_missing"))
+    n_rows = sum_or_zero(F.col("n_rows"))
     return union_all([gaps, copies]).groupBy(*cols(by)).agg(
         n_rows.alias("n_rows"),
-        F.try_divide(F.sum("_gaps"), n_rows * len(content)).alias("missing_share"),
+        F.try_divide(F.sum("n_missing"), n_rows * len(content)).alias("missing_share"),
         F.try_divide(sum_or_zero(F.col("_repeats")), n_rows).alias("duplicate_row_share"),
     )

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.exploration import exploration_tables, key_driver_scores, segment_tables
+from tallyloom.exploration import exploration_tables, health_tables, key_driver_scores, segment_tables
 from tallyloom.functions.columns import categorical_columns
 from tallyloom.functions.missing import blank_missing
 from tallyloom.operators import association, distributions, health, profiling
@@ -27,12 +27,13 @@ def assert_tables(report: Report, spark, expected: dict) -> None:
         assert_same_rows(report[name], rows)
 
 
-def test_a_full_report_reads_its_rows_eight_times_at_most(spark, data, tmp_path):
+def test_a_full_report_reads_its_rows_five_times_at_most(spark, data, tmp_path):
     airings = load(spark, data, "raw/ratings")
     watched, rows_read = watch_reads(airings, "airing_id")
     report, features = Report.write(spark, str(tmp_path), exploration_tables(watched, "tvr", IDS)), airings.drop(*IDS)
-    assert len(report.names) == 12 and 0 < rows_read.value <= 8 * airings.count()
+    assert len(report.names) == 12 and 0 < rows_read.value <= 5 * airings.count()
     expected = {
+        "health": lambda: health.health_summary(airings),
         "variables": lambda: profiling.variable_summary(airings),
         "missing_values": lambda: health.missing_values(airings),
         "outliers": lambda: health.outlier_counts(airings),
@@ -71,6 +72,16 @@ def test_every_segment_table(spark, data, tmp_path):
 def test_a_census_without_rows_keeps_its_columns(table):
     census = Census(table([], "x double, t string"))
     assert mapping(census.missing_values(), "column_name", "n_missing") == {"x": 0, "t": 0}
+    assert health_tables(census)["health"]().collect() == [(0, 2, 1, None, None, 0)]
+
+
+def test_the_census_finds_copied_columns_however_their_gaps_are_written(table):
+    rows = [("a", "a", "b", 0.0, -0.0), ("b", "b", "a", np.nan, None), ("NA", None, None, 2.0, 2.0)] * 2
+    rows = table(rows, "t string, t_copy string, t_shuffled string, x double, x_copy double")
+    tables = health_tables(Census(rows, markers=["NA"]))
+    found = mapping(tables["duplicate_columns"]().dropna(), "column_name", "duplicate_of")
+    assert found == {"t_copy": "t", "x_copy": "x"}
+    assert tables["health"]().collect() == [(6, 5, 2, 1 / 3, 0.5, 2)]
 
 
 def test_a_wide_correlation_table_is_pairwise_complete(spark):
