@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.llm import exact_dedup
 from tallyloom.llm.exact_dedup import FILTER_WORDS, drop_copies, find_copies, split_by_repeats
 from tallyloom.llm.queries import exact_copies, statement
 from tests.llm.corpus import ODD_DOCUMENTS, bag, lower_ascii
@@ -33,6 +34,31 @@ def test_filter_catches_every_repeat_and_few_unique_rows(skewed):
     assert unique.count() + len(suspected) == 30_000
 
 
+def shuffled_records(plan) -> int:
+    """The records that all exchanges of an executed physical plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_records(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_records(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_records(children.apply(no)) for no in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_building_the_filter_shuffles_far_fewer_records_than_there_are_rows(spark, monkeypatch):
+    records = []
+
+    def measured(repeats):
+        repeats.collect()
+        records.append(shuffled_records(repeats._jdf.queryExecution().executedPlan()))
+        return repeats
+
+    monkeypatch.setattr(exact_dedup, "materialize", measured)
+    split_by_repeats(spark.range(250_000, numPartitions=32), keys=["id"])
+    # In each of two exchanges, the 32 tasks send one record to each of four ranges.
+    assert records == [2 * 32 * 4]
+
+
 @pytest.mark.parametrize("filter_words", [1, FILTER_WORDS])
 def test_groups_are_exact_whatever_the_filter_size(skewed, filter_words):
     found = find_copies(skewed, filter_words)
