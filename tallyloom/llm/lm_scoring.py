@@ -7,7 +7,7 @@ scores the mean, over all its tokens, of the loss under the target model minus t
 Neither model is capped, broadcast or collected. Documents are dealt into blocks, and n-grams, as 64-bit hashes,
 into shards. A block sends each shard its distinct n-grams with their counts, the shard adds up what all blocks
 sent and answers each with the totals, and the block is scored from the answers. So even an n-gram that fills a
-third of the corpus travels once per block.
+third of the corpus travels once per block. The repeats of a row are spread over all blocks if they would crowd one.
 """
 
 import math
@@ -19,8 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import named
 from tallyloom.llm.batches import byte_chunks, combine_hashes, hash_words, run_bounds
 from tallyloom.llm.texts import text_or_empty
+from tallyloom.operators.joins import lookup
+from tallyloom.sources.scratch import materialize
 
 # Scoring a block takes about fifteen times its text in memory.
 BLOCK_BYTES = 10 * 1024**2
@@ -63,13 +66,21 @@ def score_by_cross_entropy(
         raise ValueError(f"Each n-gram length needs a weight of at least 0 and below 1, not {weights}")
     marked = F.coalesce(is_target, F.lit(False)).alias("is_target")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), marked)
+    texts = texts.withColumn("key", F.hash("doc_id", "text"))
 
     sized = texts.withColumn("tokens", F.arrow_udf(_count_tokens, "long")("text"))
-    amounts = F.octet_length("text") + _BYTES_PER_ROW, F.when(F.col("is_target"), F.col("tokens")), "tokens"
-    n_bytes, *n_tokens = (total or 0 for total in sized.agg(*map(F.sum, amounts)).first())
+    amounts = {
+        "n_bytes": F.sum(F.octet_length("text") + _BYTES_PER_ROW),
+        "target_tokens": F.sum(F.when(F.col("is_target"), F.col("tokens"))),
+        "tokens": F.sum("tokens"),
+    }
+    sizes = materialize(sized.groupBy("key").agg(F.count("*").alias("n_rows"), *named(amounts)))
+    n_bytes, *n_tokens = (total or 0 for total in sizes.agg(*map(F.sum, amounts)).first())
     n_blocks = max(1, math.ceil(n_bytes / block_bytes))
 
-    blocks = texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
+    crowded = sizes.where((F.col("n_rows") > 1) & (F.col("n_bytes") > block_bytes // 4)).select("key")
+    dealt = _with_spread_keys(texts, crowded).withColumn("block", F.pmod("key", F.lit(n_blocks)))
+    blocks = dealt.drop("key").groupBy("block")
     requests = blocks.applyInArrow(lambda block: _count_grams(block, len(weights), n_blocks), _REQUESTS)
     answers = requests.groupBy("shard", "width").applyInArrow(_add_up, _ANSWERS)
     answered = blocks.cogroup(answers.groupBy("block"))
@@ -123,6 +134,14 @@ class _Tokens:
             yield width, grams
 
 
+def _with_spread_keys(texts: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each row of a crowded ``key`` one of its own. Those rows are stored, so a rerun task finds the same keys."""
+    if crowded.isEmpty():
+        return texts
+    repeats, others = (lookup(texts, crowded, ["key"], how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(materialize(repeats.withColumn("key", F.hash(F.monotonically_increasing_id()))))
+
+
 def _count_tokens(texts: pa.Array) -> pa.Array:
     return pa.array([len(tokenize(text)) for chunk in byte_chunks(texts) for text in chunk], pa.int64())
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.llm import lm_scoring
 from tallyloom.llm.lm_scoring import score_by_cross_entropy
 from tallyloom.llm.queries import cross_entropy_scores
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, lower_ascii
@@ -92,6 +93,21 @@ def test_gibberish_and_padded_documents_score_worse_than_good_ones(table):
     assert padded and min(score for doc_id, score in scores.items() if doc_id < 0) > np.quantile(good, 0.99)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_blocks(spark, table, monkeypatch):
+    rows = [(no, f"text {no % 17} of {no % 5}.", "en" if no % 2 else "fr", None) for no in range(400)]
+    rows += [rows[1]] * 200
+    rows_in_small_blocks, count_grams = spark.sparkContext.accumulator(0), lm_scoring._count_grams
+
+    def watched(block, *settings):
+        rows_in_small_blocks.add(len(block) if len(block) < 120 else 0)
+        return count_grams(block, *settings)
+
+    monkeypatch.setattr(lm_scoring, "_count_grams", watched)
+    found = score_by_cross_entropy(table(rows, DOCUMENTS), F.col("lang") == "en", block_bytes=3000)
+    assert_scores(found, brute_force(rows, (0.9, 0.3)))
+    assert rows_in_small_blocks.value == len(rows)
+
+
 def test_odd_rows(odd_docs):
     found = score_by_cross_entropy(odd_docs, F.col("lang") == "en", block_bytes=50_000)
     assert_scores(found, brute_force(ODD_DOCUMENTS, (0.9, 0.3)))
