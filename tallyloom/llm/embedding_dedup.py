@@ -1,9 +1,9 @@
 """Near-duplicate embeddings, found through spherical-cap filters.
 
 Identical vectors first become one weighted node; a Bloom filter spares all others that shuffle. Each node is
-list-decoded, as seen from the centre of its label, to all filters that it passes, and only ids are shuffled to learn
-which filters hold more than one node. Near copies meet in dozens of filters, so those with the same first and last
-node, which mostly hold the same nodes, are merged into one bucket. Vectors travel to just those buckets, where the
+list-decoded, as seen from the centre of its label or cluster, to all filters that it passes, and only ids are shuffled
+to learn which filters hold more than one node. Near copies meet in dozens of filters, so those with the same first and
+last node, which mostly hold the same nodes, are merged into one bucket. Vectors travel to just those buckets, where the
 cosines are computed in double precision. A pair counts in the first that it shares.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import combine_hashes
 from tallyloom.llm.bucket_join import SLICE_ROWS, Forest, Tiles, bucket_sizes, compare_within_buckets
+from tallyloom.llm.cells import Cells
 from tallyloom.llm.centring import CentredFilters, space_centres
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.exact_dedup import split_by_repeats
@@ -26,7 +27,11 @@ from tallyloom.llm.product_codes import unit_rows
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import materialize
 
+SAMPLE_ROWS = 4096
+
 _VECTOR = ("label", "embedding")
+# A smaller space can't crowd its filters enough to be worth dividing.
+_MIN_DIVIDED_VECTORS = 1000
 _DECODED_AT_ONCE = 4096
 # Rows are verified 64 at a time, so that one bit of a long can stand for each.
 _ROW_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
@@ -38,6 +43,7 @@ def find_near_vectors(
     miss_rate: float = 1e-6,
     seed: int = 0,
     slice_rows: int = SLICE_ROWS,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """One row per row of ``embeddings``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -45,6 +51,9 @@ def find_near_vectors(
     pair below it is ever linked, and one right at it is missed with a probability of about ``miss_rate``, at any
     table size. ``component_id`` is the smallest id reachable through links, and that row is ``kept``.
 
+    At most ``sample_rows`` vectors are searched for dense clusters, which then get filters of their own. That saves
+    comparisons; every row is indexed, and the chance of a miss is the same, whatever the sample shows.
+
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or holds a null, NaN
     or infinity. Vectors of different lengths don't link. Repeated rows link with each other, and different
     vectors under one id pool their links. ``embeddings`` is read several times, so pass a stored table.
@@ -55,7 +64,7 @@ def find_near_vectors(
     rows = materialize(rows.select("vec_id", "node", "weight"))
 
     design = partial(CentredFilters.design, min_cosine=min_cosine, miss_rate=miss_rate, seed=seed)
-    buckets = shared_buckets(_passed_filters(classes.select("node", "embedding", _space()), design))
+    buckets = shared_buckets(_passed_filters(classes.select("node", "embedding", _space()), design, sample_rows))
     members = _bucket_members(classes, materialize(buckets), slice_rows)
     verify = partial(_verified_links, min_cosine=min_cosine)
     links = materialize(compare_within_buckets(members, verify, "node long, neighbour long, n_near long", slice_rows))
@@ -96,8 +105,8 @@ def _merge_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return classes.unionByName(copies), alone.unionByName(lookup(named, copies, _VECTOR))
 
 
-def _passed_filters(nodes: DataFrame, design: Callable[[int, int], CentredFilters]) -> DataFrame:
-    """``node`` and ``filter`` for every filter that a node passes. Each space numbers the filters in its own way.
+def _passed_filters(nodes: DataFrame, design: Callable[[int, int], CentredFilters], sample_rows: int) -> DataFrame:
+    """``node`` and ``filter`` for every filter that a node passes. Each cell numbers the filters in its own way.
 
     Lengths up to the same power of two share a design, so a stray long vector costs the others nothing.
     """
@@ -105,9 +114,23 @@ def _passed_filters(nodes: DataFrame, design: Callable[[int, int], CentredFilter
     sizes = centres.groupBy("design").agg(F.max(F.size("centre")), F.max("n_vectors"), F.sum("n_vectors")).collect()
     designs = {key: design(dimension, most) for key, dimension, most, _ in sizes}
     n_shards = shards_for(sum(n_nodes * designs[key].filters.n_codes for key, *_, n_nodes in sizes))
-    decode = partial(_decode, designs=designs, n_shards=n_shards)
-    passes = lookup(nodes, centres, ["space"], "inner").mapInArrow(decode, "node long, shard int, slot int")
-    return materialize(passes).select("node", filter_number())
+    centred = lookup(nodes, centres, ["space"], "inner")
+    n_divisible = sum(n_nodes for *_, most, n_nodes in sizes if most >= _MIN_DIVIDED_VECTORS)
+    link_distance = max((filters.link_distance for filters in designs.values()), default=0.0)
+    cells = Cells.around_clusters(_samples(centred, n_divisible, sample_rows), link_distance)
+    decode = partial(_decode, designs=designs, cells=cells, n_shards=n_shards)
+    return materialize(centred.mapInArrow(decode, "node long, shard int, slot int")).select("node", filter_number())
+
+
+def _samples(nodes: DataFrame, n_nodes: int, sample_rows: int) -> dict[int, np.ndarray]:
+    """An even sample of the unit vectors of the large spaces, by space. Those hold ``n_nodes`` or fewer."""
+    if not (n_nodes and sample_rows):
+        return {}
+    # Aiming a little lower leaves the choice to the hash, and not to the limit.
+    is_drawn = F.pmod(F.xxhash64("embedding"), F.lit(2**52)) < 0.9 * 2**52 * sample_rows / n_nodes
+    drawn = nodes.where(is_drawn & (F.col("n_vectors") >= _MIN_DIVIDED_VECTORS)).select("space", "embedding")
+    spaces, vectors = (column.combine_chunks() for column in drawn.limit(sample_rows).toArrow().columns)
+    return {space: unit_rows(_padded(vectors.filter(spaces.to_numpy() == space))) for space in set(spaces.tolist())}
 
 
 def _bucket_members(classes: DataFrame, buckets: DataFrame, slice_rows: int) -> DataFrame:
@@ -128,17 +151,19 @@ def _padded(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _decode(
-    batches: Iterator[pa.RecordBatch], designs: Mapping[int, CentredFilters], n_shards: int
+    batches: Iterator[pa.RecordBatch], designs: Mapping[int, CentredFilters], cells: Cells, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
     for batch, (key, filters) in ((batch, design) for batch in batches for design in designs.items()):
         alike = batch.filter(batch["design"].to_numpy() == key)
         for start in range(0, len(alike), _DECODED_AT_ONCE):
             some = alike.slice(start, _DECODED_AT_ONCE)
-            passes = np.hstack(list(filters.decode(unit_rows(_padded(some["embedding"])), _padded(some["centre"]))))
+            spaces, vectors = some["space"].to_numpy(), unit_rows(_padded(some["embedding"]))
+            members, cell_numbers, centres = cells.place(spaces, vectors, _padded(some["centre"]))
+            passes = np.hstack(list(filters.decode(vectors[members], centres)))
             # With a node's passes next to each other, its id is stored only once.
             rows, passed = passes[:, np.argsort(passes[0], kind="stable")]
-            hashes = combine_hashes(some["space"].to_numpy().view(np.uint64)[rows], passed.astype(np.uint64))
-            yield pa.record_batch({"node": some["node"].take(rows), **addresses(hashes, n_shards)})
+            hashes = combine_hashes((spaces[members] ^ cell_numbers).view(np.uint64)[rows], passed.astype(np.uint64))
+            yield pa.record_batch({"node": some["node"].take(members[rows]), **addresses(hashes, n_shards)})
 
 
 def _cosines(embeddings: pa.ListArray) -> Callable[[slice, slice], np.ndarray]:

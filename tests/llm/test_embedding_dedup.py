@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import embedding_dedup
 from tallyloom.llm.bucket_join import compare_within_buckets
+from tallyloom.llm.cells import Cells
 from tallyloom.llm.centring import CentredFilters
 from tallyloom.llm.embedding_dedup import find_near_vectors
 from tallyloom.llm.filter_buckets import addresses, filter_number, shared_buckets
@@ -69,9 +70,30 @@ def test_pairs_at_the_threshold_share_a_filter_however_near_the_centre(mean_cosi
     assert len({row for row, _ in ours & theirs}) == 400
 
 
-def test_vectors_that_share_a_direction_take_few_comparisons(table, monkeypatch):
+@pytest.mark.parametrize("dimension", [2, 5, 64])
+def test_pairs_at_the_threshold_share_a_cell_wherever_the_centres_lie(dimension):
+    chance = np.random.default_rng(7)
+    centres = chance.uniform(0, 1, (12, 1)) * unit_rows(chance.normal(size=(12, dimension)))
+    cells = Cells({-9: np.vstack([centres, centres[0]])}, link_distance=0.2)
+    first, spaces = unit_rows(chance.normal(size=(5000, dimension))), chance.choice([-9, -9, -9, 4], 5000)
+    # In a batch, shorter vectors are padded to the longest.
+    pair = [np.pad(vectors, ((0, 0), (0, 3))) for vectors in (first, at_cosine(first, 0.98, chance))]
+    ours, theirs = ({(row, cell) for row, cell, _ in zip(*cells.place(spaces, own, 0 * own))} for own in pair)
+    assert len({row for row, _ in ours & theirs}) == 5000 and ours != theirs
+
+
+def test_only_spaces_with_clusters_are_divided():
+    chance = np.random.default_rng(8)
+    axes = unit_rows(chance.normal(size=(2000, 64)))
+    samples = {n_axes: at_cosine(axes[np.arange(2000) % n_axes], 0.75**0.5, chance) for n_axes in (1, 6, 2000)}
+    cells = Cells.around_clusters(samples | {-1: axes[:1], -2: axes[[0] * 20]}, link_distance=0.2)
+    assert {space: len(centres) for space, centres in cells.centres.items()} == {6: 6}
+
+
+@pytest.mark.parametrize("sizes", [[19_700], [7000, 5000, 4000, 2000, 1000, 500, 200]])
+def test_vectors_that_share_directions_take_few_comparisons(table, monkeypatch, sizes):
     chance, comparisons = np.random.default_rng(5), []
-    cone = at_cosine(np.tile(unit_rows(chance.normal(size=64)), (19_700, 1)), 0.75**0.5, chance)
+    cone = at_cosine(np.repeat(unit_rows(chance.normal(size=(len(sizes), 64))), sizes, axis=0), 0.75**0.5, chance)
     vectors = np.vstack([cone, at_cosine(cone[:300], chance.uniform(0.975, 0.99, (300, 1)), chance)])
 
     def counted(members, *arguments):
