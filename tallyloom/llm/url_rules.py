@@ -3,6 +3,9 @@
 FP-growth proposes the combinations of tokens that are frequent under one verdict. Each is then counted over all
 examples and pruned by support and confidence. Rules meet baskets through an inverted index: a rule is posted
 under its rarest token, so a basket is checked only against the rules that one of its own tokens leads to.
+
+Tokens that always occur together, like those of a site's template, are twins. One of them is mined for all, so the
+work follows the number of ways in which examples differ, and not their length.
 """
 
 import math
@@ -12,7 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import lookup
+from tallyloom.functions.columns import named
+from tallyloom.operators.joins import lookup, measure_bytes, with_totals
 from tallyloom.operators.ordering import with_position
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.scratch import materialize
@@ -48,7 +52,9 @@ def mine_rules(examples: DataFrame, pruning: Pruning) -> DataFrame:
     """
     examples = materialize(examples)
     least = max(pruning.min_examples, math.ceil(pruning.min_support * examples.count()))
-    frequent = materialize(_frequent_tokens(examples, least))
+    entries = examples.select("example", "verdict", F.explode("basket").alias("token"))
+    tokens = materialize(_frequent_tokens(entries, least))
+    frequent = materialize(_baskets(entries, tokens.where(F.col("token") == F.col("first_twin"))))
     candidates = materialize(_frequent_combinations(frequent, least, pruning.max_tokens))
 
     alike = frequent.groupBy(F.col("items.token").alias("basket"), "verdict").count()
@@ -62,7 +68,8 @@ def mine_rules(examples: DataFrame, pruning: Pruning) -> DataFrame:
     )
     strong = materialize(counted.where((F.col("support") >= least) & (F.col("confidence") >= pruning.min_confidence)))
     order = [F.desc("confidence"), F.desc("support"), F.size("tokens"), F.sort_array("tokens")]
-    return with_position(materialize(_without_redundant(strong)), order, "rank")[0]
+    rules = _with_twins(_without_redundant(strong), tokens, pruning.max_tokens)
+    return with_position(materialize(rules), order, "rank")[0]
 
 
 def matching_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -80,12 +87,17 @@ def best_rules(examples: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(matches.groupBy("example").agg(F.min("rank").alias("rank")), rules, ["rank"])
 
 
-def _frequent_tokens(examples: DataFrame, least: int) -> DataFrame:
-    """Each example's ``verdict`` and ``items``: its tokens that ``least`` examples of a verdict hold, rarest first."""
-    entries = examples.select("example", "verdict", F.explode("basket").alias("token"))
+def _frequent_tokens(entries: DataFrame, least: int) -> DataFrame:
+    """Each ``token`` that ``least`` examples of a verdict hold. Twins have the same 128-bit digest of their holders."""
     commoner = F.greatest(*[F.count_if(F.col("verdict") == verdict) for verdict in VERDICTS])
-    counts = entries.groupBy("token").agg(F.count("*").alias("n"), commoner.alias("n_commoner"))
-    counts = materialize(counts.where(F.col("n_commoner") >= least))
+    digest = {f"digest_{half}": F.bit_xor(F.xxhash64(F.lit(half), "example")) for half in (0, 1)}
+    counts = entries.groupBy("token").agg(F.count("*").alias("n"), commoner.alias("n_commoner"), *named(digest))
+    frequent = counts.where(F.col("n_commoner") >= least)
+    return with_totals(frequent, ["n", *digest], {"first_twin": F.min("token")}).drop(*digest)
+
+
+def _baskets(entries: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each example's ``verdict`` and ``items``: those of its tokens that have ``counts``, rarest first."""
     item = F.struct("n", "token", (F.col("n_commoner") < F.col("n")).alias("is_mixed"))
     baskets = lookup(entries, counts, ["token"], "inner").groupBy("example", "verdict")
     return baskets.agg(F.sort_array(F.collect_list(item)).alias("items")).drop("example")
@@ -127,3 +139,13 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     as_good = (F.col("verdict") == F.col("longer.verdict")) & (F.col("confidence") >= F.col("longer.confidence"))
     redundant = matching_rules(longer, rules).where(as_good & (F.size("tokens") < F.size("basket")))
     return rules.join(redundant.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
+
+
+def _with_twins(rules: DataFrame, tokens: DataFrame, max_tokens: int) -> DataFrame:
+    """Each rule once for every choice among its tokens' twins. Two twins in one rule would be redundant."""
+    twins, chosen = tokens.select("first_twin", "token"), [f"token_{place}" for place in range(max_tokens)]
+    twin_bytes = measure_bytes(twins)
+    for place, name in enumerate(chosen):
+        keyed = rules.withColumn("first_twin", F.get("tokens", place))
+        rules = lookup(keyed, twins.toDF("first_twin", name), ["first_twin"], table_bytes=twin_bytes)
+    return rules.withColumn("tokens", F.array_compact(F.array(*chosen))).drop("first_twin", *chosen)

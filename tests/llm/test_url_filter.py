@@ -111,6 +111,24 @@ def test_forty_shared_tokens_neither_explode_nor_hide_a_rule(table):
     assert (("query:a", "query:c", "query:z"), "block") in {rule[:2] for rule in found}
 
 
+def test_a_very_long_template_costs_one_token_and_twins_share_their_rules(table):
+    def labelled(n_words: int) -> list[tuple[str, str]]:
+        template = "&".join(f"w{no}" for no in range(n_words))
+        twinned = [(url.replace("free", "free-of-charge"), verdict) for url, verdict in shop_urls(0, 60)]
+        return [(f"{url.replace('bets', 'big.bets')}&{template}", verdict) for url, verdict in twinned]
+
+    found = as_tuples(learn_url_rules(table(labelled(5000), LABELLED)))
+    assert found == all_rules(labelled(2), Pruning())
+    assert (("host:big", "path:of"), "block") in {rule[:2] for rule in found}
+
+
+def test_a_dozen_independent_tokens_hide_no_rule(table):
+    chance = random.Random(0)
+    marks = [chance.sample("abcdefghijklmnopqrst", 13) for _ in range(60)]
+    labelled = [(f"http://a.test/{'/'.join(own)}", "block" if set("ajt") <= set(own) else "allow") for own in marks]
+    assert as_tuples(learn_url_rules(table(labelled, LABELLED))) == all_rules(labelled, Pruning())
+
+
 def test_odd_urls_and_entries(table, shop_rules):
     entries = [
         *URL_LIST,
