@@ -144,6 +144,8 @@ class MixSettings:
     models: Mapping[str, ModelSettings]
     refresh: RefreshSettings
     market_models: MarketModelSettings
+    backtest: Mapping[str, int | None]
+    """The arguments of ``tallyloom.operators.splitters.rolling_origin``."""
 
     @classmethod
     def parse(cls, document: Mapping[str, Any]) -> "MixSettings":
@@ -154,4 +156,4 @@ class MixSettings:
         }
         roles, features = Roles(**document["roles"]), FeatureSettings(**document["features"])
         refresh, by_market = RefreshSettings(**document["refresh"]), MarketModelSettings(**document["market_models"])
-        return cls(document["run_name"], roles, features, models, refresh, by_market)
+        return cls(document["run_name"], roles, features, models, refresh, by_market, document["backtest"])
