@@ -2,11 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyloom.models.search import Study
 from tallyloom.models.table_forest import TableForest
 from tallyloom.models.trees import random_forest, training_set
+from tallyloom.plans.housing import models as housing
+from tallyloom.project import Config, Project
 from tests.support import frame
 
 
@@ -34,3 +37,23 @@ def test_a_search_fits_forests_that_could_outgrow_the_driver_as_tables(grid):
     study = Study("s", "random_forest", 1, "r2", "maximize", ranges, table_above_mib=64)
     trials, winner = study.run(grid.where("id < 800"), 10**9, grid.where("id >= 800"))
     assert trials.first().r2 > 0.95 and winner.subtrees.select("data").distinct().count() == 25
+
+
+@pytest.fixture(scope="module")
+def scored_project(spark, data, tmp_path_factory) -> Project:
+    """A project whose stored forest is a table, after it has scored the test blocks."""
+    forest = {"n_trials": 1, "ranges": {"max_features": [8, 8], "n_estimators": [5, 5]}, "table_above_mib": 0}
+    studies = {"forest": forest, "boosting": {"n_trials": 1, "ranges": {"max_depth": [1, 1]}}}
+    config = Config(data, str(tmp_path_factory.mktemp("forest")), overrides={"tuning_catalog": {"studies": studies}})
+    housing.score_housing_model(spark, config)
+    return Project(spark, config)
+
+
+def test_a_stored_table_forest_scores_as_in_its_trial(scored_project):
+    artifact, report = scored_project.artifact("tuning/house_value_forest"), scored_project.report("housing_scores")
+    assert isinstance(artifact.load(PipelineModel).stages[-1], TableForest)
+    r2 = frame(report["metrics"], "model_name", "data_split").loc[("forest", "train"), "r2"]
+    assert r2 == pytest.approx(artifact.notes()["best_trial"]["r2"])
+    yhat = frame(scored_project.catalog.load("score/housing/output"), "model_name").loc["forest", "yhat"]
+    assert len(yhat) == scored_project.catalog.n_rows("test/housing/target") and np.isfinite(yhat).all()
+    np.testing.assert_allclose(frame(report["importances"]).groupby("model_name")["importance"].sum(), [1, 1])
