@@ -57,3 +57,12 @@ def test_a_stored_table_forest_scores_as_in_its_trial(scored_project):
     yhat = frame(scored_project.catalog.load("score/housing/output"), "model_name").loc["forest", "yhat"]
     assert len(yhat) == scored_project.catalog.n_rows("test/housing/target") and np.isfinite(yhat).all()
     np.testing.assert_allclose(frame(report["importances"]).groupby("model_name")["importance"].sum(), [1, 1])
+
+
+def test_a_table_forest_predicts_exactly_alike_where_the_donor_has_the_same_value(scored_project):
+    found = frame(housing.shuffle_blocks(scored_project), "model_name", "feature", "row_id").loc["forest"]
+    zones = frame(scored_project.catalog.load("test/housing/features"), "row_id")["ocean_proximity"]
+    own = found.loc["ocean_proximity"]
+    same = own[zones[own["donor_id"]].to_numpy() == zones[own.index].to_numpy()]
+    assert len(same) and same["yhat_shuffled"].equals(same["yhat"]) and len(found) == 9 * len(own)
+    assert found["importance"].groupby("feature").first().idxmax() == "median_income"
