@@ -5,10 +5,13 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from tallyloom.features.encoding import HashedOneHot
 from tallyloom.models.pipeline_search import PipelineSearch, balanced_weight
 from tallyloom.models.search import chance_of_one
+from tallyloom.models.trees import FeatureVector, training_set
 from tallyloom.plans.pricing.below_cost import CONTEST, FEATURES, rare_class_model_search
 from tallyloom.plans.pricing.modelling import stored_split
 from tallyloom.project import Config, Project
@@ -56,3 +59,32 @@ def test_winners_find_the_lines_below_cost_and_score_alike_from_storage(spark, t
     test = stored_split(project, "test", FEATURES).dropna(subset="unit_cost")
     again = frame(stored.transform(test).select("row_id", chance_of_one().alias("chance")), "row_id")["chance"]
     np.testing.assert_allclose(again, found.loc[("boosted", "balanced"), "probability"])
+
+
+def test_indicators_are_stored_sparsely_with_the_same_values_in_the_same_places(spark):
+    level = F.when(F.col("id") % 9 > 0, F.col("id") % 40).cast("string")
+    rows = spark.range(300).withColumns({"level": level, "y": F.col("id") % 2})
+    one_hot, values = HashedOneHot.fit(rows, ["level"]), FeatureVector(["id"]).values()
+    dense, _ = training_set(one_hot.transform(rows), values, "y", ["id"], partition_rows=100)
+    sparse, _ = training_set(rows, values, "y", ["id"], partition_rows=100, one_hot=one_hot)
+    for found, expected in zip(sparse.collect(), dense.collect(), strict=True):
+        assert found.id == expected.id and list(found.features.toArray()) == list(expected.features)
+        assert len(found.features.indices) == (found.id > 0) + (found.id % 9 > 0)
+
+
+def test_fits_that_fill_the_cluster_alone_run_one_at_a_time(spark, monkeypatch):
+    running, crowds, fit = [], [], LogisticRegression.fit
+
+    def counted(estimator, examples):
+        running.append(estimator)
+        crowds.append(len(running))
+        model = fit(estimator, examples)
+        running.remove(estimator)
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", counted)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    rows = spark.range(400).withColumns({"x": F.sin("id"), "y": F.hash("id") > 0})
+    search = PipelineSearch(GRIDS, preprocessing=["none"], selection=["none"], n_trials=1, folds=2, partition_rows=50)
+    search.run(rows, ["id"], ["x"], "y")
+    assert crowds == [1] * 6
