@@ -1,5 +1,7 @@
 """What cleaning means for the order ledger and the product list. Batch and streaming jobs share it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from tallyloom.functions.dates import day_month_year
 from tallyloom.functions.missing import blank_missing
 from tallyloom.functions.text import clean_text, whole_number
 from tallyloom.operators.cleaning import coalesce_columns, one_row_per_key, parse_columns, transform_columns
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, measure_bytes
+from tallyloom.operators.partitioning import spread
 
 ORDER_PARSERS = {
     "order_no": whole_number,
@@ -52,10 +55,25 @@ def with_customer_history(sales: DataFrame, days: DataFrame) -> DataFrame:
 
     The first is 1 throughout a customer's first day. The second counts from the customer's previous line, so
     only a day's first line can have a gap. Both are 0 without a customer.
+
+    The lines to mark are found from their keys alone and joined by ``row_id``. So whole rows are shuffled only
+    once, and end up partitioned as buckets of ``row_id`` need them.
     """
-    first_line, gap = F.col("first_line"), F.col("gap")
+    keys, row_id, gap = ["customername", "ledger_date"], F.col("row_id"), F.col("gap")
+    first_days = days.where(gap.isNull() & F.col("first_line").isNotNull()).select(*keys, F.lit(1).alias("_first"))
+    with_first = partial(lookup, table=first_days, keys=keys, table_bytes=measure_bytes(first_days))
+    numbered = sales.where(row_id.isNotNull())
+    returns = days.where(gap.isNotNull()).select(F.col("first_line").alias("row_id"), *keys, gap)
+    marks = with_first(numbered.select(row_id, *keys), how="inner").unionByName(returns, allowMissingColumns=True)
+    marks = spread(marks.toDF("_line", "_name", "_date", "_new", "_gap"), ["_line"]).distinct()
+    lines = numbered.unionByName(with_first(sales.where(row_id.isNull())), allowMissingColumns=True)
+
+    # Customer and day tell repeated ids apart. As equalities they would become keys, and cost another shuffle.
+    name, date = F.col("_name"), F.col("_date")
+    same_day = F.col("customername").between(name, name) & F.col("ledger_date").between(date, date)
+    marked = spread(lines, ["row_id"]).join(marks.hint("merge"), (row_id == F.col("_line")) & same_day, "left")
     history = {
-        "first_time_customer": (first_line.isNotNull() & gap.isNull()).cast("int"),
-        "days_since_last_purchase": F.zeroifnull(F.when(F.col("row_id") == first_line, gap)),
+        "first_time_customer": F.coalesce("_first", "_new", F.lit(0)),
+        "days_since_last_purchase": F.zeroifnull("_gap"),
     }
-    return lookup(sales, days, ["customername", "ledger_date"]).withColumns(history).drop("first_line", "gap")
+    return marked.withColumns(history).drop("_first", *marks.columns)

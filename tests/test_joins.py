@@ -74,3 +74,14 @@ def test_outlook_on_two_keys_with_other_names_and_types(table):
 
 def test_table_sizes(facts, dimension):
     assert sorted(table_sizes({"a": facts, "b": dimension.drop("value")}).collect()) == [("a", 100, 2), ("b", 22, 1)]
+
+
+def test_a_merge_joins_as_many_keys_in_place_as_a_broadcast_has_room_for(facts, dimension, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    monkeypatch.setattr(joins, "MAX_HOT_BYTES", joins.measure_bytes(dimension) // 2)
+    assert joins.lookup_sizes(dimension)["n_hot"] == 9
+    merged = joins.merge_many_to_one(facts, dimension, ["key"])
+    merged.explain()
+    assert "limit=9" in capsys.readouterr().out
+    assert_same_rows(merged, facts.join(dimension, "key").select("id", "key", "value"))
