@@ -2,6 +2,7 @@
 
 The estimators of ``pyspark.ml`` hold all coefficients on the driver. Here they stay a table, and conjugate gradients
 improve it with one pass over the rows per step: join the rows to their levels, add up, and sum back per level.
+While one number per level fits a broadcast, tasks index that vector in place of the joins.
 
 Two things keep the steps few. The intercept and the numeric features are solved for exactly at every step, and the
 preconditioner solves each category exactly as if it were the only one. So it does no harm that every category
@@ -9,10 +10,12 @@ repeats the intercept, or that one nearly determines a numeric feature, as a pro
 """
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from tallyloom.functions.missing import all_finite
 from tallyloom.models.collinearity import independent_columns
 from tallyloom.models.linear import INTERCEPT, LinearModel
 from tallyloom.models.moments import Moments, column_moments
-from tallyloom.operators.joins import lookup_columns
+from tallyloom.operators import joins
 from tallyloom.session import concurrently
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import materialize
@@ -105,7 +108,7 @@ class _Descent:
         self._u = cols(f"u{no}" for no in range(len(self._gram)))
         unexplained = np.append(-np.array(list(self._start.betas.values())), 1.0)
         self._loss, self._least_loss = unexplained @ moments.scatter @ unexplained, 1e-12 * moments.products[-1, -1]
-        self._last_gain = np.inf
+        self._last_gain, self._n_levels = np.inf, one_hot.n_levels
 
         placed, self._positions = one_hot.positions(rows)
         dense = F.array(F.lit(1.0), *[col(name) - self._start.means[name] for name in numeric]).alias("dense")
@@ -133,7 +136,8 @@ class _Descent:
         preconditioned = (residual + self._times_u(own_pulls[F.col("column_name")])) / diagonal
         state = self.state.drop("product").withColumn("direction", preconditioned + gain / self._last_gain * direction)
         # A checkpoint would keep the joins' size estimate, whose digits then multiply with every step.
-        self.state = materialize(state.join(self._product(state), "position"))
+        with self._product(state) as product:
+            self.state = materialize(state.join(product, "position"))
 
         bent = F.col("product") + self._penalty * direction
         curvature, *overlap = self._sums([factor * direction for factor in (bent, *self._u)]).sum(axis=0)
@@ -150,13 +154,39 @@ class _Descent:
         intercept = self._start.intercept - taken[0] + taken[1:] @ list(self._start.means.values())
         return [float(intercept), *(list(self._start.betas.values()) - taken[1:]).tolist()]
 
-    def _product(self, state: DataFrame) -> DataFrame:
-        """``X'X`` times the direction. Unless a category is too large to broadcast, only sums per level shuffle."""
+    @contextmanager
+    def _product(self, state: DataFrame) -> Iterator[DataFrame]:
+        """``X'X`` times the direction. Unless that is too large to broadcast, only sums per level shuffle."""
+        if self._n_levels * np.dtype(float).itemsize > joins.MAX_BROADCAST_BYTES:
+            yield self._joined_product(state)
+            return
+        entries, vector = state.select("position", "direction").toArrow(), np.zeros(self._n_levels)
+        vector[entries["position"].to_numpy()] = entries["direction"].to_numpy()
+        direction = state.sparkSession.sparkContext.broadcast(vector)
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums, seen = np.zeros_like(direction.value), np.zeros(len(direction.value), bool)
+            for batch in batches:
+                positions = [column.to_numpy() for column in batch.columns]
+                moves = sum(direction.value[own] for own in positions)
+                for own in positions:
+                    np.add.at(sums, own, moves)
+                    seen[own] = True
+            yield pa.record_batch({"position": np.flatnonzero(seen), "product": sums[seen]})
+
+        rows = self._rows.select(*self._positions.values())
+        sums = rows.mapInArrow(multiply, "position bigint, product double").groupBy("position")
+        try:
+            yield sums.agg(F.sum("product").alias("product"))
+        finally:
+            direction.destroy()
+
+    def _joined_product(self, state: DataFrame) -> DataFrame:
         tables = {
             column: (state.where(F.col("column_name") == name).select("position", "direction"), self._table_bytes[name])
             for name, column in self._positions.items()
         }
-        rows = lookup_columns(self._rows.select(*tables, F.array(*tables).alias("positions")), tables)
+        rows = joins.lookup_columns(self._rows.select(*tables, F.array(*tables).alias("positions")), tables)
         moves = rows.select("positions", total(cols(tables)).alias("move"))
         return self._per_level(moves, F.col("positions"), F.sum("move").alias("product"))
 

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tallyloom.features.sparse import SparseOneHot
+from tallyloom.models import sparse_ridge
 from tallyloom.models.sparse_ridge import SparseRidge
 from tallyloom.operators import joins
 from tests.support import frame
@@ -74,3 +75,11 @@ def test_levels_too_many_to_broadcast_give_the_same_model(table, monkeypatch):
     model, given = SparseRidge.fit(rows, ["a", "b"], [], "y"), frame(rows)
     x, betas = indicators(given[["a", "b"]], given[[]]), frame(model.coefficients(), "feature", "level")["beta"]
     assert model.n_steps == 1 and ridge_loss(x, given["y"], betas) == pytest.approx(least_ridge_loss(x, given["y"]))
+
+
+def test_levels_whose_numbers_fit_a_broadcast_are_not_joined_in_every_step(table, monkeypatch):
+    monkeypatch.setattr(sparse_ridge._Descent, "_joined_product", None)
+    rows = table([(a, b, float(ord(a) * ord(b) % 7)) for a in "pqr" for b in "wxyz"], "a string, b string, y double")
+    model, given = SparseRidge.fit(rows.repartition(3), ["a", "b"], [], "y"), frame(rows)
+    x, betas = indicators(given[["a", "b"]], given[[]]), frame(model.coefficients(), "feature", "level")["beta"]
+    assert ridge_loss(x, given["y"], betas) == pytest.approx(least_ridge_loss(x, given["y"]))
