@@ -16,7 +16,12 @@ def mix_data_analysis(spark: SparkSession, source: Source) -> DataFrame:
     The stage ``exploration`` holds the enriched panel, profiles, correlations, outlier weeks and timelines.
     """
     project = MixProject(spark, source)
-    roles, weeks = project.roles, materialize(project.weeks())
+    return explore_weeks(project, materialize(project.weeks()))
+
+
+def explore_weeks(project: MixProject, weeks: DataFrame) -> DataFrame:
+    """``mix_data_analysis`` of current weeks that are stored already."""
+    roles = project.roles
     tables = {
         "panel": lambda: panel.with_trends(with_seasonality(weeks, roles.time, roles.target), roles),
         **panel.exploration_tables(weeks, roles),

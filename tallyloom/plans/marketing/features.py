@@ -82,9 +82,14 @@ def mix_feature_engineering(spark: SparkSession, source: Source) -> DataFrame:
     The filled panel with all variant columns is stored as the stage ``features``, the result as ``variant_fit``.
     """
     project = MixProject(spark, source)
+    return engineer_features(project, project.weeks())
+
+
+def engineer_features(project: MixProject, weeks: DataFrame) -> DataFrame:
+    """``mix_feature_engineering`` of the given current weeks."""
     roles, features = project.roles, project.settings.features
     variants = [*timing_variants(roles, features), *[Variant(medium, S_CURVE) for medium in roles.media]]
-    wide = with_variants(project.filled_weeks(), roles.series, variants, features)
+    wide = with_variants(filled_weeks(weeks, roles), roles.series, variants, features)
     stored = project.write_stage("features", {"panel": wide})["panel"]
     tables = {"correlations.csv": variant_correlations(stored, roles, variants)}
     return project.write_stage("variant_fit", tables)["correlations.csv"]

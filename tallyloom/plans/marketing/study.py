@@ -12,8 +12,8 @@ from tallyloom.marketing.variants import choose_variants, timing_variants, with_
 from tallyloom.operators.reshape import stack
 from tallyloom.operators.splits import SPLIT, TEST, TRAIN, in_split
 from tallyloom.plans.marketing.attribution import attribute_and_store
-from tallyloom.plans.marketing.exploration import mix_data_analysis
-from tallyloom.plans.marketing.features import mix_feature_engineering
+from tallyloom.plans.marketing.exploration import explore_weeks
+from tallyloom.plans.marketing.features import engineer_features
 from tallyloom.plans.marketing.inputs import MixProject
 from tallyloom.plans.marketing.models import fit_and_store
 from tallyloom.project import Source
@@ -29,13 +29,16 @@ def mix_study_end_to_end(spark: SparkSession, source: Source) -> DataFrame:
     Only weeks with observed sales are fitted and judged, and the test weeks' sales affect no choice and no fit.
     """
     project = MixProject(spark, source)
-    roles, features, settings = project.roles, project.settings.features, project.settings.models["study"]
-    if settings.transformation == "linear":
+    if project.settings.models["study"].transformation == "linear":
         raise ValueError("Attribution needs a model of log sales: 'loglog' or 'semilog'")
-    concurrently(spark, [partial(plan, spark, project.config) for plan in (mix_data_analysis, mix_feature_engineering)])
+    weeks, stages = materialize(project.weeks()), (explore_weeks, engineer_features, _model_and_attribute)
+    return concurrently(spark, [partial(stage, project, weeks) for stage in stages])[-1]
+
 
+def _model_and_attribute(project: MixProject, weeks: DataFrame) -> DataFrame:
+    roles, features, settings = project.roles, project.settings.features, project.settings.models["study"]
     variants = timing_variants(roles, features)
-    wide = materialize(with_variants(filled_drivers(project.weeks(), roles), roles.series, variants, features))
+    wide = materialize(with_variants(filled_drivers(weeks, roles), roles.series, variants, features))
     train = split_weeks(wide, roles, settings).where(in_split(TRAIN) & is_usable(roles, settings))
     choices = project.write_stage("transformations", {"choices": choose_variants(train, roles, variants)})["choices"]
     transformed = with_chosen_variants(wide.join(choices, roles.group, "left"), roles, variants)
