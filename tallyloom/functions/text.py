@@ -1,6 +1,7 @@
 """Cleaning hand-typed text and reading numbers out of it."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 # A run of anything but ASCII letters and digits, unless it already is the one space before a word. Java matches
 # the named class many times faster on a busy executor than the same class spelt out as ranges.
 _UNTIDY_GAP = r"(?! \p{Alnum})\P{Alnum}+"
+# Listed one by one, the characters become a table, which Java checks a whole text against in one tight loop.
+_PLAIN = rf"\A[{string.ascii_letters}{string.digits} ]*\z"
 _WORD_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 
 
 def clean_text(text: Column) -> Column:
     """Lower-case words of ASCII letters and digits, one space apart; null for nothing or ``na``."""
-    words = F.lower(F.trim(F.regexp_replace(text, _UNTIDY_GAP, " ")))
+    is_tidy = text.rlike(_PLAIN) & ~text.contains("  ")
+    words = F.lower(F.trim(F.when(is_tidy, text).otherwise(F.regexp_replace(text, _UNTIDY_GAP, " "))))
     return F.nullif(F.nullif(words, F.lit("")), F.lit("na"))
 
 

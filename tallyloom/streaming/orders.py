@@ -1,6 +1,7 @@
 """Streams of raw order lines. There is no watermark: a line counts however late it comes."""
 
 from collections.abc import Iterator
+from contextlib import nullcontext
 
 import numpy as np
 import pandas as pd
@@ -11,9 +12,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyloom.functions.dates import day_month_year
 from tallyloom.functions.text import clean_text
-from tallyloom.operators.joins import join_on, lookup, measure_bytes
+from tallyloom.operators.joins import MAX_BROADCAST_BYTES, join_on, lookup, lookup_sizes
 from tallyloom.sales import clean_orders
 from tallyloom.session import concurrently
+from tallyloom.sources.scratch import cached
 from tallyloom.streaming.runner import StreamRun
 
 # All that matters of some lines of a customer. Days are counted from 1970.
@@ -26,15 +28,21 @@ def ingest_sales(run: StreamRun, orders: DataFrame, products: DataFrame) -> Data
 
     ``products`` is a stored table with one row per cleaned SKU. Returns the sales table.
     """
-    product_bytes = measure_bytes(products)
+    sizes = lookup_sizes(products)
+    # A lookup in a large table reads the lines three times, and they are to be cleaned only once.
+    held = cached if sizes["table_bytes"] > MAX_BROADCAST_BYTES else nullcontext
     cleaned, unreadable = clean_orders(orders)
     sales = run.table("sales", join_on(cleaned, products, ["sku"], "inner", null_safe=False).schema)
     rejected = run.table("rejected", unreadable.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines, failures = clean_orders(batch)
-        matched = lookup(lines, products, ["sku"], "inner", table_bytes=product_bytes)
-        concurrently(run.spark, [lambda: sales.write(matched, batch_id), lambda: rejected.write(failures, batch_id)])
+
+        def append_sales() -> None:
+            with held(lines):
+                sales.write(lookup(lines, products, ["sku"], "inner", **sizes), batch_id)
+
+        concurrently(run.spark, [append_sales, lambda: rejected.write(failures, batch_id)])
 
     run.process(orders, apply)
     return sales.read()

@@ -10,9 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from tallyloom.operators import joins
 from tallyloom.plans.streams import arrivals
 from tallyloom.project import Config
 from tallyloom.sources import filesystem
+from tallyloom.streaming import orders
 from tallyloom.streaming.tables import StreamTable
 from tests.support import assert_same_rows, frame, query, stated
 
@@ -101,3 +103,17 @@ def test_a_restated_week_rewrites_just_the_weeks_that_depend_on_it(spark, tmp_pa
     written = second_batch(spark, tmp_path, arrivals.stream_adstock_refresh, "panel", deliveries)
     assert [(row.week_start.day, row.row_id, row.radio_adstock) for row in written] == [(9, 12, None), (16, 20, None)]
     assert [row.tv_adstock for row in written] == pytest.approx([0.5**0.5, 0.5])
+
+
+def test_lines_are_cleaned_once_for_products_too_many_to_broadcast(spark, config, monkeypatch):
+    batches = []
+
+    def lookup(lines, *arguments, **sizes):
+        batches.append((lines, lines.is_cached))
+        return joins.lookup(lines, *arguments, **sizes)
+
+    monkeypatch.setattr(orders, "lookup", lookup)
+    for module in (joins, orders):
+        monkeypatch.setattr(module, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(arrivals.stream_sales_ingest(spark, config), stated(config.data_dir, "stream_sales_ingest"))
+    assert batches and all(was_cached and not lines.is_cached for lines, was_cached in batches)
