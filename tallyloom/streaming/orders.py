@@ -18,6 +18,8 @@ from tallyloom.session import concurrently
 from tallyloom.sources.scratch import cached
 from tallyloom.streaming.runner import StreamRun
 
+CUSTOMER_SHARDS = 2048
+
 # All that matters of some lines of a customer. Days are counted from 1970.
 _HISTORY = ["n_lines", "first_day", "first_day_lines", "previous_day", "last_day"]
 _NO_DAY = -(2**40)
@@ -48,18 +50,20 @@ def ingest_sales(run: StreamRun, orders: DataFrame, products: DataFrame) -> Data
     return sales.read()
 
 
-def track_customers(run: StreamRun, orders: DataFrame) -> DataFrame:
+def track_customers(run: StreamRun, orders: DataFrame, n_shards: int = CUSTOMER_SHARDS) -> DataFrame:
     """Keep the table ``customers`` current: each one's lines, first and latest day, and latest gap in days.
 
     Spark's state store keeps five numbers per customer. Two such histories merge into one, in any order, so tasks
     reduce their lines before the shuffle, and a customer with a third of all lines costs hardly more than another.
+    Customers are hashed into ``n_shards`` entries of the state, each of which is updated in one call to Python.
+    That number must stay the same for as long as a stream is resumed.
     """
     name, day = clean_text(F.col("customername")), F.unix_date(day_month_year(F.col("ledger_date")))
-    state = ", ".join(f"{column} bigint" for column in _HISTORY)
+    state, shard = "names string, histories binary", F.pmod(F.xxhash64("customername"), F.lit(n_shards))
     schema = "customername string, history array<bigint>"
     pieces = orders.select(name.alias("customername"), day.alias("day")).mapInArrow(_histories_of_lines, schema)
-    changed = pieces.groupBy("customername").applyInPandasWithState(
-        _updated_history, schema, state, "update", GroupStateTimeout.NoTimeout
+    changed = pieces.withColumn("shard", shard).groupBy("shard").applyInPandasWithState(
+        _updated_histories, schema, state, "update", GroupStateTimeout.NoTimeout
     )
     n_lines, first_day, first_day_lines, previous_day, last_day = (F.col("history")[no] for no in range(len(_HISTORY)))
     customers = changed.select(
@@ -81,13 +85,19 @@ def _histories_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.record_batch({"customername": names.dictionary, "history": histories.tolist()})
 
 
-def _updated_history(key: tuple[str], pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = [state.get] if state.exists else []
+def _updated_histories(_: tuple[int], pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge new histories into those of their shard, and return the customers that changed."""
+    # A cleaned name holds no line break.
+    known, packed = state.get if state.exists else ("", b"")
+    names, histories = np.array(known.splitlines(), object), np.frombuffer(packed, np.int64)
+    changed = np.empty(0, int)
     for some in pieces:
-        histories = np.array([*known, *some["history"]])
-        known = _merged(histories, np.zeros(len(histories), int)).tolist()
-    state.update(tuple(known[0]))
-    yield pd.DataFrame({"customername": key, "history": known})
+        owners, names = pd.factorize(np.concatenate([names, some["customername"]]))
+        changed, order = np.union1d(changed, owners[len(owners) - len(some) :]), np.argsort(owners)
+        together = np.concatenate([histories.ravel(), *some["history"]]).reshape(-1, len(_HISTORY))
+        histories = _merged(together[order], owners[order])
+    state.update(("\n".join(names), histories.tobytes()))
+    yield pd.DataFrame({"customername": names[changed], "history": histories[changed].tolist()})
 
 
 def _merged(histories: np.ndarray, owners: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from tallyloom.plans.streams import arrivals
 from tallyloom.project import Config
 from tallyloom.sources import filesystem
 from tallyloom.streaming import orders
+from tallyloom.streaming.runner import StreamRun, StreamSettings
 from tallyloom.streaming.tables import StreamTable
 from tests.support import assert_same_rows, frame, query, stated
 
@@ -117,3 +118,10 @@ def test_lines_are_cleaned_once_for_products_too_many_to_broadcast(spark, config
         monkeypatch.setattr(module, "MAX_BROADCAST_BYTES", 0)
     assert_same_rows(arrivals.stream_sales_ingest(spark, config), stated(config.data_dir, "stream_sales_ingest"))
     assert batches and all(was_cached and not lines.is_cached for lines, was_cached in batches)
+
+
+def test_customers_that_share_an_entry_of_the_state_keep_their_own_histories(spark, data, tmp_path):
+    run = StreamRun(spark, str(tmp_path), StreamSettings(max_files_per_batch=1))
+    lines = run.files(f"{data}/arriving/orders.parquet", "customername string, ledger_date string")
+    assert_same_rows(orders.track_customers(run, lines, n_shards=2), stated(data, "stream_customer_history"))
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 2
