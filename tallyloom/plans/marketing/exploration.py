@@ -10,18 +10,14 @@ from tallyloom.project import Source
 from tallyloom.sources.scratch import materialize
 
 
-def mix_data_analysis(spark: SparkSession, source: Source) -> DataFrame:
+def mix_data_analysis(spark: SparkSession, source: Source, weeks: DataFrame | None = None) -> DataFrame:
     """Give every market's week its seasonality indexes and trend numbers, and store the panel's profile.
 
     The stage ``exploration`` holds the enriched panel, profiles, correlations, outlier weeks and timelines.
+    ``weeks`` are the current weeks, if they are stored already.
     """
     project = MixProject(spark, source)
-    return explore_weeks(project, materialize(project.weeks()))
-
-
-def explore_weeks(project: MixProject, weeks: DataFrame) -> DataFrame:
-    """``mix_data_analysis`` of current weeks that are stored already."""
-    roles = project.roles
+    roles, weeks = project.roles, materialize(project.weeks()) if weeks is None else weeks
     tables = {
         "panel": lambda: panel.with_trends(with_seasonality(weeks, roles.time, roles.target), roles),
         **panel.exploration_tables(weeks, roles),

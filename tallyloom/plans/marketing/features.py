@@ -76,20 +76,17 @@ def best_transformation(spark: SparkSession, source: Source) -> DataFrame:
     return stack(best, roles.keys, rows)
 
 
-def mix_feature_engineering(spark: SparkSession, source: Source) -> DataFrame:
+def mix_feature_engineering(spark: SparkSession, source: Source, weeks: DataFrame | None = None) -> DataFrame:
     """Build every adstock, lag and saturation variant of the media, and correlate each with sales per market.
 
     The filled panel with all variant columns is stored as the stage ``features``, the result as ``variant_fit``.
+    ``weeks`` are the current weeks, if they are stored already.
     """
     project = MixProject(spark, source)
-    return engineer_features(project, project.weeks())
-
-
-def engineer_features(project: MixProject, weeks: DataFrame) -> DataFrame:
-    """``mix_feature_engineering`` of the given current weeks."""
     roles, features = project.roles, project.settings.features
     variants = [*timing_variants(roles, features), *[Variant(medium, S_CURVE) for medium in roles.media]]
-    wide = with_variants(filled_weeks(weeks, roles), roles.series, variants, features)
+    filled = project.filled_weeks() if weeks is None else filled_weeks(weeks, roles)
+    wide = with_variants(filled, roles.series, variants, features)
     stored = project.write_stage("features", {"panel": wide})["panel"]
     tables = {"correlations.csv": variant_correlations(stored, roles, variants)}
     return project.write_stage("variant_fit", tables)["correlations.csv"]

@@ -12,8 +12,8 @@ from tallyloom.marketing.variants import choose_variants, timing_variants, with_
 from tallyloom.operators.reshape import stack
 from tallyloom.operators.splits import SPLIT, TEST, TRAIN, in_split
 from tallyloom.plans.marketing.attribution import attribute_and_store
-from tallyloom.plans.marketing.exploration import explore_weeks
-from tallyloom.plans.marketing.features import engineer_features
+from tallyloom.plans.marketing.exploration import mix_data_analysis
+from tallyloom.plans.marketing.features import mix_feature_engineering
 from tallyloom.plans.marketing.inputs import MixProject
 from tallyloom.plans.marketing.models import fit_and_store
 from tallyloom.project import Source
@@ -31,8 +31,9 @@ def mix_study_end_to_end(spark: SparkSession, source: Source) -> DataFrame:
     project = MixProject(spark, source)
     if project.settings.models["study"].transformation == "linear":
         raise ValueError("Attribution needs a model of log sales: 'loglog' or 'semilog'")
-    weeks, stages = materialize(project.weeks()), (explore_weeks, engineer_features, _model_and_attribute)
-    return concurrently(spark, [partial(stage, project, weeks) for stage in stages])[-1]
+    weeks = materialize(project.weeks())
+    reports = [partial(plan, spark, project.config, weeks) for plan in (mix_data_analysis, mix_feature_engineering)]
+    return concurrently(spark, [*reports, partial(_model_and_attribute, project, weeks)])[-1]
 
 
 def _model_and_attribute(project: MixProject, weeks: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from tallyloom.plans.marketing import study
 def test_all_stages_run_side_by_side_on_weeks_that_are_stored_once(spark, config, monkeypatch):
     all_started, given = Barrier(3, timeout=60), []
 
-    def stage(_, weeks):
+    def stage(*arguments):
         all_started.wait()
-        given.append(weeks)
+        given.append(arguments[-1])
 
-    for name in ("explore_weeks", "engineer_features", "_model_and_attribute"):
+    for name in ("mix_data_analysis", "mix_feature_engineering", "_model_and_attribute"):
         monkeypatch.setattr(study, name, stage)
     study.mix_study_end_to_end(spark, config)
     assert given[0] is given[1] is given[2]
