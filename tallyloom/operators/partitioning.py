@@ -1,8 +1,11 @@
 """Partitioning for work that is heavy per byte. Spark sizes tasks by bytes, and would leave cores idle."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 2_000_000
 # The default rows per partition of a training set. Like a seed, it decides which rows a bootstrap draws.
 TRAINING_ROWS = 200_000
+# What a task gathers before it packs one parcel for each partition.
+PACKING_BYTES = 64 * 1024**2
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,6 +24,16 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols(keys))
 
 
+def repartition_packed(df: DataFrame, n_partitions: int, keys: Sequence[str]) -> DataFrame:
+    """Put the rows where ``repartition`` would, but shuffle them in parcels of compressed columns.
+
+    Wide rows with repetitive text then take a fraction of the bytes. Spark doesn't know the result's partitioning.
+    """
+    addressed = df.withColumn("_partition", F.pmod(F.hash(*cols(keys)), F.lit(n_partitions)))
+    parcels = addressed.mapInArrow(_pack, "partition int, data binary")
+    return parcels.repartitionById(n_partitions, "partition").mapInArrow(_unpack, df.schema)
+
+
 def use_idle_cores(stored: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Repartition a stored table only if it has so few row groups that most cores would get none of it."""
     if stored.rdd.getNumPartitions() > 2 * stored.sparkSession.sparkContext.defaultParallelism:
@@ -33,6 +48,32 @@ def place_by_id(df: DataFrame, ids: Sequence[str], n_rows: int, partition_rows:
     return df.repartition(max(1, math.ceil(n_rows / partition_rows)), *cols(ids)).sortWithinPartitions(*cols(ids))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _gathered(batches):
+        partitions = rows["_partition"].to_numpy()
+        groups = np.split(np.argsort(partitions, kind="stable"), np.cumsum(np.bincount(partitions)))
+        for own in filter(len, groups):
+            contents, parcel = rows.drop_columns("_partition").take(own), pa.BufferOutputStream()
+            pq.write_table(contents, parcel, compression="zstd", write_statistics=False)
+            yield pa.record_batch({"partition": partitions[own[:1]], "data": [parcel.getvalue().to_pybytes()]})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (n_bytes := n_bytes + batch.nbytes) >= PACKING_BYTES:
+            rows, held, n_bytes = pa.Table.from_batches(held).combine_chunks(), [], 0
+            yield rows
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcel in (parcel for batch in batches for parcel in batch["data"]):
+        yield from pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).iter_batches(10_000, use_threads=False)
+
+
 def _partitions_for(df: DataFrame, n_rows: int) -> int:
     cores = df.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))

@@ -38,6 +38,8 @@ class Dataset:
     """Keys by which a Parquet dataset is stored in sorted buckets, so that joins on them needn't shuffle it."""
     n_buckets: int | None = None
     """By default, the number of shuffle partitions of the session that saves the dataset."""
+    packed_shuffle: bool = False
+    """True to send the rows to their buckets as compressed columns, which pays for wide rows."""
     drop: Sequence[str] = ()
     """Columns to leave out on loading, such as the row index that pandas stores."""
     credential_id: str | None = None
@@ -133,8 +135,8 @@ class Catalog:
         dataset = self._writable(key)
         path = self._locate(dataset, dataset.uri, arguments)
         if dataset.bucket_by:
-            n_buckets = dataset.n_buckets or shuffle_partitions(self._spark)
-            write_bucketed(df, path, Buckets(dataset.bucket_by, n_buckets), self._warehouse, dataset.save)
+            buckets = Buckets(dataset.bucket_by, dataset.n_buckets or shuffle_partitions(self._spark))
+            write_bucketed(df, path, buckets, self._warehouse, dataset.save, dataset.packed_shuffle)
             return read_bucketed(self._spark, path, self._warehouse)
         rows = df.drop(*dataset.partition_columns)
         write_table(rows, path, dataset.save)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.columns import cols, quote
+from tallyloom.operators.partitioning import repartition_packed
 from tallyloom.sources import filesystem
 from tallyloom.sources.formats import Options, require_replaceable
 
@@ -57,17 +58,21 @@ def register_table(
         return spark.table(name)
 
 
-def write_bucketed(df: DataFrame, path: str, buckets: Buckets, warehouse: str, options: Options | None = None) -> None:
+def write_bucketed(
+    df: DataFrame, path: str, buckets: Buckets, warehouse: str, options: Options | None = None, packed: bool = False
+) -> None:
     """Store ``df`` as one sorted Parquet file per bucket, replacing an earlier version.
 
     This shuffles the rows once. Tables with equal buckets then join on their keys without any further shuffle.
+    With ``packed`` they travel as compressed columns, which pays for wide rows that don't lie in their buckets yet.
     """
     spark, (keys, n_buckets) = df.sparkSession, buckets
     name = _bucketed_name(spark, path)
     require_replaceable(spark, path)
     with _registering:
         _create_namespace(spark, name, warehouse)
-    writer = df.repartition(n_buckets, *cols(keys)).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    placed = repartition_packed(df, n_buckets, keys) if packed else df.repartition(n_buckets, *cols(keys))
+    writer = placed.write.bucketBy(n_buckets, *keys).sortBy(*keys)
     writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified(spark, path), **(options or {}))
     filesystem.write_json(spark, f"{path}/{_LAYOUT_FILE}", {"buckets": buckets, "schema": df.schema.jsonValue()})
 

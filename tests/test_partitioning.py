@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.features.selection import select_by_model
 from tallyloom.operators import partitioning
+from tests.support import assert_same_rows
 
 
 def test_only_a_table_in_few_large_parts_is_spread(spark, monkeypatch):
@@ -27,3 +28,17 @@ def test_importances_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         rankings.append(select_by_model(rows.repartition(cores), ["a", "b"], "y", ["id"]).collect())
     assert rankings[0] == rankings[1]
+
+
+def test_packed_rows_arrive_unchanged_where_a_plain_shuffle_puts_them(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "PACKING_BYTES", 1)
+    rows = spark.range(0, 25_000, 1, 2).selectExpr(
+        "nullif(id % 900, 0) AS key",
+        "elt(int(id % 3) + 1, 'é', '', NULL) AS text",
+        "date_add(DATE '2022-01-01', int(id % 5)) AS day",
+        "timestamp_seconds(id % 4) AS moment",
+        "CASE id % 4 WHEN 0 THEN double('nan') WHEN 1 THEN double('-inf') WHEN 2 THEN 0.1D END AS amount",
+    )
+    routes = partitioning.repartition_packed(rows, 5, ["key"]), rows.repartition(5, "key")
+    assert_same_rows(*(placed.withColumn("partition", F.spark_partition_id()) for placed in routes))
+    assert partitioning.repartition_packed(rows.where("key < 0"), 5, ["key"]).collect() == []
