@@ -15,7 +15,9 @@ from tallyloom.plans.pricing.modelling import FEATURES, NUMERIC_FEATURES, TEXT_F
 from tallyloom.plans.pricing.runs import PRICING_JOBS
 from tallyloom.plans.pricing.sparse import score_sparse_model, train_sparse_model
 from tallyloom.project import Config, Project
+from tallyloom.sales import purchase_days, with_customer_history
 from tallyloom.session import concurrently
+from tallyloom.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, mapping, query, stated
 from tests.test_sparse import indicators, least_ridge_loss, ridge_loss
 from tests.test_splits import assert_stratified
@@ -52,6 +54,16 @@ def test_stored_features_meet_their_target_without_a_shuffle(project, results):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_stored_sales_get_their_history_without_a_shuffle_of_whole_rows(project, results):
+    sales = project.catalog.load("cleaned/sales")
+    marked = with_customer_history(sales, materialize(purchase_days(sales)))
+    step = marked._jdf.queryExecution().executedPlan().initialPlan()
+    while step.children().nonEmpty():
+        assert step.nodeName() not in ("Exchange", "Sort")
+        step = step.children().head()
+    assert "brand" in list(step.schema().fieldNames())
+
+
 def test_the_sparse_model_has_the_least_loss_and_scores_from_its_stored_form(spark, project, results, data):
     found = frame(train_sparse_model(spark, project.config), "feature", "level")
     encoded, sales = frame(results["transform-features"], "row_id"), frame(stated(data, "priced_sales"), "row_id")
