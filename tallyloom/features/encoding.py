@@ -62,12 +62,13 @@ class TargetEncoding(FittedStep):
         for n_bytes, name in sorted((size, name) for name, size in self.table_bytes.items() if name not in self.inline):
             table = self.encodings.where(F.col("column_name") == name).drop("column_name").toDF("_level", "_encoding")
             rows = (materialize(dataset) if shuffled else dataset).withColumn("_level", col(name).cast("string"))
+            sizes = joins.lookup_sizes(table) if n_bytes > joins.MAX_BROADCAST_BYTES else {"table_bytes": n_bytes}
             dataset = (
-                joins.lookup(rows, table, ["_level"], null_safe=True, table_bytes=n_bytes)
+                joins.lookup(rows, table, ["_level"], null_safe=True, **sizes)
                 .withColumn(name, F.coalesce("_encoding", F.lit(self.prior)))
                 .drop("_level", "_encoding")
             )
-            shuffled = n_bytes > joins.MAX_BROADCAST_BYTES
+            shuffled = sizes["table_bytes"] > joins.MAX_BROADCAST_BYTES
         return dataset
 
     def _look_up_inline(self, name: str) -> Column:

@@ -101,6 +101,19 @@ def test_target_encoding_is_the_same_whether_inlined_broadcast_or_shuffled(spark
     assert_same_rows(joined.transform(rows), inlined.transform(rows))
 
 
+def test_target_encoding_joins_as_many_levels_in_place_as_a_broadcast_has_room_for(spark, monkeypatch, capsys):
+    level = F.nullif(F.col("id") % 40 + 10, F.lit(10)).cast("string")
+    rows = spark.range(100).select("id", level.alias("level"), F.sin("id").alias("y"))
+    inlined = TargetEncoding.fit(rows, ["level"], "y")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    monkeypatch.setattr(joins, "MAX_HOT_BYTES", 1000)
+    encoded = replace(inlined, inline={}).transform(rows)
+    encoded.explain()
+    assert "limit=18" in capsys.readouterr().out
+    assert_same_rows(encoded, inlined.transform(rows))
+
+
 def test_a_stored_pipeline_transforms_like_the_fitted_one(train, new, tmp_path):
     stages = [Fit(TargetEncoding.fit, ["level"], "y"), Fit(Imputation.fit, ["x"]), Ratios({"r": ("x", "y")})]
     fitted = Pipeline(stages=stages).fit(train)
