@@ -6,37 +6,23 @@ product are short integrals (Owen, 1972). They depend only on which of the leaf'
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import col, total
+from tallyloom.models.boosting import BinnedBoosting
+from tallyloom.models.leaves import Leaf, Node, sum_over_leaves, tree_leaves
 from tallyloom.models.trees import tree_nodes
 from tallyloom.operators.reshape import stack
 
-Ensemble = GBTClassificationModel | GBTRegressionModel | RandomForestRegressionModel
-
-
-class Condition(NamedTuple):
-    """A feature lies above ``low`` and at most at ``high``; ``share`` of the rows turned that way."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    share: float = 1.0
-
-
-class Leaf(NamedTuple):
-    """What a leaf adds to the prediction of the rows that meet its conditions, which are given by feature."""
-
-    value: float
-    conditions: dict[int, Condition]
+Ensemble = BinnedBoosting | GBTClassificationModel | GBTRegressionModel | RandomForestRegressionModel
 
 
 def with_contributions(model: Ensemble, rows: DataFrame) -> DataFrame:
@@ -46,14 +32,9 @@ def with_contributions(model: Ensemble, rows: DataFrame) -> DataFrame:
     """
     leaves, width = _leaves(rows.sparkSession, model), model.numFeatures
     base_value = sum(leaf.value * math.prod(c.share for c in leaf.conditions.values()) for leaf in leaves)
-
-    @F.arrow_udf("array<double>")
-    def explain(values: pa.Array) -> pa.Array:
-        columns = np.ascontiguousarray(values.flatten().to_numpy().reshape(len(values), width).T)
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * width
-        return pa.ListArray.from_arrays(offsets, _contributions(leaves, columns).T.ravel())
-
-    contributions = explain(vector_to_array(F.col("features")))
+    nodes, weights = np.polynomial.legendre.leggauss(max(len(leaf.conditions) for leaf in leaves) // 2 + 1)
+    amounts = partial(_contributions, (nodes[:, None, None] + 1) / 2, weights / 2)
+    contributions = sum_over_leaves(rows, leaves, amounts, width)
     return rows.withColumns({"base_value": F.lit(base_value), "contributions": contributions})
 
 
@@ -91,50 +72,29 @@ def contributions_by_source(explained: DataFrame, sources: Sequence[str], keep:
 
 
 def _leaves(spark: SparkSession, model: Ensemble) -> list[Leaf]:
-    nodes = tree_nodes(spark, model)
+    if isinstance(model, BinnedBoosting):
+        return model.leaves()
+    trees = defaultdict(dict)
+    for (tree, no), node in tree_nodes(spark, model).items():
+        trees[tree][no] = _node(node)
     # The trees of Spark's boosted classifier add up to half the log odds.
     factor = 2 if isinstance(model, GBTClassificationModel) else 1
     divisor = model.getNumTrees if isinstance(model, RandomForestRegressionModel) else 1
+    weights = enumerate(model.treeWeights)
+    return [leaf for tree, weight in weights for leaf in tree_leaves(trees[tree], factor * weight / divisor)]
 
-    def descend(tree: int, weight: float, node: Row, conditions: Mapping[int, Condition]) -> Iterator[Leaf]:
-        if node.leftChild < 0:
-            yield Leaf(weight * node.prediction, dict(conditions))
-            return
-        feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-        low, high, share = conditions.get(feature, Condition())
-        sides = {node.leftChild: (low, min(high, threshold)), node.rightChild: (max(low, threshold), high)}
-        for child_id, bounds in sides.items():
-            child = nodes[tree, child_id]
-            narrowed = Condition(*bounds, share * _weight(child) / _weight(node))
-            yield from descend(tree, weight, child, {**conditions, feature: narrowed})
 
-    trees = enumerate(model.treeWeights)
-    return [leaf for tree, weight in trees for leaf in descend(tree, factor * weight / divisor, nodes[tree, 0], {})]
+def _node(stored: Row) -> Node:
+    value, weight = stored.prediction, stored.impurityStats[0]
+    if stored.leftChild < 0:
+        return Node(value, weight)
+    (threshold,) = stored.split.leftCategoriesOrThreshold
+    return Node(value, weight, stored.split.featureIndex, threshold, stored.leftChild, stored.rightChild)
 
 
-def _weight(node: Row) -> float:
-    """The total weight of the training rows that reached a node."""
-    return node.impurityStats[0]
-
-
-def _contributions(leaves: Sequence[Leaf], columns: np.ndarray) -> np.ndarray:
-    """The Shapley values by feature and row, for values given by feature and row."""
-    result = np.zeros(columns.shape)
-    nodes, weights = np.polynomial.legendre.leggauss(max(len(leaf.conditions) for leaf in leaves) // 2 + 1)
-    t, weights = (nodes[:, None, None] + 1) / 2, weights / 2
-    for value, conditions in leaves:
-        code = np.zeros(columns.shape[1], dtype=np.intp)
-        for bit, (feature, (low, high, _)) in enumerate(conditions.items()):
-            code += ((columns[feature] > low) & (columns[feature] <= high)) * (1 << bit)
-        if 1 << len(conditions) <= len(code):
-            patterns = np.arange(1 << len(conditions))
-        else:
-            patterns, code = np.unique(code, return_inverse=True)
-
-        met = (patterns >> np.arange(len(conditions))[:, None]) & 1
-        shares = np.array([condition.share for condition in conditions.values()])[:, None]
-        blend = t * met + (1 - t) * shares
-        others = np.tensordot(weights, blend.prod(axis=1, keepdims=True) / blend, axes=1)
-        for feature, by_pattern in zip(conditions, value * (met - shares) * others):
-            result[feature] += by_pattern[code]
-    return result
+def _contributions(t: np.ndarray, weights: np.ndarray, leaf: Leaf, met: np.ndarray) -> dict[int, np.ndarray]:
+    """A leaf's Shapley values by feature in each case of ``met``, integrated at the points ``t`` with ``weights``."""
+    shares = np.array([condition.share for condition in leaf.conditions.values()])[:, None]
+    blend = t * met + (1 - t) * shares
+    others = np.tensordot(weights, blend.prod(axis=1, keepdims=True) / blend, axes=1)
+    return dict(zip(leaf.conditions, leaf.value * (met - shares) * others))

@@ -2,19 +2,20 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.features.binning import Binning
 from tallyloom.features.step import FittedStep
 from tallyloom.functions.columns import col, cols
-from tallyloom.operators.joins import lookup
-from tallyloom.operators.partitioning import TRAINING_ROWS, place_by_id, spread
+from tallyloom.models.boosting import BinnedBoosting
+from tallyloom.operators.partitioning import TRAINING_ROWS, place_by_id
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import checkpoint, materialize, temporary_path
 
@@ -125,10 +126,10 @@ class PooledBoosting(Transformer):
     """Boosted trees on the quantile bins of a few features without gaps. Adds ``prediction``.
 
     Trees see a feature only through its bin, so rows that share all their bins, a *cell*, are alike to them.
-    Fitting, which takes a pass per level of every tree, and predicting both run on cells instead of rows.
+    Fitting, which takes a pass per level of every tree, runs on cells instead of rows. Predicting shuffles nothing.
     """
 
-    def __init__(self, binning: Binning, ensemble: GBTRegressionModel):
+    def __init__(self, binning: Binning, ensemble: BinnedBoosting | Model):
         super().__init__()
         self.binning, self.ensemble = binning, ensemble
 
@@ -141,6 +142,7 @@ class PooledBoosting(Transformer):
         min_leaf: int = 1,
         max_bins: int = DEFAULT_BINS,
         partition_rows: int = TRAINING_ROWS,
+        seed: int = 0,
         **settings: float,
     ) -> "PooledBoosting":
         """Fit ``boosted_trees`` with at least ``min_leaf`` rows per leaf on ``max_bins`` bins per feature.
@@ -151,11 +153,11 @@ class PooledBoosting(Transformer):
         cells = binning.transform(df).groupBy(*cols(binning.outputs))
         cells = materialize(cells.agg(F.avg(col(label)).alias("label"), F.count("*").alias("weight")))
         n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).first()
-        least_share = min((min_leaf - 0.5) / n_rows, 0.49)
-        estimator = boosted_trees(max_bins=max_bins, **settings).setWeightCol("weight")
-        estimator.setMinWeightFractionPerNode(least_share)
         placed = place_by_id(cells, binning.outputs, n_cells, partition_rows)
-        return cls(binning, estimator.fit(checkpoint(_with_vector(placed, binning.outputs))))
+        placed = checkpoint(placed.withColumn("features", array_to_vector(_doubles(binning.outputs))))
+        thresholds = _split_candidates(placed, max_bins, seed)
+        min_weight = min(min_leaf - 0.5, 0.49 * n_rows)
+        return cls(binning, BinnedBoosting.fit(placed, binning.outputs, thresholds, min_weight=min_weight, **settings))
 
     def save(self, path: str) -> None:
         """Store the bins and the trees together."""
@@ -168,16 +170,36 @@ class PooledBoosting(Transformer):
 
     def per_cell(self, df: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Give every row the columns that ``compute`` adds to a table of its cell's ``features``."""
-        binned, bins = self.binning.transform(df), self.binning.outputs
-        cells = _with_vector(spread(binned.select(*cols(bins)).distinct(), bins), bins)
-        return lookup(binned, materialize(compute(cells).drop("features")), bins).drop(*bins)
+        bins = _doubles(self.binning.outputs)
+        features = bins if isinstance(self.ensemble, BinnedBoosting) else array_to_vector(bins)
+        binned = self.binning.transform(df).withColumnRenamed("features", "_features").withColumn("features", features)
+        return compute(binned).drop("features", *self.binning.outputs).withColumnRenamed("_features", "features")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.per_cell(dataset, self.ensemble.transform)
 
 
-def _with_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.withColumn("features", array_to_vector(F.array(*cols(columns)).cast("array<double>")))
+def _doubles(columns: Sequence[str]) -> Column:
+    return F.array(*cols(columns)).cast("array<double>")
+
+
+def _split_candidates(rows: DataFrame, max_bins: int, seed: int) -> list[list[float]]:
+    """Per feature, the thresholds that Spark's trees try on these weighted rows, so that both fit the same model.
+
+    They come from a seeded sample, in a step that PySpark doesn't expose.
+    """
+    jvm = rows.sparkSession._jvm
+
+    def scala_object(name: str) -> Any:
+        return getattr(getattr(jvm, f"org.apache.spark.{name}$"), "MODULE$")
+
+    columns = jvm.org.apache.spark.ml.regression.GBTRegressor().setWeightCol("weight")
+    instances = scala_object("ml.util.DatasetUtils").extractInstances(columns, rows._jdf, jvm.scala.Option.empty())
+    strategy = scala_object("mllib.tree.configuration.Strategy").defaultStrategy("Regression")
+    strategy.setMaxBins(max_bins)
+    metadata = scala_object("ml.tree.impl.DecisionTreeMetadata").buildMetadata(instances, strategy, 1, "all")
+    splits = scala_object("ml.tree.impl.RandomForest").findSplits(instances, metadata, seed)
+    return [[split.threshold() for split in own] for own in splits]
 
 
 def tree_nodes(spark: SparkSession, model: Model) -> dict[tuple[int, int], Row]:
