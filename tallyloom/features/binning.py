@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,16 @@ class Binning(FittedStep):
         return counts.select("feature", "bin_no", lower, upper, "n_rows", "mean_target")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(dict(zip(self.outputs, map(self.bin_of, self.cuts))))
+        # Spelt out as in ``bin_of``, the cuts of several columns make a method too long for the JVM to compile.
+        for (name, cuts), output in zip(self.cuts.items(), self.outputs):
+            # Buckets are closed on the left, so they start just above the cuts. There must be two, hence the 1.
+            edges = np.unique([-np.inf, 1.0, np.inf, *np.nextafter(cuts, np.inf)])
+            bins = constant((np.searchsorted(cuts, edges[:-1]) + 1).tolist(), "array<int>")
+            buckets = Bucketizer(splits=edges.tolist(), inputCol="_binned_value", outputCol="_bucket_no")
+            found = buckets.transform(dataset.withColumn("_binned_value", number(name)))
+            dataset = found.withColumn(output, bins[found["_bucket_no"].cast("int")])
+            dataset = dataset.drop("_binned_value", "_bucket_no")
+        return dataset
 
 
 def _best_partition(slices: np.ndarray, max_bins: int, min_share: float) -> list[int]:

@@ -53,14 +53,15 @@ class BinnedBoosting(FittedStep):
         n_estimators: int,
         gamma: float = 0.0,
         min_weight: float = 0.0,
+        parallel_fits: int = 1,
     ) -> "BinnedBoosting":
         """Fit the trees that ``boosted_trees`` describes to ``label``, on stored rows with a whole ``weight``.
 
         The columns ``bins`` hold small whole numbers from 0, and each is split only at its ``thresholds``. Every leaf
-        gets at least ``min_weight``.
+        gets at least ``min_weight``. If ``parallel_fits`` run side by side, each takes its share of the cores.
         """
         trees, gains = [], np.zeros(len(bins))
-        with closing(_Residuals(rows, bins)) as residuals:
+        with closing(_Residuals(rows, bins, parallel_fits)) as residuals:
             is_edge = np.array([np.isin(np.arange(residuals.n_bins), np.floor(own)) for own in thresholds])
             for no in range(n_estimators):
                 # The first tree fits the label. The others fit the gradient, which is twice the residual.
@@ -92,15 +93,16 @@ class BinnedBoosting(FittedStep):
 class _Residuals:
     """The training rows on the executors, with what the trees so far leave unexplained."""
 
-    def __init__(self, rows: DataFrame, bins: Sequence[str]):
+    def __init__(self, rows: DataFrame, bins: Sequence[str], parallel_fits: int):
         shared_folder(rows.sparkSession)
         rows = rows.select(*cols(bins), "weight", "label")
         highest = rows.agg(*map(F.max, cols(bins))).first()
         if None in highest:
             raise ValueError("Boosting needs at least one row, and a bin for each of its features")
         self.n_bins = max(highest) + 1
-        # A pass is so short that a second task per core would cost more than its rows.
-        blocks = rows.rdd.mapPartitions(_blocks).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        # A pass is so short that a second task per core, of this fit or another, would cost more than its rows.
+        n_tasks = max(1, rows.sparkSession.sparkContext.defaultParallelism // parallel_fits)
+        blocks = rows.rdd.mapPartitions(_blocks).coalesce(n_tasks)
         self._stored, self._recent, self._n_trees = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], [], 0
 
     def histograms(self, nodes: Sequence[Node], first: int, slope: float) -> np.ndarray:
@@ -195,11 +197,15 @@ def _updated(block: Block, trees: Sequence[tuple[float, Tree]]) -> Block:
 def _histograms(block: Block, tree: Tree, slope: float, shape: tuple[int, int]) -> np.ndarray:
     bins, weight, label, prediction = block
     target, start = slope * (label - prediction), _ends(tree, bins) * shape[1]
-    terms, sums = (weight, weight * target, weight * target * target), np.empty((shape[0], len(bins), shape[1], 3))
+    # As the parts of a complex number, two terms are added up in the time of one.
+    terms, sums = np.empty(len(target), complex), np.empty((shape[0], len(bins), shape[1], 3))
+    terms.real = amount = weight * target
+    terms.imag = amount * target
     for feature, own in enumerate(bins):
-        cells = start + own
-        for no, term in enumerate(terms):
-            sums[:, feature, :, no] = np.bincount(cells, term, shape[0] * shape[1]).reshape(shape)
+        cells, totals = start + own, np.zeros(shape[0] * shape[1], complex)
+        np.add.at(totals, cells, terms)
+        sums[:, feature, :, 0] = np.bincount(cells, weight, len(totals)).reshape(shape)
+        sums[:, feature, :, 1:] = totals.view(float).reshape(*shape, 2)
     return sums
 
 

@@ -24,7 +24,7 @@ from tallyloom.plans.pricing.cleaning import PRICE
 from tallyloom.plans.pricing.modelling import FEATURES, FEATURES_ARTIFACT, encoded_sales
 from tallyloom.plans.pricing.runs import fit_price_features
 from tallyloom.project import Project, Source
-from tallyloom.session import concurrently
+from tallyloom.session import MAX_CONCURRENT_ACTIONS, concurrently
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import materialize
 
@@ -49,12 +49,10 @@ def price_model_experiment(spark: SparkSession, source: Source) -> DataFrame:
     linear = LinearModel.least_squares(moments.select([*kept, PRICE]))
     boosted, grid_scores = _search_boosted(project, train, settings)
 
-    columns = ["row_id", SPLIT, PRICE, "yhat"]
-    scored = {
-        "linear": linear.transform(sales).select(*columns),
-        "boosted": boosted.transform(sales).withColumnRenamed("prediction", "yhat").select(*columns),
-    }
-    predictions = materialize(union_labelled(scored, "model_name"))
+    columns, outputs = ["row_id", SPLIT, PRICE], {"linear": "yhat", "boosted": "prediction"}
+    both = materialize(boosted.transform(linear.transform(sales)).select(*columns, *outputs.values()))
+    scored = {name: both.select(*columns, F.col(output).alias("yhat")) for name, output in outputs.items()}
+    predictions = union_labelled(scored, "model_name")
     measures = error_measures(F.col(PRICE), F.col("yhat"))
     comparison = predictions.groupBy("model_name", SPLIT).agg(
         *[measures[name].alias(name) for name in ("n_rows", "rmse", "mae", "r2")],
@@ -109,7 +107,8 @@ def _search_boosted(
 ) -> tuple[PooledBoosting, DataFrame]:
     """The best point of the grid, fitted on all train rows and stored, and every point's cross-validated error."""
     spark, points = train.sparkSession, grid_points(settings["grid"])
-    estimators = [Fit(PooledBoosting.fit, settings["features"], PRICE, **point) for point in points]
+    n_fits = min(len(points) * settings["folds"], MAX_CONCURRENT_ACTIONS) + (len(points) == 1)
+    estimators = [Fit(PooledBoosting.fit, settings["features"], PRICE, parallel_fits=n_fits, **own) for own in points]
 
     def validate() -> list[float]:
         labelled = train.withColumn("label", F.col(PRICE))

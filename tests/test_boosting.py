@@ -1,10 +1,13 @@
 """Boosting on blocks of binned rows."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tallyloom.features.binning import Binning
 from tallyloom.models import boosting
 from tallyloom.models.trees import PooledBoosting, boosted_trees, training_set
 from tallyloom.operators.partitioning import place_by_id
@@ -58,3 +61,34 @@ def test_the_trees_equal_those_of_spark_where_it_samples_its_thresholds(spark):
     expected = boosted_trees(max_bins=64, **SETTINGS | {"n_estimators": 4}).setWeightCol("weight").fit(cells)
     assert cells.count() > 10_000
     assert_same_rows(*(model.transform(cells).select(*bins, "prediction") for model in (found.ensemble, expected)))
+
+
+def test_fine_bins_of_several_columns_stay_within_what_the_jvm_compiles(spark):
+    rows = spark.range(5).withColumns({name: F.sin(F.col("id") + no) for no, name in enumerate("abcdef")})
+    binned = Binning(dict.fromkeys("abcdef", [k / 64 for k in range(1, 64)])).transform(rows)
+    code = spark._jvm.PythonSQLUtils.explainString(binned._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+@pytest.mark.parametrize("cuts", [[], [-2.5, 0.0, 0.0, 1.0, 1.0, 7.0], [-5e-324, 1 - 2**-53]])
+def test_a_bin_counts_the_cuts_strictly_below_a_finite_value(table, cuts):
+    values = [-1e308, -2.5, -5e-324, -0.0, 0.0, 5e-324, 1 - 2**-53, 1.0, 1 + 2**-52, 7.0, 1e308]
+    rows = table(list(enumerate([*values, None, np.nan, np.inf, -np.inf])), "no int, `x.y` double")
+    found = [row["x.y_bin"] for row in sorted(Binning({"x.y": cuts}).transform(rows).collect())]
+    assert found == [1 + sum(cut < value for cut in cuts) for value in values] + [None] * 4
+
+
+def test_fits_side_by_side_share_the_cores(spark, rows, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    grow, n_tasks = boosting._grow, []
+
+    def counted(residuals, *rules):
+        n_tasks.append(residuals._stored[-1].getNumPartitions())
+        return grow(residuals, *rules)
+
+    monkeypatch.setattr(boosting, "_grow", counted)
+    cells = checkpoint(rows.select(*FEATURES, F.col("y").alias("label"), F.lit(1).alias("weight")).repartition(4))
+    design = cells, FEATURES, [range(12)] * 3, 2, 0.3, 1
+    alone, shared = (boosting.BinnedBoosting.fit(*design, parallel_fits=n_fits) for n_fits in (1, 2))
+    assert n_tasks == [4, 2]
+    np.testing.assert_allclose(shared.trees[0][1], alone.trees[0][1])
