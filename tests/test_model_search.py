@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -75,6 +76,24 @@ def test_halving_matches_the_fixed_design_with_fewer_trees(waves):
     assert rungs["n_estimators"].sum() < 18 * len(fixed) / 2
 
 
+def test_large_training_sets_are_cached_once_at_a_time_and_score_the_same(waves, monkeypatch):
+    ranges = {"max_depth": [2, 4], "max_features": [1, 3]}
+    halving = HalvingStudy("s", "random_forest", 3, "r2", "maximize", ranges, rung_trees=(2, 4), parallel_fits=3)
+    expected, fit, running, seen = halving.run(*waves)[0], RandomForestRegressor._fit, [], []
+
+    def watched(estimator, rows):
+        running.append(estimator)
+        model = fit(estimator, rows)
+        seen.append((len(running), estimator.getCacheNodeIds()))
+        running.remove(estimator)
+        return model
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", watched)
+    monkeypatch.setattr(search, "CACHED_ROWS_PER_CORE", 1)
+    assert_same_rows(halving.run(*waves)[0], expected)
+    assert seen == [(1, False)] * 4
+
+
 def test_only_the_best_model_so_far_is_kept(waves, monkeypatch):
     models, alive, scores = [], [], iter([0.5, 0.9, 0.1, 0.2])
 
