@@ -51,14 +51,14 @@ def purchase_days(sales: DataFrame) -> DataFrame:
     return days.agg(F.min("row_id").alias("first_line")).withColumn("gap", gap)
 
 
-def with_customer_history(sales: DataFrame, days: DataFrame) -> DataFrame:
+def with_customer_history(sales: DataFrame, days: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Add ``first_time_customer`` and ``days_since_last_purchase`` from stored ``purchase_days``.
 
     The first is 1 throughout a customer's first day. The second counts from the customer's previous line, so
     only a day's first line can have a gap. Both are 0 without a customer.
 
     The lines to mark are found from their keys alone and joined by ``row_id``. So whole rows end up partitioned as
-    buckets of ``row_id`` need them, and those that are read from such buckets are neither shuffled nor sorted.
+    ``n_buckets`` buckets of ``row_id`` need them, and those read from such buckets are neither shuffled nor sorted.
     """
     keys, row_id, gap = ["customername", "ledger_date"], F.col("row_id"), F.col("gap")
     first_days = days.where(gap.isNull() & F.col("first_line").isNotNull()).select(*keys, F.lit(1).alias("_first"))
@@ -66,14 +66,14 @@ def with_customer_history(sales: DataFrame, days: DataFrame) -> DataFrame:
     numbered = sales.where(row_id.isNotNull())
     returns = days.where(gap.isNotNull()).select(F.col("first_line").alias("row_id"), *keys, gap)
     marks = with_first(numbered.select(row_id, *keys), how="inner").unionByName(returns, allowMissingColumns=True)
-    marks = spread(marks.toDF("_line", "_name", "_date", "_new", "_gap"), ["_line"]).distinct()
+    marks = spread(marks.toDF("_line", "_name", "_date", "_new", "_gap"), ["_line"], n_buckets).distinct()
     unnumbered_days = sales.where(row_id.isNull()).select(*keys).distinct()
-    lines = lookup(sales, materialize(with_first(unnumbered_days, how="inner")), keys)
+    lines = spread(lookup(sales, materialize(with_first(unnumbered_days, how="inner")), keys), ["row_id"], n_buckets)
 
     # Customer and day tell repeated ids apart. As equalities they would become keys, and cost another shuffle.
     name, date = F.col("_name"), F.col("_date")
     same_day = F.col("customername").between(name, name) & F.col("ledger_date").between(date, date)
-    marked = spread(lines, ["row_id"]).join(marks.hint("shuffle_hash"), (row_id == F.col("_line")) & same_day, "left")
+    marked = lines.join(marks.hint("shuffle_hash"), (row_id == F.col("_line")) & same_day, "left")
     history = {
         "first_time_customer": F.coalesce("_first", "_new", F.lit(0)),
         "days_since_last_purchase": F.zeroifnull("_gap"),
