@@ -1,5 +1,6 @@
 """What cleaning means for the order ledger and the product list. Batch and streaming jobs share it."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -51,7 +52,12 @@ def purchase_days(sales: DataFrame) -> DataFrame:
     return days.agg(F.min("row_id").alias("first_line")).withColumn("gap", gap)
 
 
-def with_customer_history(sales: DataFrame, days: DataFrame, n_buckets: int | None = None) -> DataFrame:
+def with_customer_history(
+    sales: DataFrame,
+    days: DataFrame,
+    n_buckets: int | None = None,
+    keep_marks: Callable[[DataFrame], DataFrame] = lambda marks: marks,
+) -> DataFrame:
     """Add ``first_time_customer`` and ``days_since_last_purchase`` from stored ``purchase_days``.
 
     The first is 1 throughout a customer's first day. The second counts from the customer's previous line, so
@@ -59,6 +65,7 @@ def with_customer_history(sales: DataFrame, days: DataFrame, n_buckets: int | No
 
     The lines to mark are found from their keys alone and joined by ``row_id``. So whole rows end up partitioned as
     ``n_buckets`` buckets of ``row_id`` need them, and those read from such buckets are neither shuffled nor sorted.
+    For several passes over the result, ``keep_marks`` can cache the narrow marks; the rest is a scan of ``sales``.
     """
     keys, row_id, gap = ["customername", "ledger_date"], F.col("row_id"), F.col("gap")
     first_days = days.where(gap.isNull() & F.col("first_line").isNotNull()).select(*keys, F.lit(1).alias("_first"))
@@ -66,7 +73,7 @@ def with_customer_history(sales: DataFrame, days: DataFrame, n_buckets: int | No
     numbered = sales.where(row_id.isNotNull())
     returns = days.where(gap.isNotNull()).select(F.col("first_line").alias("row_id"), *keys, gap)
     marks = with_first(numbered.select(row_id, *keys), how="inner").unionByName(returns, allowMissingColumns=True)
-    marks = spread(marks.toDF("_line", "_name", "_date", "_new", "_gap"), ["_line"], n_buckets).distinct()
+    marks = keep_marks(spread(marks.toDF("_line", "_name", "_date", "_new", "_gap"), ["_line"], n_buckets).distinct())
     unnumbered_days = sales.where(row_id.isNull()).select(*keys).distinct()
     lines = spread(lookup(sales, materialize(with_first(unnumbered_days, how="inner")), keys), ["row_id"], n_buckets)
 

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from tallyloom.jobs import JobCatalog
+from tallyloom.operators.splits import SPLIT
 from tallyloom.plans.pricing import cleaning
 from tallyloom.plans.pricing.modelling import stored_split
 from tallyloom.project import Config, Project
@@ -32,3 +33,17 @@ def test_more_sales_get_more_buckets_and_the_splits_share_them(spark, cleaned, d
     train, test = (stored_split(cleaned, name, cleaning.HISTORY) for name in ("train", "test"))
     assert "Exchange" not in train._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(train.union(test), stated(data, "priced_sales").select(train.columns))
+
+
+def test_the_split_keeps_no_copy_of_its_lines_beside_the_datasets(spark, cleaned, monkeypatch):
+    copied = set()
+
+    def noted(copy):
+        return lambda df: copied.update(df.columns) or copy(df)
+
+    for name in ("cached", "materialize"):
+        monkeypatch.setattr(cleaning, name, noted(getattr(cleaning, name)))
+    lines = cleaning.split_sales(spark, cleaned.config)
+    assert copied and not copied & {"sku", SPLIT}
+    test = stored_split(cleaned, "test", cleaning.HISTORY)
+    assert_same_rows(lines.where(lines[SPLIT] == "test").select(test.columns), test)
