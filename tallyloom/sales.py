@@ -1,7 +1,6 @@
 """What cleaning means for the order ledger and the product list. Batch and streaming jobs share it."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from tallyloom.functions.dates import day_month_year
 from tallyloom.functions.missing import blank_missing
 from tallyloom.functions.text import clean_text, whole_number
 from tallyloom.operators.cleaning import coalesce_columns, one_row_per_key, parse_columns, transform_columns
-from tallyloom.operators.joins import lookup, measure_bytes
+from tallyloom.operators.joins import lookup, measure_bytes, selective_lookup
 from tallyloom.operators.partitioning import spread
 from tallyloom.sources.scratch import materialize
 
@@ -69,13 +68,14 @@ def with_customer_history(
     """
     keys, row_id, gap = ["customername", "ledger_date"], F.col("row_id"), F.col("gap")
     first_days = days.where(gap.isNull() & F.col("first_line").isNotNull()).select(*keys, F.lit(1).alias("_first"))
-    with_first = partial(lookup, table=first_days, keys=keys, table_bytes=measure_bytes(first_days))
-    numbered = sales.where(row_id.isNotNull())
+    n_bytes = measure_bytes(first_days)
+    numbered = sales.where(row_id.isNotNull()).select(row_id, *keys)
     returns = days.where(gap.isNotNull()).select(F.col("first_line").alias("row_id"), *keys, gap)
-    marks = with_first(numbered.select(row_id, *keys), how="inner").unionByName(returns, allowMissingColumns=True)
+    marks = selective_lookup(numbered, first_days, keys, n_bytes).unionByName(returns, allowMissingColumns=True)
     marks = keep_marks(spread(marks.toDF("_line", "_name", "_date", "_new", "_gap"), ["_line"], n_buckets).distinct())
     unnumbered_days = sales.where(row_id.isNull()).select(*keys).distinct()
-    lines = spread(lookup(sales, materialize(with_first(unnumbered_days, how="inner")), keys), ["row_id"], n_buckets)
+    unnumbered_first = materialize(lookup(unnumbered_days, first_days, keys, "inner", table_bytes=n_bytes))
+    lines = spread(lookup(sales, unnumbered_first, keys), ["row_id"], n_buckets)
 
     # Customer and day tell repeated ids apart. As equalities they would become keys, and cost another shuffle.
     name, date = F.col("_name"), F.col("_date")

@@ -85,3 +85,16 @@ def test_a_merge_joins_as_many_keys_in_place_as_a_broadcast_has_room_for(facts,
     merged.explain()
     assert "limit=9" in capsys.readouterr().out
     assert_same_rows(merged, facts.join(dimension, "key").select("id", "key", "value"))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 500, 0])
+def test_a_selective_lookup_equals_an_inner_join_by_any_route(facts, dimension, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = facts.union(facts)
+    found = joins.selective_lookup(rows, dimension, ["key"], joins.measure_bytes(dimension))
+    assert_same_rows(found, rows.join(dimension, "key").select("id", "key", "value"))
+
+
+def test_no_possible_match_is_lost_between_keys_of_different_types(spark):
+    narrow = spark.range(50).selectExpr("int(id) AS id")
+    assert_same_rows(joins.possible_matches(narrow, spark.range(50), ["id"]), narrow)

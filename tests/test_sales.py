@@ -1,5 +1,6 @@
 """Customer history of sales lines."""
 
+import re
 from datetime import date
 
 import pytest
@@ -19,3 +20,19 @@ def test_lines_get_their_history_and_need_no_further_shuffle_into_buckets(table,
     assert marked._jdf.queryExecution().executedPlan().initialPlan().nodeName() != "Exchange"
     found = [tuple(row)[4:] for row in sorted(marked.collect(), key=lambda row: row.payload)]
     assert found == [(1, 0), (1, 0), (1, 0), (0, 4), (0, 0), (1, 0), (0, 0), (0, 2)]
+
+
+def test_with_many_customers_only_the_lines_of_first_days_are_shuffled_to_find_them(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    n_lines, n_customers = 10_000, 200
+    day = f"date_add(DATE '2022-01-01', if(id < {n_customers}, 0, 3)) AS ledger_date"
+    sales = materialize(spark.range(n_lines).selectExpr("id row_id", f"string(id % {n_customers}) customername", day))
+    marked = with_customer_history(sales, materialize(purchase_days(sales)))
+    found = [tuple(row)[3:] for row in sorted(marked.collect(), key=lambda row: row.row_id)]
+    assert found == [(1, 0)] * n_customers + [(0, 3)] * n_customers + [(0, 0)] * (n_lines - 2 * n_customers)
+
+    marked.explain("formatted")
+    shuffled = sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)))
+    # These lines aren't stored in buckets, so each has to move once.
+    assert n_lines <= shuffled < 1.2 * n_lines

@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.jobs import JobCatalog
@@ -47,3 +48,13 @@ def test_the_split_keeps_no_copy_of_its_lines_beside_the_datasets(spark, cleaned
     assert copied and not copied & {"sku", SPLIT}
     test = stored_split(cleaned, "test", cleaning.HISTORY)
     assert_same_rows(lines.where(lines[SPLIT] == "test").select(test.columns), test)
+
+
+@pytest.mark.parametrize("key", ["cleaned/orders", "cleaned/sales", "train/sales/features", "test/sales/features"])
+def test_many_skus_are_each_spelt_out_only_once_in_a_file(spark, config, key):
+    lines = spark.range(0, 80_000, 1, 1).selectExpr("id AS row_id", "sha2(string(id div 4), 256) AS sku")
+    (file,) = Project(spark, config).catalog.save(lines, key, n_buckets=1).inputFiles()
+    stored = pq.read_metadata(file).row_group(0)
+    row_id, sku = stored.column(0), stored.column(1)
+    assert sku.has_dictionary_page and "PLAIN" not in sku.encodings
+    assert not row_id.has_dictionary_page
