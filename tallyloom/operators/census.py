ratings_segment_health: keep a segment's rows together

Symptom: The segment report shuffled about 70 times the size of its input.
Evidence: Value counts were shuffled as one wide row per cell, and densities as one row per pool and grid point; scattered segments also kept later partial aggregates from shrinking.
Fix: Small segments are shuffled once as rows and counted in place, in partitions that grow with the table, while large ones stay spread. A density's pools meet in one task before they are expanded to points.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1430 -> 940 s, shuffle 6.39 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.33 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 738 -> 436 MB; at 6 GB of input CPU 8137 -> 4196 s, shuffle 62.90 -> 15.95 GB, spill 27.31 -> 1.30 GB, read 16.60 -> 10.37 GB, longest task 62 -> 22 s, peak JVM execution memory of a task 1805 -> 1445 MB; with hot keys, at 1 GB of input CPU 1197 -> 935 s, shuffle 6.39 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.33 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -28,9 +28,10 @@ from tallyloom.operators.distributions import weighted_density
 from tallyloom.operators.joins import join_on, lookup
 from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.outliers import FENCE, SIGMAS
+from tallyloom.operators.partitioning import gather_small_groups
 from tallyloom.operators.profiling import PROFILE_QUANTILES, most_frequent_levels, with_jarque_bera, with_place
 from tallyloom.operators.quantiles import MEDIAN, equal_shares, quantile_of_ranked
-from tallyloom.operators.reshape import for_every_column, stack
+from tallyloom.operators.reshape import for_every_column, stack, union_all
 from tallyloom.session import concurrently
 from tallyloom.sources.scratch import checkpoint, materialize
 
@@ -151,11 +152,13 @@ class Census:
             }
             for name in self._described.columns
         ]
-        rows = self.df.withColumn("_target", _target_number(self.df, target))
-        values, y = stack(rows, [*self.by, "_target"], cells), F.col("_target")
+        # Few values repeat within a small group, so its rows take far less to shuffle than their counts would.
+        parts, y = gather_small_groups(self.df, self.by) if self.by else [self.df], F.col("_target")
+        labelled = [part.withColumn("_target", _target_number(self.df, target)) for part in parts]
+        values = [stack(rows, [*self.by, "_target"], cells) for rows in labelled]
         figures = {"n": F.count("*"), "y_n": F.count(y), "y_mean": mean(y), "y_within": squared_deviations(y)}
         figures |= {"y_low": F.min(y), "y_high": F.max(y)}
-        return values.groupBy(*cols(self._keys), "number", "text").agg(*named(figures))
+        return union_all(part.groupBy(*cols(self._keys), "number", "text").agg(*named(figures)) for part in values)
 
     def _moments(self) -> DataFrame:
         """One row per group and column. Means come first, so that deviations from them lose no digits."""

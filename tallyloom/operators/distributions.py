@@ -11,11 +11,11 @@ from tallyloom.functions.aggregates import sum_or_zero
 from tallyloom.functions.columns import col, cols, named
 from tallyloom.functions.missing import number
 from tallyloom.functions.numeric import equal_width_cell
-from tallyloom.operators.joins import join_on, lookup, with_aggregates, with_totals
+from tallyloom.operators.joins import lookup, with_aggregates, with_totals
 from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.outliers import FENCE
 from tallyloom.operators.quantiles import QUARTILES, quantile_of_ranked
-from tallyloom.operators.reshape import long_levels, long_numbers, stack
+from tallyloom.operators.reshape import long_levels, long_numbers, stack, union_all
 from tallyloom.sources.local import local_table
 from tallyloom.sources.scratch import checkpoint
 
@@ -40,24 +40,26 @@ def weighted_density(values: DataFrame, extents: DataFrame, by: Sequence[str], p
     """``kernel_density`` of ``_value`` by ``_weight``, given each group's ``n``, ``low``, ``high``, ``std``."""
     v, weight, low, high, bandwidth = cols(["_value", "_weight", "low", "high", "bandwidth"])
     groups = extents.withColumn("bandwidth", F.col("std") * F.pow("n", -0.2)).where((low < high) & (bandwidth > 0))
+    curve = [*by, "n", "low", "high", "bandwidth"]
     pools = (
         lookup(values, groups, by, "inner", null_safe=True)
-        .groupBy(*by, low, high, bandwidth, F.floor((v - low) / bandwidth * CELLS_PER_BANDWIDTH))
+        .groupBy(*curve, F.floor((v - low) / bandwidth * CELLS_PER_BANDWIDTH))
         .agg(F.sum(weight).alias("weight"), (F.sum(weight * (v - low)) / F.sum(weight)).alias("offset"))
     )
+    # Even a huge group has few pools. They meet in one task, so what each adds to the points is never shuffled.
+    # The group's own row has no offset: it reaches every point and adds nothing, so that no point is left out.
+    pools = union_all([pools.select(*curve, "weight", "offset"), groups.select(*curve)]).repartition(*by, "n")
 
     step, offset, point_no = (high - low) / (points - 1), F.col("offset"), F.col("point_no")
     first = F.greatest(F.floor((offset - KERNEL_REACH * bandwidth) / step), F.lit(0)).cast("int")
     last = F.least(F.ceil((offset + KERNEL_REACH * bandwidth) / step), F.lit(points - 1)).cast("int")
     distance = (point_no * step - offset) / bandwidth
-    mass = pools.withColumn("point_no", F.explode(F.sequence(first, last))).groupBy(*by, "point_no")
+    mass = pools.withColumn("point_no", F.explode(F.sequence(first, last))).groupBy(*curve, "point_no")
     mass = mass.agg(F.sum(F.col("weight") * F.exp(-distance * distance / 2)).alias("mass"))
 
-    grid = groups.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     density = F.coalesce("mass", F.lit(0.0)) / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
     x = low + point_no * (high - low) / (points - 1)
-    curve = join_on(grid, mass, [*by, "point_no"], "left", null_safe=True)
-    return curve.select(*by, "point_no", x.alias("x"), density.alias("density"))
+    return mass.select(*by, "point_no", x.alias("x"), density.alias("density"))
 
 
 def density_curves(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import cols
+from tallyloom.operators.joins import lookup, measure_bytes
+from tallyloom.session import shuffle_partitions
+from tallyloom.sources.scratch import checkpoint
 
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 2_000_000
@@ -17,6 +20,9 @@ MAX_PARTITION_ROWS = 2_000_000
 TRAINING_ROWS = 200_000
 # What a task gathers before it packs one parcel for each partition.
 PACKING_BYTES = 64 * 1024**2
+# Whole groups are gathered into partitions of at most about so many cells. A small group fills at most a share of one.
+GATHERED_CELLS = 500_000
+SMALL_GROUP_SHARE = 0.25
 
 
 def spread(df: DataFrame, keys: Sequence[str], n_partitions: int | None = None) -> DataFrame:
@@ -24,6 +30,21 @@ def spread(df: DataFrame, keys: Sequence[str], n_partitions: int | None = None)
     return df.repartition(n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols(keys))
 
 
+def gather_small_groups(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the small groups, partitioned and sorted by group, and those of the large ones, left where they are.
+
+    Aggregating the first by ``by`` and more takes no further shuffle. Null is a group like any other. ``df`` is
+    read once for the sizes, and once for each part that has rows.
+    """
+    sizes = checkpoint(df.groupBy(*cols(by)).agg(F.count("*").alias("_rows")))
+    n_rows = sizes.agg(F.sum("_rows")).first()[0] or 0
+    n_partitions = max(shuffle_partitions(df.sparkSession), math.ceil(n_rows * len(df.columns) / GATHERED_CELLS))
+    large_keys = sizes.where(F.col("_rows") > SMALL_GROUP_SHARE * n_rows / n_partitions).drop("_rows")
+    n_bytes = measure_bytes(large_keys)
+    small, large = (lookup(df, large_keys, by, how, null_safe=True, table_bytes=n_bytes) for how in ("anti", "semi"))
+    return spread(small, by, n_partitions).sortWithinPartitions(*cols(by)), large
+
+
 def repartition_packed(df: DataFrame, n_partitions: int, keys: Sequence[str]) -> DataFrame:
     """Put the rows where ``repartition`` would, but shuffle them in parcels of compressed columns.
 

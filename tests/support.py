@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import os
+import re
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -60,6 +61,13 @@ def watch_reads(df: DataFrame, key: str) -> tuple[DataFrame, Accumulator]:
     return df.where(counted.asNondeterministic()(key)), rows_read
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Compute ``df``, and tell how many rows went through the shuffles of its plan."""
+    df.collect()
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return round(sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan))))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both tables have the same columns and, in any order, the same rows; doubles may differ by rounding."""
     tables = [table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected)]

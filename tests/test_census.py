@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tallyloom.exploration import exploration_tables, health_tables, key_driver_scores, segment_tables
 from tallyloom.functions.columns import categorical_columns
 from tallyloom.functions.missing import blank_missing
-from tallyloom.operators import association, distributions, health, profiling
+from tallyloom.operators import association, distributions, health, joins, partitioning, profiling
 from tallyloom.operators.census import Census
 from tallyloom.operators.outliers import zscore_outliers
 from tallyloom.operators.reshape import long_numbers
 from tallyloom.project import load
 from tallyloom.session import concurrently
 from tallyloom.sources.reports import Report
-from tests.support import assert_same_rows, frame, mapping, watch_reads
+from tests.support import assert_same_rows, frame, mapping, shuffled_rows, watch_reads
 
 IDS, MEASURES = ["airing_id", "air_date"], ["duration", "tvr", "reach", "user_rating"]
 
@@ -69,6 +69,44 @@ def test_every_segment_table(spark, data, tmp_path):
         np.testing.assert_allclose(pairs.loc[name, "covariance"], covariances, atol=1e-9)
 
 
+def test_small_segments_are_counted_from_one_shuffle_of_their_rows(spark):
+    measures = [f"rand({no}) AS x{no}" for no in range(5)]
+    census = Census(spark.range(2000).selectExpr("id % 100 AS segment", *measures), ["segment"], target="x0")
+    assert shuffled_rows(census._count_values("x0")) == 2000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+@pytest.mark.parametrize("large", ["a", None])
+def test_large_segments_stay_spread_and_no_row_is_lost(spark, table, monkeypatch, large, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(partitioning, "GATHERED_CELLS", 100)
+    segments = [large] * 400 + [None if large else "a", "", "NA", *map(str, range(97))] * 2
+    rows = table([(name, no % 5 or None) for no, name in enumerate(segments)], "segment string, x int")
+    gathered, left = partitioning.gather_small_groups(rows, ["segment"])
+    assert [row.segment for row in left.collect()] == [large] * 400
+    assert gathered.rdd.getNumPartitions() == 12
+    assert_same_rows(gathered.union(left), rows)
+    profile = Census(rows, ["segment"]).numeric_profile(["x"])
+    assert_same_rows(profile, profiling.numeric_profile(rows, ["x"], ["segment"]))
+
+
+def test_segments_without_rows_give_empty_tables(table):
+    census = Census(table([], "segment string, x double"), ["segment"], target="x")
+    assert census.missing_values().isEmpty() and census.densities(["x"]).isEmpty()
+
+
+def test_densities_shuffle_their_pools_but_not_the_points_that_these_reach(spark, many_partitions):
+    rows = spark.range(2000).selectExpr("nullif(id % 100, 0) AS segment", "rand(0) AS x")
+    assert shuffled_rows(distributions.kernel_density(rows, ["segment"], "x", 50)) <= 2 * 2000 + 100
+
+
+@pytest.mark.parametrize("by", [[], ["segment"]])
+def test_a_density_keeps_the_points_that_no_value_reaches(table, by):
+    rows = table([(None, 0.0)] * 999 + [(None, 1.0), (None, None)], "segment string, x double")
+    curve = mapping(distributions.kernel_density(rows, by, "x", 5), "x", "density")
+    assert {x: density > 0 for x, density in curve.items()} == {0: True, 0.25: True, 0.5: False, 0.75: True, 1: True}
+
+
 def test_a_census_without_rows_keeps_its_columns(table):
     census = Census(table([], "x double, t string"))
     assert mapping(census.missing_values(), "column_name", "n_missing") == {"x": 0, "t": 0}
