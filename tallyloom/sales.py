@@ -56,6 +56,7 @@ def with_customer_history(
     days: DataFrame,
     n_buckets: int | None = None,
     keep_marks: Callable[[DataFrame], DataFrame] = lambda marks: marks,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``first_time_customer`` and ``days_since_last_purchase`` from stored ``purchase_days``.
 
@@ -64,16 +65,21 @@ def with_customer_history(
 
     The lines to mark are found from their keys alone and joined by ``row_id``. So whole rows end up partitioned as
     ``n_buckets`` buckets of ``row_id`` need them, and those read from such buckets are neither shuffled nor sorted.
-    For several passes over the result, ``keep_marks`` can cache the narrow marks; the rest is a scan of ``sales``.
+    For several passes over the result, ``keep_marks`` can store the narrow marks; the rest is a scan of ``sales``.
+    The keys are read from ``keys_from``, if the same lines are at hand more cheaply than in ``sales``.
     """
     keys, row_id, gap = ["customername", "ledger_date"], F.col("row_id"), F.col("gap")
     first_days = days.where(gap.isNull() & F.col("first_line").isNotNull()).select(*keys, F.lit(1).alias("_first"))
     n_bytes = measure_bytes(first_days)
-    numbered = sales.where(row_id.isNotNull()).select(row_id, *keys)
+    keyed = sales if keys_from is None else keys_from
+    numbered = keyed.where(row_id.isNotNull()).select(row_id, *keys)
     returns = days.where(gap.isNotNull()).select(F.col("first_line").alias("row_id"), *keys, gap)
     marks = selective_lookup(numbered, first_days, keys, n_bytes).unionByName(returns, allowMissingColumns=True)
-    marks = keep_marks(spread(marks.toDF("_line", "_name", "_date", "_new", "_gap"), ["_line"], n_buckets).distinct())
-    unnumbered_days = sales.where(row_id.isNull()).select(*keys).distinct()
+    marks = spread(marks.toDF("_line", "_name", "_date", "_new", "_gap"), ["_line"], n_buckets)
+    # One sort drops the repeats. The two hash tables of ``distinct`` would share a task's memory with a writer's sort.
+    copy_no = F.row_number().over(Window.partitionBy(*marks.columns).orderBy("_line"))
+    marks = keep_marks(marks.withColumn("_copy", copy_no).where(F.col("_copy") == 1).drop("_copy"))
+    unnumbered_days = keyed.where(row_id.isNull()).select(*keys).distinct()
     unnumbered_first = materialize(lookup(unnumbered_days, first_days, keys, "inner", table_bytes=n_bytes))
     lines = spread(lookup(sales, unnumbered_first, keys), ["row_id"], n_buckets)
 

@@ -1,6 +1,7 @@
 """How the sales are stored, and what it takes to split them."""
 
 import math
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from tallyloom.plans.pricing import cleaning
 from tallyloom.plans.pricing.modelling import stored_split
 from tallyloom.project import Config, Project
 from tallyloom.session import shuffle_partitions
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, shuffled_rows, stated
 
 BUCKET_ROWS = 150
 
@@ -50,6 +51,36 @@ def test_the_split_keeps_no_copy_of_its_lines_beside_the_datasets(spark, cleaned
     assert_same_rows(lines.where(lines[SPLIT] == "test").select(test.columns), test)
 
 
+def test_reading_the_split_does_not_find_the_history_again(spark, cleaned):
+    assert shuffled_rows(cleaning.split_sales(spark, cleaned.config)) == 0
+
+
+@pytest.mark.parametrize("customer, history", [("a", [(1, 0), (1, 0), (1, 0), (0, 4), (0, 0)]), (None, [(0, 0)] * 5)])
+def test_the_split_keeps_lines_with_repeated_or_missing_ids(spark, config, table, customer, history):
+    lines = [(1, 1, 0.0), (1, 1, 1.0), (None, 1, 2.0), (2, 3, None), (3, 7, 3.0), (4, 7, 4.0)]
+    rows = [(row_id, customer, date(2022, 1, day), price) for row_id, day, price in lines]
+    sales = table(rows, "row_id bigint, customername string, ledger_date date, unit_price double")
+    catalog = Project(spark, config).catalog
+    catalog.save(sales, "cleaned/sales")
+    split = cleaning.split_sales(spark, config).orderBy(cleaning.PRICE)
+    assert split.select(*cleaning.HISTORY).collect() == history
+    assert [catalog.n_rows(key) for key in catalog.keys("/sales/features")] == [4, 1]
+
+
+@pytest.mark.parametrize("n_rows", [0, 1000])
+@pytest.mark.parametrize("key", ["cleaned/orders", "train/sales/target"])
+def test_saved_rows_are_counted_from_the_footers(spark, config, monkeypatch, key, n_rows):
+    catalog, counted = Project(spark, config).catalog, []
+    with pytest.raises(FileNotFoundError):
+        catalog.n_rows(key)
+    rows = catalog.save(spark.range(n_rows).selectExpr("nullif(id % 3, 0) AS row_id"), key)
+    count = type(rows).count
+    monkeypatch.setattr(type(rows), "count", lambda df: counted.append(df.groupBy().count()) or count(df))
+    assert catalog.n_rows(key) == n_rows
+    assert "PushedAggregation: [COUNT(*)]" in counted[0]._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
 @pytest.mark.parametrize("key", ["cleaned/orders", "cleaned/sales", "train/sales/features", "test/sales/features"])
 def test_many_skus_are_each_spelt_out_only_once_in_a_file(spark, config, key):
     lines = spark.range(0, 80_000, 1, 1).selectExpr("id AS row_id", "sha2(string(id div 4), 256) AS sku")
